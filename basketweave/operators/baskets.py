@@ -14,7 +14,7 @@ from basketweave import settings
 from basketweave.functions.caps import pairs_among
 from basketweave.operators.groups import GROUP_ROWS, join_groups, split_by_size
 from basketweave.operators.wide_baskets import WideBaskets
-from basketweave.sources.workspace import Snapshot, materialize
+from basketweave.sources.workspace import Snapshot, materialize, snapshot
 
 
 @dataclass(frozen=True)
@@ -137,9 +137,20 @@ def split_by_width(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     return split_by_size(rows.where(F.col("item").isNotNull()), keys, settings.WIDE_BASKET_ROWS.of(rows))
 
 
-def counted_cells(wide_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored cells of wide baskets in which every row counts."""
-    return materialize(wide_rows.groupBy(*keys, GROUP_ROWS, "item").agg(F.count("*").alias("copies")))
+def counted_cells(wide_rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The stored cells of wide baskets in which every row counts; None if there are no rows."""
+    cells = snapshot(wide_rows.groupBy(*keys, GROUP_ROWS, "item").agg(F.count("*").alias("copies")))
+    return cells.frame if cells.rows else None
+
+
+def listed_baskets(lists: DataFrame, keys: Sequence[str], at_most: int) -> Baskets:
+    """Baskets that are gathered already: one row each, with an array of ``at_most`` so many ``items``."""
+    limit, size = settings.WIDE_BASKET_ROWS.of(lists), F.size("items").cast("bigint")
+    in_order = [*keys, F.sort_array("items").alias("items")]
+    if at_most <= limit:
+        return Baskets(tuple(keys), lists.select(*in_order))
+    wide = lists.where(size > limit).select(*keys, size.alias(GROUP_ROWS), F.explode("items").alias("item"))
+    return Baskets(tuple(keys), lists.where(size <= limit).select(*in_order), counted_cells(wide, keys))
 
 
 def row_baskets(rows: DataFrame, keys: Sequence[str]) -> Baskets:

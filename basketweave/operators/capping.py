@@ -1,7 +1,8 @@
 """Baskets under a pair cap.
 
-An ordinary basket is gathered in one shuffle and cut as an array. The rows of a wide one are cut
-first, where they lie, so only those that stay are ever brought together.
+A small cap is applied before the shuffle: each task sends on only the last few rows that it holds of a
+basket. The size of a basket then doesn't matter, and nothing has to be measured beforehand. Under a
+large cap, ordinary baskets are cut as arrays, and wide ones are numbered and cut across the cluster.
 """
 
 from collections.abc import Sequence
@@ -46,40 +47,50 @@ def trimmed_baskets(
     Without ``arrival`` it must be all rows or none. With the array ``variants``, each basket is gathered
     once and cut once per element, which becomes the key ``variant`` that ``kept`` may depend on.
     """
-    basket = [*keys] if variants is None else [*keys, "variant"]
+    basket = (*keys,) if variants is None else (*keys, "variant")
 
     def with_kept(sized: DataFrame) -> DataFrame:
         varied = sized if variants is None else sized.withColumn("variant", F.explode(variants))
         return varied.withColumn("_kept", kept).where(F.col("_kept") > 0)
 
-    narrow, wide = split_by_width(rows.select(*dict.fromkeys([*keys, *arrival, "item"])), keys)
-    entry = _arrival_entry(arrival) if arrival else F.col("item")
-    gathered = narrow.groupBy(*keys).agg(F.count("*").alias(BASKET_ROWS), F.collect_list(entry).alias("_rows"))
+    entries = rows.where(F.col("item").isNotNull()).select(*dict.fromkeys([*keys, *arrival, "item"]))
+    if at_most is not None and at_most < min(settings.WIDE_BASKET_ROWS.of(rows), settings.WINDOW_LIMIT_ROWS.of(rows)):
+        gathered, wide = _gather_last_rows(entries, keys, arrival, at_most), None
+    else:
+        narrow, wide = split_by_width(entries, keys)
+        gathered = _gather(narrow, keys, arrival, size=F.count("*"))
+
     items = _last_items(F.col("_rows"), F.col("_kept").cast("int")) if arrival else F.col("_rows")
     lists = with_kept(gathered).select(*basket, F.sort_array(items).alias("items"))
+    if wide is None:
+        return Baskets(basket, lists)
 
-    all_end_narrow = at_most is not None and at_most <= settings.WIDE_BASKET_ROWS.of(rows)
-    if wide is None or (all_end_narrow and not arrival):
-        return Baskets(tuple(basket), lists)
-
-    wide = wide.withColumnRenamed(GROUP_ROWS, BASKET_ROWS)
     if arrival:
-        staying = with_kept(_numbered_from_end(wide, keys, arrival, at_most))
-        staying = staying.where(F.col("_from_end") <= F.col("_kept"))
-    else:
-        staying = with_kept(wide)
-    if all_end_narrow:
-        rest = staying.groupBy(*basket).agg(F.sort_array(F.collect_list("item")).alias("items"))
-        return Baskets(tuple(basket), lists.unionByName(rest))
-    return Baskets(tuple(basket), lists, counted_cells(staying.withColumnRenamed("_kept", GROUP_ROWS), basket))
+        wide = with_positions(wide.drop(GROUP_ROWS), keys, _latest_first(arrival))
+    staying = with_kept(wide.withColumnRenamed(GROUP_ROWS, BASKET_ROWS))
+    if arrival:
+        staying = staying.where(F.col("position") <= F.col("_kept"))
+    return Baskets(basket, lists, counted_cells(staying.withColumnRenamed("_kept", GROUP_ROWS), basket))
+
+
+def _gather_last_rows(entries: DataFrame, keys: Sequence[str], arrival: Sequence[str], at_most: int) -> DataFrame:
+    """:func:`_gather` for baskets that keep no more than ``at_most`` rows, however many they have."""
+    if not arrival:
+        # One row beyond the limit is enough to know that a basket is out.
+        return _gather(top_k(entries, keys, ["item"], at_most + 1), keys, arrival, size=F.count("*"))
+    # The size of a longer basket travels with its last rows, as a row without item that sorts before them.
+    sizes = entries.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > at_most)
+    last = top_k(entries.unionByName(sizes, allowMissingColumns=True), keys, _latest_first(arrival), at_most + 1)
+    return _gather(last, keys, arrival, size=F.coalesce(F.max("_size"), F.count("*")))
 
 
-def _arrival_entry(arrival: Sequence[str]) -> Column:
-    """A struct that sorts in arrival order and ends with the item."""
+def _gather(entries: DataFrame, keys: Sequence[str], arrival: Sequence[str], size: Column) -> DataFrame:
+    """One row per basket: its size, and in ``_rows`` its items or structs that sort in arrival order."""
     fields = []
     for name in arrival:
         fields += [F.col(name).isNull().alias(f"no_{name}"), F.col(name).alias(f"by_{name}")]
-    return F.struct(*fields, "item")
+    entry = F.when(F.col("item").isNotNull(), F.struct(*fields, "item")) if arrival else F.col("item")
+    return entries.groupBy(*keys).agg(size.alias(BASKET_ROWS), F.collect_list(entry).alias("_rows"))
 
 
 def _last_items(entries: Column, kept: Column) -> Column:
@@ -88,10 +99,5 @@ def _last_items(entries: Column, kept: Column) -> Column:
     return F.when(kept == F.size(entries), entries["item"]).otherwise(last)
 
 
-def _numbered_from_end(
-    rows: DataFrame, keys: Sequence[str], arrival: Sequence[str], at_most: int | None
-) -> DataFrame:
-    latest_first = [F.desc_nulls_first(name) for name in (*arrival, "item")]
-    if at_most is None:
-        return with_positions(rows, keys, latest_first).drop(GROUP_ROWS).withColumnRenamed("position", "_from_end")
-    return top_k(rows, keys, latest_first, at_most).withColumnRenamed("rnk", "_from_end")
+def _latest_first(arrival: Sequence[str]) -> list[Column]:
+    return [F.desc_nulls_first(name) for name in (*arrival, "item")]

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.operators.baskets import Baskets
+from basketweave.operators.baskets import Baskets, listed_baskets
 from basketweave.operators.sequencing import top_k
 
 
@@ -22,20 +22,27 @@ def additions(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
     return noted.groupBy(*keys).agg(F.collect_list("item").alias("items"))
 
 
-def changed_baskets(history: DataFrame, key: str, step: int, max_rows: int) -> Baskets:
-    """The baskets that ``step`` touched: with the key ``sign`` 1 as they are now, and -1 as they were.
+def changed_baskets(history: DataFrame, key: str, since: int, max_rows: int) -> Baskets:
+    """The baskets touched by each ``step`` from ``since`` on: with ``sign`` 1 after it, and -1 before it.
 
-    ``history`` holds the :func:`additions` of all steps up to this one, with a column ``step``. A basket
-    beyond ``max_rows`` appears without items.
+    ``history`` holds the :func:`additions` of all steps so far, with a column ``step``. A basket is left
+    out from the moment it has more than ``max_rows`` rows.
     """
-    touched = history.where(F.col("step") == step).select(key)
-    size_so_far = F.sum(F.size("items")).over(Window.partitionBy(key).orderBy("step"))
-    entries = history.join(touched, key, "left_semi").withColumn("fits", size_so_far <= max_rows)
-
-    def basket(sign: int, last_step: int) -> Column:
-        included, fits = F.col("step") <= last_step, F.col("fits")
-        items = F.sort_array(F.flatten(F.collect_list(F.when(included & fits, F.col("items")))))
-        return F.struct(F.lit(sign).alias("sign"), F.when(F.bool_and(fits | ~included), items).alias("items"))
-
-    both = entries.groupBy(key).agg(F.array(basket(1, step), basket(-1, step - 1)).alias("states"))
-    return Baskets((key, "sign"), both.select(key, F.inline("states")))
+    touched = history.where(F.col("step") >= since).select(key)
+    so_far = Window.partitionBy(key).orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    size_before = F.sum(F.size("items")).over(so_far) - F.size("items")
+
+    def state(sign: int, items: Column) -> Column:
+        return F.struct(F.lit(sign).alias("sign"), items.alias("items"))
+
+    states = F.array(state(1, F.col("_after")), state(-1, F.slice("_after", 1, F.col("_before").cast("int"))))
+    lists = (
+        history.join(touched, key, "left_semi")
+        .withColumn("_before", size_before)
+        .where(F.col("_before") <= max_rows)
+        .withColumn("_after", F.flatten(F.collect_list("items").over(so_far)))
+        .where(F.col("step") >= since)
+        .select(key, "step", F.inline(states))
+        .where(F.size("items").between(1, max_rows))
+    )
+    return listed_baskets(lists, [key, "step", "sign"], max_rows)

@@ -1,32 +1,25 @@
-"""Key-tab-value lines as records, and the runs of adjacent records that share a key.
+"""Three ways of reading a key-tab-value line as a record.
 
-The three parsers add ``rec_key`` and ``rec_value`` to numbered lines, and ``is_record`` to say whether
-the line was accepted. They drop nothing, so callers can report what they pass over.
+Each parser adds ``rec_key`` and ``rec_value`` to a table with a ``raw_line``, and ``is_record`` to say
+whether the line was accepted. They drop nothing, so callers can report what they pass over.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave import settings
 from basketweave.functions import text
-from basketweave.functions.caps import PairCap
-from basketweave.operators.baskets import Baskets
-from basketweave.operators.capping import capped_baskets
-from basketweave.sources.workspace import snapshot
 
 
 def parse_lenient(lines: DataFrame) -> DataFrame:
     """Strip the line's padding and split it at the first tab. Further tabs belong to the value."""
-    return _split(lines.withColumn("_line", text.without_padding(F.col("raw_line")))).withColumn(
-        "is_record", F.col("rec_value").isNotNull()
-    )
+    line = text.without_padding(F.col("raw_line"))
+    return _split(lines, line, accepted=line.contains(text.TAB))
 
 
 def parse_strict(lines: DataFrame) -> DataFrame:
     """Accept exactly two fields. Trailing tabs are ignored, nothing is trimmed, and the key may be empty."""
-    return _split(lines.withColumn("_line", text.without_trailing_tabs(F.col("raw_line")))).withColumn(
-        "is_record", F.col("rec_value").isNotNull() & ~F.col("rec_value").contains(text.TAB)
-    )
+    line = text.without_trailing_tabs(F.col("raw_line"))
+    return _split(lines, line, accepted=text.field_count(line) == 2)
 
 
 def parse_numbered(lines: DataFrame) -> DataFrame:
@@ -38,54 +31,7 @@ def parse_numbered(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_runs(records: DataFrame) -> DataFrame:
-    """Add ``run_start``: the first line of the stretch of records with this key in the record's file.
-
-    Files are cut into blocks of lines, so a long file is worked on by many tasks. A run that crosses
-    blocks is joined up afterwards from one summary row per block.
-    """
-    in_block = Window.partitionBy("file_id", "_block").orderBy("line_no")
-    key_changes = ~F.col("rec_key").eqNullSafe(F.lag("rec_key").over(in_block))
-    marked = snapshot(
-        records.withColumn("_block", F.floor(F.col("line_no") / settings.BLOCK_ROWS.of(records)))
-        .withColumn("_starts", F.when(key_changes, F.col("line_no")))
-        .select(*records.columns, "_block", F.max("_starts").over(in_block).alias("run_start")),
-        one_block=F.min("_block").eqNullSafe(F.max("_block")),
-    )
-    if marked.measures["one_block"]:
-        return marked.frame.drop("_block")
-    continued = snapshot(_continued_runs(marked.frame)).lookup()
-    return marked.frame.join(continued, ["file_id", "run_start"], "left").select(
-        *records.columns, F.coalesce("_true_start", "run_start").alias("run_start")
-    )
-
-
-def run_baskets(records: DataFrame, cap: PairCap) -> Baskets:
-    """One capped basket of values for each run of adjacent records with the same key in a file."""
-    runs = with_runs(records.select("file_id", "line_no", "rec_key", F.col("rec_value").alias("item")))
-    return capped_baskets(runs, ["run_start", "file_id"], cap, arrival=["line_no"])
-
-
-def _continued_runs(marked: DataFrame) -> DataFrame:
-    """For each block whose first run began in an earlier block, the line where it began."""
-    blocks = marked.groupBy("file_id", "_block").agg(
-        F.min("run_start").alias("run_start"),
-        F.max("run_start").alias("_last_start"),
-        F.min_by("rec_key", "line_no").alias("_first_key"),
-        F.max_by("rec_key", "line_no").alias("_last_key"),
+def _split(lines: DataFrame, line: Column, accepted: Column) -> DataFrame:
+    return lines.withColumns(
+        {"rec_key": text.first_field(line), "rec_value": text.after_first_field(line), "is_record": accepted}
     )
-    in_file = Window.partitionBy("file_id").orderBy("_block")
-    passes_through = F.col("_continues") & (F.col("run_start") == F.col("_last_start"))
-    latest_start = F.max(F.when(~passes_through, F.col("_last_start")))
-    return (
-        blocks.withColumn("_continues", F.col("_first_key").eqNullSafe(F.lag("_last_key").over(in_file)))
-        .withColumn("_true_start", latest_start.over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
-        .where("_continues")
-        .select("file_id", "run_start", "_true_start")
-    )
-
-
-def _split(lines: DataFrame) -> DataFrame:
-    line = F.col("_line")
-    fields = {"rec_key": text.first_field(line), "rec_value": text.after_first_field(line)}
-    return lines.withColumns(fields).drop("_line")

@@ -16,7 +16,11 @@ from basketweave.operators.pair_counts import count_pairs
 from basketweave.sources.incremental import VersionedTable
 from basketweave.sources.partitioned import PartitionedTable
 from basketweave.sources.tables import sale_lines
-from basketweave.sources.workspace import fresh_path
+from basketweave.sources.workspace import fresh_path, materialize
+
+# A load's step is its year and month as one number, such as 202403.
+_TICKET_SCHEMA = "ticket bigint, items array<bigint>, step int"
+_COUNT_SCHEMA = "pid1 bigint, pid2 bigint, cnt bigint, last_changed date"
 
 
 def monthly_pair_backfill(
@@ -36,7 +40,7 @@ def monthly_pair_backfill(
     schema = "sold_month date, pid1 bigint, pid2 bigint, cnt bigint"
     table = PartitionedTable(spark, output or fresh_path(spark, "monthly_pairs"), schema, "sold_month")
     lines = sale_lines(spark, data_dir, "ticket", "item", "sold_ts").withColumn("sold_month", month_of("sold_ts"))
-    months = sorted({*table.unfinished(_months(lines, "sold_month")), *(day.replace(day=1) for day in redo)})
+    months = sorted({*table.unfinished(_distinct(lines, "sold_month")), *(day.replace(day=1) for day in redo)})
     if months:
         tickets = row_baskets(lines.where(F.col("sold_month").isin(months)), ["sold_month", "ticket"]).stored()
         for step in itertools.batched(months, months_per_step):
@@ -55,35 +59,42 @@ class PairCountTable:
 
     def __init__(self, spark: SparkSession, folder: str, item_set_max: int):
         self.max_rows = rows_allowed(item_set_max)
-        self.tickets = PartitionedTable(spark, f"{folder}/tickets", "ticket bigint, items array<bigint>, step int", "step")
-        self.counts = VersionedTable(spark, f"{folder}/counts", "pid1 bigint, pid2 bigint, cnt bigint, last_changed date")
+        self.tickets = PartitionedTable(spark, f"{folder}/tickets", _TICKET_SCHEMA, "step")
+        self.counts = VersionedTable(spark, f"{folder}/counts", _COUNT_SCHEMA)
 
     def merge(self, lines: DataFrame) -> None:
-        """Merge, oldest first, the complete loads in ``lines`` that are newer than the last one merged."""
-        loaded = lines.withColumn("load", month_of("loaded_ts"))
+        """Merge, oldest first, the complete loads in ``lines`` that are newer than the last one merged.
+
+        The changes of all these loads are worked out in one pass. Each load is then committed by itself.
+        """
+        loaded = lines.withColumn("step", F.year("loaded_ts") * 100 + F.month("loaded_ts"))
         last = self.counts.last_step()
-        loads = [month for month in _months(loaded, "load") if last is None or _step(month) > last]
-        if missing := self.tickets.unfinished(map(_step, loads)):
-            stepped = loaded.withColumn("step", F.year("load") * 100 + F.month("load"))
-            added = additions(stepped.where(F.col("step").isin(missing)), ["ticket", "step"], self.max_rows)
+        steps = _distinct(loaded if last is None else loaded.where(F.col("step") > last), "step")
+        if not steps:
+            return
+        if missing := self.tickets.unfinished(steps):
+            added = additions(loaded.where(F.col("step").isin(missing)), ["ticket", "step"], self.max_rows)
             self.tickets.replace(missing, added.hint("rebalance", "step"))
-        for month in loads:
-            self._merge_load(month)
+        changes = materialize(self._changes(since=steps[0]).sortWithinPartitions("step"))
+        for step in steps:
+            self._merge_load(step, changes.where(F.col("step") == step))
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
-    def _merge_load(self, month: date) -> None:
-        step = _step(month)
-        changed = changed_baskets(self.tickets.read().where(F.col("step") <= step), "ticket", step, self.max_rows)
-        signed = F.col("sign") * F.col("weight")
-        changes = in_text_order(changed.pairs().select("low", "high", signed.alias("cnt"), signed.alias("change")))
-        last_changed = F.when(F.sum("change") != 0, F.lit(month)).otherwise(F.max("last_changed"))
+    def _changes(self, since: int) -> DataFrame:
+        """By how much, ``cnt``, each load from ``since`` on changes the count of a pair, if at all."""
+        pairs = changed_baskets(self.tickets.read(), "ticket", since, self.max_rows).pairs()
+        changes = pairs.groupBy("step", "low", "high").agg(F.sum(F.col("sign") * F.col("weight")).alias("cnt"))
+        month = F.make_date(F.floor(F.col("step") / 100), F.col("step") % 100, F.lit(1))
+        return in_text_order(changes.where(F.col("cnt") != 0)).withColumn("last_changed", month)
+
+    def _merge_load(self, step: int, changes: DataFrame) -> None:
         merged = (
             self.counts.read()
-            .unionByName(changes, allowMissingColumns=True)
+            .unionByName(changes.drop("step"))
             .groupBy("pid1", "pid2")
-            .agg(F.sum("cnt").alias("cnt"), last_changed.alias("last_changed"))
+            .agg(F.sum("cnt").alias("cnt"), F.max("last_changed").alias("last_changed"))
         )
         self.counts.commit(step, merged.where(F.col("cnt") > 0))
 
@@ -100,10 +111,6 @@ def pair_counts_upsert(
     return table.read()
 
 
-def _months(lines: DataFrame, column: str) -> list[date]:
-    """The months that occur, ascending. The calendar bounds their number."""
-    return sorted(row[column] for row in lines.select(column).distinct().collect())
-
-
-def _step(month: date) -> int:
-    return month.year * 100 + month.month
+def _distinct(lines: DataFrame, month: str) -> list:
+    """The values of a ``month`` column, ascending. The calendar bounds their number."""
+    return sorted(row[month] for row in lines.select(month).distinct().collect())

@@ -7,12 +7,13 @@ from basketweave.functions import text
 from basketweave.functions.caps import Overflow, PairCap
 from basketweave.functions.ordering import in_text_order
 from basketweave.operators.capping import capped_baskets
-from basketweave.operators.keyed_text import parse_lenient, parse_numbered, with_runs
+from basketweave.operators.keyed_text import parse_lenient, parse_numbered
+from basketweave.operators.runs import gather_runs
 from basketweave.operators.sequencing import repeat_in_place, with_positions
 from basketweave.sources.results import write_parquet
 from basketweave.sources.tables import page_views, read_table
-from basketweave.sources.text_files import read_lines, write_tab_separated
-from basketweave.sources.workspace import fresh_path, materialize
+from basketweave.sources.text_files import in_line_order, read_lines, write_tab_separated
+from basketweave.sources.workspace import fresh_path
 
 
 def parse_keyed_text(spark: SparkSession, data_dir: str | None, *, output: str | None = None) -> DataFrame:
@@ -41,36 +42,25 @@ def keyed_text_audit(spark: SparkSession, data_dir: str | None) -> DataFrame:
     Returns ``file_id``, ``line_count``, ``skipped``, ``extra_fields``, ``key_count``, ``run_count``,
     ``split_keys`` and ``longest_run``.
     """
-    lines = read_table(spark, data_dir, "keyed_lines")
-    extra = F.col("rec_value").contains(text.TAB).alias("extra")
-    runs = (
-        with_runs(_records(lines).select("file_id", "line_no", "rec_key", extra))
-        .groupBy("file_id", "rec_key", "run_start")
-        .agg(F.count("*").alias("lines"), F.count_if("extra").alias("extra"))
+    lines = parse_lenient(in_line_order(read_table(spark, data_dir, "keyed_lines")))
+    totals = lines.groupBy("file_id").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(~F.col("is_record")).alias("skipped"),
+        F.count_if(F.col("rec_value").contains(text.TAB)).alias("extra_fields"),
     )
-    keys = runs.groupBy("file_id", "rec_key").agg(
-        F.sum("lines").alias("lines"),
-        F.sum("extra").alias("extra"),
-        F.count("*").alias("runs"),
-        F.max("lines").alias("longest"),
-    )
-    findings = {
-        "extra_fields": F.sum("extra"),
-        "key_count": F.count("*"),
-        "run_count": F.sum("runs"),
-        "split_keys": F.count_if(F.col("runs") > 1),
-        "longest_run": F.max("longest"),
-    }
-    files = keys.groupBy("file_id").agg(
-        F.sum("lines").alias("records"), *[finding.alias(name) for name, finding in findings.items()]
-    )
-    return (
-        lines.groupBy("file_id")
-        .agg(F.count("*").alias("line_count"))
-        .join(files, "file_id", "left")
-        .fillna(0, ["records", *findings])
-        .select("file_id", "line_count", (F.col("line_count") - F.col("records")).alias("skipped"), *findings)
+    clustering = (
+        gather_runs(lines.where("is_record"), ["file_id"])
+        .groupBy("file_id", "rec_key")
+        .agg(F.count("*").alias("runs"), F.max("lines").alias("longest"))
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("key_count"),
+            F.sum("runs").alias("run_count"),
+            F.count_if(F.col("runs") > 1).alias("split_keys"),
+            F.max("longest").alias("longest_run"),
+        )
     )
+    return totals.join(clustering, "file_id", "left").fillna(0)
 
 
 def typed_text_pair_counts(
@@ -132,26 +122,22 @@ def export_clustered_baskets(spark: SparkSession, data_dir: str | None, *, outpu
     folder = output or fresh_path(spark, "clustered_views")
     write_clustered(page_views(spark, data_dir, "viewer", "item"), "viewer", "item", folder)
 
-    lines = parse_lenient(read_lines(spark, folder))
-    numbers = [F.col(name).cast("bigint") for name in ("rec_key", "rec_value")]
-    runs = with_runs(lines.select("file_id", "line_no", *numbers)).withColumnRenamed("rec_key", "cid")
+    lines = parse_lenient(read_lines(spark, folder)).withColumns(
+        {"rec_key": F.col("rec_key").cast("bigint"), "file_name": F.substring_index("file_path", "/", -1)}
+    )
+    items = lines.groupBy("rec_key").agg(F.count_distinct(F.col("rec_value").cast("bigint")).alias("item_count"))
     places = (
-        runs.groupBy("cid", "file_id")
-        .agg(F.count("*").alias("lines"), F.count_if(F.col("line_no") == F.col("run_start")).alias("runs"))
-        .groupBy("cid")
+        gather_runs(lines, ["file_key", "file_name"])
+        .groupBy("rec_key")
         .agg(
             F.sum("lines").alias("line_count"),
-            F.count("*").alias("file_count"),
-            F.sum("runs").alias("run_count"),
-            F.min("file_id").alias("file_id"),
+            F.count_distinct("file_key").alias("file_count"),
+            F.count("*").alias("run_count"),
+            F.min("file_name").alias("file_name"),
         )
     )
-    items = runs.groupBy("cid").agg(F.count_distinct("rec_value").alias("item_count"))
-    names = lines.where(F.col("line_no") == 1).select("file_id", F.substring_index("file_path", "/", -1).alias("file_name"))
-    return (
-        places.join(items, "cid")
-        .join(materialize(names), "file_id")
-        .select("cid", "line_count", "item_count", "file_count", "run_count", "file_name")
+    return places.join(items, "rec_key").select(
+        F.col("rec_key").alias("cid"), "line_count", "item_count", "file_count", "run_count", "file_name"
     )
 
 

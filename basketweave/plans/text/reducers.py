@@ -13,16 +13,17 @@ from basketweave.functions.caps import DEFAULT_ITEM_SET_MAX, Overflow, PairCap
 from basketweave.functions.ordering import in_text_order
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.capping import capped_baskets
-from basketweave.operators.keyed_text import parse_lenient, parse_numbered, parse_strict, run_baskets
+from basketweave.operators.keyed_text import parse_lenient, parse_numbered, parse_strict
+from basketweave.operators.runs import run_baskets
 from basketweave.operators.sequencing import repeat_rows
 from basketweave.sources.results import write_parquet
 from basketweave.sources.tables import read_table
-from basketweave.sources.text_files import read_lines, write_line_files, write_tab_separated
+from basketweave.sources.text_files import find_lines, read_lines, write_line_files, write_tab_separated
 from basketweave.sources.workspace import fresh_path, snapshot
 
 log = logging.getLogger(__name__)
 
-_LINE = ("file_id", "file_path", "line_no", "raw_line")
+_FILE = ("file_key", "file_id")
 
 
 def reduce_files(
@@ -34,7 +35,7 @@ def reduce_files(
     """
     cap = PairCap(item_set_max, Overflow.WRAP)
     records = parse_lenient(read_lines(spark, source)).where("is_record")
-    return _write_pairs(run_baskets(records, cap), "file_id", output)
+    return _write_pairs(run_baskets(records, _FILE, cap), "file_id", output)
 
 
 def reduce_files_strictly(
@@ -48,15 +49,15 @@ def reduce_files_strictly(
     cap = PairCap(item_set_max, Overflow.OMIT_PLUS_ONE)
     lines = parse_strict(read_lines(spark, source))
     failures = snapshot(
-        lines.where(~F.col("is_record"))
+        find_lines(lines, ~F.col("is_record"))
         .groupBy("file_id", "file_path")
         .agg(F.min("line_no").alias("line_no"), F.min_by("raw_line", "line_no").alias("raw_line"))
     )
     write_parquet(failures.frame, f"{output}/rejected")
     if failures.rows:
         log.warning("%d files were refused; their first bad lines are in %s/rejected", failures.rows, output)
-    records = lines.join(failures.lookup().select("file_id"), "file_id", "left_anti")
-    return _write_pairs(run_baskets(records, cap), "file_id", output)
+    records = lines.join(failures.lookup().select("file_path"), "file_path", "left_anti")
+    return _write_pairs(run_baskets(records, _FILE, cap), "file_id", output)
 
 
 def reduce_files_by_number(
@@ -64,16 +65,17 @@ def reduce_files_by_number(
 ) -> DataFrame:
     """Pair the values of each integer key over all files, so the input need not be clustered.
 
-    Overflow wraps in the order of files and lines. Returns ``basket_key``, ``x`` and ``y``.
+    Overflow wraps in the order of the lines, with files ordered by ``file_id`` or else by path.
+    Returns ``basket_key``, ``x`` and ``y``.
     """
     cap = PairCap(item_set_max, Overflow.WRAP)
     lines = parse_numbered(read_lines(spark, source))
-    rejected = write_parquet(lines.where(~F.col("is_record")).select(*_LINE), f"{output}/rejected").count()
+    rejected = write_parquet(find_lines(lines, ~F.col("is_record")), f"{output}/rejected").count()
     if rejected:
         log.warning("%d lines were not accepted; they are in %s/rejected", rejected, output)
     records = lines.where("is_record").withColumnsRenamed({"rec_key": "basket_key", "rec_value": "item"})
-    baskets = capped_baskets(records, ["basket_key"], cap, arrival=["file_id", "line_no"])
-    return _write_pairs(baskets, "basket_key", output)
+    baskets = capped_baskets(records, ["basket_key"], cap, arrival=["file_id", "file_path", "block", "place"])
+    return _write_pairs(baskets.without_singles().stored(), "basket_key", output)
 
 
 def reduce_keyed_text(
@@ -115,7 +117,7 @@ def _restore_files(spark: SparkSession, data_dir: str | None) -> str:
 
 
 def _write_pairs(baskets: Baskets, origin: str, output: str) -> DataFrame:
-    pairs = baskets.stored().pairs()
+    pairs = baskets.pairs()
     if baskets.wide is not None:
         pairs = repeat_rows(pairs, F.col("weight"))
     pairs = in_text_order(pairs.select(origin, "low", "high"), "x", "y")

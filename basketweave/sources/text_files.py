@@ -1,63 +1,85 @@
-"""Text files as tables of numbered lines: ``file_id``, ``line_no`` and ``raw_line``."""
+"""Text files as tables of lines that know their order.
+
+A large file is read by many tasks, one ``block`` each, and ``place`` ascends within a block. Together
+they order a file's lines without a pass to count them. ``place`` only holds within one scan, so it is
+compared or written down in the plan that reads it, and never used to match the rows of two scans.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketweave import settings
 from basketweave.functions.text import TAB
 from basketweave.sources.results import replacing
-from basketweave.sources.workspace import materialize, snapshot
-
-# A file that lies in a folder named like this keeps the number as its id.
-_NUMBERED_FOLDER = r"/file_id=(-?[0-9]+)/[^/]*\z"
+from basketweave.sources.workspace import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lines of the UTF-8 files at or below ``path``, with their numbers and their ``file_path``."""
-    return number_lines(with_origin(spark.read.text(str(path), recursiveFileLookup=True)))
+    """The lines of the UTF-8 files at ``path``, with the columns of :func:`with_origin` and ``place``.
+
+    Files in subfolders ``file_id=<number>`` have that ``file_id``; for other files it is null.
+    """
+    text = spark.read.text(str(path))
+    file_id = F.col("file_id") if "file_id" in text.columns else F.lit(None)
+    return in_reading_order(with_origin(text, file_id.cast("bigint").alias("file_id")))
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Note for each line of a text source, batch or stream, the file and the split it was read from."""
+def with_origin(text: DataFrame, *columns: Column) -> DataFrame:
+    """Each ``raw_line`` of a text source, batch or stream, with its ``file_path`` and ``block``.
+
+    ``file_key`` is a hash of the path, which tells files apart without a path in every shuffled row.
+    """
     return text.select(
         F.col("value").alias("raw_line"),
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        F.xxhash64("_metadata.file_path").alias("file_key"),
+        F.col("_metadata.file_block_start").alias("block"),
+        *columns,
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Number the files and lines of :func:`with_origin`, which must still be in reading order.
+def in_reading_order(lines: DataFrame) -> DataFrame:
+    """Add ``place`` to lines that have not been shuffled since they were read."""
+    return lines.withColumn("place", F.monotonically_increasing_id())
+
 
-    A large file is read by many tasks. Each numbers its own split, and the splits' line counts give
-    the offsets. Files are numbered by path unless each lies alone in a folder ``file_id=<number>``.
+def in_line_order(lines: DataFrame) -> DataFrame:
+    """Add ``block`` and ``place`` to lines that come from a table and have a ``line_no``."""
+    block = F.call_function("div", F.col("line_no"), F.lit(settings.BLOCK_ROWS.of(lines)))
+    return lines.withColumns({"block": block, "place": F.col("line_no")})
+
+
+def find_lines(lines: DataFrame, condition: Column) -> DataFrame:
+    """``file_id``, ``file_path``, ``line_no`` and ``raw_line`` of the lines read that meet ``condition``.
+
+    One scan picks these lines out and reduces all others to a count per block, which gives the numbers.
     """
-    lines = materialize(text.withColumn("_place", F.monotonically_increasing_id()))
-    splits = lines.groupBy("file_path", "split_start").agg(F.min("_place").alias("_first"), F.count("*").alias("_lines"))
-    lines_before = F.sum("_lines").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("_lines")
-    shifts = splits.select(
-        "file_path", "split_start", _file_id().alias("file_id"), (lines_before + 1 - F.col("_first")).alias("_shift")
+    block = ["file_path", "block"]
+    found = F.when(condition, F.struct("place", "raw_line")).alias("found")
+    tallies = materialize(
+        lines.groupBy("file_id", *block, found).agg(F.min("place").alias("first"), F.count("*").alias("lines"))
     )
-    return lines.join(snapshot(shifts).lookup(), ["file_path", "split_start"]).select(
-        "file_id", (F.col("_place") + F.col("_shift")).alias("line_no"), "raw_line", "file_path"
+    lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block")) - F.col("lines")
+    shifts = (
+        tallies.groupBy(*block)
+        .agg(F.min("first").alias("first"), F.sum("lines").alias("lines"))
+        .select(*block, (lines_before + 1 - F.col("first")).alias("shift"))
+    )
+    return (
+        tallies.where(F.col("found").isNotNull())
+        .join(shifts, block)
+        .select("file_id", "file_path", (F.col("found.place") + F.col("shift")).alias("line_no"), "found.raw_line")
     )
 
 
 def write_line_files(lines: DataFrame, folder: str) -> None:
-    """Add one text file per ``file_id`` to ``folder``, each in a subfolder ``file_id=<number>``."""
-    in_order = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
-    writer = in_order.select("file_id", "raw_line").write.mode("append").partitionBy("file_id")
-    writer.option("maxRecordsPerFile", 0).text(folder, compression="none")
+    """Replace ``folder`` by one text file per ``file_id``, each in a subfolder ``file_id=<number>``."""
+    by_file = lines.repartition(settings.SHUFFLE_PARTITIONS.of(lines), "file_id")
+    in_order = by_file.sortWithinPartitions("file_id", "line_no").select("file_id", "raw_line")
+    replacing(in_order, folder).partitionBy("file_id").save(format="text", compression="none", maxRecordsPerFile=0)
 
 
 def write_tab_separated(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` by one text file per partition of ``rows``, with the columns joined by tabs."""
     lines = rows.select(F.concat_ws(TAB, *rows.columns))
-    replacing(lines, folder).format("text").options(compression="none", maxRecordsPerFile=0).save()
-
-
-def _file_id() -> Column:
-    """Evaluated over one row per split, which is no more than Spark lists to plan the scan."""
-    declared = F.regexp_extract("file_path", _NUMBERED_FOLDER, 1).try_cast("bigint")
-    all_splits = Window.partitionBy()
-    ids, files = (F.size(F.collect_set(column).over(all_splits)) for column in (declared, F.col("file_path")))
-    return F.when(ids == files, declared).otherwise(F.dense_rank().over(all_splits.orderBy("file_path")))
+    replacing(lines, folder).save(format="text", compression="none", maxRecordsPerFile=0)

@@ -142,5 +142,6 @@ class SettlingJob(BoundedDelayJob):
 
 
 def read_feed(spark: SparkSession, feed: str, table: str, *required: str) -> DataFrame:
-    """The Parquet files arriving in ``feed`` as a stream of an input table's rows, under short names."""
-    return with_short_names(spark.readStream.schema(SCHEMAS[table]).parquet(feed), *required)
+    """The Parquet files arriving below ``feed`` as a stream of an input table's rows, under short names."""
+    files = spark.readStream.schema(SCHEMAS[table]).parquet(feed, recursiveFileLookup=True)
+    return with_short_names(files, *required)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.clock import epoch_micros
 from basketweave.sources.folders import Folder
+from basketweave.sources.results import write_parquet
 from basketweave.sources.tables import read_table
 from basketweave.sources.text_files import write_line_files
 from basketweave.sources.workspace import fresh_path
@@ -17,6 +18,9 @@ DELIVERIES = 3
 
 _LOAD_TIMES = {"store_sales": "ss_loaded_ts", "web_clickstreams": "wcs_loaded_ts"}
 
+# Left in a complete delivery, followed by the last position that it covers.
+_DELIVERED = "_DELIVERED_UP_TO_"
+
 
 def replay_folders(spark: SparkSession, label: str, output: str | None) -> tuple[str, str]:
     """The feed and the job folder for a replay into ``output``, or into a fresh folder."""
@@ -26,30 +30,37 @@ def replay_folders(spark: SparkSession, label: str, output: str | None) -> tuple
 
 def replay_facts(job: StreamJob, data_dir: str | None, table: str, deliveries: int) -> DataFrame:
     """Feed a fact table to ``job`` in the order it was loaded, and return the job's result."""
-
-    def deliver(rows: DataFrame, feed: str) -> None:
-        rows.write.mode("append").parquet(feed)
-
     loaded = epoch_micros(F.col(_LOAD_TIMES[table]))
-    return _replay(job, read_table(job.spark, data_dir, table), loaded, deliver, deliveries)
+    return _replay(job, read_table(job.spark, data_dir, table), loaded, write_parquet, deliveries)
 
 
 def replay_files(job: StreamJob, data_dir: str | None, deliveries: int) -> DataFrame:
-    """Feed the text files archived in ``keyed_lines`` to ``job``, and return the job's result."""
+    """Feed the text files archived in ``keyed_lines`` to ``job`` by ascending id, and return its result."""
     lines = read_table(job.spark, data_dir, "keyed_lines")
     return _replay(job, lines, F.col("file_id"), write_line_files, deliveries)
 
 
 def _replay(
-    job: StreamJob, rows: DataFrame, position: Column, deliver: Callable[[DataFrame, str], None], deliveries: int
+    job: StreamJob, rows: DataFrame, position: Column, write: Callable[[DataFrame, str], object], deliveries: int
 ) -> DataFrame:
-    """Deliver equal ranges of ``position`` in turn; the job resumes from its checkpoint after each."""
-    if Folder(job.spark, job.feed).names():
-        raise FileExistsError(f"{job.feed} is not empty, and a second replay would count its rows twice")
-    first, last = rows.agg(F.min(position), F.max(position)).first()
+    """Deliver equal ranges of ``position`` in turn; the job resumes from its checkpoint after each.
+
+    A second replay into the same feed goes on behind the last complete delivery. So it finishes a
+    stopped replay, and later brings in what the table has gained since.
+    """
+    if deliveries < 1:
+        raise ValueError(f"a replay needs at least one delivery, got {deliveries}")
+    feed = Folder(job.spark, job.feed)
+    reached = [int(path.rpartition(_DELIVERED)[2]) for path in feed.glob(f"*/{_DELIVERED}*")]
+    pending = rows.where(position > max(reached)) if reached else rows
+    first, last = pending.agg(F.min(position), F.max(position)).first()
     if first is not None:
         cuts = sorted({first + (last + 1 - first) * part // deliveries for part in range(deliveries + 1)})
-        for start, end in itertools.pairwise(cuts):
-            deliver(rows.where(position.between(start, end - 1)), job.feed)
+        for number, (start, end) in enumerate(itertools.pairwise(cuts), len(reached)):
+            delivery = feed.child(f"delivery-{number:05d}")
+            write(rows.where(position.between(start, end - 1)), delivery.path)
+            delivery.mark(f"{_DELIVERED}{end - 1}")
             job.catch_up()
+    elif reached:
+        job.catch_up()
     return job.result()

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.caps import Overflow, PairCap
 from basketweave.functions.ordering import in_text_order
-from basketweave.operators.keyed_text import parse_lenient, run_baskets
+from basketweave.operators.keyed_text import parse_lenient
 from basketweave.operators.pair_counts import add_up
+from basketweave.operators.runs import run_baskets
 from basketweave.sources.incremental import VersionedTable
-from basketweave.sources.text_files import number_lines, with_origin
+from basketweave.sources.text_files import in_reading_order, with_origin
 from basketweave.streaming.jobs import StreamJob
 from basketweave.streaming.replay import DELIVERIES, replay_files, replay_folders
 
@@ -29,12 +30,12 @@ class KeyedTextStream(StreamJob):
         return with_origin(self.spark.readStream.text(self.feed, recursiveFileLookup=True))
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        records = parse_lenient(number_lines(batch)).where("is_record")
+        records = parse_lenient(in_reading_order(batch)).where("is_record")
         counts = (
-            run_baskets(records, self.cap)
+            run_baskets(records, ["file_key"], self.cap)
             .pairs()
             .groupBy("low", "high")
-            .agg(F.sum("weight").alias("cnt"), F.count_distinct("file_id").alias("file_count"))
+            .agg(F.sum("weight").alias("cnt"), F.count_distinct("file_key").alias("file_count"))
         )
         self.totals.commit(step, add_up(self.totals.read(before=step), in_text_order(counts, "x", "y"), by=["x", "y"]))
 
