@@ -43,7 +43,7 @@ def replay_files(job: StreamJob, data_dir: str | None, deliveries: int) -> DataF
 def _replay(
     job: StreamJob, rows: DataFrame, position: Column, write: Callable[[DataFrame, str], object], deliveries: int
 ) -> DataFrame:
-    """Deliver equal ranges of ``position`` in turn; the job resumes from its checkpoint after each.
+    """Deliver equal shares of the rows in order of ``position``; the job resumes from its checkpoint after each.
 
     A second replay into the same feed goes on behind the last complete delivery. So it finishes a
     stopped replay, and later brings in what the table has gained since.
@@ -53,9 +53,10 @@ def _replay(
     feed = Folder(job.spark, job.feed)
     reached = [int(path.rpartition(_DELIVERED)[2]) for path in feed.glob(f"*/{_DELIVERED}*")]
     pending = rows.where(position > max(reached)) if reached else rows
-    first, last = pending.agg(F.min(position), F.max(position)).first()
+    quantiles = F.percentile_approx(position, [part / deliveries for part in range(deliveries)], 100 * deliveries)
+    first, last, starts = pending.agg(F.min(position), F.max(position), quantiles).first()
     if first is not None:
-        cuts = sorted({first + (last + 1 - first) * part // deliveries for part in range(deliveries + 1)})
+        cuts = sorted({first, *(start for start in starts if first < start <= last), last + 1})
         for number, (start, end) in enumerate(itertools.pairwise(cuts), len(reached)):
             delivery = feed.child(f"delivery-{number:05d}")
             write(rows.where(position.between(start, end - 1)), delivery.path)
