@@ -68,7 +68,7 @@ class Baskets:
     def entries(self) -> DataFrame:
         """The baskets as rows again: keys, ``item``, ``copies`` and any ``detail``."""
         entries = self.narrow.select("*", F.posexplode("items").alias("_at", "item"))
-        details = [F.col("details")[F.col("_at")].alias("detail")] if self._has_details else []
+        details = [F.col("details")[F.col("_at")].alias("detail")] if self.has_details else []
         entries = entries.select(*self.keys, "item", F.lit(1).cast("bigint").alias("copies"), *details)
         return entries if self.wide is None else entries.unionByName(self.wide.drop(GROUP_ROWS))
 
@@ -82,7 +82,7 @@ class Baskets:
         later_items = F.slice("items", F.col("_at") + 1 + skipped, F.size("items"))
         distance = F.col("_after") + skipped
         columns = ["low", "high", ((distance > 0) if with_self else F.lit(1)).cast("bigint").alias("weight")]
-        if self._has_details:
+        if self.has_details:
             columns.append(F.col("details")[F.col("_at")].alias("low_detail"))
             columns.append(F.col("details")[F.col("_at") + distance].alias("high_detail"))
         pairs = (
@@ -128,7 +128,7 @@ class Baskets:
         return found.unionByName(WideBaskets(self.wide, self.keys).partners_of(given))
 
     @property
-    def _has_details(self) -> bool:
+    def has_details(self) -> bool:
         return "details" in self.narrow.columns
 
 

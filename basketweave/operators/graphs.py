@@ -61,7 +61,7 @@ def _gainful_merges(between: DataFrame, total_strength: int) -> Snapshot | None:
     """
     weight, own, other = F.col("weight"), F.col("item_strength"), F.col("partner_strength")
     pull = exact_product(weight, F.lit(total_strength))
-    outer = with_item_columns(between.where(F.col("low") != F.col("high")), _strengths(between))
+    outer = with_item_columns(between.where(F.col("low") != F.col("high")), snapshot(_strengths(between)))
     gain = pull - exact_product(F.col("low_strength"), F.col("high_strength"))
     # Both ends rank a link alike, so the best link overall is chosen from both and always leads to a merge.
     merit = F.struct(gain.alias("gain"), F.xxhash64("low", "high").alias("draw"), "low", "high")

@@ -14,7 +14,7 @@ from basketweave.operators.baskets import Baskets
 from basketweave.operators.groups import GROUP_ROWS, join_groups
 from basketweave.operators.sequencing import top_k
 from basketweave.operators.wide_baskets import WideBaskets
-from basketweave.sources.workspace import materialize, snapshot
+from basketweave.sources.workspace import Snapshot, materialize, snapshot
 
 
 def count_pairs(
@@ -77,14 +77,14 @@ def without_rare_items(baskets: Baskets, min_count: int) -> Baskets:
 
 def pairs_with_support(baskets: Baskets, min_count: int) -> DataFrame:
     """:func:`count_pairs` with ``low_support`` and ``high_support``. It reads the baskets twice."""
-    return with_item_columns(count_pairs(baskets, min_count), count_items(baskets))
+    return with_item_columns(count_pairs(baskets, min_count), snapshot(count_items(baskets)))
 
 
-def with_item_columns(pairs: DataFrame, items: DataFrame) -> DataFrame:
+def with_item_columns(pairs: DataFrame, items: Snapshot) -> DataFrame:
     """Attach the other columns of a table keyed by ``item`` as ``low_<name>`` and ``high_<name>``."""
-    lookup = snapshot(items).lookup()
+    lookup = items.lookup()
     for side in ("low", "high"):
-        names = [side if name == "item" else f"{side}_{name}" for name in items.columns]
+        names = [side if name == "item" else f"{side}_{name}" for name in lookup.columns]
         pairs = pairs.join(lookup.toDF(*names), side)
     return pairs
 

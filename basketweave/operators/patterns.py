@@ -1,80 +1,116 @@
 """Frequent item sets and sequences of any length, grown one item per pass.
 
-The patterns that start with a given prefix are the frequent pairs among what follows that prefix in
-each basket (Pei et al., 2001). So every pass is one pair count, with the prefix as part of the basket
-key. Neither a best seller nor a huge basket is ever mined by a single task.
+A pattern grows from its rarest item towards its most common ones (Zaki, 2000). The items of a basket
+that can extend a given *stem* are its *tail*, and the next patterns are the frequent pairs in the tails.
+So every pass is one pair count with the stem as part of the basket key, and no item or basket is ever
+mined by a single task. Best sellers come last, which keeps the tails short even in a huge basket.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketweave import settings
 from basketweave.operators.baskets import Baskets, item_sets, narrow_item_sets
-from basketweave.operators.pair_counts import count_items, count_pairs
-from basketweave.sources.workspace import materialize, snapshot
-
-# What one pass yields: the patterns found, their number of pairs, and the rows of the next pass.
-_Pass = tuple[DataFrame, int, DataFrame]
+from basketweave.operators.pair_counts import count_items, count_pairs, with_item_columns
+from basketweave.sources.workspace import Snapshot, materialize, snapshot
 
 
 def frequent_sets(baskets: Baskets, min_count: int) -> DataFrame:
     """Every set that at least ``min_count`` item sets hold: its ascending ``items`` and ``cnt``."""
+    common = _common_items(baskets, min_count)
+    singles = common.frame.select(F.array("item").alias("items"), F.col("support").alias("cnt"))
+    return singles.unionByName(_grow(_Sets(), baskets, common, count_pairs(baskets, min_count), min_count))
 
-    def extend(tails: Baskets) -> _Pass:
-        found = snapshot(count_pairs(tails, min_count, per=["prefix"]))
-        rows = tails.holding(found).withColumns({"prefix": _extended("low"), "item": F.col("high")})
-        return found.frame.select(_extended("low", "high").alias("items"), "cnt"), found.rows, rows
 
-    singles = count_items(baskets).select(F.array("item").alias("items"), F.col("support").alias("cnt"))
-    return singles.where(F.col("cnt") >= min_count).unionByName(_grow(baskets, extend, detail=None))
+def frequent_sequences(rows: DataFrame, keys: Sequence[str], time: str, min_count: int) -> DataFrame:
+    """Every sequence of two or more ``items`` that ``cnt >= min_count`` baskets hold in that order.
 
+    A basket's items are ordered by their first ``time``, ties by item; other items may come in between.
+    """
+    first_seen = F.struct(F.min(time).alias("time"), F.lit(0).alias("slot"))
+    paths = item_sets(rows, keys, first_seen).without_singles().stored()
+    counts = count_pairs(paths, min_count, sums={"rising": _rises()})
+    zero, one = F.lit(0), F.lit(1)
+    orders = F.stack(F.lit(2), zero, one, "rising", one, zero, F.col("cnt") - F.col("rising"))
+    pairs = counts.select("low", "high", orders.alias("low_at", "high_at", "cnt"))
+    return _grow(_Sequences(), paths, _common_items(paths, min_count), pairs, min_count)
 
-def frequent_sequences(baskets: Baskets, min_count: int) -> DataFrame:
-    """Every sequence of two or more ``items`` that ``cnt >= min_count`` item sets hold in that order.
 
-    A basket's items are ordered by their detail, ties by item; other items may come in between.
-    """
-    rises = F.col("low_detail") <= F.col("high_detail")
-
-    def either(if_rising: str, otherwise: str) -> Column:
-        return F.when(rises, F.col(if_rising)).otherwise(F.col(otherwise))
-
-    def extend(tails: Baskets) -> _Pass:
-        counts = count_pairs(tails, min_count, per=["prefix"], sums={"rising": rises.cast("int")})
-        counts = counts.withColumn("falling", F.col("cnt") - F.col("rising"))
-        found = snapshot(counts.where(F.greatest("rising", "falling") >= min_count))
-        orders = F.stack(F.lit(2), _extended("low", "high"), "rising", _extended("high", "low"), "falling")
-        sequences = found.frame.select(orders.alias("items", "cnt")).where(F.col("cnt") >= min_count)
-        following = {
-            "prefix": _extended(either("low", "high")),
-            "item": either("high", "low"),
-            "place": either("high_detail", "low_detail"),
-        }
-        rows = tails.holding(found).where(either("rising", "falling") >= min_count).withColumns(following)
-        return sequences, found.rows, rows
-
-    return _grow(baskets, extend, detail="place")
-
-
-def _grow(baskets: Baskets, extend: Callable[[Baskets], _Pass], detail: str | None) -> DataFrame:
-    tails = baskets.with_key("prefix", F.array().cast(baskets.narrow.schema["items"].dataType))
-    columns, aggregate = (["item"], None) if detail is None else (["item", detail], F.min(detail))
-    levels = []
-    while True:
-        patterns, pairs, rows = extend(tails)
-        levels.append(patterns)
-        # The last three items of a longer pattern would be three frequent pairs behind one prefix.
-        if pairs < 3:
-            return reduce(DataFrame.unionByName, levels)
-        rows = rows.select(*tails.keys, *columns)
-        if tails.wide is None:
-            tails = narrow_item_sets(rows, tails.keys, aggregate)
-        else:
-            tails = item_sets(materialize(rows), tails.keys, aggregate)
-        tails = tails.without_singles().stored()
-
-
-def _extended(*items: Column | str) -> Column:
-    return F.concat("prefix", F.array(*items))
+class _Sets:
+    """Patterns without order: a stem and two items make one."""
+
+    pattern = ("stem", "low", "high")
+
+    def placed(self, pairs: DataFrame) -> DataFrame:
+        return pairs
+
+    def items(self) -> Column:
+        return F.sort_array(F.concat("stem", F.array("low", "high")))
+
+    def tail_entry(self, side: str) -> Column:
+        return F.struct(F.col(side).alias("item"))
+
+
+class _Sequences:
+    """Ordered patterns. An item of a tail knows its ``slot``: how many of the stem's items come before it."""
+
+    pattern = ("stem", "low", "high", "low_at", "high_at")
+
+    def placed(self, pairs: DataFrame) -> DataFrame:
+        """Add where in the pattern, counted from 0, the two items stand."""
+        low_slot, high_slot = F.col("low_detail.slot"), F.col("high_detail.slot")
+        return pairs.withColumns({"low_at": low_slot + 1 - _rises(), "high_at": high_slot + _rises()})
+
+    def items(self) -> Column:
+        low_slot = F.col("low_at") - (F.col("high_at") < F.col("low_at")).cast("int")
+        return F.array_insert(F.array_insert("stem", low_slot + 1, F.col("low")), F.col("high_at") + 1, F.col("high"))
+
+    def tail_entry(self, side: str) -> Column:
+        return F.struct(F.col(side).alias("item"), f"{side}_detail.time", F.col(f"{side}_at").alias("slot"))
+
+
+def _grow(kind: _Sets | _Sequences, baskets: Baskets, common: Snapshot, pairs: DataFrame, min_count: int) -> DataFrame:
+    """The ``items`` and ``cnt`` of the frequent ones among the counted ``pairs``, and of all longer patterns."""
+
+    def frequent(counts: DataFrame) -> Snapshot:
+        patterns = with_item_columns(counts.where(F.col("cnt") >= min_count), common)
+        return snapshot(patterns.withColumn("items", kind.items()))
+
+    no_stem = F.array().cast(baskets.narrow.schema["items"].dataType)
+    levels = [frequent(pairs.withColumn("stem", no_stem))]
+    tails = baskets.with_key("stem", no_stem)
+    occurrences = kind.placed(tails.holding(levels[0].distinct("low", "high")))
+    # The three most common items of a longer pattern would be three frequent pairs with one stem.
+    while levels[-1].rows >= 3:
+        tails = _next_tails(kind, tails, occurrences, levels[-1])
+        occurrences = kind.placed(tails.pairs())
+        levels.append(frequent(occurrences.groupBy(*kind.pattern).agg(F.count("*").alias("cnt"))))
+    return reduce(DataFrame.unionByName, [level.frame.select("items", "cnt") for level in levels])
+
+
+def _next_tails(kind: _Sets | _Sequences, tails: Baskets, occurrences: DataFrame, found: Snapshot) -> Baskets:
+    """Where a pattern ``found`` occurs, its most common item enters the tail of the stem that the others form."""
+    high_is_common = F.col("low_support") <= F.col("high_support")
+    rows = (
+        occurrences.join(found.lookup(), list(kind.pattern))
+        .withColumn("entry", F.when(high_is_common, kind.tail_entry("high")).otherwise(kind.tail_entry("low")))
+        .withColumn("stem", F.array_remove("items", F.col("entry.item")))
+        .select(*tails.keys, "entry.*")
+    )
+    detail = F.struct(F.min("time").alias("time"), F.min("slot").alias("slot")) if tails.has_details else None
+    # A tail is shorter than the one it comes from, and has no more items than there are patterns.
+    if tails.wide is None or found.rows <= settings.WIDE_BASKET_ROWS.of(rows):
+        return narrow_item_sets(rows, tails.keys, detail).without_singles().stored()
+    return item_sets(materialize(rows), tails.keys, detail).without_singles().stored()
+
+
+def _common_items(baskets: Baskets, min_count: int) -> Snapshot:
+    return snapshot(count_items(baskets).where(F.col("support") >= min_count))
+
+
+def _rises() -> Column:
+    """1 if the smaller item of a pair was seen first, otherwise 0."""
+    return (F.col("low_detail.time") <= F.col("high_detail.time")).cast("int")

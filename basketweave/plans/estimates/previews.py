@@ -61,7 +61,7 @@ def approx_similar_items(
     search for candidates, so none is missed. Returns ``pid1``, ``pid2`` and the Jaccard ``similarity``.
     """
     histories = item_sets(page_views(spark, data_dir, "viewer"), ["viewer"]).stored()
-    audiences = count_items(histories).where(F.col("support") >= min_viewers)
+    audiences = snapshot(count_items(histories).where(F.col("support") >= min_viewers))
     fewest_shared = math.ceil(round(2 * min_viewers * min_similarity / (1 + min_similarity), 9))
     pairs = with_item_columns(count_pairs(histories, fewest_shared), audiences)
     similarity = jaccard(F.col("cnt"), F.col("low_support"), F.col("high_support"))

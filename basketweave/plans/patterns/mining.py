@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.functions.measures import lift
-from basketweave.operators.baskets import item_sets
 from basketweave.operators.patterns import frequent_sequences, frequent_sets
 from basketweave.operators.visits import with_visits
 from basketweave.plans.inputs import ticket_sets, timed_views
@@ -62,8 +61,7 @@ def frequent_view_sequences(
     Returns ``item_list``, ``item_count`` and ``sessions``.
     """
     views = materialize(with_visits(timed_views(spark, data_dir), timedelta(minutes=gap_minutes)))
-    paths = item_sets(views, ["viewer", "visit_start"], detail=F.min("click_ts")).without_singles().stored()
-    return frequent_sequences(paths, min_sessions).select(
+    return frequent_sequences(views, ["viewer", "visit_start"], "click_ts", min_sessions).select(
         _listed("items").alias("item_list"), F.size("items").alias("item_count"), F.col("cnt").alias("sessions")
     )
 

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -67,6 +67,10 @@ class Snapshot:
         """The table as one side of a join: broadcast if it is small, otherwise left to a shuffle."""
         return F.broadcast(self.frame) if self.is_small() else self.frame
 
+    def distinct(self, *columns: str) -> "Snapshot":
+        """The distinct values of some columns, for which the table's row count and size are upper bounds."""
+        return replace(self, frame=self.frame.select(*columns).distinct())
+
 
 def snapshot(frame: DataFrame, **measures: Column) -> Snapshot:
     """Write ``frame`` once, counting its rows and computing the aggregates ``measures`` on the way."""
