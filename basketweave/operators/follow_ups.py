@@ -33,8 +33,8 @@ def count_follow_ups(leads: DataFrame, follows: DataFrame, within: timedelta, mi
 
     load = crowded.frame.groupBy("person").agg(F.sum("shards").alias("load"))
     busiest = snapshot(load.orderBy(F.desc("load"), "person").limit(max(min_people - 1, 0)).drop("load")).lookup()
-    joined = _sharded_join(earlier.join(busiest, "person", "left_anti"), later.join(busiest, "person", "left_anti"), crowded)
-    counts = materialize(_count_people(joined, within))
+    others = [events.join(busiest, "person", "left_anti") for events in (earlier, later)]
+    counts = materialize(_count_people(_sharded_join(*others, crowded), within))
     probed = (
         counts.select("lead", "follow")
         .join(earlier.join(busiest, "person"), "lead")
@@ -75,7 +75,8 @@ def _crowded_meetings(earlier: DataFrame, later: DataFrame) -> DataFrame:
 def _sharded_join(earlier: DataFrame, later: DataFrame, crowded: Snapshot) -> DataFrame:
     """Join on person and period, with the leads of a crowded one salted over its shards."""
     shards = F.coalesce("shards", F.lit(1))
-    salted = earlier.join(crowded.lookup(), _MEETING, "left").withColumn("shard", F.pmod(F.xxhash64("lead"), shards))
-    copied = later.join(crowded.lookup(), _MEETING, "left").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    own_shard, every_shard = F.pmod(F.xxhash64("lead"), shards), F.explode(F.sequence(F.lit(0), shards - 1))
+    salted = earlier.join(crowded.lookup(), _MEETING, "left").withColumn("shard", own_shard)
+    copied = later.join(crowded.lookup(), _MEETING, "left").withColumn("shard", every_shard)
     on = [*_MEETING, "shard"]
     return salted.drop("shards").repartition(settings.SHUFFLE_PARTITIONS.of(earlier), *on).join(copied, on)

@@ -67,12 +67,14 @@ def without_rare_items(baskets: Baskets, min_count: int) -> Baskets:
     """
     partners = baskets.narrow.select(F.explode("items").alias("item"), (F.size("items") - 1).alias("pairs"))
     if baskets.wide is not None:
-        partners = partners.unionByName(baskets.wide.select("item", (F.col("copies") * (F.col(GROUP_ROWS) - 1)).alias("pairs")))
+        wide_pairs = F.col("copies") * (F.col(GROUP_ROWS) - 1)
+        partners = partners.unionByName(baskets.wide.select("item", wide_pairs.alias("pairs")))
     totals = partners.groupBy("item").agg(F.sum("pairs").alias("pairs"))
     common = snapshot(totals.where(F.col("pairs") >= min_count).select("item")).lookup()
     entries = baskets.only_narrow().entries().join(common, "item", "left_semi")
     narrow = entries.groupBy(*baskets.keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
-    return Baskets(baskets.keys, narrow, None if baskets.wide is None else baskets.wide.join(common, "item", "left_semi"))
+    wide = None if baskets.wide is None else baskets.wide.join(common, "item", "left_semi")
+    return Baskets(baskets.keys, narrow, wide)
 
 
 def pairs_with_support(baskets: Baskets, min_count: int) -> DataFrame:

@@ -63,7 +63,8 @@ def rising_pairs(spark: SparkSession, data_dir: str | None, *, min_baskets: int
         .join(totals.toDF("sold_month", "total"), "sold_month")
         .join(totals.toDF("month", "previous_total"), "month")
     )
-    grew = exact_product(F.col("cnt"), F.col("previous_total")) >= exact_product(growth * F.col("previous"), F.col("total"))
+    needed = growth * F.col("previous")
+    grew = exact_product(F.col("cnt"), F.col("previous_total")) >= exact_product(needed, F.col("total"))
     return in_text_order(
         compared.where(grew).select(*pair, F.col("cnt").alias("baskets"), F.col("previous").alias("previous_baskets"))
     )

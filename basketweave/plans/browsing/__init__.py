@@ -1 +1 @@
-"""Jobs on visits and on what follows a page view."""
+"""Jobs on visits and on what follows a page view or a purchase."""

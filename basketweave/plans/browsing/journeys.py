@@ -1,4 +1,4 @@
-"""What the order and timing of page views say about products."""
+"""What the order and timing of page views and purchases say about products."""
 
 from datetime import timedelta
 
@@ -64,3 +64,18 @@ def viewed_then_bought(
     sales = sale_lines(spark, data_dir, *bought).select(*bought).toDF("person", "item", "time")
     counts = count_follow_ups(views, sales, timedelta(hours=within_hours), min_customers)
     return counts.toDF("viewed_pid", "bought_pid", "customers")
+
+
+def bought_then_bought(
+    spark: SparkSession, data_dir: str | None, *, within_days: int = 14, min_customers: int = 5
+) -> DataFrame:
+    """Pair purchases with what the same customer comes back for on one of the following days.
+
+    These are the refills and accessories that never share a ticket with their cause. Returns ``first_pid``,
+    ``later_pid``, which may be the same product, and the number of distinct ``customers``.
+    """
+    lines = sale_lines(spark, data_dir, "customer", "item", "sold_ts")
+    day = F.to_date("sold_ts").cast("timestamp_ntz")
+    purchases = lines.select(F.col("customer").alias("person"), "item", day.alias("time"))
+    counts = count_follow_ups(purchases, purchases, timedelta(days=within_days), min_customers)
+    return counts.toDF("first_pid", "later_pid", "customers")

@@ -65,7 +65,8 @@ def approx_similar_items(
     fewest_shared = math.ceil(round(2 * min_viewers * min_similarity / (1 + min_similarity), 9))
     pairs = with_item_columns(count_pairs(histories, fewest_shared), audiences)
     similarity = jaccard(F.col("cnt"), F.col("low_support"), F.col("high_support"))
-    return in_text_order(pairs.where(similarity >= min_similarity).select("low", "high", similarity.alias("similarity")))
+    similar = pairs.where(similarity >= min_similarity)
+    return in_text_order(similar.select("low", "high", similarity.alias("similarity")))
 
 
 def sampled_pair_counts(
@@ -98,10 +99,9 @@ def approx_distinct_pairs(spark: SparkSession, data_dir: str | None) -> DataFram
     tickets = item_sets(sale_lines(spark, data_dir, "ticket", "store"), ["ticket", "store"]).stored()
     # Powers of two, so that the pairs sampled for the chain are among those sampled for every store.
     doublings = F.greatest(F.ceil(F.log2(F.max("size") / _THINNED_WIDTH)), F.lit(0))
-    stores = snapshot(
-        tickets.sizes().groupBy("store").agg(F.count("*").alias("baskets"), F.pow(2, doublings).cast("bigint").alias("colours")),
-        colours=F.max("colours"),
-    )
+    colours = F.pow(2, doublings).cast("bigint").alias("colours")
+    by_store = tickets.sizes().groupBy("store").agg(F.count("*").alias("baskets"), colours)
+    stores = snapshot(by_store, colours=F.max("colours"))
     chain_colours = F.lit(stores.measures["colours"] or 1)
 
     pairs = tickets.only_narrow().pairs().select("store", "low", "high")

@@ -22,7 +22,8 @@ def affinity_components(
     """
     links = materialize(_links(spark, data_dir, min_baskets).where(_similarity() >= min_similarity))
     ends = links.select(F.explode(F.array("low", "high")).alias("item"))
-    members = materialize(connected_components(links).join(ends.groupBy("item").agg(F.count("*").alias("links")), "item"))
+    degrees = ends.groupBy("item").agg(F.count("*").alias("links"))
+    members = materialize(connected_components(links).join(degrees, "item"))
     sizes = members.groupBy("component").agg(F.count("*").alias("family_size"))
     return members.join(sizes, "component").select(
         F.col("item").alias("pid"), F.col("component").alias("family"), "family_size", "links"

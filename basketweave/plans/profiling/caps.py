@@ -55,6 +55,34 @@ def approx_basket_size_quantiles(
     )
 
 
+def pair_budget_caps(
+    spark: SparkSession, data_dir: str | None, *, pairs_per_row: Sequence[int] = (1, 2, 5, 10, 50)
+) -> DataFrame:
+    """Find the highest pair cap under which a run makes no more than a given number of pairs per input row.
+
+    The pairs are what a run has to shuffle, so this sizes a cap to a cluster. Larger baskets are taken to be
+    omitted. Returns ``channel``, ``pairs_per_row``, ``max_rows``, ``item_set_max``, the resulting
+    ``pair_count`` and the ``baskets_cut``; nothing for a budget that even the smallest baskets exceed.
+    """
+    channel = Window.partitionBy("channel")
+    size, baskets = F.col("basket_rows"), F.col("baskets")
+    outcome = F.struct(
+        size.alias("max_rows"),
+        pairs_among(size).alias("item_set_max"),
+        F.sum(baskets * pairs_among(size)).over(channel.orderBy(size)).alias("pair_count"),
+        (F.sum(baskets).over(channel) - F.sum(baskets).over(channel.orderBy(size))).alias("baskets_cut"),
+    )
+    return (
+        basket_size_counts(spark, data_dir)
+        .select("channel", outcome.alias("outcome"), F.sum(baskets * size).over(channel).alias("rows"))
+        .withColumn("pairs_per_row", F.explode(F.lit(list(pairs_per_row))))
+        .where(F.col("outcome.pair_count") <= F.col("pairs_per_row") * F.col("rows"))
+        .groupBy("channel", "pairs_per_row")
+        .agg(F.max("outcome").alias("outcome"))
+        .select("channel", "pairs_per_row", "outcome.*")
+    )
+
+
 def cap_policy_impact(
     spark: SparkSession, data_dir: str | None, *, caps: Sequence[int] = (6, 45, 500, 4950)
 ) -> DataFrame:
@@ -103,7 +131,7 @@ def cap_policy_pair_diff(
         arrival=["line_number"],
         variants=F.when(size <= max_rows, F.lit(["any"])).otherwise(F.lit([rule.value for rule in Overflow])),
     )
-    by_rule = {f"cnt_{rule}": F.when(variant.isin("any", rule.value), F.col("weight")).otherwise(0) for rule in Overflow}
+    by_rule = {f"cnt_{rule}": F.col("weight") * variant.isin("any", rule.value).cast("int") for rule in Overflow}
     # The total over all variants is at least the uncapped count, so it can serve for pruning.
     counts = count_pairs(baskets, count_greater + 1, sums=by_rule).where(F.col("cnt_none") > count_greater)
     return in_text_order(counts.where(F.least(*by_rule) != F.greatest(*by_rule)).drop("cnt"))

@@ -135,7 +135,8 @@ class SettlingJob(BoundedDelayJob):
         rows = merged.frame
         if merged.measures["disordered"]:
             stale = (epoch_micros(new_event) < merged.measures["settled"]).eqNullSafe(True)
-            Ledger(self.spark, f"{self.folder}/out_of_order", schema).record(step, rows.where(stale).select(batch.columns))
+            out_of_order = Ledger(self.spark, f"{self.folder}/out_of_order", schema)
+            out_of_order.record(step, rows.where(stale).select(batch.columns))
             rows = rows.where(~stale)
         horizon = from_epoch_micros(F.lit(merged.measures["horizon"]))
         carry.commit(step, self.settle(rows.select(batch.columns), horizon, step).select(batch.columns))

@@ -76,8 +76,8 @@ def _ticket(dice: random.Random, number: int, customer: int, visited: datetime)
     ticket, store = number % 770 - 5, dice.choice([1, 1, 1, 2, 4])
     lines = []
     for line, item in enumerate(_items(dice, dice.choice([*range(1, 7)] * 5 + [9, 10, 11, 12, 23, 34]))):
-        amount = Decimal(dice.randrange(-200, 9999)) / 100
-        lines.append((ticket, item, store, customer, line, dice.randrange(-1, 4), amount, sold, sold + _delay(dice, week)))
+        quantity, amount = dice.randrange(-1, 4), Decimal(dice.randrange(-200, 9999)) / 100
+        lines.append((ticket, item, store, customer, line, quantity, amount, sold, sold + _delay(dice, week)))
     return lines
 
 
@@ -88,7 +88,8 @@ def _views(dice: random.Random, outings: list[tuple[int, datetime]]) -> list[tup
             clicks.append((user, item, time))
             time += dice.choice(_PAUSES)
     # A crawler that views the whole range again and again.
-    clicks += [(1, item, start + timedelta(seconds=40 * n)) for start in _AWKWARD_TIMES for n, item in enumerate(ITEMS * 4)]
+    for start in _AWKWARD_TIMES:
+        clicks += [(1, item, start + timedelta(seconds=40 * step)) for step, item in enumerate(ITEMS * 4)]
     return [(user, item, "/", time, time + _delay(dice, timedelta(hours=24))) for user, item, time in clicks]
 
 

@@ -34,7 +34,8 @@ def test_distinct_pairs_per_store_and_chain(session_and_tables):
 
 
 def test_distinct_pairs_next_to_a_ticket_with_the_whole_range(spark, tmp_path):
-    sales = [sale(1, item) for item in range(5000)] + [sale(2, 1, store=2), *(sale(3, item, store=3) for item in (1, 2))]
+    widths = {1: 5000, 2: 1, 3: 2}
+    sales = [sale(store, item, store=store) for store, width in widths.items() for item in range(width)]
     found = {row[1]: row[3] for row in tuples(approx_distinct_pairs(spark, write_tables(tmp_path, store_sales=sales)))}
     assert (found[2], found[3]) == (0, 1)
     assert all(math.isclose(found[store], math.comb(5000, 2), rel_tol=0.05) for store in (1, None))

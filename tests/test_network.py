@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pytest
 
 from basketweave.operators.graphs import connected_components
 from basketweave.plans.network.structure import item_centrality, item_communities, related_items_walk
