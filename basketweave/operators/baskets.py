@@ -51,13 +51,6 @@ class Baskets:
         """Leave out the narrow baskets that are too small to make a pair."""
         return replace(self, narrow=self.narrow.where(F.size("items") > 1))
 
-    def pieces(self) -> DataFrame:
-        """The keys and an array of ``items``: one row for a narrow basket, one per item for a wide one."""
-        pieces = self.narrow.select(*self.keys, "items")
-        if self.wide is None:
-            return pieces
-        return pieces.unionByName(self.wide.select(*self.keys, F.array("item").alias("items")))
-
     def sizes(self) -> DataFrame:
         """One row per basket: its keys and its ``size``."""
         sizes = self.narrow.select(*self.keys, F.size("items").cast("bigint").alias("size"))

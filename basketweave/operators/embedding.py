@@ -1,10 +1,11 @@
 """Item vectors by smoothing a random projection over the baskets (after Chen et al., 2019)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets
-from basketweave.sources.workspace import materialize, snapshot
+from basketweave.operators.incidence import Incidence
+from basketweave.sources.workspace import snapshot
 
 
 def embed_items(baskets: Baskets, dimensions: int, passes: int, seed: int = 0) -> DataFrame:
@@ -12,30 +13,23 @@ def embed_items(baskets: Baskets, dimensions: int, passes: int, seed: int = 0) -
 
     Items start at random directions. In each pass a basket takes the mean of its items, and an item the
     sum of its baskets, so items that share baskets draw together. An item weighs less in a basket the
-    more baskets it is in, which keeps best sellers from pulling everything to one point. No pair is
-    listed: a pass is two joins, linear in the rows. Basket keys must not be null.
+    more baskets it is in, which keeps best sellers from pulling everything to one point.
     """
-    axes = [f"v{axis}" for axis in range(dimensions)]
-    keys = list(baskets.keys)
-    pieces = materialize(baskets.pieces())
-    entries = pieces.select(*keys, F.explode("items").alias("item"))
+    incidence = Incidence(baskets)
+    axes = F.sequence(F.lit(1), F.lit(dimensions))
+    drawn = F.transform(axes, lambda axis: F.xxhash64(F.lit(seed), axis, "item") / 2.0**63)
+    vectors = _with_direction(incidence.entries().groupBy("item").agg(F.count("*").alias("support")), drawn)
 
-    draws = {name: (F.xxhash64(F.lit(seed), F.lit(name), "item") / 2.0**63) for name in axes}
-    vectors = _normalized(entries.groupBy("item").agg(F.count("*").alias("support")).withColumns(draws), axes)
+    means = {f"v{axis}": F.expr(f"float(sum(embedding[{axis}] * weight / size))") for axis in range(dimensions)}
     for _ in range(passes):
-        weighted = [F.avg(F.col(name) / F.sqrt("support")).cast("float").alias(name) for name in axes]
-        centres = entries.join(snapshot(vectors).lookup(), "item").groupBy(*keys).agg(*weighted)
-        summed = (
-            pieces.join(centres, keys)
-            .select(F.explode("items").alias("item"), *axes)
-            .groupBy("item")
-            .agg(F.count("*").alias("support"), *[F.sum(name).alias(name) for name in axes])
-        )
-        vectors = _normalized(summed, axes)
-    return vectors.select("item", "support", F.array(*axes).alias("embedding"))
-
-
-def _normalized(vectors: DataFrame, axes: list[str]) -> DataFrame:
-    squares = F.aggregate(F.array(*axes), F.lit(0.0), lambda total, value: total + value * value)
-    scaled = [(F.col(name) / F.col("length")).cast("float").alias(name) for name in axes]
-    return vectors.withColumn("length", F.sqrt(squares)).select("item", "support", *scaled)
+        weighted = snapshot(vectors.withColumn("weight", 1 / F.sqrt("support")))
+        summed = incidence.exchange(weighted.lookup(), {"support": F.lit(1), **means})
+        vectors = _with_direction(summed, F.array(*means))
+    return vectors
+
+
+def _with_direction(items: DataFrame, vector: Column) -> DataFrame:
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
+    unit = F.transform("vector", lambda value: (value / F.col("length")).cast("float"))
+    measured = items.withColumn("vector", vector).withColumn("length", length)
+    return measured.select("item", "support", unit.alias("embedding"))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.sources.workspace import snapshot
+from basketweave import settings
+from basketweave.sources.workspace import Snapshot, materialize, snapshot
 
 GROUP_ROWS = "group_rows"
 
@@ -24,20 +25,41 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[Dat
     group's size as ``group_rows``. They are None if there is no such group, which lets the caller
     leave that half of its plan out.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
-    oversized = snapshot(sizes.where(F.col(GROUP_ROWS) > limit))
+    oversized = _oversized_groups(rows, keys, limit)
     if not oversized.rows:
         return rows, None
     lookup = oversized.lookup()
     return join_groups(rows, lookup, keys, "left_anti"), join_groups(rows, lookup, keys)
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, reread: bool = False
+) -> DataFrame:
+    """Join fact ``rows`` to a ``table`` that has at most one row per key. Null matches nothing.
+
+    The table is measured, and broadcast if it is small. Otherwise its few rows for the hot keys are, so
+    that the facts of a best seller stay where they lie and only evenly spread keys are shuffled. A result
+    that is to be ``reread`` is then written down, because reading it would repeat that shuffle.
+    """
+    on, stored = list(on), snapshot(table)
+    if stored.is_small():
+        return rows.join(stored.lookup(), on, how)
+    hot_keys = _oversized_groups(rows, on, settings.BLOCK_ROWS.of(rows)).lookup()
+    for_hot_keys = snapshot(stored.frame.join(hot_keys, on, "left_semi")).lookup()
+    hot = join_groups(rows, hot_keys, on, "left_semi").join(for_hot_keys, on, how)
+    joined = join_groups(rows, hot_keys, on, "left_anti").join(stored.frame, on, how).unionByName(hot)
+    return materialize(joined) if reread else joined
+
+
 def subtract(rows: DataFrame, removed: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that no row of ``removed`` equals in the columns ``on``.
 
     Name the key to subtract whole groups, or key and value to subtract records. Unlike
     ``DataFrame.subtract`` it keeps repeated rows, and unlike ``exceptAll`` one match removes every
-    copy. Null matches nothing. Nothing depends on the join's partitioning, so adaptive execution
-    is free to split a hot key.
+    copy. Null matches nothing.
     """
-    return rows.join(removed.select(*on).distinct(), list(on), "left_anti").select(*rows.columns)
+    return look_up(rows, removed.select(*on).distinct(), on, "left_anti").select(*rows.columns)
+
+
+def _oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> Snapshot:
+    return snapshot(rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS)).where(F.col(GROUP_ROWS) > limit))

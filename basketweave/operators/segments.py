@@ -5,6 +5,7 @@ than its start, and uses all k segments whenever there are k different profiles.
 """
 
 import json
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ def refine_segments(profiles: Snapshot, start: Column, k: int, max_misplaced: fl
     if not wanted:
         return frame.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
 
+    own, least = F.col("distances")[F.col("segment")], F.array_min("distances")
+    move = {"segment": (F.array_position("distances", least) - 1).cast("int"), "misplaced": own > least + _ROUNDING}
     labelled = frame.withColumn("segment", start)
     centres, _ = _means(labelled.withColumn("misplaced", F.lit(False)))
     for _ in range(_MAX_PASSES):
@@ -35,14 +38,10 @@ def refine_segments(profiles: Snapshot, start: Column, k: int, max_misplaced: fl
         if not complete:
             centres[min(set(range(k)) - set(centres))] = _worst_fitted(frame, centres)
         measured = labelled.withColumn("distances", _distances(centres))
-        own, nearest = F.col("distances")[F.col("segment")], F.array_min("distances")
-        moved = measured.withColumns(
-            {"segment": (F.array_position("distances", nearest) - 1).cast("int"), "misplaced": own > nearest + _ROUNDING}
-        )
-        centres, misplaced = _means(moved)
+        centres, misplaced = _means(measured.withColumns(move))
         if complete and misplaced <= max_misplaced:
             return measured.select(*frame.columns, "segment", F.greatest(own, F.lit(0.0)).alias("distance"))
-        labelled = moved.select(*frame.columns, "segment")
+        labelled = measured.withColumns(move).select(*frame.columns, "segment")
     raise RuntimeError(f"the segments did not settle in {_MAX_PASSES} passes")
 
 
@@ -56,28 +55,34 @@ def _means(labelled: DataFrame) -> tuple[dict[int, Centre], float]:
         .collect()
     )
     # A profile's shares add up to 1, so the masses of a segment add up to its weight.
-    masses: dict[int, Centre] = {}
+    weights: dict[int, float] = defaultdict(float)
     for row in sums:
-        masses.setdefault(row.segment, {})[row.axes] = row.mass
-    weights = {segment: sum(centre.values()) for segment, centre in masses.items()}
-    means = {segment: {axis: mass / weights[segment] for axis, mass in masses[segment].items()} for segment in masses}
+        weights[row.segment] += row.mass
+    means: dict[int, Centre] = {segment: {} for segment in weights}
+    for row in sums:
+        means[row.segment][row.axes] = row.mass / weights[row.segment]
     return means, sum(row.misplaced for row in sums) / sum(weights.values())
 
 
 def _distances(centres: dict[int, Centre]) -> Column:
     """The squared distance to each segment's mean, by segment number; null for a segment not in use."""
-    described = [
-        {"mean": centres[segment], "norm": sum(share**2 for share in centres[segment].values())} if segment in centres else None
-        for segment in range(max(centres) + 1)
-    ]
 
     def distance(centre: Column) -> Column:
         def term(axis: Column, share: Column) -> Column:
-            return share * (share - 2 * F.coalesce(centre["mean"][axis.cast("string")], F.lit(0.0)))
+            return share * (share - 2 * F.coalesce(centre["mean"][axis], F.lit(0.0)))
+
+        return F.aggregate(F.zip_with("axes", "shares", term), centre["squares"], lambda total, value: total + value)
+
+    return F.transform(_as_constant(centres), distance)
 
-        return F.aggregate(F.zip_with("axes", "shares", term), centre["norm"], lambda total, value: total + value)
 
-    return F.transform(F.from_json(F.lit(json.dumps(described)), "array<struct<mean:map<string,double>,norm:double>>"), distance)
+def _as_constant(centres: dict[int, Centre]) -> Column:
+    """The means with their summed squares. They travel as one JSON text, which Spark folds to a constant."""
+    listed: list[dict | None] = [None] * (max(centres) + 1)
+    for segment, mean in centres.items():
+        listed[segment] = {"mean": mean, "squares": sum(share**2 for share in mean.values())}
+    layout = "array<struct<mean: map<{}, double>, squares: double>>"
+    return F.from_json(F.lit(json.dumps(listed)), layout.format("string")).cast(layout.format("bigint"))
 
 
 def _worst_fitted(profiles: DataFrame, centres: dict[int, Centre]) -> Centre:

@@ -118,7 +118,8 @@ def _sorted_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFr
     Rows that tie are told apart by their input partition, so even a flood of exact copies is spread.
     The numbers depend on sampled range bounds; writing them down fixes them for all readers and retries.
     """
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, *order, "_origin")
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    ordered = traced.repartitionByRange(settings.SHUFFLE_PARTITIONS.of(rows), *keys, *order, "_origin")
     placed = ordered.sortWithinPartitions(*keys, *order).withColumn("_place", F.monotonically_increasing_id())
     block = F.col("_place") - F.col("_place") % settings.BLOCK_ROWS.of(rows)
     return materialize(placed.drop("_origin")).withColumn("_block", block)

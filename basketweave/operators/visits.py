@@ -5,23 +5,33 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketweave import settings
 from basketweave.functions.clock import period_number
+from basketweave.operators.groups import split_by_size
+from basketweave.sources.workspace import snapshot
 
-VISIT_GAP = timedelta(minutes=30)
 
-
-def with_visits(views: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
+def with_visits(views: DataFrame, gap: timedelta) -> DataFrame:
     """Add ``visit_start``, the time of the visit's first view. A pause longer than ``gap`` ends a visit.
 
     ``viewer`` and ``click_ts`` must not be null. Views within one period of length ``gap`` always share
-    a visit, so the window runs over one pre-aggregated row per viewer and period. Its size is bounded
-    by the calendar, however fast a crawler clicks.
+    a visit, so for a hot viewer the window runs over one pre-aggregated row per period. Its size is then
+    bounded by the calendar, however fast a crawler clicks.
     """
-    stamped = views.withColumn("_period", period_number(F.col("click_ts"), gap))
-    periods = stamped.groupBy("viewer", "_period").agg(F.min("click_ts").alias("_from"), F.max("click_ts").alias("_to"))
-    in_time = Window.partitionBy("viewer").orderBy("_period")
-    continues = F.col("_from") - F.lag("_to").over(in_time) <= F.lit(gap)
-    starts = periods.withColumn("_start", F.when(continues, None).otherwise(F.col("_from"))).select(
-        "viewer", "_period", F.max("_start").over(in_time).alias("visit_start")
-    )
-    return stamped.join(starts, ["viewer", "_period"]).select(*views.columns, "visit_start")
+    ordinary, hot = split_by_size(views, ["viewer"], settings.BLOCK_ROWS.of(views))
+    visits = _with_start(ordinary, "click_ts", "click_ts", gap)
+    if hot is None:
+        return visits
+
+    period = ["viewer", "_period"]
+    stamped = hot.withColumn("_period", period_number(F.col("click_ts"), gap))
+    spans = stamped.groupBy(*period).agg(F.min("click_ts").alias("_from"), F.max("click_ts").alias("_to"))
+    starts = snapshot(_with_start(spans, "_from", "_to", gap).select(*period, "visit_start"))
+    return visits.unionByName(stamped.join(starts.lookup(), period).select(visits.columns))
+
+
+def _with_start(spans: DataFrame, begins: str, ends: str, gap: timedelta) -> DataFrame:
+    in_time = Window.partitionBy("viewer").orderBy(begins)
+    continues = F.col(begins) - F.lag(ends).over(in_time) <= F.lit(gap)
+    marked = spans.withColumn("visit_start", F.when(continues, None).otherwise(F.col(begins)))
+    return marked.withColumn("visit_start", F.max("visit_start").over(in_time))

@@ -6,13 +6,12 @@ symmetric positive definite systems, and conjugate gradients need a fraction of
 repeating the walk would.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.graphs import connected_components
+from basketweave.operators.incidence import Incidence
 from basketweave.sources.workspace import Snapshot, broadcast_if_few, materialize, snapshot
 
 _MAX_PASSES = 500
@@ -24,15 +23,13 @@ def pagerank(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
     Returns ``item``, ``strength`` and ``score`` for the items that share any. The scores' errors add up
     to at most ``tolerance``.
     """
-    sizes = baskets.sizes().where(F.col("size") > 1)
-    incidence = _Incidence(baskets.pieces().join(sizes, list(baskets.keys)), baskets.keys)
-    items = snapshot(
-        incidence.entries().groupBy("item").agg(F.sum(F.col("size") - 1).alias("scale"), F.count("*").alias("baskets"))
-    )
+    incidence = Incidence(baskets.without_singles())
+    totals = [F.sum(F.col("size") - 1).alias("scale"), F.count("*").alias("baskets")]
+    items = snapshot(incidence.entries().groupBy("item").agg(*totals).where(F.col("scale") > 0))
     # A basket's sum includes the item itself; the second term of the diagonal takes that out again.
     diagonal = F.col("scale") + damping * F.col("baskets")
     restart = F.lit((1 - damping) / max(items.rows, 1))
-    scores = _solve(incidence, items, diagonal, restart, lambda value: damping * F.sum(value), tolerance * (1 - damping))
+    scores = _solve(incidence, items, diagonal, restart, damping * F.sum("value"), tolerance * (1 - damping))
     return scores.withColumnRenamed("scale", "strength")
 
 
@@ -42,51 +39,30 @@ def walk_with_restart(baskets: Baskets, start: int, damping: float, tolerance: f
     Returns ``item``, its number of ``baskets``, and ``score`` for all items reachable from ``start``.
     The scores' errors add up to at most ``tolerance``.
     """
-    incidence = _Incidence(baskets.pieces(), baskets.keys)
+    incidence = Incidence(baskets)
     items = snapshot(incidence.entries().groupBy("item").agg(F.count("*").alias("scale")))
     restart = F.when(F.col("item") == start, 1 - damping).otherwise(0.0)
-    scores = _solve(incidence, items, F.col("scale"), restart, lambda value: damping * F.avg(value), tolerance * (1 - damping))
+    scores = _solve(incidence, items, F.col("scale"), restart, damping * F.avg("value"), tolerance * (1 - damping))
     return _reachable(incidence, scores, start).withColumnRenamed("scale", "baskets")
 
 
-class _Incidence:
-    """Which basket holds which items, stored once as arrays. Basket keys must not be null."""
-
-    def __init__(self, pieces: DataFrame, keys: tuple[str, ...]):
-        self.keys = list(keys)
-        self.pieces = snapshot(pieces)
-
-    def entries(self) -> DataFrame:
-        return self.pieces.frame.withColumn("item", F.explode("items")).drop("items")
-
-    def step(self, values: DataFrame, pool: Callable[[Column], Column]) -> DataFrame:
-        """Pool the ``value`` of each basket's items, and sum per item what its baskets pooled."""
-        pooled = self.entries().join(values, "item").groupBy(*self.keys).agg(pool(F.col("value")).alias("pooled"))
-        returned = self.pieces.frame.join(broadcast_if_few(pooled, self.pieces.rows), self.keys)
-        return returned.select(F.explode("items").alias("item"), "pooled").groupBy("item").agg(F.sum("pooled").alias("inflow"))
-
-
 def _solve(
-    incidence: _Incidence,
-    items: Snapshot,
-    diagonal: Column,
-    restart: Column,
-    pool: Callable[[Column], Column],
-    max_residual: float,
+    incidence: Incidence, items: Snapshot, diagonal: Column, restart: Column, pool: Column, max_residual: float
 ) -> DataFrame:
-    """Solve ``diagonal * x - step(x) = restart`` and return ``item``, ``scale`` and ``score = scale * x``.
+    """Solve ``diagonal * x - inflow(x) = restart`` and return ``item``, ``scale`` and ``score = scale * x``.
 
+    An item's inflow sums, over its baskets, the aggregate ``pool`` of the ``value`` of the basket's items.
     These are conjugate gradients preconditioned by ``scale``, in the form of Chronopoulos and Gear
     (1989): its inner products can be measured while the vectors are written, so a pass is one query.
     """
     residual, image = F.col("residual"), F.col("image")
     value = residual / F.col("scale")
-    zeros = {name: F.lit(0.0) for name in ("x", "direction", "direction_image")}
-    state = items.frame.select("item", "scale", diagonal.alias("diagonal"), restart.alias("residual")).withColumns(zeros)
+    zeros = dict.fromkeys(["x", "direction", "direction_image"], F.lit(0.0))
+    state = items.frame.withColumns({"diagonal": diagonal, "residual": restart, **zeros})
     last_energy = last_stride = None
     for _ in range(_MAX_PASSES):
         values = broadcast_if_few(state.select("item", value.alias("value")), items.rows)
-        stepped = incidence.step(values, pool).join(broadcast_if_few(state, items.rows), "item")
+        stepped = incidence.exchange(values, {"inflow": pool}).join(broadcast_if_few(state, items.rows), "item")
         stored = snapshot(
             stepped.select(*state.columns, (F.col("diagonal") * value - F.col("inflow")).alias("image")),
             energy=F.sum(residual * value),
@@ -113,7 +89,7 @@ def _solve(
     raise RuntimeError(f"the scores did not reach the tolerance in {_MAX_PASSES} passes")
 
 
-def _reachable(incidence: _Incidence, scores: DataFrame, start: int) -> DataFrame:
+def _reachable(incidence: Incidence, scores: DataFrame, start: int) -> DataFrame:
     """The rows of ``scores`` connected to ``start``, including those too far away to have scored yet.
 
     All items with a score are connected to it, so they stand in as one node and little is left to search.

@@ -8,8 +8,10 @@ from basketweave.functions.clock import month_of
 from basketweave.functions.measures import exact_product
 from basketweave.functions.ordering import in_text_order
 from basketweave.operators.baskets import item_sets
+from basketweave.operators.groups import look_up
 from basketweave.operators.pair_counts import count_pairs, top_pairs
-from basketweave.sources.tables import page_views, products, returned_lines, sale_lines
+from basketweave.plans.inputs import categorized_lines
+from basketweave.sources.tables import page_views, returned_lines, sale_lines
 from basketweave.sources.workspace import materialize, snapshot
 
 
@@ -19,7 +21,7 @@ def category_pair_counts(spark: SparkSession, data_dir: str | None) -> DataFrame
     A ticket is reduced to its lines per category first. Returns ``category1``, ``category2``, the pairs
     of lines ``cnt``, and the ``baskets`` that make at least one.
     """
-    lines = sale_lines(spark, data_dir, "ticket", "item").join(products(spark, data_dir, "category"), "item")
+    lines = categorized_lines(spark, data_dir, reread=True)
     tickets = item_sets(lines.select("ticket", F.col("category").alias("item")), ["ticket"], detail=F.count("*"))
     low_lines, high_lines = F.col("low_detail"), F.col("high_detail")
     made = F.when(F.col("low") == F.col("high"), pairs_among(low_lines)).otherwise(low_lines * high_lines)
@@ -107,7 +109,7 @@ def pairs_net_of_returns(spark: SparkSession, data_dir: str | None, *, min_baske
     """
     line = ["ticket", "item"]
     returns = returned_lines(spark, data_dir, *line).select(*line).distinct().withColumn("back", F.lit(1))
-    lines = sale_lines(spark, data_dir, *line).join(returns, line, "left")
+    lines = look_up(sale_lines(spark, data_dir, *line).select(*line), returns, line, "left", reread=True)
     tickets = item_sets(lines, ["ticket"], detail=F.zeroifnull(F.max("back")))
     low, high = F.col("low_detail"), F.col("high_detail")
     sums = {"low_only": low * (1 - high), "high_only": high * (1 - low), "returned_both": low * high}

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets, item_sets, row_baskets
-from basketweave.sources.tables import page_views, sale_lines
+from basketweave.operators.groups import look_up
+from basketweave.sources.tables import page_views, products, sale_lines
 
 # The selection that the store and web reports cover unless they are told otherwise.
 REPORT_CATEGORIES = (1, 2, 3, 4)
@@ -39,14 +40,18 @@ def timed_views(spark: SparkSession, data_dir: str | None) -> DataFrame:
 
 
 def chosen_lines(
-    lines: DataFrame, catalogue: DataFrame, categories: Sequence[int], stores: Sequence[int]
+    lines: DataFrame, catalogue: DataFrame, categories: Sequence[int], stores: Sequence[int], *columns: str
 ) -> DataFrame:
-    """The lines sold in the given stores whose product is in one of the given categories.
-
-    The catalogue grows with the business, so Spark decides from its size whether to broadcast it.
-    """
+    """``ticket``, ``item`` and further ``columns`` of the lines in the given stores and product categories."""
+    in_stores = lines.where(F.col("store").isin(list(stores))).select("ticket", "item", *columns)
     wanted = catalogue.where(F.col("category").isin(list(categories))).select("item")
-    return lines.where(F.col("store").isin(list(stores))).join(wanted, "item", "left_semi")
+    return look_up(in_stores, wanted, ["item"], "left_semi", reread=True)
+
+
+def categorized_lines(spark: SparkSession, data_dir: str | None, reread: bool = False) -> DataFrame:
+    """``item``, ``ticket`` and ``category`` of the lines that have all three."""
+    lines = sale_lines(spark, data_dir, "ticket", "item").select("ticket", "item")
+    return look_up(lines, products(spark, data_dir, "category").select("item", "category"), ["item"], reread=reread)
 
 
 def basket_size_counts(spark: SparkSession, data_dir: str | None) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.operators.embedding import embed_items
+from basketweave.operators.groups import look_up
 from basketweave.operators.segments import refine_segments
-from basketweave.plans.inputs import id_array, ticket_sets
-from basketweave.sources.tables import products, sale_lines
+from basketweave.plans.inputs import categorized_lines, id_array, ticket_sets
 from basketweave.sources.workspace import materialize, snapshot
 
 
@@ -28,8 +28,7 @@ def basket_segments(spark: SparkSession, data_dir: str | None, *, segments: int
     category. Returns ``ticket``, ``item_count``, ``segment`` and the squared ``distance`` to its mean mix.
     """
     mix = ["axes", "shares"]
-    lines = sale_lines(spark, data_dir, "ticket", "item").join(products(spark, data_dir, "category"), "item")
-    tickets = materialize(_category_mixes(lines))
+    tickets = materialize(_category_mixes(categorized_lines(spark, data_dir)))
     profiles = snapshot(tickets.groupBy(*mix).agg(F.count("*").alias("weight")))
 
     leading = F.col("axes")[F.array_position("shares", F.array_max("shares")) - 1]
@@ -38,8 +37,8 @@ def basket_segments(spark: SparkSession, data_dir: str | None, *, segments: int
     # Position 0 means "none of them", which makes one more group of all other leading categories.
     start = F.array_position(id_array(biggest), leading).cast("int")
 
-    assigned = snapshot(refine_segments(profiles, start, segments))
-    return tickets.join(assigned.lookup(), mix).select("ticket", "item_count", "segment", "distance")
+    assigned = look_up(tickets, refine_segments(profiles, start, segments), mix)
+    return assigned.select("ticket", "item_count", "segment", "distance")
 
 
 def _category_mixes(lines: DataFrame) -> DataFrame:

@@ -21,30 +21,39 @@ def input_loss_report(
     Returns ``channel``, ``outcome``, ``row_count``, and how many of those rows are ``repeated`` exactly.
     """
     catalogue = products(spark, data_dir).select("item", "category", F.lit(True).alias("listed"))
+
+    def account(channel: str, tallies: DataFrame, outcome: Column) -> DataFrame:
+        return (
+            tallies.join(catalogue, "item", "left")
+            .groupBy(F.lit(channel).alias("channel"), outcome.alias("outcome"))
+            .agg(F.sum("row_count").alias("row_count"), F.sum("repeated").alias("repeated"))
+        )
+
+    sold = _tally(sale_lines(spark, data_dir), in_store=F.col("store").isin(list(stores)), nulls=["store", "ticket"])
     store_outcome = (
         F.when(F.isnull("item"), "null_item")
         .when(F.isnull("listed"), "unknown_item")
         .when(F.isnull("category"), "null_category")
         .when(~F.col("category").isin(list(categories)), "other_category")
-        .when(F.isnull("store"), "null_store")
-        .when(~F.col("store").isin(list(stores)), "other_store")
-        .when(F.isnull("ticket"), "kept_null_ticket")
+        .when(F.col("no_store"), "null_store")
+        .when(~F.col("in_store"), "other_store")
+        .when(F.col("no_ticket"), "kept_null_ticket")
         .otherwise("kept")
     )
+    viewed = _tally(page_views(spark, data_dir), nulls=["viewer"])
     web_outcome = (
-        F.when(F.isnull("viewer"), "null_user")
+        F.when(F.col("no_viewer"), "null_user")
         .when(F.isnull("item"), "null_item")
         .when(F.isnull("listed"), "kept_unknown_item")
         .otherwise("kept")
     )
-    store = _account("store", sale_lines(spark, data_dir), catalogue, store_outcome)
-    return store.unionByName(_account("web", page_views(spark, data_dir), catalogue, web_outcome))
+    return account("store", sold, store_outcome).unionByName(account("web", viewed, web_outcome))
 
 
-def _account(channel: str, rows: DataFrame, catalogue: DataFrame, outcome: Column) -> DataFrame:
-    distinct_rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return (
-        distinct_rows.join(catalogue, "item", "left")
-        .groupBy(F.lit(channel).alias("channel"), outcome.alias("outcome"))
-        .agg(F.sum("copies").alias("row_count"), F.sum(F.col("copies") - 1).alias("repeated"))
+def _tally(rows: DataFrame, nulls: Sequence[str], **flags: Column) -> DataFrame:
+    """Count rows and repeats per item and set of flags, so that a best seller meets the catalogue as a few rows."""
+    flags |= {f"no_{name}": F.isnull(name) for name in nulls}
+    distinct_rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).withColumns(flags)
+    return distinct_rows.groupBy("item", *flags).agg(
+        F.sum("copies").alias("row_count"), F.sum(F.col("copies") - 1).alias("repeated")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketweave.functions.caps import Overflow, rows_allowed
 from basketweave.functions.ordering import in_text_order
 from basketweave.operators.capping import BASKET_ROWS, trimmed_baskets
+from basketweave.operators.groups import look_up
 from basketweave.operators.pair_counts import count_pairs
 from basketweave.operators.sequencing import top_k
 from basketweave.plans.inputs import id_array
@@ -62,7 +63,8 @@ def web_pairs_per_run(
 def store_runs(lines: DataFrame, catalogue: DataFrame, runs: Sequence[Row]) -> DataFrame:
     """Several store reports in one plan: each line is sent to the runs that select it."""
     wanted = catalogue.where(F.col("category").isin(_ids(runs, "category_ids"))).select("item", "category")
-    selected = lines.where(F.col("store").isin(_ids(runs, "store_sks"))).join(wanted, "item")
+    in_stores = lines.where(F.col("store").isin(_ids(runs, "store_sks")))
+    selected = look_up(in_stores.select("ticket", "item", "store", "line_number"), wanted, ["item"], reread=True)
 
     def if_selected(run: Row) -> Column:
         in_store = F.col("store").isin(_ids([run], "store_sks"))

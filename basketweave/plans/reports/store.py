@@ -45,7 +45,7 @@ def store_pairs_sold_together(
     """
     cap = PairCap(item_set_max, overflow)
     result = ResultTable.at(spark, table, output, file_format)
-    lines = chosen_lines(sale_lines(spark, data_dir), products(spark, data_dir), categories, stores)
+    lines = chosen_lines(sale_lines(spark, data_dir), products(spark, data_dir), categories, stores, "line_number")
     return result.publish(sold_together(lines, cap, count_greater), sort_by=["pid1", "cnt", "pid2"])
 
 
@@ -66,7 +66,7 @@ def store_pairs_by_customers(
     """
     result = ResultTable.at(spark, table, output, file_format)
     known = sale_lines(spark, data_dir, "ticket", "customer")
-    lines = chosen_lines(known, products(spark, data_dir), categories, stores)
+    lines = chosen_lines(known, products(spark, data_dir), categories, stores, "customer")
     purchases = item_sets(lines, ["ticket", "customer"]).stored()
     # A pair has no more customers than purchases, so only frequent pairs need the distinct count.
     frequent = snapshot(count_pairs(purchases, min_customers).drop("cnt"))

@@ -45,8 +45,10 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
-    """Mark ``frame``, known to have at most ``rows`` fixed-width rows, for broadcast if they are few."""
-    return F.broadcast(frame) if rows <= settings.BROADCAST_ROWS.of(frame) else frame
+    """Mark ``frame``, known to have at most ``rows`` rows of numbers, for broadcast if that is little."""
+    few = rows <= settings.BROADCAST_ROWS.of(frame)
+    small = 8 * rows * len(frame.columns) <= settings.BROADCAST_BYTES.of(frame)
+    return F.broadcast(frame) if few and small else frame
 
 
 @dataclass(frozen=True)

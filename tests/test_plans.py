@@ -28,9 +28,9 @@ def plan_of(capsys, spark):
 
 
 def test_the_store_report_filters_at_the_scan_and_reads_only_what_it_needs(spark, sample_dir, plan_of):
-    lines = chosen_lines(sale_lines(spark, sample_dir), products(spark, sample_dir), [1, 2], [3, 5])
+    lines = chosen_lines(sale_lines(spark, sample_dir), products(spark, sample_dir), [1, 2], [3, 5], "line_number")
     plan = plan_of(sold_together(lines, PairCap(45, Overflow.WRAP), 49))
-    assert "In(ss_store_sk, [3,5])" in plan and "In(i_category_id, [1,2])" in plan
+    assert "In(ss_store_sk, [3,5])" in plan and re.search("BroadcastHashJoin .*LeftSemi", plan)
     assert not re.search("ss_net_paid|i_item_desc|Python|Cartesian|NestedLoop", plan)
     assert CUT_BEFORE_SHUFFLE.search(plan)
     assert plan.count("Exchange hashpartitioning") == 3

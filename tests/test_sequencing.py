@@ -5,7 +5,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from basketweave.operators.groups import subtract
+from basketweave.operators.groups import look_up, subtract
 from basketweave.operators.sequencing import repeat_rows, top_k, with_positions, with_previous, with_running_total
 from tests.support import brute_force
 from tests.support.tables import bag
@@ -48,6 +48,12 @@ def test_repeating_rows(either_session):
     assert bag(found) == Counter((times, copy + 1) for times in range(1, 30, 7) for copy in range(times))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_equals_a_plain_join_with_hot_and_null_keys(rows, how):
+    table = rows.sparkSession.range(1, 20, 2).select(F.nullif("id", F.lit(5)).alias("key"), "id")
+    assert bag(look_up(rows, table, ["key"], how)) == bag(rows.join(table, "key", how))
+
+
 def test_subtraction_keeps_repeats_and_removes_every_copy_of_a_match(spark):
     schema = "key string, value int"
     rows = spark.createDataFrame([("x", 1), ("x", 1), ("y", 2), ("y", 2), ("y", 3), (None, 4)], schema)
