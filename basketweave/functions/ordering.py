@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def text_key(value: Column | str) -> Column:
-    """Sorts values by the UTF-16 code units of their text.
+def comes_first(one: str, other: str) -> Column:
+    """Whether the text of column ``one`` is at most that of ``other``, compared by UTF-16 code units.
 
-    Spark compares strings by UTF-8 bytes, which places characters beyond U+FFFF differently.
+    Spark compares UTF-8 bytes, which place characters beyond U+FFFF differently. The two orders agree if
+    either text is ASCII, so ordinary ids are never converted.
     """
-    column = F.col(value) if isinstance(value, str) else value
-    return F.encode(column.cast("string"), "UTF-16BE")
+    left, right = F.col(one).cast("string"), F.col(other).cast("string")
+    by_code_units = F.encode(left, "UTF-16BE") <= F.encode(right, "UTF-16BE")
+    return F.when(F.octet_length(left) == F.length(left), left <= right).otherwise(by_code_units)
 
 
 def in_text_order(pairs: DataFrame, first: str = "pid1", second: str = "pid2") -> DataFrame:
@@ -27,7 +29,7 @@ def in_text_order(pairs: DataFrame, first: str = "pid1", second: str = "pid2") -
     for name in (column.removeprefix("low_") for column in pairs.columns if column.startswith("low_")):
         sides[f"low_{name}", f"high_{name}"] = (f"{name}1", f"{name}2")
 
-    in_order = text_key("low") <= text_key("high")
+    in_order = comes_first("low", "high")
     replaced = {}
     for (low, high), (one, two) in sides.items():
         replaced[low] = F.when(in_order, F.col(low)).otherwise(F.col(high)).alias(one)

@@ -51,6 +51,19 @@ def look_up(
     return materialize(joined) if reread else joined
 
 
+def thin_out(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without shuffling them, most groups of ``rows`` whose ``key`` doesn't occur in ``wanted``.
+
+    Every wanted group stays whole, and so may a few others. The wanted keys are hashed into a bitmap with
+    a fixed number of words, a Bloom filter, so its broadcast is bounded however many keys there are.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(max(settings.BROADCAST_ROWS.of(rows), 1)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(key).bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def subtract(rows: DataFrame, removed: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that no row of ``removed`` equals in the columns ``on``.
 

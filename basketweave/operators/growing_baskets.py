@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets, listed_baskets
+from basketweave.operators.groups import thin_out
 from basketweave.operators.sequencing import top_k
 
 
@@ -28,7 +29,6 @@ def changed_baskets(history: DataFrame, key: str, since: int, max_rows: int) ->
     ``history`` holds the :func:`additions` of all steps so far, with a column ``step``. A basket is left
     out from the moment it has more than ``max_rows`` rows.
     """
-    touched = history.where(F.col("step") >= since).select(key)
     so_far = Window.partitionBy(key).orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     size_before = F.sum(F.size("items")).over(so_far) - F.size("items")
 
@@ -37,7 +37,7 @@ def changed_baskets(history: DataFrame, key: str, since: int, max_rows: int) ->
 
     states = F.array(state(1, F.col("_after")), state(-1, F.slice("_after", 1, F.col("_before").cast("int"))))
     lists = (
-        history.join(touched, key, "left_semi")
+        thin_out(history, history.where(F.col("step") >= since), key)
         .withColumn("_before", size_before)
         .where(F.col("_before") <= max_rows)
         .withColumn("_after", F.flatten(F.collect_list("items").over(so_far)))

@@ -9,31 +9,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.functions.caps import Overflow, PairCap
-from basketweave.functions.ordering import in_text_order, text_key
+from basketweave.functions.ordering import comes_first, in_text_order
 from basketweave.operators.baskets import Baskets, row_baskets
 from basketweave.operators.capping import capped_baskets
+from basketweave.operators.groups import thin_out
 from basketweave.operators.pair_counts import best_partners, count_partners, top_partners
 from basketweave.plans.inputs import GIVEN_ITEMS, id_array
 from basketweave.sources.results import ResultTable
 from basketweave.sources.tables import page_views
-from basketweave.sources.workspace import snapshot
 
 REPORT_ORDER = ("pid1", "cnt", "pid2")
 
 
 def views_around(views: DataFrame, given: Sequence[int]) -> DataFrame:
-    """Drop, before any shuffle, the views of users who never saw a given product.
-
-    Such users add nothing to a report on those products. If too many users did see one to broadcast
-    them, all views are kept and the same baskets fall away after gathering.
-    """
-    audience = snapshot(views.where(F.col("item").isin(list(given))).select("viewer").distinct())
-    return views.join(audience.lookup(), "viewer", "left_semi") if audience.is_small() else views
+    """Drop, before any shuffle, most users who never saw a given product. They add nothing to a report on it."""
+    return thin_out(views, views.where(F.col("item").isin(list(given))), "viewer")
 
 
 def pairs_led_by(baskets: Baskets, given: Column, per: Sequence[str] = ()) -> DataFrame:
     """Count the pairs whose first item in text order is in the array ``given``."""
-    counts = count_partners(baskets, given, per).where(text_key("item") <= text_key("partner"))
+    counts = count_partners(baskets, given, per).where(comes_first("item", "partner"))
     return counts.withColumnsRenamed({"item": "pid1", "partner": "pid2"})
 
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from basketweave.sources.tables import SCHEMAS
 
@@ -24,13 +24,14 @@ def view(user, item, clicked=NOON, loaded=None) -> tuple:
     return user, item, "/", clicked, loaded or clicked or NOON
 
 
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(_as_arrow(rows, schema))
+
+
 def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     """Write ``rows`` as one Parquet file with the schema of the input table ``name``."""
-    connection = duckdb.connect()
-    connection.execute(f"CREATE TABLE declared ({_in_duckdb_types(SCHEMAS[name])})")
-    schema = connection.table("declared").to_arrow_table().schema
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+    pq.write_table(_as_arrow(rows, SCHEMAS[name]), path)
 
 
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
@@ -96,5 +97,7 @@ def _item_sets(data_dir: str, columns: list[str], source: str) -> dict[tuple, se
     return baskets
 
 
-def _in_duckdb_types(schema: str) -> str:
-    return schema.replace("timestamp_ntz", "timestamp").replace("array<bigint>", "bigint[]")
+def _as_arrow(rows: list[tuple], schema: str) -> pa.Table:
+    columns = schema.replace("timestamp_ntz", "timestamp").replace("array<bigint>", "bigint[]")
+    typed = duckdb.connect().execute(f"CREATE TABLE typed ({columns})").table("typed").to_arrow_table().schema
+    return pa.Table.from_pylist([dict(zip(typed.names, row, strict=True)) for row in rows], typed)

@@ -8,13 +8,13 @@ import numpy as np
 from basketweave.operators.graphs import connected_components
 from basketweave.plans.network.structure import item_centrality, item_communities, related_items_walk
 from tests.support import brute_force
-from tests.support.tables import ticket_sets, tuples, view, viewer_sets, write_tables
+from tests.support.tables import frame, ticket_sets, tuples, view, viewer_sets, write_tables
 
 
 def test_components_of_long_shuffled_chains(either_session):
     nodes = random.Random(4).sample(range(-100, 1000), 300)
     links = [tuple(sorted(nodes[at : at + 2])) for at in range(299) if at not in (0, 150)]
-    found = connected_components(either_session.createDataFrame(links, "low bigint, high bigint"))
+    found = connected_components(frame(either_session, links, "low bigint, high bigint"))
     assert sorted(tuples(found)) == sorted(brute_force.components(links).items())
 
 

@@ -14,7 +14,7 @@ from basketweave.operators.capping import capped_baskets
 from basketweave.operators.pair_counts import count_pairs, count_partners, top_pairs, top_partners, without_rare_items
 from basketweave.operators.wide_baskets import WideBaskets
 from tests.support import brute_force
-from tests.support.tables import tuples
+from tests.support.tables import frame, tuples
 
 
 def random_rows(seed: int) -> list[tuple]:
@@ -34,7 +34,7 @@ BASKETS = list(brute_force.grouped((key, item) for key, _, item in ROWS).values(
 
 @pytest.fixture
 def rows(either_session):
-    return either_session.createDataFrame(ROWS, "key bigint, arrival int, item bigint")
+    return frame(either_session, ROWS, "key bigint, arrival int, item bigint")
 
 
 def as_counts(pairs) -> dict:

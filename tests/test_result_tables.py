@@ -5,6 +5,7 @@ import pytest
 
 from basketweave.plans.reports.store import store_pairs_sold_together
 from basketweave.plans.reports.web import web_pairs_viewed_together
+from basketweave.plans.shaping.baskets import item_ticket_index
 from basketweave.sources.results import ResultTable
 from tests.support.tables import bag, text_files, tuples
 
@@ -49,6 +50,12 @@ def test_a_bad_option_is_rejected_before_the_earlier_result_is_touched(spark, sh
     assert text_files(tmp_path) == [["1,2,3"]]
 
 
+def test_the_ticket_index_is_sorted_within_each_file(either_session, shop_dir, tmp_path):
+    item_ticket_index(either_session, shop_dir, output=str(tmp_path))
+    files = [tuples(pq.read_table(path, columns=["pid", "ticket"])) for path in tmp_path.glob("part-*")]
+    assert any(files) and all(entries == sorted(entries) for entries in files)
+
+
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):

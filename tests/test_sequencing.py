@@ -5,10 +5,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from basketweave.operators.groups import look_up, subtract
+from basketweave.operators.groups import look_up, subtract, thin_out
 from basketweave.operators.sequencing import repeat_rows, top_k, with_positions, with_previous, with_running_total
 from tests.support import brute_force
-from tests.support.tables import bag
+from tests.support.tables import bag, frame
 
 _dice = random.Random(2)
 ROWS = [(_dice.choice([None, 1, 1, 1, _dice.randrange(2, 30)]), _dice.randrange(25)) for _ in range(240)]
@@ -17,7 +17,7 @@ GROUPS = {key: sorted(values) for key, values in brute_force.grouped(ROWS).items
 
 @pytest.fixture
 def rows(either_session):
-    return either_session.createDataFrame(ROWS, "key bigint, value bigint")
+    return frame(either_session, ROWS, "key bigint, value bigint")
 
 
 def test_positions_have_no_gaps_across_blocks(rows):
@@ -54,9 +54,15 @@ def test_a_lookup_equals_a_plain_join_with_hot_and_null_keys(rows, how):
     assert bag(look_up(rows, table, ["key"], how)) == bag(rows.join(table, "key", how))
 
 
+def test_thinning_keeps_all_wanted_groups_and_cuts_none_in_part(rows):
+    kept = brute_force.grouped(bag(thin_out(rows, rows.where("value < 2"), "key")).elements())
+    assert {key for key, value in ROWS if value < 2} <= kept.keys() < GROUPS.keys()
+    assert all(sorted(values) == GROUPS[key] for key, values in kept.items())
+
+
 def test_subtraction_keeps_repeats_and_removes_every_copy_of_a_match(spark):
     schema = "key string, value int"
-    rows = spark.createDataFrame([("x", 1), ("x", 1), ("y", 2), ("y", 2), ("y", 3), (None, 4)], schema)
-    removed = spark.createDataFrame([("y", 2), (None, 4)], schema)
+    rows = frame(spark, [("x", 1), ("x", 1), ("y", 2), ("y", 2), ("y", 3), (None, 4)], schema)
+    removed = frame(spark, [("y", 2), (None, 4)], schema)
     assert bag(subtract(rows, removed, ["key"])) == {("x", 1): 2, (None, 4): 1}
     assert bag(subtract(rows, removed, ["key", "value"])) == {("x", 1): 2, ("y", 3): 1, (None, 4): 1}
