@@ -30,6 +30,10 @@ class Baskets:
     narrow: DataFrame
     wide: DataFrame | None = None
 
+    @property
+    def has_details(self) -> bool:
+        return "details" in self.narrow.columns
+
     def stored(self) -> "Baskets":
         """The same baskets written down, for callers that pass over them more than once."""
         return replace(self, narrow=materialize(self.narrow))
@@ -87,17 +91,21 @@ class Baskets:
             return pairs
         return pairs.unionByName(WideBaskets(self.wide, self.keys).pairs(with_self))
 
-    def holding(self, wanted: Snapshot) -> DataFrame:
-        """The rows of :meth:`pairs` joined to ``wanted``, without listing the pairs of wide baskets.
+    def pairs_covering(self, wanted: Snapshot) -> DataFrame:
+        """Rows of :meth:`pairs` that include every occurrence of the distinct pairs ``wanted``.
 
-        ``wanted`` has ``low`` and ``high``. Basket keys among its columns must match too, and its
-        other columns are carried along.
+        ``wanted`` has ``low`` and ``high``; basket keys among its columns belong to the pair. Wide baskets
+        are only asked about these pairs. Narrow ones drop the others if ``wanted`` can be broadcast, and
+        otherwise give all of theirs, since aggregating those is cheaper than shuffling them into a join.
         """
         per = [key for key in self.keys if key in wanted.frame.columns]
-        found = join_groups(self.only_narrow().pairs(), wanted.lookup(), [*per, "low", "high"])
+        pair = [*per, "low", "high"]
+        found = self.only_narrow().pairs()
+        if wanted.is_small():
+            found = join_groups(found, wanted.lookup().select(*pair), pair, "left_semi")
         if self.wide is None:
             return found
-        return found.unionByName(WideBaskets(self.wide, self.keys, per).holding(wanted.frame))
+        return found.unionByName(WideBaskets(self.wide, self.keys, per).holding(wanted.frame.select(*pair)))
 
     def partners_of(self, given: Column) -> DataFrame:
         """The pairs that hold an item of the array ``given``: keys, ``item``, ``partner`` and ``weight``.
@@ -120,10 +128,6 @@ class Baskets:
             return found
         return found.unionByName(WideBaskets(self.wide, self.keys).partners_of(given))
 
-    @property
-    def has_details(self) -> bool:
-        return "details" in self.narrow.columns
-
 
 def split_by_width(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows that have an item, split into those of narrow baskets and those of wide ones."""

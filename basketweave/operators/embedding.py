@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.incidence import Incidence
-from basketweave.sources.workspace import snapshot
+from basketweave.sources.workspace import Snapshot, snapshot
 
 
 def embed_items(baskets: Baskets, dimensions: int, passes: int, seed: int = 0) -> DataFrame:
@@ -15,21 +15,19 @@ def embed_items(baskets: Baskets, dimensions: int, passes: int, seed: int = 0) -
     sum of its baskets, so items that share baskets draw together. An item weighs less in a basket the
     more baskets it is in, which keeps best sellers from pulling everything to one point.
     """
-    incidence = Incidence(baskets)
     axes = F.sequence(F.lit(1), F.lit(dimensions))
     drawn = F.transform(axes, lambda axis: F.xxhash64(F.lit(seed), axis, "item") / 2.0**63)
-    vectors = _with_direction(incidence.entries().groupBy("item").agg(F.count("*").alias("support")), drawn)
-
     means = {f"v{axis}": F.expr(f"float(sum(embedding[{axis}] * weight / size))") for axis in range(dimensions)}
-    for _ in range(passes):
-        weighted = snapshot(vectors.withColumn("weight", 1 / F.sqrt("support")))
-        summed = incidence.exchange(weighted.lookup(), {"support": F.lit(1), **means})
-        vectors = _with_direction(summed, F.array(*means))
-    return vectors
+    with Incidence(baskets) as incidence:
+        vectors = _with_direction(incidence.entries().groupBy("item").agg(F.count("*").alias("support")), drawn)
+        for _ in range(passes):
+            weighted = vectors.lookup().withColumn("weight", 1 / F.sqrt("support"))
+            vectors = _with_direction(incidence.exchange(weighted, {"support": F.lit(1), **means}), F.array(*means))
+    return vectors.frame
 
 
-def _with_direction(items: DataFrame, vector: Column) -> DataFrame:
+def _with_direction(items: DataFrame, vector: Column) -> Snapshot:
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     unit = F.transform("vector", lambda value: (value / F.col("length")).cast("float"))
     measured = items.withColumn("vector", vector).withColumn("length", length)
-    return measured.select("item", "support", unit.alias("embedding"))
+    return snapshot(measured.select("item", "support", unit.alias("embedding")))

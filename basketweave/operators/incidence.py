@@ -1,53 +1,60 @@
 """Passing values from items to their baskets and back, which is linear in the rows and lists no pair."""
 
 from collections.abc import Mapping
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave import settings
 from basketweave.operators.baskets import Baskets
-from basketweave.sources.workspace import broadcast_if_few, snapshot
+from basketweave.sources.workspace import broadcast_if_few, materialize, snapshot
 
 
 class Incidence:
-    """Which item set holds which items, stored once for many passes. Basket keys must not be null.
+    """Which item set holds which items, kept ready for many passes within a ``with`` block.
 
-    A wide basket is stored in several pieces, which different tasks serve.
+    Narrow baskets are cached, partitioned by their keys, so that no pass shuffles them again; a lost
+    partition is rebuilt from their written table. Wide baskets stay spread. Keys must not be null.
     """
 
     def __init__(self, baskets: Baskets):
         self.keys = list(baskets.keys)
-        self._piece_count = F.ceil(F.col("size") / settings.WIDE_BASKET_ROWS.of(baskets.narrow))
-        pieces = baskets.narrow.withColumns({"size": F.size("items"), "piece": F.lit(0)})
+        stored = materialize(baskets.narrow)
+        self._narrow = stored.repartition(settings.SHUFFLE_PARTITIONS.of(stored), *self.keys)
+        self._wide, self._wide_count = None, 0
         if baskets.wide is not None:
             sizes = snapshot(baskets.wide.groupBy(*self.keys).agg(F.count("*").alias("size")))
-            pieces = pieces.unionByName(
-                baskets.wide.join(sizes.lookup(), self.keys)
-                .groupBy(*self.keys, "size", F.pmod(F.xxhash64("item"), self._piece_count).alias("piece"))
-                .agg(F.collect_list("item").alias("items"))
-            )
-        self._pieces = snapshot(pieces)
+            self._wide = baskets.wide.join(sizes.lookup(), self.keys).select(*self.keys, "size", "item")
+            self._wide_count = sizes.rows
+
+    def __enter__(self) -> Self:
+        self._narrow.persist().count()
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._narrow.unpersist()
 
     def entries(self) -> DataFrame:
         """One row per basket and ``item``, with the basket's keys and ``size``."""
-        return self._pieces.frame.select(*self.keys, "size", F.explode("items").alias("item"))
+        return self._narrow_entries() if self._wide is None else self._narrow_entries().unionByName(self._wide)
 
     def exchange(self, values: DataFrame, pooling: Mapping[str, Column]) -> DataFrame:
         """Let each basket pool the ``values`` of its items, and sum per ``item`` what its baskets pooled.
 
         ``pooling`` names the aggregates, which become the columns of the result.
         """
-        pooled = (
-            self.entries()
-            .join(values, "item")
-            .groupBy(*self.keys, "size")
-            .agg(*[aggregate.alias(name) for name, aggregate in pooling.items()])
-            .select(*self.keys, F.explode(F.sequence(F.lit(0), self._piece_count - 1)).alias("piece"), *pooling)
-        )
-        return (
-            self._pieces.frame.join(broadcast_if_few(pooled, self._pieces.rows), [*self.keys, "piece"])
-            .select(F.explode("items").alias("item"), *pooling)
-            .groupBy("item")
-            .agg(*[F.sum(name).alias(name) for name in pooling])
-        )
+        aggregates = [aggregate.alias(name) for name, aggregate in pooling.items()]
+
+        def pooled(entries: DataFrame) -> DataFrame:
+            return entries.join(values, "item").groupBy(*self.keys).agg(*aggregates)
+
+        in_place = self._narrow.join(pooled(self._narrow_entries()).hint("shuffle_hash"), self.keys)
+        returned = in_place.select(F.explode("items").alias("item"), *pooling)
+        if self._wide is not None:
+            spread = self._wide.join(broadcast_if_few(pooled(self._wide), self._wide_count), self.keys)
+            returned = returned.unionByName(spread.select("item", *pooling))
+        return returned.groupBy("item").sum(*pooling).toDF("item", *pooling)
+
+    def _narrow_entries(self) -> DataFrame:
+        return self._narrow.select(*self.keys, F.size("items").alias("size"), F.explode("items").alias("item"))

@@ -49,6 +49,24 @@ def add_up(first: DataFrame, second: DataFrame, by: Sequence[str]) -> DataFrame:
     return first.unionByName(second).groupBy(*by).agg(*totals)
 
 
+def describe_frequent_pairs(baskets: Baskets, min_count: int, **aggregates: Column) -> DataFrame:
+    """:func:`count_pairs` with further ``aggregates`` that don't simply add up, such as distinct counts.
+
+    Those are costly, so the frequent pairs are found first. It reads the baskets twice.
+    """
+    frequent = snapshot(count_pairs(baskets, min_count).drop("cnt"))
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    described = baskets.pairs_covering(frequent).groupBy("low", "high").agg(F.sum("weight").alias("cnt"), *named)
+    return described.where(F.col("cnt") >= min_count)
+
+
+def with_counts_in(pairs: Snapshot, baskets: Baskets, name: str, per: Sequence[str] = ()) -> DataFrame:
+    """Add to each row of ``pairs``, as the column ``name``, how often ``baskets`` make its pair; 0 if never."""
+    pair = [*per, "low", "high"]
+    counts = _tally(baskets.pairs_covering(pairs.distinct(*pair)), per, {}).withColumnRenamed("cnt", name)
+    return pairs.frame.join(counts, pair, "left").fillna({name: 0})
+
+
 def count_partners(baskets: Baskets, given: Column, per: Sequence[str] = ()) -> DataFrame:
     """How often each ``item`` of the array ``given`` pairs with each ``partner``, as ``cnt``."""
     return baskets.partners_of(given).groupBy(*per, "item", "partner").agg(F.sum("weight").alias("cnt"))

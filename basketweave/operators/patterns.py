@@ -82,7 +82,7 @@ def _grow(kind: _Sets | _Sequences, baskets: Baskets, common: Snapshot, pairs: D
     no_stem = F.array().cast(baskets.narrow.schema["items"].dataType)
     levels = [frequent(pairs.withColumn("stem", no_stem))]
     tails = baskets.with_key("stem", no_stem)
-    occurrences = kind.placed(tails.holding(levels[0].distinct("low", "high")))
+    occurrences = kind.placed(tails.pairs_covering(levels[0].distinct("low", "high")))
     # The three most common items of a longer pattern would be three frequent pairs with one stem.
     while levels[-1].rows >= 3:
         tails = _next_tails(kind, tails, occurrences, levels[-1])

@@ -23,13 +23,13 @@ def pagerank(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
     Returns ``item``, ``strength`` and ``score`` for the items that share any. The scores' errors add up
     to at most ``tolerance``.
     """
-    incidence = Incidence(baskets.without_singles())
     totals = [F.sum(F.col("size") - 1).alias("scale"), F.count("*").alias("baskets")]
-    items = snapshot(incidence.entries().groupBy("item").agg(*totals).where(F.col("scale") > 0))
     # A basket's sum includes the item itself; the second term of the diagonal takes that out again.
     diagonal = F.col("scale") + damping * F.col("baskets")
-    restart = F.lit((1 - damping) / max(items.rows, 1))
-    scores = _solve(incidence, items, diagonal, restart, damping * F.sum("value"), tolerance * (1 - damping))
+    with Incidence(baskets.without_singles()) as incidence:
+        items = snapshot(incidence.entries().groupBy("item").agg(*totals).where(F.col("scale") > 0))
+        restart = F.lit((1 - damping) / max(items.rows, 1))
+        scores = _solve(incidence, items, diagonal, restart, damping * F.sum("value"), tolerance * (1 - damping))
     return scores.withColumnRenamed("scale", "strength")
 
 
@@ -39,11 +39,11 @@ def walk_with_restart(baskets: Baskets, start: int, damping: float, tolerance: f
     Returns ``item``, its number of ``baskets``, and ``score`` for all items reachable from ``start``.
     The scores' errors add up to at most ``tolerance``.
     """
-    incidence = Incidence(baskets)
-    items = snapshot(incidence.entries().groupBy("item").agg(F.count("*").alias("scale")))
     restart = F.when(F.col("item") == start, 1 - damping).otherwise(0.0)
-    scores = _solve(incidence, items, F.col("scale"), restart, damping * F.avg("value"), tolerance * (1 - damping))
-    return _reachable(incidence, scores, start).withColumnRenamed("scale", "baskets")
+    with Incidence(baskets) as incidence:
+        items = snapshot(incidence.entries().groupBy("item").agg(F.count("*").alias("scale")))
+        scores = _solve(incidence, items, F.col("scale"), restart, damping * F.avg("value"), tolerance * (1 - damping))
+        return _reachable(incidence, scores, start).withColumnRenamed("scale", "baskets")
 
 
 def _solve(

@@ -9,10 +9,10 @@ from basketweave.functions.measures import exact_product
 from basketweave.functions.ordering import in_text_order
 from basketweave.operators.baskets import item_sets
 from basketweave.operators.groups import look_up
-from basketweave.operators.pair_counts import count_pairs, top_pairs
+from basketweave.operators.pair_counts import count_pairs, top_pairs, with_counts_in
 from basketweave.plans.inputs import categorized_lines
 from basketweave.sources.tables import page_views, returned_lines, sale_lines
-from basketweave.sources.workspace import materialize, snapshot
+from basketweave.sources.workspace import snapshot
 
 
 def category_pair_counts(spark: SparkSession, data_dir: str | None) -> DataFrame:
@@ -37,10 +37,8 @@ def top_pairs_per_store(spark: SparkSession, data_dir: str | None, *, limit: int
     """
     tickets = item_sets(sale_lines(spark, data_dir, "ticket", "store"), ["ticket", "store"]).stored()
     natural_order = {"low": F.least("pid1", "pid2"), "high": F.greatest("pid1", "pid2")}
-    best = materialize(top_pairs(tickets, limit, per=["store"])).withColumns(natural_order)
-    anywhere = tickets.holding(snapshot(best.select("low", "high").distinct()))
-    chain = anywhere.groupBy("low", "high").agg(F.count("*").alias("chain_baskets"))
-    return best.join(chain, ["low", "high"]).select(
+    best = snapshot(top_pairs(tickets, limit, per=["store"]).withColumns(natural_order))
+    return with_counts_in(best, tickets, "chain_baskets").select(
         F.col("store").alias("store_sk"), "rnk", "pid1", "pid2", F.col("cnt").alias("baskets"), "chain_baskets"
     )
 
@@ -57,19 +55,15 @@ def rising_pairs(spark: SparkSession, data_dir: str | None, *, min_baskets: int
     # Each frequent pair is looked up in the baskets of the month before its own.
     frequent = count_pairs(tickets, min_baskets, per=["month"]).withColumnRenamed("month", "sold_month")
     wanted = snapshot(frequent.withColumn("month", F.add_months("sold_month", -1)))
-    pair = ["sold_month", "low", "high"]
-    earlier = tickets.holding(wanted).groupBy(*pair).agg(F.count("*").alias("previous"))
     compared = (
-        wanted.frame.join(earlier, pair, "left")
-        .fillna({"previous": 0})
+        with_counts_in(wanted, tickets, "previous_baskets", per=["month"])
         .join(totals.toDF("sold_month", "total"), "sold_month")
         .join(totals.toDF("month", "previous_total"), "month")
     )
-    needed = growth * F.col("previous")
+    needed = growth * F.col("previous_baskets")
     grew = exact_product(F.col("cnt"), F.col("previous_total")) >= exact_product(needed, F.col("total"))
-    return in_text_order(
-        compared.where(grew).select(*pair, F.col("cnt").alias("baskets"), F.col("previous").alias("previous_baskets"))
-    )
+    rising = compared.where(grew).withColumnRenamed("cnt", "baskets")
+    return in_text_order(rising.select("sold_month", "low", "high", "baskets", "previous_baskets"))
 
 
 def pair_revenue(spark: SparkSession, data_dir: str | None, *, min_baskets: int = 50) -> DataFrame:

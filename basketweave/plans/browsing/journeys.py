@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketweave.functions.ordering import in_text_order
 from basketweave.operators.baskets import item_sets
 from basketweave.operators.follow_ups import count_follow_ups
-from basketweave.operators.pair_counts import count_pairs
+from basketweave.operators.pair_counts import describe_frequent_pairs
 from basketweave.operators.sequencing import with_previous
 from basketweave.operators.visits import with_visits
 from basketweave.plans.inputs import timed_views
@@ -24,13 +24,9 @@ def session_view_pairs(
     Returns ``pid1``, ``pid2``, the ``sessions`` that hold both, and the distinct ``users`` behind them.
     """
     views = with_visits(timed_views(spark, data_dir), timedelta(minutes=gap_minutes))
-    visits = item_sets(materialize(views.drop("click_ts")), ["viewer", "visit_start"]).stored()
-    frequent = snapshot(count_pairs(visits, min_sessions).drop("cnt"))
-    return in_text_order(
-        visits.holding(frequent)
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("sessions"), F.count_distinct("viewer").alias("users"))
-    )
+    visits = item_sets(materialize(views.drop("click_ts")), ["viewer", "visit_start"]).without_singles().stored()
+    counts = describe_frequent_pairs(visits, min_sessions, users=F.count_distinct("viewer"))
+    return in_text_order(counts.withColumnRenamed("cnt", "sessions"))
 
 
 def next_view_transitions(spark: SparkSession, data_dir: str | None, *, gap_minutes: int = 30) -> DataFrame:
@@ -38,9 +34,9 @@ def next_view_transitions(spark: SparkSession, data_dir: str | None, *, gap_minu
 
     Returns ``from_pid``, ``to_pid``, ``cnt``, and the ``probability`` among all steps away from the product.
     """
-    views = materialize(timed_views(spark, data_dir).distinct())
+    # Copies of a view are neighbours and show the same product, so they make no step and need no removing.
     steps = (
-        with_previous(views, ["viewer"], ["click_ts", "item"])
+        with_previous(timed_views(spark, data_dir), ["viewer"], ["click_ts", "item"])
         .where(F.col("item") != F.col("previous.item"))
         .where(F.col("click_ts") - F.col("previous.click_ts") <= F.lit(timedelta(minutes=gap_minutes)))
         .select(F.col("previous.item").alias("from_pid"), F.col("item").alias("to_pid"))

@@ -9,7 +9,13 @@ from basketweave.functions.caps import pairs_among
 from basketweave.functions.measures import jaccard
 from basketweave.functions.ordering import in_text_order
 from basketweave.operators.baskets import item_sets, narrow_item_sets
-from basketweave.operators.pair_counts import count_items, count_pairs, with_item_columns, without_rare_items
+from basketweave.operators.pair_counts import (
+    count_items,
+    count_pairs,
+    describe_frequent_pairs,
+    with_item_columns,
+    without_rare_items,
+)
 from basketweave.plans.inputs import ticket_rows
 from basketweave.sources.results import write_parquet
 from basketweave.sources.tables import page_views, sale_lines
@@ -25,17 +31,13 @@ _THINNED_WIDTH = 512
 def approx_pair_customers(spark: SparkSession, data_dir: str | None, *, min_purchases: int = 50) -> DataFrame:
     """Estimate how many different customers bought each frequent pair together.
 
-    Sketches are built only for the frequent pairs, and customers never cross a shuffle. Returns
-    ``pid1``, ``pid2``, the exact ``purchases`` and the estimated ``customers``.
+    Customers are gathered in sketches and never cross a shuffle. Returns ``pid1``, ``pid2``, the exact
+    ``purchases`` and the estimated ``customers``.
     """
     purchases = item_sets(sale_lines(spark, data_dir, "ticket", "customer"), ["ticket", "customer"]).stored()
-    frequent = snapshot(count_pairs(purchases, min_purchases).drop("cnt"))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("customer", _SKETCH_BITS))
-    return in_text_order(
-        purchases.holding(frequent)
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("purchases"), F.least(estimate, F.count("*")).alias("customers"))
-    )
+    counts = describe_frequent_pairs(purchases, min_purchases, customers=F.least(estimate, F.count("*")))
+    return in_text_order(counts.withColumnRenamed("cnt", "purchases"))
 
 
 def approx_heavy_pairs(spark: SparkSession, data_dir: str | None, *, one_in: int = 10_000) -> DataFrame:

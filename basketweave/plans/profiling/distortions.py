@@ -35,13 +35,12 @@ def pairs_inflated_by_repeats(spark: SparkSession, data_dir: str | None, *, coun
     The report pairs lines, so ten scans of each of two products on one ticket count a hundred times.
     Returns ``pid1``, ``pid2``, that ``cnt``, the ``baskets`` that hold both, and the ``most_from_one`` of them.
     """
-    counts = count_pairs(ticket_rows(spark, data_dir), count_greater + 1)
-    reported = snapshot(counts.where(F.col("low") != F.col("high")))
+    reported = snapshot(count_pairs(ticket_rows(spark, data_dir), count_greater + 1))
     tickets = item_sets(sale_lines(spark, data_dir, "ticket"), ["ticket"], detail=F.count("*"))
     from_one = F.col("low_detail") * F.col("high_detail")
-    spread = (
-        tickets.holding(reported)
-        .groupBy("low", "high", "cnt")
-        .agg(F.count("*").alias("baskets"), F.max(from_one).alias("most_from_one"))
+    pairs = (
+        tickets.pairs_covering(reported)
+        .groupBy("low", "high")
+        .agg(F.sum(from_one).alias("cnt"), F.count("*").alias("baskets"), F.max(from_one).alias("most_from_one"))
     )
-    return in_text_order(spread.where(F.col("baskets") <= count_greater))
+    return in_text_order(pairs.where((F.col("cnt") > count_greater) & (F.col("baskets") <= count_greater)))

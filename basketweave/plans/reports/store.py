@@ -10,7 +10,7 @@ from basketweave.functions.caps import Overflow, PairCap
 from basketweave.functions.ordering import in_text_order
 from basketweave.operators.baskets import item_sets
 from basketweave.operators.capping import capped_baskets
-from basketweave.operators.pair_counts import count_pairs, top_pairs
+from basketweave.operators.pair_counts import count_pairs, describe_frequent_pairs, top_pairs
 from basketweave.plans.inputs import REPORT_CATEGORIES, REPORT_STORES, chosen_lines, ticket_rows
 from basketweave.sources.results import ResultTable
 from basketweave.sources.tables import products, sale_lines
@@ -69,13 +69,9 @@ def store_pairs_by_customers(
     lines = chosen_lines(known, products(spark, data_dir), categories, stores, "customer")
     purchases = item_sets(lines, ["ticket", "customer"]).stored()
     # A pair has no more customers than purchases, so only frequent pairs need the distinct count.
-    frequent = snapshot(count_pairs(purchases, min_customers).drop("cnt"))
-    counts = (
-        purchases.holding(frequent)
-        .groupBy("low", "high")
-        .agg(F.count_distinct("customer").alias("customers"), F.count("*").alias("purchases"))
-    )
-    return result.publish(in_text_order(counts.where(F.col("customers") >= min_customers)), ["pid1", "pid2"])
+    counts = describe_frequent_pairs(purchases, min_customers, customers=F.count_distinct("customer"))
+    popular = in_text_order(counts.where(F.col("customers") >= min_customers)).withColumnRenamed("cnt", "purchases")
+    return result.publish(popular.select("pid1", "pid2", "customers", "purchases"), sort_by=["pid1", "pid2"])
 
 
 def store_pairs_omit_oversize(spark: SparkSession, data_dir: str | None, *, item_set_max: int = 500) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from basketweave.functions.caps import Overflow, PairCap, pairs_among, rows_allowed
 from basketweave.functions.clock import epoch_micros, from_epoch_micros
 from basketweave.operators.capping import capped_baskets
+from basketweave.operators.groups import look_up
 from basketweave.operators.growing_baskets import additions, changed_baskets
 from basketweave.operators.pair_counts import add_up, best_partners, top_pairs
 from basketweave.operators.visits import with_visits
@@ -89,7 +90,7 @@ class VisitStream(SettlingJob):
         is_open = F.col("last_ts") >= horizon - F.lit(self.gap)
         self.visits.commit(step, visits.where(~is_open), visits.where(is_open))
         open_since = visits.where(is_open).groupBy(F.col("cid").alias("viewer")).agg(F.min("first_ts").alias("since"))
-        return rows.join(open_since, "viewer").where(F.col("click_ts") >= F.col("since"))
+        return look_up(rows, open_since, ["viewer"]).where(F.col("click_ts") >= F.col("since"))
 
     def result(self) -> DataFrame:
         return self.visits.read()

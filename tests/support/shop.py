@@ -7,6 +7,8 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from tests.support.tables import sale
+
 # Text order and numeric order differ, and some ids are negative or need all 64 bits.
 ITEMS = [10, 9, 20, 100, -3, 7, 2**63 - 1, 11, 0, 2, 99, 1000, -20, 5, 31, 4_000_000_000, 8, 64]
 UNLISTED_ITEM = 404
@@ -27,6 +29,8 @@ def invented_shop() -> dict[str, list[tuple]]:
     dice = random.Random(7)
     outings = [(dice.randrange(110), _moment(dice)) for _ in range(800)]
     sales = _soiled(dice, [line for ticket, outing in enumerate(outings) for line in _ticket(dice, ticket, *outing)])
+    # Two products that sell together in spring and never again.
+    sales += [sale(ticket, item) for ticket in (9001, 9002) for item in (555, 556)]
     returns = [(line[0], dice.choice([line[1], line[1], 9]), 1, line[-1]) for line in dice.sample(sales, 300)]
     return {
         "item": [
