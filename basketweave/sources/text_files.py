@@ -13,6 +13,8 @@ from basketweave.functions.text import TAB
 from basketweave.sources.results import replacing
 from basketweave.sources.workspace import materialize
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the UTF-8 files at ``path``, with the columns of :func:`with_origin` and ``place``.
@@ -73,9 +75,19 @@ def find_lines(lines: DataFrame, condition: Column) -> DataFrame:
 
 
 def write_line_files(lines: DataFrame, folder: str) -> None:
-    """Replace ``folder`` by one text file per ``file_id``, each in a subfolder ``file_id=<number>``."""
-    by_file = lines.repartition(settings.SHUFFLE_PARTITIONS.of(lines), "file_id")
-    in_order = by_file.sortWithinPartitions("file_id", "line_no").select("file_id", "raw_line")
+    """Replace ``folder`` by one text file per ``file_id``, each in a subfolder ``file_id=<number>``.
+
+    Readers drop a byte order mark at the start of a file, so a first line that begins with one gets a second.
+    """
+    line = F.col("raw_line")
+    is_first = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no")) == 1
+    guarded = F.when(is_first & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
+    in_order = (
+        lines.repartition(settings.SHUFFLE_PARTITIONS.of(lines), "file_id")
+        .withColumn("raw_line", guarded.otherwise(line))
+        .sortWithinPartitions("file_id", "line_no")
+        .select("file_id", "raw_line")
+    )
     replacing(in_order, folder).partitionBy("file_id").save(format="text", compression="none", maxRecordsPerFile=0)
 
 

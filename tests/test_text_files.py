@@ -6,11 +6,13 @@ from collections import Counter
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketweave.plans.text.records import export_clustered_baskets, parse_keyed_text
 from basketweave.plans.text.reducers import reduce_files, reduce_files_by_number, reduce_files_strictly
+from basketweave.sources.text_files import find_lines, read_lines, write_line_files
 from tests.support import brute_force
-from tests.support.tables import ask, bag, text_files, text_lines, tuples, write_tables
+from tests.support.tables import ask, bag, frame, text_files, text_lines, tuples, write_tables
 
 _dice = random.Random(3)
 RECORDS = [
@@ -49,6 +51,15 @@ def test_runs_are_joined_across_the_blocks_of_a_file(splitting, tmp_path, item_s
     assert text_lines(tmp_path / "out" / "pairs") == pair_lines(RUNS, max_rows, "wrap")
 
 
+def test_lines_come_back_from_their_files_unchanged_and_in_order(splitting, tmp_path):
+    # Deliberately awkward lines, made up for the test.
+    awkward = ["\N{ZERO WIDTH NO-BREAK SPACE}1\ta", "", '"\\N,', "\x00\x85\N{LINE SEPARATOR}", "x" * 2000, ""]
+    files = {-4: awkward * 2, 7: [""], 2**40: LINES[:90]}
+    rows = [(file_id, number, line) for file_id, lines in files.items() for number, line in enumerate(lines, 1)]
+    write_line_files(frame(splitting, rows[::-1], "file_id bigint, line_no bigint, raw_line string"), str(tmp_path))
+    assert sorted(tuples(find_lines(read_lines(splitting, str(tmp_path)), F.lit(True)).drop("file_path"))) == rows
+
+
 def test_a_run_ends_with_its_file_and_a_returning_key_starts_another(spark, tmp_path):
     source = write_files(tmp_path / "in", a=["1\tq", "1\tp", "2\tr", "1\ts"], b=["1\tt\r", "1\tu"], c=[])
     (tmp_path / "in" / "d.gz").write_bytes(gzip.compress(b"1\tw\n1\tv\n"))
