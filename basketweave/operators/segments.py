@@ -69,7 +69,7 @@ def _distances(centres: dict[int, Centre]) -> Column:
 
     def distance(centre: Column) -> Column:
         def term(axis: Column, share: Column) -> Column:
-            return share * (share - 2 * F.coalesce(centre["mean"][axis], F.lit(0.0)))
+            return share * (share - 2 * F.coalesce(centre["mean"][axis.cast("string")], F.lit(0.0)))
 
         return F.aggregate(F.zip_with("axes", "shares", term), centre["squares"], lambda total, value: total + value)
 
@@ -81,8 +81,7 @@ def _as_constant(centres: dict[int, Centre]) -> Column:
     listed: list[dict | None] = [None] * (max(centres) + 1)
     for segment, mean in centres.items():
         listed[segment] = {"mean": mean, "squares": sum(share**2 for share in mean.values())}
-    layout = "array<struct<mean: map<{}, double>, squares: double>>"
-    return F.from_json(F.lit(json.dumps(listed)), layout.format("string")).cast(layout.format("bigint"))
+    return F.from_json(F.lit(json.dumps(listed)), "array<struct<mean: map<string, double>, squares: double>>")
 
 
 def _worst_fitted(profiles: DataFrame, centres: dict[int, Centre]) -> Centre:

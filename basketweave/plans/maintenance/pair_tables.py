@@ -4,7 +4,7 @@ import itertools
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.functions.caps import rows_allowed
@@ -42,9 +42,9 @@ def monthly_pair_backfill(
     lines = sale_lines(spark, data_dir, "ticket", "item", "sold_ts").withColumn("sold_month", month_of("sold_ts"))
     months = sorted({*table.unfinished(_distinct(lines, "sold_month")), *(day.replace(day=1) for day in redo)})
     if months:
-        tickets = row_baskets(lines.where(F.col("sold_month").isin(months)), ["sold_month", "ticket"]).stored()
+        tickets = row_baskets(lines.where(_sold_in(months)), ["sold_month", "ticket"]).stored()
         for step in itertools.batched(months, months_per_step):
-            counts = count_pairs(tickets.where(F.col("sold_month").isin(*step)), count_greater + 1, ["sold_month"])
+            counts = count_pairs(tickets.where(_sold_in(step)), count_greater + 1, ["sold_month"])
             table.replace(step, in_text_order(counts))
     return table.read()
 
@@ -111,6 +111,11 @@ def pair_counts_upsert(
     return table.read()
 
 
+def _sold_in(months: Collection[date]) -> Column:
+    """The dates travel as text, because date objects before the year 1000 don't survive the way to the JVM."""
+    return F.col("sold_month").isin([F.lit(month.isoformat()).cast("date") for month in months])
+
+
 def _distinct(lines: DataFrame, month: str) -> list:
     """The values of a ``month`` column, ascending. The calendar bounds their number."""
     return sorted(row[month] for row in lines.select(month).distinct().collect())

@@ -34,7 +34,7 @@ class PartitionedTable:
     def replace(self, values: Sequence[object], rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the content of the partitions ``values``; other partitions stay as they are."""
         observation = Observation()
-        observed = rows.observe(observation, F.collect_set(self.column).alias("values"))
+        observed = rows.observe(observation, F.collect_set(F.col(self.column).cast("string")).alias("values"))
         writer = observed.sortWithinPartitions(self.column, *sort_by).write.partitionBy(self.column)
         writer.option("partitionOverwriteMode", "dynamic").save(self.folder.path, self.source, "overwrite")
 
@@ -42,7 +42,7 @@ class PartitionedTable:
         nothing = empty_table(self.spark, self.schema).drop(self.column)
         for value in values:
             partition = self.folder.child(self._name(value))
-            if value not in with_rows and partition.exists():
+            if str(value) not in with_rows and partition.exists():
                 replacing(nothing, partition.path).format(self.source).save()
             partition.mark(_FINISHED)
 

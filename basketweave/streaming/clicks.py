@@ -21,6 +21,9 @@ from basketweave.streaming.replay import DELIVERIES, replay_facts, replay_folder
 
 _CLICKS = "web_clickstreams"
 
+# Spark's watermark starts at 1970 and drops what lies before. This many whole days move any date past it.
+_WATERMARK_SHIFT_MICROS = timedelta(days=720_000) // timedelta(microseconds=1)
+
 
 class ViewedWithStream(StreamJob):
     """Keeps the products most viewed with given ones, withdrawing users once they outgrow the pair cap.
@@ -151,13 +154,14 @@ class OversizeAlertStream(BoundedDelayJob):
 
     def rows(self) -> DataFrame:
         # A watermark needs a zoned timestamp. Reading the clock as UTC keeps every hour 60 minutes long.
-        views = self.timely_rows().select("viewer", F.timestamp_micros(epoch_micros(F.col("click_ts"))).alias("at"))
+        at = F.timestamp_micros(epoch_micros(F.col("click_ts")) + _WATERMARK_SHIFT_MICROS)
+        views = self.timely_rows().select("viewer", at.alias("at"))
         counts = (
             views.withWatermark("at", f"{self.max_delay.total_seconds():.0f} seconds")
             .groupBy("viewer", F.window("at", "1 hour", "15 minutes"))
             .agg(F.count("*").alias("view_count"))
         )
-        start = from_epoch_micros(F.unix_micros("window.start"))
+        start = from_epoch_micros(F.unix_micros("window.start") - _WATERMARK_SHIFT_MICROS)
         oversize = counts.where(F.col("view_count") > self.max_rows)
         return oversize.select(F.col("viewer").alias("cid"), start.alias("window_start"), "view_count")
 

@@ -125,9 +125,12 @@ def test_segments_are_settled_and_tighter_than_groups_by_leading_category(sessio
     assert distances.sum() <= np.choose(simple, spread(profiles, simple).T).sum() + 1e-9
 
 
-def test_few_profiles_get_a_segment_each(spark, tmp_path):
+@pytest.mark.parametrize("ansi", [True, False])
+def test_few_profiles_get_a_segment_each(spark, tmp_path, ansi):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
     catalogue = [(item, item, None, None, None) for item in (1, 2)]
     sales = [sale(ticket, item) for ticket, items in enumerate([[1], [1, 1], [2], [1, 2]]) for item in items]
-    found = sorted(tuples(basket_segments(spark, write_tables(tmp_path, item=catalogue, store_sales=sales))))
+    found = sorted(tuples(basket_segments(session, write_tables(tmp_path, item=catalogue, store_sales=sales))))
     assert found[0][2] == found[1][2] and len({row[2] for row in found}) == 3
     assert [row[3] for row in found] == pytest.approx([0] * 4, abs=1e-12)

@@ -53,6 +53,12 @@ def test_redoing_months_replaces_those_months_only(spark, tmp_path):
     assert redone == [(date(2024, 1, 1), 1, 2, 2), (date(2024, 2, 1), 7, 7, 3)]
 
 
+def test_a_backfill_covers_the_months_of_wildly_wrong_till_clocks(spark, tmp_path):
+    times = [datetime(1, 1, 1), datetime(1500, 3, 1), datetime(9999, 12, 1)]
+    data = write_tables(tmp_path, store_sales=[sale(1, 7, sold=time, loaded=MARCH) for time in times * 3])
+    assert sorted(tuples(monthly_pair_backfill(spark, data))) == [(time.date(), 7, 7, 3) for time in times]
+
+
 # Under a cap of three lines, March's late line withdraws ticket 1, while ticket 3 makes up for one of its pairs.
 LOADS = [
     *[sale(ticket, item, loaded=JANUARY) for ticket, item in [(1, 9), (1, 10), (2, 5), (2, 9)]],

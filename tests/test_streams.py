@@ -1,4 +1,4 @@
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -102,6 +102,11 @@ def test_an_alert_is_raised_at_once_and_updated_in_place(spark, folders, deliver
     assert deliver(job, [view(1, 5, at(minutes=45), at(hours=24))]) == expected
 
 
+def test_alerts_are_raised_for_times_before_1970(spark, folders, deliver):
+    job = clicks.OversizeAlertStream(spark, *folders, item_set_max=1)
+    assert len(deliver(job, [view(1, 5, datetime(1969, 7, 1))] * 3)) == 4
+
+
 def test_a_running_job_picks_up_new_files(spark, folders, tmp_path):
     (tmp_path / "feed").mkdir()
     job = text.KeyedTextStream(spark, *folders)
