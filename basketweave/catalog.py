@@ -9,9 +9,20 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from basketweave import plans, streaming
+from basketweave.streaming import clicks, sales, text
 
 Job = Callable[..., DataFrame]
 
+# The streaming jobs that can watch a live folder, by command.
+WATCHERS = {
+    "watch_store_pairs": sales.StorePairStream,
+    "watch_keyed_text": text.KeyedTextStream,
+    "watch_viewed_with": clicks.ViewedWithStream,
+    "watch_daily_top_pairs": clicks.DailyTopPairStream,
+    "watch_visits": clicks.VisitStream,
+    "watch_oversize_alerts": clicks.OversizeAlertStream,
+}
+
 
 def all_jobs() -> dict[str, Job]:
     """Every public function ``(spark, data_dir, *, options)`` in the job packages, by name."""

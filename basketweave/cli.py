@@ -1,4 +1,4 @@
-"""The command line: run a job by name, or reduce a folder of key-tab-value files.
+"""The command line: run a job by name, reduce key-tab-value files, or watch a folder with a stream.
 
 A job's keyword arguments are its options, so ``count_greater`` is set with ``--count-greater``.
 Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit`` or ``spark-defaults.conf``.
@@ -15,10 +15,11 @@ from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketweave.catalog import Job, all_jobs
+from basketweave.catalog import WATCHERS, Job, all_jobs
 from basketweave.functions.caps import DEFAULT_ITEM_SET_MAX
 from basketweave.plans.text.reducers import reduce_files, reduce_files_by_number, reduce_files_strictly
 from basketweave.sources.results import write_parquet
+from basketweave.streaming.jobs import StreamJob
 
 # The reducers' flags. They are accepted in any letter case.
 _REDUCER_FLAGS = ("-ITEM_SET_MAX", "-generic")
@@ -30,7 +31,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("basketweave").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"basketweave {arguments.command}").getOrCreate()
-    arguments.run(spark, arguments)
+    try:
+        arguments.run(spark, arguments)
+    except (ValueError, FileExistsError) as refusal:
+        sys.exit(f"basketweave {arguments.command}: {refusal}")
 
 
 def parse_arguments(argv: Sequence[str]) -> argparse.Namespace:
@@ -48,14 +52,21 @@ def parse_arguments(argv: Sequence[str]) -> argparse.Namespace:
     _add_reducer(commands, "reduce_by_number", reduce_files_by_number)
     for name, job in sorted(all_jobs().items()):
         _add_job(commands, name, job)
+    for name, stream in WATCHERS.items():
+        _add_watcher(commands, name, stream)
 
     spellings = {flag.lower(): flag for flag in _REDUCER_FLAGS}
     return parser.parse_args([spellings.get(word.lower(), word) for word in argv])
 
 
 def _add_command(commands: argparse.Action, name: str, function: Callable) -> argparse.ArgumentParser:
+    """A command that takes its help from the docstring of ``function`` and its options from the signature."""
     text = inspect.getdoc(function)
-    return commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
+    command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
+    for option in _options(function):
+        flag = "--" + option.name.replace("_", "-")
+        command.add_argument(flag, default=option.default, help="default: %(default)s", **_reading(option.annotation))
+    return command
 
 
 def _add_reducer(commands: argparse.Action, name: str, reducer: Callable[..., DataFrame]) -> argparse.ArgumentParser:
@@ -78,10 +89,8 @@ def _add_reducer(commands: argparse.Action, name: str, reducer: Callable[..., Da
 
 
 def _add_job(commands: argparse.Action, name: str, job: Job) -> None:
-    options = [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
-
     def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-        result = job(spark, arguments.data, **{option.name: getattr(arguments, option.name) for option in options})
+        result = job(spark, arguments.data, **_chosen_options(job, arguments))
         if arguments.save:
             result = write_parquet(result, arguments.save)
         if arguments.show:
@@ -91,12 +100,30 @@ def _add_job(commands: argparse.Action, name: str, job: Job) -> None:
     command.add_argument("--data", metavar="FOLDER", help="holds <table>.parquet; without it, the catalog is read")
     command.add_argument("--save", metavar="FOLDER", help="write the returned rows there as Parquet")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: %(default)s)")
-    for option in options:
-        flag = "--" + option.name.replace("_", "-")
-        command.add_argument(flag, default=option.default, help="default: %(default)s", **_reading(option.annotation))
     command.set_defaults(run=run)
 
 
+def _add_watcher(commands: argparse.Action, name: str, stream: type[StreamJob]) -> None:
+    def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+        job = stream(spark, arguments.feed, arguments.folder, **_chosen_options(stream, arguments))
+        job.run(arguments.every)
+        job.result().show(truncate=False)
+
+    command = _add_command(commands, name, stream)
+    command.add_argument("feed", help="the folder in which files arrive")
+    command.add_argument("folder", help="the job's own folder, for checkpoints, state and results")
+    command.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, catch up and stop")
+    command.set_defaults(run=run)
+
+
+def _options(function: Callable) -> list[inspect.Parameter]:
+    return [option for option in inspect.signature(function).parameters.values() if option.kind is option.KEYWORD_ONLY]
+
+
+def _chosen_options(function: Callable, arguments: argparse.Namespace) -> dict[str, object]:
+    return {option.name: getattr(arguments, option.name) for option in _options(function)}
+
+
 def _reading(annotation: type) -> dict[str, object]:
     """How argparse is to read an option of the annotated type."""
     inner = typing.get_args(annotation)

@@ -20,7 +20,7 @@ def count_follow_ups(leads: DataFrame, follows: DataFrame, within: timedelta, mi
 
     Time is cut into periods as long as the allowed lag, which turns the range condition into an
     equi-join. A pair needs ``min_people`` people, so it is still found if the ``min_people - 1`` busiest
-    are left out of that join; they are only asked about the pairs that the others make.
+    are left out of that join; they are only asked about the pairs that the others make often enough.
     """
     spans = materialize(_spans(leads, "lead", within))
     # A lead can be followed in its own period or in the next one.
@@ -32,13 +32,14 @@ def count_follow_ups(leads: DataFrame, follows: DataFrame, within: timedelta, mi
         return _count_people(earlier.join(later, _MEETING), within).where(F.col("people") >= min_people)
 
     load = crowded.frame.groupBy("person").agg(F.sum("shards").alias("load"))
-    busiest = snapshot(load.orderBy(F.desc("load"), "person").limit(max(min_people - 1, 0)).drop("load")).lookup()
-    others = [events.join(busiest, "person", "left_anti") for events in (earlier, later)]
-    counts = materialize(_count_people(_sharded_join(*others, crowded), within))
+    busiest = snapshot(load.orderBy(F.desc("load"), "person").limit(max(min_people - 1, 0)).drop("load"))
+    others = [events.join(busiest.lookup(), "person", "left_anti") for events in (earlier, later)]
+    within_reach = F.col("people") + busiest.rows >= min_people
+    counts = materialize(_count_people(_sharded_join(*others, crowded), within).where(within_reach))
     probed = (
         counts.select("lead", "follow")
-        .join(earlier.join(busiest, "person"), "lead")
-        .join(later.join(busiest, "person"), [*_MEETING, "follow"])
+        .join(earlier.join(busiest.lookup(), "person"), "lead")
+        .join(later.join(busiest.lookup(), "person"), [*_MEETING, "follow"])
     )
     totals = counts.unionByName(_count_people(probed, within)).groupBy("lead", "follow")
     return totals.agg(F.sum("people").alias("people")).where(F.col("people") >= min_people)

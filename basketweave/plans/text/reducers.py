@@ -19,7 +19,7 @@ from basketweave.operators.sequencing import repeat_rows
 from basketweave.sources.results import write_parquet
 from basketweave.sources.tables import read_table
 from basketweave.sources.text_files import find_lines, read_lines, write_line_files, write_tab_separated
-from basketweave.sources.workspace import fresh_path, snapshot
+from basketweave.sources.workspace import fresh_path, scratch_folder, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -111,7 +111,7 @@ def reduce_keyed_text_by_number(
 
 
 def _restore_files(spark: SparkSession, data_dir: str | None) -> str:
-    folder = fresh_path(spark, "keyed_files")
+    folder = scratch_folder(spark).path
     write_line_files(read_table(spark, data_dir, "keyed_lines"), folder)
     return folder
 

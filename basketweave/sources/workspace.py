@@ -102,9 +102,15 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def _write(frame: DataFrame) -> ScratchFolder:
-    folder = ScratchFolder(frame.sparkSession, fresh_path(frame.sparkSession, "scratch"))
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A new folder in the shared one, which lasts until the current scope or else the application ends."""
+    folder = ScratchFolder(spark, fresh_path(spark, "scratch"))
     if (scope := _scoped_folders.get()) is not None:
         scope.append(folder)
+    return folder
+
+
+def _write(frame: DataFrame) -> ScratchFolder:
+    folder = scratch_folder(frame.sparkSession)
     frame.write.mode("append").parquet(folder.path)
     return folder

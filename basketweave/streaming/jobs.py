@@ -45,12 +45,13 @@ class StreamJob(ABC):
             for name, writer in self._writers().items()
         ]
 
-    def catch_up(self) -> None:
-        """Work off the files that have arrived, then stop."""
-        queries = self.start()
+    def run(self, every: str | None = None) -> None:
+        """:meth:`start` and wait. If one of the job's queries fails, the others are stopped too."""
+        queries = self.start(every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()

@@ -61,7 +61,7 @@ def _replay(
             delivery = feed.child(f"delivery-{number:05d}")
             write(rows.where(position.between(start, end - 1)), delivery.path)
             delivery.mark(f"{_DELIVERED}{end - 1}")
-            job.catch_up()
+            job.run()
     elif reached:
-        job.catch_up()
+        job.run()
     return job.result()

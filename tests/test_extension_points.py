@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketweave import cli
-from basketweave.catalog import all_jobs
+from basketweave.catalog import WATCHERS, all_jobs
 from basketweave.operators.callback import for_each_basket
 from basketweave.operators.sql_api import register_sql
 from basketweave.plans.reports.store import store_pairs_sold_together
@@ -79,6 +79,19 @@ def test_a_job_command_passes_its_options_on(spark, shop_dir, tmp_path, capsys):
     assert "pid1" in capsys.readouterr().out
 
 
+def test_a_refused_option_ends_the_command_with_its_reason(spark, shop_dir):
+    with pytest.raises(SystemExit, match="must not be negative"):
+        cli.main(["web_pairs_viewed_together", "--data", shop_dir, "--item-set-max", "-1"])
+
+
+def test_a_watch_command_works_off_its_feed(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "lines.txt").write_text("1\tq\n1\tp\n2\tr\n2\ts\n2\tt\n")
+    folders = [str(tmp_path / "feed"), str(tmp_path / "job")]
+    cli.main(["watch_keyed_text", *folders, "--item-set-max", "1"])
+    assert bag(WATCHERS["watch_keyed_text"](spark, *folders).result()) == {("p", "q", 1, 1): 1}
+
+
 def test_every_job_is_a_command():
     assert all(cli.parse_arguments([name]).command == name for name in all_jobs())
     assert cli.parse_arguments(["monthly_pair_backfill", "--redo", "2024-02-01"]).redo == [date(2024, 2, 1)]

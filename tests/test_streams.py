@@ -33,7 +33,7 @@ def deliver(tmp_path):
 
     def one_batch(job, rows, table="web_clickstreams"):
         write_table(tmp_path / "feed" / f"{len(list(tmp_path.glob('feed/*')))}.parquet", table, rows)
-        job.catch_up()
+        job.run()
         return sorted(tuples(job.result()))
 
     return one_batch
