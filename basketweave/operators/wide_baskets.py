@@ -62,10 +62,12 @@ class WideBaskets:
     def within_reach(self, counts: DataFrame, floor: Column) -> DataFrame:
         """The rows of ``counts`` whose ``cnt`` the wide baskets could raise to ``floor``.
 
-        By the Cauchy-Schwarz inequality they add at most the geometric mean of the items' masses.
+        They add at most the geometric mean of the items' masses (the Cauchy-Schwarz inequality), and at
+        most either item's mass times the most copies that one basket has of the other.
         """
-        most_added = F.coalesce(F.sqrt(F.col("_low_mass") * F.col("_high_mass")), F.lit(0.0))
-        reachable = (F.col("cnt") + most_added) * _SLACK >= floor
+        low, high = F.col("_low_mass"), F.col("_high_mass")
+        most_added = F.least(F.sqrt(low * high), low * F.col("_high_peak"), high * F.col("_low_peak"))
+        reachable = (F.col("cnt") + F.zeroifnull(most_added)) * _SLACK >= floor
         return self._with_masses(counts, "left").where(reachable).select(*counts.columns)
 
     def possible_pairs(self, floor: Column) -> DataFrame:
@@ -110,12 +112,13 @@ class WideBaskets:
 
     @cached_property
     def _masses(self) -> Snapshot:
-        return snapshot(self.cells.groupBy(*self.per, "item").agg(_mass().alias("_mass")))
+        items = self.cells.groupBy(*self.per, "item")
+        return snapshot(items.agg(_mass().alias("_mass"), F.max("copies").alias("_peak")))
 
     def _with_masses(self, pairs: DataFrame, how: str) -> DataFrame:
         masses = self._masses.lookup()
         for side in ("low", "high"):
-            renamed = masses.withColumnsRenamed({"item": side, "_mass": f"_{side}_mass"})
+            renamed = masses.withColumnsRenamed({"item": side, "_mass": f"_{side}_mass", "_peak": f"_{side}_peak"})
             pairs = join_groups(pairs, renamed, [*self.per, side], how)
         return pairs
 
