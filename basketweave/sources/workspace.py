@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketweave import settings
-from basketweave.sources.folders import Folder, ScratchFolder
+from basketweave.sources.folders import ScratchFolder
 
 _scoped_folders: ContextVar[list[ScratchFolder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -58,7 +58,7 @@ class Snapshot:
     frame: DataFrame
     rows: int
     measures: dict[str, Any]
-    folder: Folder
+    folder: ScratchFolder
 
     def is_small(self) -> bool:
         """Whether both its row count and its stored size allow a broadcast."""
@@ -73,6 +73,10 @@ class Snapshot:
         """The distinct values of some columns, for which the table's row count and size are upper bounds."""
         return replace(self, frame=self.frame.select(*columns).distinct())
 
+    def release(self) -> None:
+        """Remove the table now. Nothing that is still to be computed may read it."""
+        self.folder.remove()
+
 
 def snapshot(frame: DataFrame, **measures: Column) -> Snapshot:
     """Write ``frame`` once, counting its rows and computing the aggregates ``measures`` on the way."""
