@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketweave import settings
 from basketweave.functions.caps import pairs_among
-from basketweave.operators.groups import GROUP_ROWS, join_groups, split_by_size
+from basketweave.operators.groups import GROUP_ROWS, join_groups, split_by_size, thin_out
 from basketweave.operators.wide_baskets import WideBaskets
 from basketweave.sources.workspace import Snapshot, materialize, snapshot
 
@@ -96,13 +96,15 @@ class Baskets:
 
         ``wanted`` has ``low`` and ``high``; basket keys among its columns belong to the pair. Wide baskets
         are only asked about these pairs. Narrow ones drop the others if ``wanted`` can be broadcast, and
-        otherwise give all of theirs, since aggregating those is cheaper than shuffling them into a join.
+        otherwise most of them, by a bitmap. Neither takes a shuffle.
         """
         per = [key for key in self.keys if key in wanted.frame.columns]
         pair = [*per, "low", "high"]
         found = self.only_narrow().pairs()
         if wanted.is_small():
             found = join_groups(found, wanted.lookup().select(*pair), pair, "left_semi")
+        else:
+            found = thin_out(found, wanted.frame, *pair)
         if self.wide is None:
             return found
         return found.unionByName(WideBaskets(self.wide, self.keys, per).holding(wanted.frame.select(*pair)))

@@ -18,6 +18,18 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def join_salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`join_groups` in which the ``rows`` of one key are spread over all tasks by their columns ``spread_by``.
+
+    A row of ``table`` is copied only to the salts at which its key occurs, so nothing has to be measured first.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(settings.SHUFFLE_PARTITIONS.of(rows))))
+    copies = join_groups(salted.select(*on, "_salt").distinct(), table, on)
+    return join_groups(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of groups with at most ``limit`` rows from those of larger groups.
 
@@ -51,14 +63,14 @@ def look_up(
     return materialize(joined) if reread else joined
 
 
-def thin_out(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop, without shuffling them, most groups of ``rows`` whose ``key`` doesn't occur in ``wanted``.
+def thin_out(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Drop, without shuffling them, most groups of ``rows`` whose ``keys`` don't occur in ``wanted``.
 
     Every wanted group stays whole, and so may a few others. The wanted keys are hashed into a bitmap with
     a fixed number of words, a Bloom filter, so its broadcast is bounded however many keys there are.
     """
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(max(settings.BROADCAST_ROWS.of(rows), 1)))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(key).bitwiseAND(63).cast("int"))
+    word = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(max(settings.BROADCAST_ROWS.of(rows), 1)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(*keys).bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")

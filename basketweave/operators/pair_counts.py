@@ -4,14 +4,15 @@ The pairs of narrow baskets are listed and pre-aggregated where the baskets lie.
 asked only about the pairs that can still reach the threshold or the ranking.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.ordering import both_ways, in_text_order
-from basketweave.operators.baskets import Baskets
-from basketweave.operators.groups import GROUP_ROWS, join_groups
+from basketweave.operators.baskets import Baskets, narrow_item_sets
+from basketweave.operators.groups import GROUP_ROWS, join_groups, look_up
 from basketweave.operators.sequencing import top_k
 from basketweave.operators.wide_baskets import WideBaskets
 from basketweave.sources.workspace import Snapshot, materialize, snapshot
@@ -52,12 +53,15 @@ def add_up(first: DataFrame, second: DataFrame, by: Sequence[str]) -> DataFrame:
 def describe_frequent_pairs(baskets: Baskets, min_count: int, **aggregates: Column) -> DataFrame:
     """:func:`count_pairs` with further ``aggregates`` that don't simply add up, such as distinct counts.
 
-    Those are costly, so the frequent pairs are found first. It reads the baskets twice.
+    Those are costly, so the frequent pairs are found first, and no others are aggregated. It reads the
+    baskets twice.
     """
     frequent = snapshot(count_pairs(baskets, min_count).drop("cnt"))
+    pairs = baskets.pairs_covering(frequent)
+    if not frequent.is_small():
+        pairs = look_up(materialize(pairs), frequent.frame, ["low", "high"], "left_semi")
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    described = baskets.pairs_covering(frequent).groupBy("low", "high").agg(F.sum("weight").alias("cnt"), *named)
-    return described.where(F.col("cnt") >= min_count)
+    return pairs.groupBy("low", "high").agg(F.sum("weight").alias("cnt"), *named)
 
 
 def with_counts_in(pairs: Snapshot, baskets: Baskets, name: str, per: Sequence[str] = ()) -> DataFrame:
@@ -100,6 +104,22 @@ def pairs_with_support(baskets: Baskets, min_count: int) -> DataFrame:
     return with_item_columns(count_pairs(baskets, min_count), snapshot(count_items(baskets)))
 
 
+def overlapping_pairs(baskets: Baskets, supports: Snapshot, min_jaccard: float) -> DataFrame:
+    """Pairs of item sets, as in :func:`pairs_with_support`, that include all with a similarity of ``min_jaccard``.
+
+    Such a pair is made at least as often as the geometric mean of its items' floors, which grow with their
+    ``supports``. So a few baskets that hold everything list only the items that they alone make similar.
+    """
+    counts = _tally(baskets.only_narrow().pairs(), (), {})
+    if baskets.wide is not None:
+        wide = WideBaskets(materialize(baskets.wide.join(supports.lookup(), "item")), baskets.keys)
+        share = min_jaccard / (1 + min_jaccard)
+        needed = share * (F.col("low_support") + F.col("high_support"))
+        hopeful = wide.within_reach(with_item_columns(counts, supports), needed).select(counts.columns)
+        counts = _complete(hopeful, wide.possible_pairs(2 * share * F.col("support")), wide, {})
+    return with_item_columns(counts, supports)
+
+
 def with_item_columns(pairs: DataFrame, items: Snapshot) -> DataFrame:
     """Attach the other columns of a table keyed by ``item`` as ``low_<name>`` and ``high_<name>``."""
     lookup = items.lookup()
@@ -112,30 +132,46 @@ def with_item_columns(pairs: DataFrame, items: Snapshot) -> DataFrame:
 def top_pairs(baskets: Baskets, k: int, per: Sequence[str] = ()) -> DataFrame:
     """The ``k`` most frequent pairs: ``per`` columns, ``pid1`` and ``pid2`` in text order, ``cnt``, ``rnk``.
 
-    Ties go to the smaller ``pid1``, then ``pid2``. The k-th count among narrow baskets is a floor that
-    every winner reaches, and decides how much of the wide baskets has to be looked at.
+    Ties go to the smaller ``pid1``, then ``pid2``. The k-th count among the narrow baskets and the heaviest
+    cells of the wide ones is a floor that every winner reaches, and decides how much else has to be looked at.
     """
     counts = _tally(baskets.only_narrow().pairs(), per, {})
     if baskets.wide is not None:
         counts = materialize(counts)
-        kth = top_k(counts, per, [F.desc("cnt")], k).where(F.col("rnk") == k)
+        best = top_k(counts, per, [F.desc("cnt")], k).drop("rnk")
+        at_least = add_up(best, _tally(_heaviest_pairs(baskets, k), per, {}), by=[*per, "low", "high"])
+        kth = top_k(at_least, per, [F.desc("cnt")], k).where(F.col("rnk") == k)
         floors = materialize(kth.select(*per, F.col("cnt").alias("_floor")))
 
         def with_floor(frame: DataFrame) -> DataFrame:
             known = join_groups(frame, floors, per, "left") if per else frame.withColumn("_floor", floors.scalar())
             return known.fillna({"_floor": 1})
 
-        wide = WideBaskets(materialize(with_floor(baskets.wide)), [*baskets.keys, "_floor"], [*per, "_floor"])
-        counts = _contenders(with_floor(counts), wide, F.col("_floor"), k).drop("_floor")
-    return top_k(in_text_order(counts), per, [F.desc("cnt"), "pid1", "pid2"], k)
+        wide = WideBaskets(with_floor(baskets.wide), [*baskets.keys, "_floor"], [*per, "_floor"])
+        # Text order and numeric order agree among numbers of equal length, unless they are negative.
+        digits = F.when(F.col("item") < 0, F.col("item")).otherwise(F.length(F.col("item").cast("string")))
+        counts = _contenders(with_floor(counts), wide.with_leaders(k + 1, ["item"], digits), F.col("_floor"), k)
+    return top_k(in_text_order(counts.drop("_floor")), per, [F.desc("cnt"), "pid1", "pid2"], k)
 
 
-def top_partners(baskets: Baskets, k: int) -> DataFrame:
-    """For each ``item`` the ``k`` others it pairs with most: ``partner``, ``cnt`` and ``rnk``."""
+def top_partners(baskets: Baskets, k: int, min_count: int = 1) -> DataFrame:
+    """For each ``item`` the ``k`` others it pairs with most, from ``min_count`` on: ``partner``, ``cnt``, ``rnk``."""
     counts = _tally(baskets.only_narrow().pairs(), (), {})
     if baskets.wide is not None:
-        counts = _contenders(counts, WideBaskets(baskets.wide, baskets.keys), F.lit(1), k)
-    return best_partners(both_ways(counts), k)
+        wide = WideBaskets(baskets.wide, baskets.keys).with_leaders(k + 1, ["item"])
+        counts = _contenders(counts, wide, F.lit(min_count), k)
+    return best_partners(both_ways(counts.where(F.col("cnt") >= min_count)), k)
+
+
+def closest_pairs(baskets: Baskets, k: int, min_count: int) -> DataFrame:
+    """Rows of :func:`pairs_with_support` that include each item's ``k`` best by Jaccard similarity."""
+    supports = snapshot(count_items(baskets))
+    counts = _tally(baskets.only_narrow().pairs(), (), {})
+    if baskets.wide is not None:
+        cells, floor = baskets.wide.join(supports.lookup(), "item"), F.lit(max(min_count, 1))
+        wide = WideBaskets(cells, baskets.keys).with_leaders(k + 1, ["support", "item"])
+        counts = _complete(wide.within_reach(counts, floor), wide.possible_pairs(floor), wide, {})
+    return with_item_columns(counts.where(F.col("cnt") >= min_count), supports)
 
 
 def best_partners(counts: DataFrame, k: int) -> DataFrame:
@@ -144,6 +180,13 @@ def best_partners(counts: DataFrame, k: int) -> DataFrame:
     return top_k(others, ["item"], [F.desc("cnt"), "partner"], k)
 
 
+def _heaviest_pairs(baskets: Baskets, k: int) -> DataFrame:
+    """At least ``k`` pairs of each wide basket, if it has so many: those of the items with the most copies."""
+    cells = top_k(baskets.wide, baskets.keys, [F.desc("copies"), "item"], math.isqrt(2 * k) + 2)
+    pairs = narrow_item_sets(cells, baskets.keys, detail=F.sum("copies")).pairs()
+    return pairs.withColumn("weight", F.col("low_detail") * F.col("high_detail"))
+
+
 def _contenders(counts: DataFrame, wide: WideBaskets, floor: Column, k: int) -> DataFrame:
     """Exact counts of all pairs that can be among ``k`` winners, each of which reaches ``floor``.
 
@@ -151,7 +194,7 @@ def _contenders(counts: DataFrame, wide: WideBaskets, floor: Column, k: int) ->
     include one of that basket's k+1 smallest.
     """
     repeated = wide.possible_pairs(F.greatest(floor, F.lit(2)))
-    tie_winners = wide.pairs_with_smallest(k + 1, where=floor == 1)
+    tie_winners = wide.pairs_with_smallest(k + 1, where=floor <= 1)
     totals = _complete(wide.within_reach(counts, floor), repeated.unionByName(tie_winners), wide, {})
     return totals.where(F.col("cnt") >= floor)
 

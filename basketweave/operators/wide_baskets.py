@@ -43,6 +43,20 @@ class WideBaskets:
             different.unionByName(alone.select(*self.keys, cell.alias("_one"), cell.alias("_two")))
         )
 
+    def with_leaders(self, count: int, order: Sequence[str], *apart_by: Column) -> "WideBaskets":
+        """The same baskets, whose :meth:`possible_pairs` are only those with a leading item.
+
+        Items that lie in the same wide baskets, equally often, get the same from them with every partner. A
+        ranking can therefore prefer none of them to the first ``count`` in its tie ``order``, the leaders,
+        unless other baskets add to it. Items that differ in ``apart_by`` never stand in for each other.
+        """
+        cell = F.to_json(F.struct(*self.keys, "copies"))
+        company = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), cell)) for seed in (0, 1)], *apart_by)
+        items = self.cells.groupBy(*self.per, *order).agg(company.alias("_company"))
+        leaders = top_k(items, [*self.per, "_company"], order, count).select(*self.per, "item", "rnk")
+        marked = join_groups(self.cells, leaders, [*self.per, "item"], "left").withColumn("_trails", F.isnull("rnk"))
+        return WideBaskets(materialize(marked.drop("rnk")), self.keys, self.per)
+
     def holding(self, wanted: DataFrame) -> DataFrame:
         """One row for each row of ``wanted`` and each basket that makes its pair.
 
@@ -77,22 +91,23 @@ class WideBaskets:
         classed by size, and a cell's *reach* is its item's mass in that class and all wider ones. A
         pair's count is at most the geometric mean of the two reaches in the narrowest basket that
         holds both, so it is enough to find it there. Reaches are smallest in the widest baskets,
-        which therefore list few pairs or none.
+        which therefore list few pairs or none. If ``floor`` depends on the item, that of a pair is the
+        geometric mean of its items' floors.
         """
         repeated = self.cells.where(F.col("copies") > 1)
         same = repeated.select(*self.per, F.col("item").alias("low"), F.col("item").alias("high"))
-        if self._masses.frame.where(F.col("_mass") * _SLACK >= floor).isEmpty():
-            return same
-
         item_in_class = [*self.per, "item", "_class"]
         classed = self.cells.withColumn("_class", F.floor(F.log2(GROUP_ROWS)))
-        widest_first = Window.partitionBy(*self.per, "item").orderBy(F.desc("_class"))
-        pulls = (
+        reach = F.sum("_mass").over(Window.partitionBy(*self.per, "item").orderBy(F.desc("_class")))
+        pulls = snapshot(
             classed.groupBy(*item_in_class)
-            .agg(_mass().alias("_mass"))
-            .select(*item_in_class, (F.sum("_mass").over(widest_first) * _SLACK / floor).alias("_pull"))
+            .agg(_mass().alias("_mass"), F.max(floor).alias("_needed"))
+            .select(*item_in_class, (reach * _SLACK / F.col("_needed")).alias("_pull")),
+            enough=F.max("_pull") >= 1,
         )
-        listed = self._as_pairs(self._tiled_pairs(materialize(join_groups(classed, pulls, item_in_class))))
+        if not pulls.measures["enough"]:
+            return same
+        listed = self._as_pairs(self._tiled_pairs(materialize(join_groups(classed, pulls.lookup(), item_in_class))))
         return same.unionByName(listed.select(*self.per, "low", "high"))
 
     def pairs_with_smallest(self, count: int, where: Column) -> DataFrame:
@@ -144,9 +159,11 @@ class WideBaskets:
 
         Cells of similar pull form a band, and a band is hashed into chunks of about one tile edge.
         A tile is two chunks of one basket; it is made only if its bands are strong enough together.
+        Cells that trail their leaders have the odd bands, and two of those make no tile.
         """
         band = [*self.keys, "_band"]
-        banded = cells.withColumn("_band", F.floor(F.log2("_pull")))
+        trails = F.col("_trails").cast("int") if "_trails" in cells.columns else F.lit(0)
+        banded = cells.withColumn("_band", 2 * F.floor(F.log2("_pull")) + trails)
         chunk_count = F.ceil(F.count("*") / settings.TILE_ITEMS.of(cells))
         bands = snapshot(banded.groupBy(*band).agg(chunk_count.alias("_chunks"), F.max("_pull").alias("_top")))
         chunks = (
@@ -160,6 +177,7 @@ class WideBaskets:
         facing = (
             join_groups(chunks, self._far_side(bands.lookup()), self.keys)
             .where((F.col("_band") <= F.col("_far_band")) & (F.col("_top") * F.col("_far_top") >= 1))
+            .where(F.col("_band") * F.col("_far_band") % 2 == 0)
             .select(*band, "_chunk", "_cells", "_far_band", F.explode(far_chunks).alias("_far_chunk"))
         )
         far_chunk = [*self.keys, "_far_band", "_far_chunk"]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketweave.functions import measures
 from basketweave.functions.ordering import both_ways, in_text_order
-from basketweave.operators.pair_counts import pairs_with_support
+from basketweave.operators.pair_counts import closest_pairs, pairs_with_support
 from basketweave.operators.sequencing import top_k
 from basketweave.plans.inputs import ticket_sets
 
@@ -63,7 +63,7 @@ def similar_items_top_k(
 
     Returns ``pid``, ``rnk``, ``partner``, ``baskets`` and the Jaccard ``similarity``.
     """
-    pairs = both_ways(pairs_with_support(ticket_sets(spark, data_dir).stored(), min_baskets))
+    pairs = both_ways(closest_pairs(ticket_sets(spark, data_dir).stored(), limit, min_baskets))
     similarity = measures.jaccard(F.col("cnt"), F.col("item_support"), F.col("partner_support"))
     scored = pairs.select(
         F.col("item").alias("pid"), "partner", F.col("cnt").alias("baskets"), similarity.alias("similarity")

@@ -1,19 +1,17 @@
 """Answers with a stated error that cost less than the full pair table."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.functions.caps import pairs_among
 from basketweave.functions.measures import jaccard
 from basketweave.functions.ordering import in_text_order
-from basketweave.operators.baskets import item_sets, narrow_item_sets
+from basketweave.operators.baskets import item_sets
+from basketweave.operators.groups import look_up
 from basketweave.operators.pair_counts import (
-    count_items,
     count_pairs,
     describe_frequent_pairs,
-    with_item_columns,
+    overlapping_pairs,
     without_rare_items,
 )
 from basketweave.plans.inputs import ticket_rows
@@ -24,9 +22,6 @@ from basketweave.sources.workspace import fresh_path, materialize, snapshot
 # HyperLogLog sketches of 2^14 registers have a standard error below 1%, and stay small for small sets.
 _SKETCH_BITS = 14
 
-# Pairs are thinned until a store's widest basket falls into parts of about this many items.
-_THINNED_WIDTH = 512
-
 
 def approx_pair_customers(spark: SparkSession, data_dir: str | None, *, min_purchases: int = 50) -> DataFrame:
     """Estimate how many different customers bought each frequent pair together.
@@ -59,13 +54,14 @@ def approx_similar_items(
 ) -> DataFrame:
     """Find the product pairs whose audiences overlap strongly, without capping any user.
 
-    Such a pair has several viewers in common. That threshold keeps the heaviest users out of the
-    search for candidates, so none is missed. Returns ``pid1``, ``pid2`` and the Jaccard ``similarity``.
+    The larger two audiences are, the more viewers they must share. That keeps the heaviest users out of the
+    search for candidates, and no pair is missed. Returns ``pid1``, ``pid2`` and the Jaccard ``similarity``.
     """
-    histories = item_sets(page_views(spark, data_dir, "viewer"), ["viewer"]).stored()
-    audiences = snapshot(count_items(histories).where(F.col("support") >= min_viewers))
-    fewest_shared = math.ceil(round(2 * min_viewers * min_similarity / (1 + min_similarity), 9))
-    pairs = with_item_columns(count_pairs(histories, fewest_shared), audiences)
+    views = page_views(spark, data_dir, "viewer", "item").select("viewer", "item")
+    viewers = views.groupBy("item").agg(F.count_distinct("viewer").alias("support"))
+    audiences = snapshot(viewers.where(F.col("support") >= min_viewers))
+    histories = item_sets(look_up(views, audiences.frame, ["item"], "left_semi", reread=True), ["viewer"])
+    pairs = overlapping_pairs(histories, audiences, min_similarity)
     similarity = jaccard(F.col("cnt"), F.col("low_support"), F.col("high_support"))
     similar = pairs.where(similarity >= min_similarity)
     return in_text_order(similar.select("low", "high", similarity.alias("similarity")))
@@ -93,44 +89,21 @@ def sampled_pair_counts(
 def approx_distinct_pairs(spark: SparkSession, data_dir: str | None) -> DataFrame:
     """Estimate how many different pairs each store and the whole chain sell, to size result tables.
 
-    Pairs go straight into sketches, so none is shuffled. In a store with very wide baskets, items are
-    hashed to colours and only pairs of one colour are counted, then scaled up (Pagh and Tsourakakis,
-    2012). That splits such a basket into narrow ones and adds an error well below 1%.
-    Returns ``scope``, ``store_sk``, the exact ``baskets`` and the estimated ``distinct_pairs``.
+    Every pair goes straight into a sketch where it is made, so none is shuffled. Returns ``scope``, ``store_sk``,
+    the exact ``baskets`` and the estimated ``distinct_pairs``.
     """
     tickets = item_sets(sale_lines(spark, data_dir, "ticket", "store"), ["ticket", "store"]).stored()
-    # Powers of two, so that the pairs sampled for the chain are among those sampled for every store.
-    doublings = F.greatest(F.ceil(F.log2(F.max("size") / _THINNED_WIDTH)), F.lit(0))
-    colours = F.pow(2, doublings).cast("bigint").alias("colours")
-    by_store = tickets.sizes().groupBy("store").agg(F.count("*").alias("baskets"), colours)
-    stores = snapshot(by_store, colours=F.max("colours"))
-    chain_colours = F.lit(stores.measures["colours"] or 1)
-
-    pairs = tickets.only_narrow().pairs().select("store", "low", "high")
-    if tickets.wide is not None:
-        coloured = tickets.wide.join(stores.lookup(), "store").withColumn("colour", _colour("item", F.col("colours")))
-        pairs = pairs.unionByName(narrow_item_sets(coloured, [*tickets.keys, "colour"]).pairs().select(pairs.columns))
-    sketches = pairs.join(stores.lookup(), "store").groupBy("store")
-    sketches = sketches.agg(_pair_sketch(F.col("colours")).alias("own"), _pair_sketch(chain_colours).alias("chain"))
-    sketched = materialize(stores.frame.join(sketches, "store", "left"))
+    sketch = F.hll_sketch_agg(F.xxhash64("low", "high"), _SKETCH_BITS).alias("sketch")
+    stores = tickets.sizes().groupBy("store").agg(F.count("*").alias("baskets"))
+    sketched = materialize(stores.join(tickets.pairs().groupBy("store").agg(sketch), "store", "left"))
 
     per_store = sketched.select(
         F.lit("store").alias("scope"),
         F.col("store").alias("store_sk"),
         "baskets",
-        F.zeroifnull(F.hll_sketch_estimate("own") * F.col("colours")).alias("distinct_pairs"),
+        F.zeroifnull(F.hll_sketch_estimate("sketch")).alias("distinct_pairs"),
     )
     chain = sketched.groupBy(F.lit("all").alias("scope")).agg(
-        F.sum("baskets").alias("baskets"),
-        (F.hll_sketch_estimate(F.hll_union_agg("chain")) * chain_colours).alias("distinct_pairs"),
+        F.sum("baskets").alias("baskets"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_pairs")
     )
     return per_store.unionByName(chain, allowMissingColumns=True)
-
-
-def _colour(item: str, colours: Column) -> Column:
-    return F.pmod(F.xxhash64(item), colours)
-
-
-def _pair_sketch(colours: Column) -> Column:
-    sampled = F.when(_colour("low", colours) == _colour("high", colours), F.xxhash64("low", "high"))
-    return F.hll_sketch_agg(sampled, _SKETCH_BITS)

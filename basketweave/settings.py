@@ -5,7 +5,7 @@ Each is an ordinary Spark setting, so it can be changed with ``--conf`` or ``spa
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -15,9 +15,10 @@ class Setting:
     key: str
     default: int
 
-    def of(self, frame: DataFrame) -> int:
-        """The value in the session that ``frame`` belongs to."""
-        return int(frame.sparkSession.conf.get(self.key, str(self.default)))
+    def of(self, owner: DataFrame | SparkSession) -> int:
+        """The value in a session, or in the one that a frame belongs to."""
+        session = owner.sparkSession if isinstance(owner, DataFrame) else owner
+        return int(session.conf.get(self.key, str(self.default)))
 
 
 # A basket with more rows is never collected into an array; it stays spread over the cluster.
@@ -33,6 +34,9 @@ BLOCK_ROWS = Setting("spark.basketweave.blockRows", 50_000)
 BROADCAST_ROWS = Setting("spark.basketweave.broadcastRows", 1_000_000)
 BROADCAST_BYTES = Setting("spark.basketweave.broadcastBytes", 32 * 1024 * 1024)
 
+# A micro-batch reads at most about so many bytes of a feed.
+BATCH_BYTES = Setting("spark.basketweave.batchBytes", 8 * 1024**3)
+
 # Spark's own settings, with Spark's defaults.
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 WINDOW_LIMIT_ROWS = Setting("spark.sql.optimizer.windowGroupLimitThreshold", 1000)

@@ -44,11 +44,15 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def are_few(frame: DataFrame, rows: int, numbers_per_row: int) -> bool:
+    """Whether so many rows of numbers may be broadcast in the session of ``frame``."""
+    few = rows <= settings.BROADCAST_ROWS.of(frame)
+    return few and 8 * rows * numbers_per_row <= settings.BROADCAST_BYTES.of(frame)
+
+
 def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
     """Mark ``frame``, known to have at most ``rows`` rows of numbers, for broadcast if that is little."""
-    few = rows <= settings.BROADCAST_ROWS.of(frame)
-    small = 8 * rows * len(frame.columns) <= settings.BROADCAST_BYTES.of(frame)
-    return F.broadcast(frame) if few and small else frame
+    return F.broadcast(frame) if are_few(frame, rows, len(frame.columns)) else frame
 
 
 @dataclass(frozen=True)
@@ -77,6 +81,12 @@ class Snapshot:
         """Remove the table now. Nothing that is still to be computed may read it."""
         self.folder.remove()
 
+    def replaced_by(self, frame: DataFrame, **measures: Column) -> "Snapshot":
+        """Write ``frame``, which may read this table, and then release this one."""
+        successor = snapshot(frame, **measures)
+        self.release()
+        return successor
+
 
 def snapshot(frame: DataFrame, **measures: Column) -> Snapshot:
     """Write ``frame`` once, counting its rows and computing the aggregates ``measures`` on the way."""

@@ -1,8 +1,8 @@
 """The pairing operators against plain Python, with baskets gathered as arrays and spread as cells."""
 
 import math
-import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,23 +11,23 @@ from basketweave.functions.caps import Overflow, PairCap
 from basketweave.functions.ordering import in_text_order
 from basketweave.operators.baskets import item_sets, row_baskets
 from basketweave.operators.capping import capped_baskets
-from basketweave.operators.pair_counts import count_pairs, count_partners, top_pairs, top_partners, without_rare_items
+from basketweave.operators.pair_counts import (
+    closest_pairs,
+    count_items,
+    count_pairs,
+    count_partners,
+    describe_frequent_pairs,
+    overlapping_pairs,
+    top_pairs,
+    top_partners,
+    without_rare_items,
+)
 from basketweave.operators.wide_baskets import WideBaskets
+from basketweave.sources.workspace import snapshot
 from tests.support import brute_force
+from tests.support.shop import random_rows
 from tests.support.tables import frame, tuples
 
-
-def random_rows(seed: int) -> list[tuple]:
-    """``(key, arrival, item)`` with nulls, ties, repeats, rare items, and one key that has a third of the rows."""
-    dice = random.Random(seed)
-    sizes = {None: 8, 0: 75} | {key: dice.choice([1, 2, 3, 4, 5, 7, 10, 11, 12, 14]) for key in range(1, 22)}
-    return [
-        (key, dice.choice([None, *range(8)]), dice.choice([None, 9, 10, 10, *dice.choices(range(-5, 110), k=6)]))
-        for key, size in sizes.items()
-        for _ in range(size)
-    ]
-
-
 ROWS = random_rows(1)
 BASKETS = list(brute_force.grouped((key, item) for key, _, item in ROWS).values())
 
@@ -135,3 +135,57 @@ def test_a_crawler_is_counted_without_listing_its_pairs(spark):
 def test_a_flood_of_copies_is_counted_beyond_32_bits(spark):
     copies = spark.range(300_000).select(F.lit(1).alias("key"), F.lit(7).alias("item"))
     assert tuples(count_pairs(row_baskets(copies, ["key"]))) == [(7, 7, math.comb(300_000, 2))]
+
+
+def test_only_frequent_pairs_are_described_however_many_they_are(rows):
+    expected = {pair: count for pair, count in brute_force.pair_counts(map(set, BASKETS)).items() if count >= 2}
+    described = describe_frequent_pairs(item_sets(rows, ["key"]), 2, keys=F.count_distinct(F.struct("key")))
+    assert len(expected) > 3 and as_counts(described.drop("cnt")) == expected
+
+
+@pytest.fixture
+def candidates():
+    """Returns how many pairs the wide baskets have been asked about."""
+    with mock.patch.object(WideBaskets, "holding", autospec=True, side_effect=WideBaskets.holding) as holding:
+        yield lambda: sum(call.args[1].count() for call in holding.call_args_list)
+
+
+def crawlers(spark, count, items):
+    return spark.range(count * items).selectExpr(f"id % {count} AS key", f"id DIV {count} AS item")
+
+
+@pytest.mark.parametrize(
+    ("rank", "per_item"),
+    [
+        (lambda baskets: top_partners(baskets, 2), 3),
+        (lambda baskets: closest_pairs(baskets, 2, min_count=2), 3),
+        (lambda baskets: top_pairs(baskets, 2), 15),
+    ],
+)
+def test_five_crawlers_add_few_candidates_per_item_to_a_ranking(spark, candidates, rank, per_item):
+    rank(item_sets(crawlers(spark, 5, 20_000), ["key"]))
+    assert 0 < candidates() <= per_item * 20_000
+
+
+def test_five_crawlers_make_no_large_audiences_similar(spark, candidates):
+    loners = spark.range(7 * 20_000).selectExpr("id + 5 AS key", "id DIV 7 AS item")
+    baskets = item_sets(crawlers(spark, 5, 20_000).union(loners), ["key"])
+    overlapping_pairs(baskets, snapshot(count_items(baskets)), 0.3)
+    assert candidates() == 0
+
+
+def test_the_heaviest_cells_of_a_bulk_ticket_raise_the_floor(spark, candidates):
+    ticket = spark.range(1, 3001).selectExpr("1 AS key", "id AS item", "explode(sequence(1, 9000 DIV id))")
+    found = top_pairs(row_baskets(ticket, ["key"]), 3).select("pid1", "pid2", "cnt")
+    assert as_counts(found) == {(1, other): 9000 * (9000 // other) for other in (2, 3, 4)}
+    assert candidates() < 3100
+
+
+def test_ties_among_crawled_items_go_by_text_order_then_number(cramped):
+    seen = {0: [-30, -4, -3, *range(5, 10), *range(17, 23)], 1: [*range(100, 105), *range(298, 302), *range(17, 23)]}
+    histories = [items for items in seen.values() for _ in range(2)]
+    views = [(key, item) for key, items in enumerate(histories) for item in items]
+    rows = frame(cramped, views, "key int, item bigint")
+    best = sorted(brute_force.pair_counts(histories, key=str).items(), key=lambda entry: (-entry[1], entry[0]))
+    for k in (2, 17):
+        assert as_counts(top_pairs(item_sets(rows, ["key"]), k).drop("rnk")) == dict(best[:k])
