@@ -1,7 +1,7 @@
 """Running a user's own Python logic on each basket."""
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -10,21 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from basketweave.operators.sequencing import top_k
-
 BasketLogic = Callable[[Any, Iterator[Any]], Iterable[tuple]]
 
 _OUTPUT_BATCH_ROWS = 10_000
 
 
 def for_each_basket(
-    rows: DataFrame, key: str, logic: BasketLogic, schema: str, reads_at_most: int | None = None
+    rows: DataFrame, key: str, logic: BasketLogic, schema: str, order: Sequence[str] = ()
 ) -> DataFrame:
     """Call ``logic(key, items)`` once per basket and return the tuples it yields, typed by ``schema``.
 
-    ``items`` iterates in ascending order, repeats included. It is fed batch by batch, so no basket has
-    to fit in memory, and copies of an item travel as one counted row. If the logic never reads more
-    than ``reads_at_most`` items of a basket, say so: the rest of a huge basket then isn't sent at all.
+    ``items`` iterates over all of the basket's items, repeats included, ascending by the columns ``order`` with
+    nulls last, and then by item. It is fed batch by batch, so no basket has to fit in memory, and the logic
+    alone decides when to stop reading. Copies of a row travel as one counted row.
     An exception in the logic fails the job with its message.
     """
     output = StructType.fromDDL(schema)
@@ -40,9 +38,7 @@ def for_each_basket(
         for chunk in itertools.batched(results(), _OUTPUT_BATCH_ROWS):
             yield pa.record_batch([list(column) for column in zip(*chunk, strict=True)], schema=arrow_schema)
 
-    entries = rows.where(F.col("item").isNotNull()).select(key, "item")
-    if reads_at_most is None:
-        counted = entries.groupBy(key, "item").agg(F.count("*").alias("copies"))
-    else:
-        counted = top_k(entries, [key], ["item"], reads_at_most).select(key, "item", F.lit(1).alias("copies"))
-    return counted.repartition(key).sortWithinPartitions(key, "item").mapInArrow(run, output)
+    arrival = list(dict.fromkeys([*order, "item"]))
+    counted = rows.where(F.col("item").isNotNull()).groupBy(key, *arrival).agg(F.count("*").alias("_copies"))
+    in_order = counted.repartition(key).sortWithinPartitions(key, *map(F.asc_nulls_last, arrival))
+    return in_order.select(key, "item", "_copies").mapInArrow(run, output)

@@ -1,49 +1,128 @@
-"""The pairing operator for SQL users. It is plain Spark SQL, so no Python runs per row."""
+"""The pairing operator for SQL users. It is plain Spark SQL, so no Python runs per row.
+
+The cap and the rule fold to constants, and Spark drops the parts of the plan that they make needless. What
+stays is safe for any cap. Under a small one that omits, every basket is cut short before the shuffle. Otherwise
+the largest baskets are sized by a pre-aggregated count and thinned in salted parts, and a basket that keeps
+more than one chunk of rows is paired in tiles all over the cluster.
+"""
 
 from pyspark.sql import SparkSession
 
-# The largest basket that the parameter item_set_max allows. It folds to a constant, which lets Spark
-# cut every basket short before the shuffle: one row beyond the cap is enough to know it is oversize.
-_MAX_ROWS = "CAST((sqrt(8D * :item_set_max + 1) + 1) / 2 AS INT)"
-
-PAIR_COUNTS_STATEMENT = f"""
-WITH entries AS (
-  SELECT IDENTIFIER(:key_column) AS basket, IDENTIFIER(:item_column) AS item
-  FROM IDENTIFIER(:source)
-  WHERE assert_true(:item_set_max >= 0, 'the pair cap must not be negative') IS NULL
-), placed AS (
-  SELECT basket, item, row_number() OVER (PARTITION BY basket ORDER BY item) AS place
-  FROM entries
-  WHERE basket IS NOT NULL AND item IS NOT NULL
-), baskets AS (
-  SELECT collect_list(item) AS items
-  FROM placed
-  WHERE place <= {_MAX_ROWS} + 1
-  GROUP BY basket
-  HAVING count(*) <= {_MAX_ROWS}
-), counted AS (
-  SELECT least(one, two) AS low, greatest(one, two) AS high, count(*) AS cnt
-  FROM baskets
-  LATERAL VIEW posexplode(items) AS index, one
-  LATERAL VIEW explode(slice(items, index + 2, size(items))) AS two
-  GROUP BY ALL
-  HAVING count(*) > :count_greater
-), compared AS (
-  SELECT *, encode(string(low), 'UTF-16BE') <= encode(string(high), 'UTF-16BE') AS in_order FROM counted
-)
-SELECT if(in_order, low, high) AS pid1, if(in_order, high, low) AS pid2, cnt FROM compared
-"""
+from basketweave import settings
+from basketweave.functions.caps import DEFAULT_ITEM_SET_MAX
+
+# So many of the largest baskets are broadcast with their sizes. Any other holds less than this part of the rows.
+_SIZED_BASKETS = 100_000
+
+# The largest basket that the parameter item_set_max allows.
+_MAX_ROWS = "CAST((sqrt(8D * greatest(:item_set_max, 0) + 1) + 1) / 2 AS INT)"
+_OMITS = ":overflow IN ('omit', 'omit_plus_one')"
+
+_IN_ORDER = "encode(string(one), 'UTF-16BE') <= encode(string(two), 'UTF-16BE')"
+_IN_TEXT_ORDER = f"if({_IN_ORDER}, one, two) AS pid1, if({_IN_ORDER}, two, one) AS pid2"
 
 
 def register_sql(spark: SparkSession) -> None:
-    """Define ``basket_pair_counts`` in the session, to be called from SQL text::
+    """Define two statements in the session, to be run from SQL text.
+
+    ``basket_pairs`` defines a view with one row for every pair: its ``basket``, and ``pid1`` and ``pid2`` in text
+    order. Rows without an item are ignored, and those with a null key form one basket. ``order_column`` gives the
+    arrival order for the rule ``wrap``, with nulls last and ties by item. The last three arguments are optional::
+
+        SET VARIABLE pairing = basket_pairs(view => 'pairs', source => 'lines', key_column => 'ticket',
+          item_column => 'product', order_column => 'line_no', overflow => 'wrap', item_set_max => 45);
+        EXECUTE IMMEDIATE pairing;
+        SELECT pid1, pid2, count(*) FROM pairs GROUP BY ALL
+
+    ``basket_pair_counts`` returns ``pid1``, ``pid2`` and ``cnt`` for the pairs made more than ``count_greater``
+    times. Rows with a null key are ignored too, and baskets beyond the pair cap are omitted whole::
 
         EXECUTE IMMEDIATE basket_pair_counts USING
           'store_sales' AS source, 'ss_ticket_number' AS key_column, 'ss_item_sk' AS item_column,
           500 AS item_set_max, 49 AS count_greater
-
-    It returns ``pid1``, ``pid2`` and ``cnt`` for the pairs made more than ``count_greater`` times. Rows
-    with a null key or item are ignored, and baskets beyond the pair cap are omitted whole.
     """
-    spark.sql("DECLARE OR REPLACE VARIABLE basket_pair_counts STRING")
-    spark.sql("SET VARIABLE basket_pair_counts = :statement", args={"statement": PAIR_COUNTS_STATEMENT})
+    pairs = _pairs_clauses(spark)
+    counted = pairs.replace(":overflow", "'omit'").replace(":order_column", ":item_column")
+    counted += f"""
+    , counts AS (
+      SELECT least(one, two) AS one, greatest(one, two) AS two, count(*) AS cnt
+      FROM pairs WHERE basket IS NOT NULL GROUP BY 1, 2 HAVING cnt > :count_greater
+    )
+    SELECT {_IN_TEXT_ORDER}, cnt FROM counts"""
+    spark.sql(f"DECLARE OR REPLACE VARIABLE basket_pair_counts STRING DEFAULT {_quoted(counted)}")
+
+    listed = f"{pairs} SELECT basket, {_IN_TEXT_ORDER} FROM pairs"
+    text = _quoted(f"CREATE OR REPLACE TEMPORARY VIEW IDENTIFIER(:view) AS {listed}")
+    for name in ("view", "source", "key_column", "item_column", "order_column", "overflow"):
+        value = f"coalesce({name}, item_column)" if name == "order_column" else name
+        text = f"replace({text}, ':{name}', quote({value}))"
+    spark.sql("DECLARE OR REPLACE VARIABLE pairing STRING")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION basket_pairs(
+          view STRING, source STRING, key_column STRING, item_column STRING, order_column STRING DEFAULT NULL,
+          overflow STRING DEFAULT 'wrap', item_set_max BIGINT DEFAULT {DEFAULT_ITEM_SET_MAX}
+        ) RETURNS STRING RETURN replace({text}, ':item_set_max', string(item_set_max))""")
+
+
+def _pairs_clauses(spark: SparkSession) -> str:
+    """Common table expressions that end in ``pairs``: the ``basket`` and the items ``one`` and ``two``."""
+    hot = min(settings.WINDOW_LIMIT_ROWS.of(spark), settings.WIDE_BASKET_ROWS.of(spark))
+    tasks, edge = settings.SHUFFLE_PARTITIONS.of(spark), settings.TILE_ITEMS.of(spark)
+    latest_first = "arrival DESC NULLS FIRST, item DESC"
+    return f"""
+    WITH entries AS (
+      SELECT IDENTIFIER(:key_column) AS basket, IDENTIFIER(:item_column) AS item, IDENTIFIER(:order_column) AS arrival
+      FROM IDENTIFIER(:source)
+      WHERE IDENTIFIER(:item_column) IS NOT NULL
+        AND assert_true(:item_set_max >= 0, 'the pair cap must not be negative') IS NULL
+        AND assert_true({_OMITS} OR :overflow IN ('wrap', 'none'), 'there is no such overflow rule') IS NULL
+    ), largest AS (
+      SELECT basket AS hot_basket, count(*) AS size FROM entries
+      WHERE NOT ({_OMITS} AND {_MAX_ROWS} + 2 < {hot})
+      GROUP BY basket HAVING size > {hot} ORDER BY size DESC, basket LIMIT {_SIZED_BASKETS}
+    ), sized AS (
+      SELECT /*+ BROADCAST(largest) */ basket, item, arrival, size
+      FROM entries LEFT JOIN largest ON basket <=> hot_basket
+    ), salted AS (
+      SELECT *, pmod(xxhash64(arrival, item, spark_partition_id()), ceil(sqrt(size / {_kept("size")}))) AS salt
+      FROM sized WHERE {_kept("size")} > 0
+    ), thinned AS (
+      SELECT * FROM sized WHERE size IS NULL
+      UNION ALL
+      SELECT basket, item, arrival, size
+      FROM (SELECT *, row_number() OVER (PARTITION BY basket, salt ORDER BY {latest_first}) AS place FROM salted)
+      WHERE place <= {_kept("size")}
+    ), placed AS (
+      SELECT basket, item, place, coalesce(size, count(*) OVER (PARTITION BY basket)) AS size
+      FROM (SELECT *, row_number() OVER (PARTITION BY basket ORDER BY {latest_first}) AS place FROM thinned)
+      WHERE NOT {_OMITS} OR place <= {_MAX_ROWS} + 2
+    ), chunks AS (
+      SELECT basket, (place - 1) DIV {edge} AS chunk, (max({_kept("size")}) - 1) DIV {edge} AS last_chunk,
+        collect_list(item) AS items
+      FROM placed WHERE place <= {_kept("size")} GROUP BY 1, 2
+    ), halves AS (
+      SELECT /*+ REPARTITION({tasks}, basket, tile) */ basket, sort_array(array(chunk, other)) AS tile, items
+      FROM chunks LATERAL VIEW explode(sequence(0, last_chunk)) AS other
+      WHERE last_chunk > 0 AND (:overflow = 'none' OR {_MAX_ROWS} >= {edge})
+    ), tiles AS (
+      SELECT basket, array(items) AS sides FROM chunks WHERE last_chunk = 0
+      UNION ALL
+      SELECT basket, collect_list(items) FROM halves GROUP BY basket, tile
+    ), pairs AS (
+      SELECT basket, one, two FROM tiles
+      LATERAL VIEW posexplode(sides[0]) AS index, one
+      LATERAL VIEW explode(coalesce(get(sides, 1), slice(sides[0], index + 2, {edge}))) AS two
+    )"""
+
+
+def _kept(size: str) -> str:
+    """How many of a basket's ``size`` rows stay."""
+    return f"""CASE :overflow
+        WHEN 'wrap' THEN {size} % ({_MAX_ROWS} + 1)
+        WHEN 'omit' THEN if({size} <= {_MAX_ROWS}, {size}, 0)
+        WHEN 'omit_plus_one' THEN if({size} <= {_MAX_ROWS} + 1, {size}, 0)
+        ELSE {size} END"""
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "\\'") + "'"

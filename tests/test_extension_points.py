@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from basketweave import cli
 from basketweave.catalog import WATCHERS, all_jobs
+from basketweave.functions.caps import Overflow, rows_allowed
 from basketweave.operators.callback import for_each_basket
 from basketweave.operators.sql_api import register_sql
+from basketweave.plans.reports.from_sql import reports_from_sql
 from basketweave.plans.reports.store import store_pairs_sold_together
-from tests.support.tables import bag, text_lines
+from tests.support import brute_force
+from tests.support.shop import random_rows
+from tests.support.tables import bag, frame, text_lines
 
+ROWS = random_rows(1)
 BASKETS = "FROM VALUES (1, 10), (1, 9), (1, 9), (NULL, 4), (NULL, 3), (2, NULL), (3, 5) AS t(basket, item)"
 
 
@@ -30,6 +35,17 @@ def test_the_callback_is_fed_a_basket_longer_than_a_batch(spark):
     assert bag(found) == {(3 * sum(range(30_000)),): 1}
 
 
+def test_the_callback_gets_every_item_in_arrival_order_and_may_stop_early(spark):
+    rows = spark.range(200).selectExpr("id % 2 AS basket", "id DIV 2 AS item", "nullif(-(id DIV 4), -49) AS arrival")
+
+    def read(key, items):
+        yield (list(items) if key else [next(items)],)
+
+    found = for_each_basket(rows, "basket", read, "items array<bigint>", order=["arrival"])
+    in_order = [item for first in (*range(96, -1, -2), 98) for item in (first, first + 1)]
+    assert sorted(row.items for row in found.collect()) == [[96], in_order]
+
+
 def test_an_error_in_the_callback_fails_the_job_with_its_message(spark):
     def refuse(key, items):
         raise ValueError("this basket will not do")
@@ -52,6 +68,40 @@ def test_sql_callers_choose_table_columns_cap_and_threshold(spark):
         call(-1, 0)
 
 
+def pairs_from_sql(session, source, options):
+    register_sql(session)
+    source.toDF("who", "arrived", "what").createOrReplaceTempView("events")
+    columns = "key_column => 'who', item_column => 'what', order_column => 'arrived'"
+    session.sql(f"SET VARIABLE pairing = basket_pairs(view => 'paired', source => 'events', {columns}{options})")
+    session.sql("EXECUTE IMMEDIATE pairing")
+    return session.table("paired")
+
+
+@pytest.mark.parametrize(("rule", "cap"), [*((rule, 45) for rule in Overflow), ("wrap", 0), ("omit", 3), (None, None)])
+def test_sql_callers_get_every_pair_with_its_basket_under_any_rule(cramped, rule, cap):
+    options = f", overflow => '{rule}', item_set_max => {cap}" if rule else ""
+    in_order = sorted((row for row in ROWS if row[2] is not None), key=lambda row: (row[1] is None, row[1], row[2]))
+    kept = {
+        key: brute_force.capped(items, rows_allowed(cap), rule) if rule else items
+        for key, items in brute_force.grouped((key, item) for key, _, item in in_order).items()
+    }
+    expected = {(key, *pair): n for key in kept for pair, n in brute_force.pair_counts([kept[key]], key=str).items()}
+    assert bag(pairs_from_sql(cramped, frame(cramped, ROWS, "a bigint, b int, c bigint"), options)) == expected
+
+
+def test_sql_pairs_one_large_basket_in_many_tasks(spark):
+    pairs = pairs_from_sql(spark, spark.range(3000).selectExpr("1", "id", "id"), "")
+    per_task = [count for _, count in bag(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 3000 * 2999 // 2 and max(per_task) < sum(per_task) / 3
+    with pytest.raises(Exception, match="no such overflow rule"):
+        pairs_from_sql(spark, spark.range(3).selectExpr("1", "id", "id"), ", overflow => 'drop'").collect()
+
+
+def test_the_store_report_can_be_written_in_sql(spark, shop_dir):
+    from_sql = reports_from_sql(spark, shop_dir).where("channel = 'store'").select("pid1", "pid2", "cnt")
+    assert bag(from_sql) == bag(store_pairs_sold_together(spark, shop_dir)) != {}
+
+
 @pytest.mark.parametrize(
     ("words", "pairs"),
     [
