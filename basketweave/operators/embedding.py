@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.incidence import Incidence
-from basketweave.sources.workspace import Snapshot, snapshot
+from basketweave.sources.workspace import snapshot
 
 
 def embed_items(baskets: Baskets, dimensions: int, passes: int, seed: int = 0) -> DataFrame:
@@ -19,15 +19,16 @@ def embed_items(baskets: Baskets, dimensions: int, passes: int, seed: int = 0) -
     drawn = F.transform(axes, lambda axis: F.xxhash64(F.lit(seed), axis, "item") / 2.0**63)
     means = {f"v{axis}": F.expr(f"float(sum(embedding[{axis}] * weight / size))") for axis in range(dimensions)}
     with Incidence(baskets) as incidence:
-        vectors = _with_direction(incidence.entries().groupBy("item").agg(F.count("*").alias("support")), drawn)
+        vectors = snapshot(_with_direction(incidence.items.frame.withColumnRenamed("baskets", "support"), drawn))
         for _ in range(passes):
-            weighted = vectors.lookup().withColumn("weight", 1 / F.sqrt("support"))
-            vectors = _with_direction(incidence.exchange(weighted, {"support": F.lit(1), **means}), F.array(*means))
+            weighted = vectors.frame.withColumn("weight", 1 / F.sqrt("support"))
+            summed = incidence.exchange(weighted, {"support": F.lit(1), **means})
+            vectors = vectors.replaced_by(_with_direction(summed, F.array(*means)))
     return vectors.frame
 
 
-def _with_direction(items: DataFrame, vector: Column) -> Snapshot:
+def _with_direction(items: DataFrame, vector: Column) -> DataFrame:
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     unit = F.transform("vector", lambda value: (value / F.col("length")).cast("float"))
     measured = items.withColumn("vector", vector).withColumn("length", length)
-    return snapshot(measured.select("item", "support", unit.alias("embedding")))
+    return measured.select("item", "support", unit.alias("embedding"))

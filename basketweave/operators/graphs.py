@@ -1,17 +1,21 @@
 """Grouping the items of a network whose links are pairs ``low < high``.
 
 Both algorithms repeat one move: merge some nodes into others and rewrite the links accordingly. The
-network shrinks with every pass, and each pass is written down, so a lost executor costs one pass.
+network shrinks with every pass, and each pass is written down in place of the one before, so a lost
+executor costs one pass.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.measures import exact_product
 from basketweave.functions.ordering import both_ways
+from basketweave.operators.groups import join_salted
 from basketweave.operators.pair_counts import with_item_columns
 from basketweave.operators.sequencing import with_running_total
-from basketweave.sources.workspace import Snapshot, materialize, snapshot
+from basketweave.sources.workspace import Snapshot, broadcast_if_few, snapshot
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,12 +25,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     jumping. The number of passes is therefore logarithmic, however long the chains are.
     """
     remaining = snapshot(links.select("low", "high"))
-    items = remaining.frame.select(F.explode(F.array("low", "high")).alias("item")).distinct()
-    labels = items.withColumn("component", F.col("item"))
+    labels = remaining.frame.select(F.explode(F.array("low", "high")).alias("item")).distinct()
+    labels, superseded = labels.withColumn("component", F.col("item")), []
     while remaining.rows:
         merges = _followed_to_end(remaining.frame.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("into")))
-        labels = _renamed(labels, "component", merges)
-        remaining = snapshot(_rewired(remaining.frame, merges).where(F.col("low") != F.col("high")).distinct())
+        renamed = snapshot(_renamed(labels, "component", merges))
+        between = _rewired(remaining.frame, merges).where(F.col("low") != F.col("high"))
+        remaining = remaining.replaced_by(between.distinct())
+        for table in (merges, *superseded):
+            table.release()
+        labels, superseded = renamed.frame, [renamed]
     return labels
 
 
@@ -38,44 +46,51 @@ def modularity_communities(links: DataFrame, seeds: DataFrame) -> DataFrame:
     result is at least as good as the seeds, and no merger of two communities improves it.
     """
     network = snapshot(links.select("low", "high", "weight"), total=F.sum("weight"))
-    members = _strengths(network.frame).withColumn("group", F.col("item"))
-    between = network.frame
+    total_strength = 2 * (network.measures["total"] or 0)
+    members = snapshot(_strengths(network.frame).withColumn("group", F.col("item")))
     merges = snapshot(seeds.select(F.col("item").alias("node"), F.col("component").alias("into")))
-    while True:
-        members = _renamed(members, "group", merges)
-        between = materialize(_rewired(between, merges).groupBy("low", "high").agg(F.sum("weight").alias("weight")))
-        merges = _gainful_merges(between, 2 * (network.measures["total"] or 0))
-        if merges is None:
+    for turn in itertools.count():
+        members = members.replaced_by(_renamed(members.frame, "group", merges))
+        between = _rewired(network.frame, merges).groupBy("low", "high").agg(F.sum("weight").alias("weight"))
+        network = network.replaced_by(between)
+        merges.release()
+        if (merges := _gainful_merges(network.frame, total_strength, turn)) is None:
             break
-    members = materialize(members)
-    names = snapshot(members.groupBy("group").agg(F.min("item").alias("community")))
-    return members.join(names.lookup(), "group").select("item", "strength", "community")
+    names = snapshot(members.frame.groupBy("group").agg(F.min("item").alias("community")))
+    return members.frame.join(names.lookup(), "group").select("item", "strength", "community")
 
 
-def _gainful_merges(between: DataFrame, total_strength: int) -> Snapshot | None:
+def _gainful_merges(between: DataFrame, total_strength: int, turn: int) -> Snapshot | None:
     """Merges that can all be made at once and each raise modularity; None if there are none.
 
-    A group proposes to the partner that gains most, provided that partner is the stronger one and
-    stays where it is. Taking in one suitor makes the next less worthwhile, so suitors are admitted in
-    order of attachment for as long as they gain even with all earlier ones counted in.
+    A group proposes to the partner that gains most; of two that choose each other, only the weaker does. A
+    group with suitors tosses a coin, anew in each ``turn``, and on heads it stays to take them in, so chains of
+    proposals shrink by a fixed share. Taking in one suitor makes the next less worthwhile, so suitors are
+    admitted in order of attachment for as long as they gain even with all earlier ones counted in.
     """
     weight, own, other = F.col("weight"), F.col("item_strength"), F.col("partner_strength")
     pull = exact_product(weight, F.lit(total_strength))
-    outer = with_item_columns(between.where(F.col("low") != F.col("high")), snapshot(_strengths(between)))
+    strengths = snapshot(_strengths(between))
+    outer = with_item_columns(between.where(F.col("low") != F.col("high")), strengths)
     gain = pull - exact_product(F.col("low_strength"), F.col("high_strength"))
-    # Both ends rank a link alike, so the best link overall is chosen from both and always leads to a merge.
+    # Both ends rank a link alike, so proposals form no cycle beyond two groups that choose the same link.
     merit = F.struct(gain.alias("gain"), F.xxhash64("low", "high").alias("draw"), "low", "high")
     options = both_ways(outer.where(gain > 0).withColumn("merit", merit))
-    choice = F.max_by(F.struct("partner", weight, own, other), "merit")
-    weaker = (own < other) | ((own == other) & (F.xxhash64("item") < F.xxhash64("partner")))
-    proposals = snapshot(options.groupBy("item").agg(choice.alias("best")).select("item", "best.*").where(weaker))
+    choice = F.max_by(F.struct(own, "item", "partner", weight, other), "merit")
+    choices = options.groupBy("item").agg(choice.alias("best"))
+    per_link = choices.groupBy(F.least("item", "best.partner"), F.greatest("item", "best.partner"))
+    proposals = strengths.replaced_by(per_link.agg(F.min("best").alias("best")).select("best.*"))
     if not proposals.rows:
+        proposals.release()
         return None
 
-    suitors = proposals.frame.join(proposals.lookup().select(F.col("item").alias("partner")), "partner", "left_anti")
+    staying = proposals.lookup().select(F.col("partner").alias("item")).where(F.xxhash64(F.lit(turn), "item") > 0)
+    leaving = proposals.frame.join(staying, "item", "left_anti")
+    gone = broadcast_if_few(leaving.select(F.col("item").alias("partner")), proposals.rows)
+    suitors = leaving.join(gone, "partner", "left_anti")
     queued = with_running_total(suitors, ["partner"], [F.desc(weight / own), "item"], own, at_most=proposals.rows)
     admitted = queued.where(pull > exact_product(own, other + F.col("running_total") - own))
-    return snapshot(admitted.select(F.col("item").alias("node"), F.col("partner").alias("into")))
+    return proposals.replaced_by(admitted.select(F.col("item").alias("node"), F.col("partner").alias("into")))
 
 
 def _strengths(links: DataFrame) -> DataFrame:
@@ -89,15 +104,19 @@ def _followed_to_end(merges: DataFrame) -> Snapshot:
     current = snapshot(merges)
     while True:
         jumped = _renamed(current.frame.select("node", "into", F.col("into").alias("before")), "into", current)
-        current = snapshot(jumped, moved=F.count_if(F.col("into") != F.col("before")))
+        current = current.replaced_by(jumped, moved=F.count_if(F.col("into") != F.col("before")))
         if not current.measures["moved"]:
             return current
 
 
 def _renamed(frame: DataFrame, column: str, merges: Snapshot) -> DataFrame:
-    """Replace the nodes in ``column`` by those they are merged into."""
+    """Replace the nodes in ``column`` by those they are merged into. A hub's rows stay spread."""
     targets = merges.lookup().select(F.col("node").alias(column), F.col("into").alias("_into"))
-    return frame.join(targets, column, "left").withColumn(column, F.coalesce("_into", column)).select(frame.columns)
+    if merges.is_small():
+        joined = frame.join(targets, column, "left")
+    else:
+        joined = join_salted(frame, targets, [column], frame.columns, "left")
+    return joined.withColumn(column, F.coalesce("_into", column)).select(frame.columns)
 
 
 def _rewired(links: DataFrame, merges: Snapshot) -> DataFrame:

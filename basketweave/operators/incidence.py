@@ -1,6 +1,7 @@
 """Passing values from items to their baskets and back, which is linear in the rows and lists no pair."""
 
 from collections.abc import Mapping
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 
 from basketweave import settings
 from basketweave.operators.baskets import Baskets
-from basketweave.sources.workspace import broadcast_if_few, materialize, snapshot
+from basketweave.sources.workspace import are_few, broadcast_if_few, materialize, snapshot
+
+# At most so many items count as best sellers. Any other holds less than this part of all entries.
+_BEST_SELLERS = 20_000
 
 
 class Incidence:
@@ -16,12 +20,14 @@ class Incidence:
 
     Narrow baskets are cached, partitioned by their keys, so that no pass shuffles them again; a lost
     partition is rebuilt from their written table. Wide baskets stay spread. Keys must not be null.
+    ``items`` has each ``item`` with the number of its ``baskets`` and of the other items in them, ``company``.
     """
 
     def __init__(self, baskets: Baskets):
         self.keys = list(baskets.keys)
         stored = materialize(baskets.narrow)
-        self._narrow = stored.repartition(settings.SHUFFLE_PARTITIONS.of(stored), *self.keys)
+        placed = stored.repartition(settings.SHUFFLE_PARTITIONS.of(stored), *self.keys)
+        self._narrow = placed.sortWithinPartitions(*self.keys)
         self._wide, self._wide_count = None, 0
         if baskets.wide is not None:
             sizes = snapshot(baskets.wide.groupBy(*self.keys).agg(F.count("*").alias("size")))
@@ -29,7 +35,9 @@ class Incidence:
             self._wide_count = sizes.rows
 
     def __enter__(self) -> Self:
-        self._narrow.persist().count()
+        self._narrow.persist()
+        totals = [F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("company")]
+        self.items = snapshot(self.entries().groupBy("item").agg(*totals))
         return self
 
     def __exit__(self, *exception: object) -> None:
@@ -42,19 +50,32 @@ class Incidence:
     def exchange(self, values: DataFrame, pooling: Mapping[str, Column]) -> DataFrame:
         """Let each basket pool the ``values`` of its items, and sum per ``item`` what its baskets pooled.
 
-        ``pooling`` names the aggregates, which become the columns of the result.
+        ``pooling`` names the aggregates, which become the columns of the result. An item has about as many values.
+        If they are too many to broadcast, those of the best sellers still are, and only other entries are shuffled.
         """
         aggregates = [aggregate.alias(name) for name, aggregate in pooling.items()]
 
+        def with_values(entries: DataFrame) -> DataFrame:
+            if are_few(values, self.items.rows, 1 + len(pooling)):
+                return entries.join(F.broadcast(values), "item")
+            hot = F.broadcast(self._best_sellers)
+            spread = entries.join(F.broadcast(values.join(hot, "item", "left_semi")), "item")
+            return entries.join(hot, "item", "left_anti").join(values, "item").unionByName(spread)
+
         def pooled(entries: DataFrame) -> DataFrame:
-            return entries.join(values, "item").groupBy(*self.keys).agg(*aggregates)
+            return with_values(entries).groupBy(*self.keys).agg(*aggregates)
 
-        in_place = self._narrow.join(pooled(self._narrow_entries()).hint("shuffle_hash"), self.keys)
+        in_place = self._narrow.join(pooled(self._narrow_entries()), self.keys)
         returned = in_place.select(F.explode("items").alias("item"), *pooling)
         if self._wide is not None:
             spread = self._wide.join(broadcast_if_few(pooled(self._wide), self._wide_count), self.keys)
             returned = returned.unionByName(spread.select("item", *pooling))
         return returned.groupBy("item").sum(*pooling).toDF("item", *pooling)
 
+    @cached_property
+    def _best_sellers(self) -> DataFrame:
+        hot = self.items.frame.where(F.col("baskets") > settings.BLOCK_ROWS.of(self._narrow))
+        return materialize(hot.orderBy(F.desc("baskets"), "item").limit(_BEST_SELLERS).select("item"))
+
     def _narrow_entries(self) -> DataFrame:
         return self._narrow.select(*self.keys, F.size("items").alias("size"), F.explode("items").alias("item"))

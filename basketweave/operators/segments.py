@@ -37,11 +37,12 @@ def refine_segments(profiles: Snapshot, start: Column, k: int, max_misplaced: fl
         complete = len(centres) == wanted
         if not complete:
             centres[min(set(range(k)) - set(centres))] = _worst_fitted(frame, centres)
-        measured = labelled.withColumn("distances", _distances(centres))
+        distances = _distances(centres)
+        measured = labelled.withColumn("distances", distances)
         centres, misplaced = _means(measured.withColumns(move))
         if complete and misplaced <= max_misplaced:
             return measured.select(*frame.columns, "segment", F.greatest(own, F.lit(0.0)).alias("distance"))
-        labelled = measured.withColumns(move).select(*frame.columns, "segment")
+        labelled = frame.withColumn("distances", distances).select(*frame.columns, move["segment"].alias("segment"))
     raise RuntimeError(f"the segments did not settle in {_MAX_PASSES} passes")
 
 

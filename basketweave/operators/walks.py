@@ -23,11 +23,10 @@ def pagerank(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
     Returns ``item``, ``strength`` and ``score`` for the items that share any. The scores' errors add up
     to at most ``tolerance``.
     """
-    totals = [F.sum(F.col("size") - 1).alias("scale"), F.count("*").alias("baskets")]
     # A basket's sum includes the item itself; the second term of the diagonal takes that out again.
     diagonal = F.col("scale") + damping * F.col("baskets")
     with Incidence(baskets.without_singles()) as incidence:
-        items = snapshot(incidence.entries().groupBy("item").agg(*totals).where(F.col("scale") > 0))
+        items = snapshot(incidence.items.frame.withColumnRenamed("company", "scale").where(F.col("scale") > 0))
         restart = F.lit((1 - damping) / max(items.rows, 1))
         scores = _solve(incidence, items, diagonal, restart, damping * F.sum("value"), tolerance * (1 - damping))
     return scores.withColumnRenamed("scale", "strength")
@@ -41,7 +40,7 @@ def walk_with_restart(baskets: Baskets, start: int, damping: float, tolerance: f
     """
     restart = F.when(F.col("item") == start, 1 - damping).otherwise(0.0)
     with Incidence(baskets) as incidence:
-        items = snapshot(incidence.entries().groupBy("item").agg(F.count("*").alias("scale")))
+        items = snapshot(incidence.items.frame.select("item", F.col("baskets").alias("scale")))
         scores = _solve(incidence, items, F.col("scale"), restart, damping * F.avg("value"), tolerance * (1 - damping))
         return _reachable(incidence, scores, start).withColumnRenamed("scale", "baskets")
 
@@ -59,11 +58,11 @@ def _solve(
     value = residual / F.col("scale")
     zeros = dict.fromkeys(["x", "direction", "direction_image"], F.lit(0.0))
     state = items.frame.withColumns({"diagonal": diagonal, "residual": restart, **zeros})
-    last_energy = last_stride = None
+    stored, last_energy, last_stride = items, None, None
     for _ in range(_MAX_PASSES):
-        values = broadcast_if_few(state.select("item", value.alias("value")), items.rows)
+        values = state.select("item", value.alias("value"))
         stepped = incidence.exchange(values, {"inflow": pool}).join(broadcast_if_few(state, items.rows), "item")
-        stored = snapshot(
+        stored = stored.replaced_by(
             stepped.select(*state.columns, (F.col("diagonal") * value - F.col("inflow")).alias("image")),
             energy=F.sum(residual * value),
             curvature=F.sum(image * value),

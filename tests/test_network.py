@@ -2,11 +2,16 @@
 
 import random
 from collections import Counter
+from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
 
 import numpy as np
 
+from basketweave.operators import graphs
 from basketweave.operators.graphs import connected_components
 from basketweave.plans.network.structure import item_centrality, item_communities, related_items_walk
+from basketweave.sources.workspace import shared_folder
 from tests.support import brute_force
 from tests.support.tables import frame, ticket_sets, tuples, view, viewer_sets, write_tables
 
@@ -80,3 +85,17 @@ def test_communities_are_connected_at_least_as_good_as_families_and_not_improved
     score, best_merger = modularity(links, community)
     assert score >= modularity(links, brute_force.components(strong))[0] - 1e-12
     assert best_merger <= 1e-12
+
+
+def test_a_long_chain_of_rising_weights_takes_few_passes_and_leaves_few_tables(spark):
+    def tables():
+        return len(list(Path(urlparse(shared_folder(spark)).path).glob("basketweave/scratch-*")))
+
+    links = {(node, node + 1): 1000 + node for node in range(999)}
+    chain = frame(spark, [(*pair, weight) for pair, weight in links.items()], "low bigint, high bigint, weight bigint")
+    before = tables()
+    with mock.patch.object(graphs, "_gainful_merges", side_effect=graphs._gainful_merges) as merging:
+        found = tuples(graphs.modularity_communities(chain, frame(spark, [], "item bigint, component bigint")))
+    assert merging.call_count <= 36 and tables() - before <= 3
+    score, best_merger = modularity(links, {item: group for item, _, group in found})
+    assert score > 0.9 and best_merger <= 1e-12
