@@ -61,14 +61,17 @@ def pair_budget_caps(
     """Find the highest pair cap under which a run makes no more than a given number of pairs per input row.
 
     The pairs are what a run has to shuffle, so this sizes a cap to a cluster. Larger baskets are taken to be
-    omitted. Returns ``channel``, ``pairs_per_row``, ``max_rows``, ``item_set_max``, the resulting
-    ``pair_count`` and the ``baskets_cut``; nothing for a budget that even the smallest baskets exceed.
+    omitted. Returns ``channel``, ``pairs_per_row``, ``max_rows``, ``item_set_max``, the resulting ``pair_count``
+    and the ``baskets_cut``. Rows and cap are null if the budget needs no cap, and a budget that even the smallest
+    baskets exceed has no row.
     """
     channel = Window.partitionBy("channel")
     size, baskets = F.col("basket_rows"), F.col("baskets")
+    next_size = F.lead(size).over(channel.orderBy(size))
     outcome = F.struct(
-        size.alias("max_rows"),
-        pairs_among(size).alias("item_set_max"),
+        size,
+        (next_size - 1).alias("max_rows"),
+        (pairs_among(next_size) - 1).alias("item_set_max"),
         F.sum(baskets * pairs_among(size)).over(channel.orderBy(size)).alias("pair_count"),
         (F.sum(baskets).over(channel) - F.sum(baskets).over(channel.orderBy(size))).alias("baskets_cut"),
     )
@@ -80,6 +83,7 @@ def pair_budget_caps(
         .groupBy("channel", "pairs_per_row")
         .agg(F.max("outcome").alias("outcome"))
         .select("channel", "pairs_per_row", "outcome.*")
+        .drop("basket_rows")
     )
 
 

@@ -1,46 +1,76 @@
-"""Where the store report overstates how often products are bought together."""
+"""Where the store report overstates how often products are bought together.
+
+Both audits take the report's own options, and look at exactly the lines that its selection and cap leave.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketweave.functions.caps import pairs_among
+from basketweave.functions.caps import Overflow, PairCap, pairs_among
 from basketweave.functions.ordering import in_text_order
-from basketweave.operators.baskets import item_sets
+from basketweave.operators.capping import capped_baskets
 from basketweave.operators.pair_counts import count_pairs
-from basketweave.plans.inputs import ticket_rows
-from basketweave.sources.tables import sale_lines
+from basketweave.plans.inputs import REPORT_CATEGORIES, REPORT_STORES, chosen_lines
+from basketweave.sources.tables import products, sale_lines
 from basketweave.sources.workspace import snapshot
 
 
-def reused_ticket_numbers(spark: SparkSession, data_dir: str | None) -> DataFrame:
-    """List the ticket numbers that cover several sales, and the pairs that only the shared number makes.
+def reused_ticket_numbers(
+    spark: SparkSession,
+    data_dir: str | None,
+    *,
+    categories: Sequence[int] = REPORT_CATEGORIES,
+    stores: Sequence[int] = REPORT_STORES,
+    item_set_max: int = 45,
+    overflow: Overflow = Overflow.WRAP,
+) -> DataFrame:
+    """List the report's baskets that cover several sales, and the pairs that only the shared number makes.
 
-    The report takes a ticket number for one basket. Lines from different stores or dates cannot have been
-    bought together; lines that lack either are left out here. Returns ``ticket``, its number of ``sales``,
-    ``basket_rows``, and the ``false_pairs`` between lines of different sales.
+    The report takes a ticket number for one basket, and all lines without one for another. Lines from different
+    stores or dates cannot have been bought together; undated lines are given the benefit of the doubt. Returns
+    ``ticket``, its number of ``sales``, ``basket_rows``, and the ``false_pairs`` between lines of different sales.
     """
-    lines = sale_lines(spark, data_dir, "ticket", "item", "store", "sold_ts")
-    sales = lines.groupBy("ticket", "store", F.to_date("sold_ts")).agg(F.count("*").alias("lines"))
+    columns = ("line_number", "store", "sold_ts")
+    lines = chosen_lines(sale_lines(spark, data_dir), products(spark, data_dir), categories, stores, *columns)
+    # The sale rides along behind the product, so the cap keeps the same products as in the report.
+    traced = lines.withColumn("item", F.struct("item", "store", F.to_date("sold_ts").alias("day")))
+    kept = capped_baskets(traced, ["ticket"], PairCap(item_set_max, overflow), arrival=["line_number"]).entries()
+    sales = kept.groupBy("ticket", "item.store", "item.day").agg(F.sum("copies").alias("lines"))
+    dated = F.when(F.col("day").isNotNull(), F.col("lines"))
     tickets = sales.groupBy("ticket").agg(
-        F.count("*").alias("sales"),
+        F.count(dated).alias("sales"),
         F.sum("lines").alias("basket_rows"),
-        (pairs_among(F.sum("lines")) - F.sum(pairs_among(F.col("lines")))).alias("false_pairs"),
+        (pairs_among(F.sum(dated)) - F.sum(pairs_among(dated))).alias("false_pairs"),
     )
     return tickets.where(F.col("sales") > 1)
 
 
-def pairs_inflated_by_repeats(spark: SparkSession, data_dir: str | None, *, count_greater: int = 49) -> DataFrame:
-    """List the pairs that pass the report's threshold only because products are scanned several times.
+def pairs_inflated_by_repeats(
+    spark: SparkSession,
+    data_dir: str | None,
+    *,
+    categories: Sequence[int] = REPORT_CATEGORIES,
+    stores: Sequence[int] = REPORT_STORES,
+    item_set_max: int = 45,
+    overflow: Overflow = Overflow.WRAP,
+    count_greater: int = 49,
+) -> DataFrame:
+    """List the rows of the report that pass its threshold only because products are scanned several times.
 
-    The report pairs lines, so ten scans of each of two products on one ticket count a hundred times.
-    Returns ``pid1``, ``pid2``, that ``cnt``, the ``baskets`` that hold both, and the ``most_from_one`` of them.
+    The report pairs lines, so five scans of each of two products on one ticket count 25 times, and each product
+    pairs ten times with itself. Returns ``pid1``, ``pid2``, the report's ``cnt``, the ``baskets`` that make the
+    pair, and the ``most_from_one`` of them.
     """
-    reported = snapshot(count_pairs(ticket_rows(spark, data_dir), count_greater + 1))
-    tickets = item_sets(sale_lines(spark, data_dir, "ticket"), ["ticket"], detail=F.count("*"))
-    from_one = F.col("low_detail") * F.col("high_detail")
+    lines = chosen_lines(sale_lines(spark, data_dir), products(spark, data_dir), categories, stores, "line_number")
+    tickets = capped_baskets(lines, ["ticket"], PairCap(item_set_max, overflow), arrival=["line_number"]).stored()
+    reported = snapshot(count_pairs(tickets, count_greater + 1))
     pairs = (
         tickets.pairs_covering(reported)
+        .groupBy("ticket", "low", "high")
+        .agg(F.sum("weight").alias("made"))
         .groupBy("low", "high")
-        .agg(F.sum(from_one).alias("cnt"), F.count("*").alias("baskets"), F.max(from_one).alias("most_from_one"))
+        .agg(F.sum("made").alias("cnt"), F.count("*").alias("baskets"), F.max("made").alias("most_from_one"))
     )
     return in_text_order(pairs.where((F.col("cnt") > count_greater) & (F.col("baskets") <= count_greater)))

@@ -3,13 +3,13 @@ WITH sizes AS (
   UNION ALL
   SELECT 'web', count(*) FROM web_clickstreams
   WHERE wcs_user_sk IS NOT NULL AND wcs_item_sk IS NOT NULL GROUP BY wcs_user_sk
-), outcomes AS (
-  SELECT channel, max_rows, sum(n) AS all_rows,
-    (sum(n * (n - 1) // 2) FILTER (n <= max_rows))::BIGINT AS pair_count,
-    count(*) FILTER (n > max_rows) AS baskets_cut
-  FROM sizes JOIN (SELECT DISTINCT channel, n AS max_rows FROM sizes) USING (channel)
-  GROUP BY channel, max_rows
+), judged AS (
+  SELECT channel, pairs_per_row, n,
+    sum(n * (n - 1) // 2) OVER (budget ORDER BY n) <= pairs_per_row * sum(n) OVER budget AS fits
+  FROM (SELECT *, unnest([1, 2, 5, 10, 50]) AS pairs_per_row FROM sizes)
+  WINDOW budget AS (PARTITION BY channel, pairs_per_row)
 )
-SELECT channel, pairs_per_row, max_rows, max_rows * (max_rows - 1) // 2 AS item_set_max, pair_count, baskets_cut
-FROM outcomes JOIN (VALUES (1), (2), (5), (10), (50)) AS budgets(pairs_per_row) ON pair_count <= pairs_per_row * all_rows
-QUALIFY max_rows = max(max_rows) OVER (PARTITION BY channel, pairs_per_row)
+SELECT channel, pairs_per_row,
+  min(n) FILTER (NOT fits) - 1 AS max_rows, min(n * (n - 1) // 2) FILTER (NOT fits) - 1 AS item_set_max,
+  (sum(n * (n - 1) // 2) FILTER (fits))::BIGINT AS pair_count, count(*) FILTER (NOT fits) AS baskets_cut
+FROM judged GROUP BY ALL HAVING bool_or(fits)
