@@ -118,3 +118,24 @@ def result_table_formats(
             table.publish(counts.where(F.col("cnt") > threshold), sort_by=["pid1", "cnt", "pid2"])
     contents = [spark.table(table.name).select(F.lit(table.file_format).alias("fmt"), "*") for table in tables]
     return reduce(DataFrame.unionByName, contents)
+
+
+def result_table_conversion(
+    spark: SparkSession,
+    data_dir: str | None,
+    *,
+    formats: Sequence[str] = ("sequencefile", "avro", "json"),
+    count_greater: int = 49,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the chain's frequent pairs as text, and convert those files to further formats without recounting.
+
+    The job fails if a conversion doesn't give back the published rows. Returns what the converted files hold:
+    ``fmt``, ``pid1``, ``pid2`` and ``cnt``.
+    """
+    folder = output or fresh_path(spark, "converted_pairs")
+    tables = [ResultTable(f"converted_pairs_{name}", f"{folder}/{name}", name) for name in formats]
+    counts = in_text_order(count_pairs(ticket_rows(spark, data_dir), count_greater + 1))
+    published = ResultTable("published_pairs", f"{folder}/published").publish(counts, sort_by=["pid1", "cnt", "pid2"])
+    contents = [table.copy_of(published).select(F.lit(table.file_format).alias("fmt"), "*") for table in tables]
+    return reduce(DataFrame.unionByName, contents)

@@ -22,6 +22,11 @@ class Folder:
         """The absolute path with its scheme."""
         return self._store.makeQualified(self._location).toString()
 
+    def overlaps(self, *others: str) -> bool:
+        """Whether this folder is, holds or lies in one of those with the qualified paths ``others``."""
+        own = f"{self.qualified_path()}/"
+        return any(own.startswith(f"{other}/") or f"{other}/".startswith(own) for other in others)
+
     def exists(self) -> bool:
         return self._store.exists(self._location)
 

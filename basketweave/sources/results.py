@@ -9,12 +9,24 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.sources.folders import Folder
-from basketweave.sources.workspace import fresh_path
+from basketweave.sources.tables import input_folders
+from basketweave.sources.workspace import empty_table, fresh_path
 
 log = logging.getLogger(__name__)
 
-# Format setting -> Spark data source. Text is comma-separated lines without a header.
-FORMATS = {"text": "csv", "textfile": "csv", "parquet": "parquet", "orc": "orc"}
+# Format setting -> Spark data source. Text is comma-separated lines without a header. Avro is named by its
+# class, which Spark ships even without the module that registers the short name.
+FORMATS = {
+    "text": "csv",
+    "textfile": "csv",
+    "parquet": "parquet",
+    "orc": "orc",
+    "json": "json",
+    "avro": "org.apache.spark.sql.avro.AvroFileFormat",
+}
+
+# One text line as the value of each record. Spark has no data source for it.
+SEQUENCE_FILE = "sequencefile"
 
 # What a finished or interrupted Spark write leaves in its folder.
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|_.*|\..*\.crc|\.spark-staging-.*|\w+=.*")
@@ -24,9 +36,12 @@ _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
 def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces the earlier result at ``path``.
 
-    A folder that holds anything but Spark output is refused, so that a mistyped path costs no data.
+    It refuses the folders of the input tables read so far, and any that holds more than Spark output. What
+    another Spark job has written looks like an earlier result, and is replaced.
     """
     folder = Folder(frame.sparkSession, path)
+    if folder.overlaps(*input_folders):
+        raise FileExistsError(f"{path} overlaps an input table")
     foreign = [name for name in folder.names() if not _WRITTEN_BY_SPARK.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]!r}, which is no part of an earlier result")
@@ -52,15 +67,18 @@ def write_report(spark: SparkSession, figures: Mapping[str, float | None], path:
 
 @dataclass(frozen=True)
 class ResultTable:
-    """A named catalog table over a folder. A bad name or format is rejected before anything is written."""
+    """A named catalog table over a folder. A bad name or format is rejected before anything is written.
+
+    Sequence files get a view that lasts as long as the session instead.
+    """
 
     name: str
     folder: str
     file_format: str = "text"
 
     def __post_init__(self) -> None:
-        if self.file_format.lower() not in FORMATS:
-            raise ValueError(f"unknown result format {self.file_format!r}; choose from {', '.join(FORMATS)}")
+        if self.file_format.lower() not in (known := [*FORMATS, SEQUENCE_FILE]):
+            raise ValueError(f"unknown result format {self.file_format!r}; choose from {', '.join(known)}")
         if not _TABLE_NAME.fullmatch(self.name):
             raise ValueError(f"{self.name!r} is not a table name")
 
@@ -74,6 +92,39 @@ class ResultTable:
     def publish(self, frame: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
         """Replace table and files by ``frame``, sorted within each file, and return the table."""
         rows = frame.sortWithinPartitions(*sort_by) if sort_by else frame
-        writer = replacing(rows, self.folder).format(FORMATS[self.file_format.lower()])
-        writer.option("compression", "none").saveAsTable(self.name)
-        return frame.sparkSession.table(self.name)
+        spark, file_format = frame.sparkSession, self.file_format.lower()
+        if file_format == SEQUENCE_FILE:
+            _write_sequence_files(rows, self.folder).createOrReplaceTempView(self.name)
+        else:
+            writer = replacing(rows, self.folder).format(FORMATS[file_format])
+            spark.catalog.dropTempView(self.name)
+            writer.option("compression", "uncompressed").saveAsTable(self.name)
+        return spark.table(self.name)
+
+    def copy_of(self, source: DataFrame) -> DataFrame:
+        """Publish the rows of ``source``, and fail unless the files give back exactly those."""
+        copy = self.publish(source)
+        signed = source.withColumn("_sign", F.lit(1)).unionByName(copy.withColumn("_sign", F.lit(-1)))
+        if differing := signed.groupBy(*source.columns).sum("_sign").where(F.col("sum(_sign)") != 0).count():
+            raise RuntimeError(f"{differing} rows of {self.folder} differ from their source")
+        return copy
+
+
+def _write_sequence_files(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the result at ``path`` by sequence files, and return them as read back.
+
+    Hadoop's writer insists on a new folder, so the files lie one level further down.
+    """
+    spark = rows.sparkSession
+    # A partitioned write without rows takes the earlier result away and leaves no data file.
+    replacing(empty_table(spark, "line string, part int"), path).partitionBy("part").save(format="text")
+    settings = {
+        "mapreduce.job.outputformat.class": "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
+        "mapreduce.job.output.key.class": "org.apache.hadoop.io.NullWritable",
+        "mapreduce.job.output.value.class": "org.apache.hadoop.io.Text",
+        "mapreduce.output.fileoutputformat.compress": "false",
+        "mapreduce.output.fileoutputformat.outputdir": f"{path}/part-records",
+    }
+    rows.select(F.lit(None), F.to_csv(F.struct(*rows.columns))).rdd.map(tuple).saveAsNewAPIHadoopDataset(settings)
+    lines = spark.sparkContext.sequenceFile(f"{path}/part-records").values()
+    return spark.read.schema(rows.schema).csv(lines, mode="FAILFAST")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketweave.sources.folders import Folder
+
 SCHEMAS = {
     "store_sales": (
         "ss_ticket_number bigint, ss_item_sk bigint, ss_store_sk bigint, ss_customer_sk bigint, "
@@ -50,6 +52,9 @@ SHORT_NAMES = {
     "sr_item_sk": "item",
 }
 
+# Where the tables lie that this process has read from folders. No result may replace them.
+input_folders: set[str] = set()
+
 
 def read_table(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema.
@@ -58,6 +63,7 @@ def read_table(spark: SparkSession, data_dir: str | None, name: str) -> DataFram
     are cast to the declared types, and declared columns that it lacks are left out.
     """
     if data_dir is not None:
+        input_folders.add(Folder(spark, f"{data_dir}/{name}.parquet").qualified_path())
         return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     table = spark.table(name)
     declared = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in table.columns]

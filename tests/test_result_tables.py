@@ -1,13 +1,15 @@
 """What the reports leave in their folders and in the catalog."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
-from basketweave.plans.reports.store import store_pairs_sold_together
+from basketweave.plans.reports.store import result_table_conversion, store_pairs_sold_together
 from basketweave.plans.reports.web import web_pairs_viewed_together
 from basketweave.plans.shaping.baskets import item_ticket_index
 from basketweave.sources.results import ResultTable
-from tests.support.tables import bag, text_files, tuples
+from tests.support.tables import bag, text_files, text_lines, tuples
 
 
 @pytest.mark.parametrize("report", [store_pairs_sold_together, web_pairs_viewed_together])
@@ -19,7 +21,7 @@ def test_a_report_is_a_named_table_of_sorted_comma_separated_lines(spark, shop_d
     assert all(rows == sorted(rows, key=lambda row: (row[0], row[2], row[1])) for rows in files)
 
 
-@pytest.mark.parametrize("file_format", ["text", "parquet", "ORC"])
+@pytest.mark.parametrize("file_format", ["text", "parquet", "ORC", "avro", "json"])
 def test_publishing_replaces_the_earlier_result_and_the_remains_of_a_stopped_one(spark, tmp_path, file_format):
     table = ResultTable("numbers", str(tmp_path), file_format)
     ResultTable("numbers", str(tmp_path), "parquet").publish(spark.range(50))
@@ -70,3 +72,34 @@ def test_catalog_tables_serve_as_input_even_with_only_the_needed_columns(spark,
     needed.createTempView("store_sales")
     session.read.parquet(f"{shop_dir}/item.parquet").select("i_item_sk", "i_category_id").createTempView("item")
     assert bag(store_pairs_sold_together(session, None)) == bag(store_pairs_sold_together(spark, shop_dir))
+
+
+def test_an_input_table_is_never_replaced(spark, shop_dir, tmp_path):
+    spark.read.parquet(f"{shop_dir}/store_sales.parquet").write.parquet(f"{tmp_path}/store_sales.parquet")
+    with pytest.raises(FileExistsError, match="input table"):
+        item_ticket_index(spark, str(tmp_path), output=f"{tmp_path}/store_sales.parquet")
+
+
+def test_conversions_are_uncompressed_files_of_their_formats_and_replace_earlier_ones(spark, shop_dir, tmp_path):
+    result_table_conversion(spark, shop_dir, output=str(tmp_path), count_greater=0)
+    converted = result_table_conversion(spark, shop_dir, output=str(tmp_path))
+    lines = text_lines(tmp_path / "published")
+    assert lines and set(bag(converted.select("fmt")).values()) == {len(lines)}
+    assert {"{pid1},{pid2},{cnt}".format(**json.loads(line)) for line in text_lines(tmp_path / "json")} == set(lines)
+    avro, records = ([path.read_bytes() for path in tmp_path.glob(files)] for files in ("avro/part-*", "seq*/*/part-*"))
+    assert avro and all(file.startswith(b"Obj\x01") and b"snappy" not in file for file in avro)
+    assert all(file.startswith(b"SEQ") for file in records)
+    assert all(line.encode() in b"".join(records) for line in lines)
+
+
+def test_a_report_can_switch_to_sequence_files_and_back(spark, shop_dir, tmp_path):
+    results = [
+        bag(web_pairs_viewed_together(spark, shop_dir, table="switched", output=str(tmp_path), file_format=name))
+        for name in ("text", "SequenceFile", "avro")
+    ]
+    assert results[0] == results[1] == results[2] and not list(tmp_path.glob("part-records"))
+
+
+def test_a_conversion_that_changes_a_row_fails(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="differ from their source"):
+        ResultTable("trimmed", str(tmp_path), "text").copy_of(spark.sql("SELECT ' padded ' AS name"))
