@@ -9,7 +9,7 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from basketweave import plans, streaming
-from basketweave.streaming import clicks, sales, text
+from basketweave.streaming import attribution, clicks, sales, text
 
 Job = Callable[..., DataFrame]
 
@@ -21,6 +21,7 @@ WATCHERS = {
     "watch_daily_top_pairs": clicks.DailyTopPairStream,
     "watch_visits": clicks.VisitStream,
     "watch_oversize_alerts": clicks.OversizeAlertStream,
+    "watch_attribution": attribution.AttributionStream,
 }
 
 

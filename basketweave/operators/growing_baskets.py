@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets, listed_baskets
-from basketweave.operators.groups import thin_out
 from basketweave.operators.sequencing import top_k
 
 
@@ -26,7 +25,7 @@ def additions(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
 def changed_baskets(history: DataFrame, key: str, since: int, max_rows: int) -> Baskets:
     """The baskets touched by each ``step`` from ``since`` on: with ``sign`` 1 after it, and -1 before it.
 
-    ``history`` holds the :func:`additions` of all steps so far, with a column ``step``. A basket is left
+    ``history`` holds all :func:`additions` to those baskets so far, with a column ``step``. A basket is left
     out from the moment it has more than ``max_rows`` rows.
     """
     so_far = Window.partitionBy(key).orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -37,8 +36,7 @@ def changed_baskets(history: DataFrame, key: str, since: int, max_rows: int) ->
 
     states = F.array(state(1, F.col("_after")), state(-1, F.slice("_after", 1, F.col("_before").cast("int"))))
     lists = (
-        thin_out(history, history.where(F.col("step") >= since), key)
-        .withColumn("_before", size_before)
+        history.withColumn("_before", size_before)
         .where(F.col("_before") <= max_rows)
         .withColumn("_after", F.flatten(F.collect_list("items").over(so_far)))
         .where(F.col("step") >= since)

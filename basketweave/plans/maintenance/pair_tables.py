@@ -8,18 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.functions.caps import rows_allowed
-from basketweave.functions.clock import month_of
+from basketweave.functions.clock import epoch_micros, from_epoch_micros, month_of
 from basketweave.functions.ordering import in_text_order
 from basketweave.operators.baskets import row_baskets
 from basketweave.operators.growing_baskets import additions, changed_baskets
 from basketweave.operators.pair_counts import count_pairs
-from basketweave.sources.incremental import VersionedTable
+from basketweave.sources.incremental import GrowingTable
 from basketweave.sources.partitioned import PartitionedTable
 from basketweave.sources.tables import sale_lines
-from basketweave.sources.workspace import fresh_path, materialize
+from basketweave.sources.workspace import fresh_path, materialize, snapshot
 
-# A load's step is its year and month as one number, such as 202403.
-_TICKET_SCHEMA = "ticket bigint, items array<bigint>, step int"
+# A load's step is the time at which its last row was loaded, in microseconds.
+_TICKET_SCHEMA = "ticket bigint, items array<bigint>, step bigint"
 _COUNT_SCHEMA = "pid1 bigint, pid2 bigint, cnt bigint, last_changed date"
 
 
@@ -54,49 +54,47 @@ class PairCountTable:
 
     Tickets beyond the pair cap are omitted, so a late line can withdraw pairs that an earlier load
     counted. ``tickets`` notes what each load added to each ticket; only the tickets that a load touches
-    are paired again. ``counts`` is the table itself.
+    are paired again. ``counts`` gets what each load changes, so a merge costs what its load costs.
     """
 
     def __init__(self, spark: SparkSession, folder: str, item_set_max: int):
         self.max_rows = rows_allowed(item_set_max)
-        self.tickets = PartitionedTable(spark, f"{folder}/tickets", _TICKET_SCHEMA, "step")
-        self.counts = VersionedTable(spark, f"{folder}/counts", _COUNT_SCHEMA)
+        self.tickets = GrowingTable(spark, f"{folder}/tickets", _TICKET_SCHEMA, ["ticket"])
+        self.counts = GrowingTable(spark, f"{folder}/counts", _COUNT_SCHEMA, ["pid1", "pid2"], _net_by_month)
 
     def merge(self, lines: DataFrame) -> None:
-        """Merge, oldest first, the complete loads in ``lines`` that are newer than the last one merged.
+        """Merge, oldest first, the ``lines`` that were loaded after the last one merged.
 
-        The changes of all these loads are worked out in one pass. Each load is then committed by itself.
+        A month may be merged in several parts. The changes of all pending loads are worked out in one pass,
+        and each load is then committed by itself.
         """
-        loaded = lines.withColumn("step", F.year("loaded_ts") * 100 + F.month("loaded_ts"))
-        last = self.counts.last_step()
-        steps = _distinct(loaded if last is None else loaded.where(F.col("step") > last), "step")
-        if not steps:
+        self._note(lines)
+        merged = self.counts.last_step()
+        pending = self.tickets.read().where(F.lit(True) if merged is None else F.col("step") > merged)
+        touched = self.tickets.touching(pending.select("ticket", "step"), steps=F.collect_set("step"))
+        if not (steps := sorted(touched.measures["steps"])):
             return
-        if missing := self.tickets.unfinished(steps):
-            added = additions(loaded.where(F.col("step").isin(missing)), ["ticket", "step"], self.max_rows)
-            self.tickets.replace(missing, added.hint("rebalance", "step"))
-        changes = materialize(self._changes(since=steps[0]).sortWithinPartitions("step"))
+        pairs = changed_baskets(self.tickets.around(touched), "ticket", steps[0], self.max_rows).pairs()
+        changes = pairs.groupBy("step", "low", "high").agg(F.sum(F.col("sign") * F.col("weight")).alias("cnt"))
+        changes = materialize(in_text_order(changes.where(F.col("cnt") != 0)).sortWithinPartitions("step"))
+        dated = changes.withColumn("last_changed", month_of(from_epoch_micros(F.col("step"))))
         for step in steps:
-            self._merge_load(step, changes.where(F.col("step") == step))
+            self.counts.add(step, dated.where(F.col("step") == step).drop("step"))
 
     def read(self) -> DataFrame:
-        return self.counts.read()
-
-    def _changes(self, since: int) -> DataFrame:
-        """By how much, ``cnt``, each load from ``since`` on changes the count of a pair, if at all."""
-        pairs = changed_baskets(self.tickets.read(), "ticket", since, self.max_rows).pairs()
-        changes = pairs.groupBy("step", "low", "high").agg(F.sum(F.col("sign") * F.col("weight")).alias("cnt"))
-        month = F.make_date(F.floor(F.col("step") / 100), F.col("step") % 100, F.lit(1))
-        return in_text_order(changes.where(F.col("cnt") != 0)).withColumn("last_changed", month)
+        """The pairs with a positive count."""
+        totals = [F.sum("cnt").alias("cnt"), F.max("last_changed").alias("last_changed")]
+        return self.counts.read().groupBy("pid1", "pid2").agg(*totals).where(F.col("cnt") > 0)
 
-    def _merge_load(self, step: int, changes: DataFrame) -> None:
-        merged = (
-            self.counts.read()
-            .unionByName(changes.drop("step"))
-            .groupBy("pid1", "pid2")
-            .agg(F.sum("cnt").alias("cnt"), F.max("last_changed").alias("last_changed"))
-        )
-        self.counts.commit(step, merged.where(F.col("cnt") > 0))
+    def _note(self, lines: DataFrame) -> None:
+        if (noted := self.tickets.last_step()) is not None:
+            lines = lines.where(F.col("loaded_ts") > from_epoch_micros(F.lit(noted)))
+        lines = lines.withColumn("month", month_of("loaded_ts"))
+        ends = lines.groupBy("month").agg(epoch_micros(F.max("loaded_ts")).alias("step"))
+        loads = snapshot(ends, last=F.max("step"))
+        if loads.rows:
+            added = additions(lines.join(loads.lookup(), "month"), ["ticket", "step"], self.max_rows)
+            self.tickets.add(loads.measures["last"], added)
 
 
 def pair_counts_upsert(
@@ -111,6 +109,12 @@ def pair_counts_upsert(
     return table.read()
 
 
+def _net_by_month(changes: DataFrame) -> DataFrame:
+    """Months stay apart, because a later part of a month may undo what an earlier part changed."""
+    net = changes.groupBy("pid1", "pid2", "last_changed").agg(F.sum("cnt").alias("cnt"))
+    return net.where(F.col("cnt") != 0)
+
+
 def _sold_in(months: Collection[date]) -> Column:
     """The dates travel as text, because date objects before the year 1000 don't survive the way to the JVM."""
     return F.col("sold_month").isin([F.lit(month.isoformat()).cast("date") for month in months])

@@ -1,10 +1,11 @@
 """Serving the table ``run_settings``, where each row asks for one run of a report.
 
 Up to ``runs_per_step`` runs share one pass over the facts. Each run gets its own result folder
-``results/run_id=<id>``; a job started again on the same output serves only the runs still missing.
-Requests that cannot be served are listed in ``rejected``.
+``results/run_id=<id>``; a job started again on the same output serves only the runs that are still
+missing or whose request was edited. Requests that cannot be served are listed in ``rejected``.
 """
 
+import hashlib
 import itertools
 import logging
 from collections.abc import Callable, Sequence
@@ -117,7 +118,10 @@ def _serve(
         else:
             valid[run.run_id] = run
 
-    results = PartitionedTable(requests.sparkSession, f"{folder}/results", RESULT_SCHEMA, "run_id", "text")
+    def version(run_id: str) -> str:
+        return "_" + hashlib.sha256(repr(valid.get(int(run_id))).encode()).hexdigest()[:16]
+
+    results = PartitionedTable(requests.sparkSession, f"{folder}/results", RESULT_SCHEMA, "run_id", "text", version)
     for step in itertools.batched(results.unfinished(sorted(valid)), runs_per_step):
         results.replace(step, report([valid[run_id] for run_id in step]), sort_by=REPORT_ORDER)
     return results.read(list(valid))

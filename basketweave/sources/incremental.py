@@ -3,15 +3,22 @@
 Writing a step again after a stop never doubles its rows, which makes the jobs on top exactly-once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from pathlib import PurePosixPath
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketweave.operators.groups import thin_out
 from basketweave.sources.folders import Folder
 from basketweave.sources.results import write_parquet
-from basketweave.sources.workspace import empty_table
+from basketweave.sources.workspace import Snapshot, empty_table, snapshot
 
 _STEP_MARKER = "_STEP_"
 
+# The files of a growing table are sorted by so many hash buckets of its keys.
+_BUCKETS = 4096
+
 
 class VersionedTable:
     """A table that every step rewrites from the version before.
@@ -50,6 +57,82 @@ class VersionedTable:
         return {int(path.rpartition(_STEP_MARKER)[2]): slot for path, slot in markers}
 
 
+class GrowingTable:
+    """A keyed table to which every step adds only its changes. ``merge`` combines the rows of equal ``keys``.
+
+    Changes are compacted like the digits of a binary counter: folder ``level-i`` holds those of 2**i steps, and a
+    step that completes a level merges the lower ones into it. So a row is rewritten once per doubling of the
+    history, and a read opens as few folders. The folder being written is never one that is in use.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.spark = spark
+        self.folder = Folder(spark, folder)
+        self.schema = schema
+        self.keys = keys
+        self.merge = merge
+
+    def last_step(self) -> int | None:
+        return max(self._steps().values(), default=None)
+
+    def add(self, step: int, changes: DataFrame) -> None:
+        """Add the ``changes`` of ``step``, unless the table is that far already."""
+        steps = self._steps()
+        if steps and max(steps.values()) >= step:
+            return
+        count = max(steps, default=0) + 1
+        level = (count & -count).bit_length() - 1
+        lower = self._levels(2**level - 1).drop("_bucket")
+        rows = self.merge(lower.unionByName(changes)) if level else changes
+        bucketed = rows.select(*lower.columns, self._bucket().alias("_bucket")).sortWithinPartitions("_bucket")
+        target = self.folder.child(f"level-{level}")
+        write_parquet(bucketed, target.path)
+        target.mark(f"{_STEP_MARKER}{step}_{count}")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The merged rows of all steps, or of those ``before`` the given one."""
+        return self.merge(self._stored(before).drop("_bucket"))
+
+    def touching(self, rows: DataFrame, **measures: Column) -> Snapshot:
+        """Write down ``rows`` that have the table's keys, ready for :meth:`around`."""
+        return snapshot(rows, buckets=F.collect_set(self._bucket()), **measures)
+
+    def around(self, touched: Snapshot, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, but only for the ``touched`` keys and a few more. No other row is shuffled."""
+        wanted = F.expr(f"_bucket IN ({', '.join(map(str, touched.measures['buckets'])) or 'NULL'})")
+        return self.merge(thin_out(self._stored(before).where(wanted).drop("_bucket"), touched.frame, *self.keys))
+
+    def _stored(self, before: int | None) -> DataFrame:
+        counts = [count for count, step in self._steps().items() if before is None or step < before]
+        return self._levels(max(counts, default=0))
+
+    def _levels(self, count: int) -> DataFrame:
+        """The rows in the levels that are in use after ``count`` steps."""
+        paths = [self.folder.child(f"level-{level}").path for level in range(count.bit_length()) if count >> level & 1]
+        schema = f"{self.schema}, _bucket bigint"
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+
+    def _steps(self) -> dict[int, int]:
+        """The step that wrote each level, by how many steps there were up to it."""
+        names = [PurePosixPath(path).name for path in self.folder.glob(f"level-*/{_STEP_MARKER}*")]
+        return {int(count): int(step) for step, count in (name.removeprefix(_STEP_MARKER).split("_") for name in names)}
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(_BUCKETS))
+
+
+def combined_by(aggregate: Callable[[str], Column], *keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A merge for :class:`GrowingTable` that applies one aggregate to every column but the ``keys``."""
+    return lambda rows: rows.groupBy(*keys).agg(*[aggregate(name).alias(name) for name in rows.drop(*keys).columns])
+
+
 class Ledger:
     """A table to which every step adds its own rows, in a partition ``step=<number>``."""
 
@@ -58,8 +141,9 @@ class Ledger:
         self.folder = Folder(spark, folder)
         self.schema = f"{schema}, step bigint"
 
-    def record(self, step: int, rows: DataFrame) -> None:
-        write_parquet(rows, self.folder.child(f"step={step}").path)
+    def record(self, step: int, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` those of ``step``, and read them."""
+        return write_parquet(rows, self.folder.child(f"step={step}").path)
 
     def read(self, up_to: int | None) -> DataFrame:
         """The rows of the steps ``up_to`` the given one, with their ``step``; none before any step."""
@@ -82,9 +166,6 @@ class SettlingTable:
     def last_step(self) -> int | None:
         return self._open.last_step()
 
-    def open_rows(self, before: int) -> DataFrame:
-        return self._open.read(before)
-
     def commit(self, step: int, newly_settled: DataFrame, still_open: DataFrame) -> None:
         if self.last_step() != step:
             self._settled.record(step, newly_settled)

@@ -1,6 +1,6 @@
 """A result table that is filled a few partitions at a time and remembers which are finished."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,15 +17,25 @@ class PartitionedTable:
     """One folder ``<column>=<value>`` per whole number or date.
 
     A marker file is left in a partition after its data is committed, and vanishes when the partition
-    is replaced. A partition without one was interrupted: it isn't read, and it is written again.
+    is replaced. A partition without one was interrupted: it isn't read, and it is written again. The same
+    holds if its marker names another ``version`` than the one that its value has now.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, column: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        column: str,
+        file_format: str = "parquet",
+        version: Callable[[str], str] = lambda value: "",
+    ):
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.schema = schema
         self.column = column
         self.source = FORMATS[file_format]
+        self.version = version
 
     def unfinished[T](self, values: Iterable[T]) -> list[T]:
         finished = self._finished()
@@ -44,7 +54,7 @@ class PartitionedTable:
             partition = self.folder.child(self._name(value))
             if str(value) not in with_rows and partition.exists():
                 replacing(nothing, partition.path).format(self.source).save()
-            partition.mark(_FINISHED)
+            partition.mark(_FINISHED + self.version(str(value)))
 
     def read(self, values: Iterable[object] | None = None) -> DataFrame:
         """The rows of all finished partitions, or of those among ``values``."""
@@ -59,4 +69,5 @@ class PartitionedTable:
         return f"{self.column}={value}"
 
     def _finished(self) -> set[str]:
-        return {PurePosixPath(path).parent.name for path in self.folder.glob(f"{self._name('*')}/{_FINISHED}")}
+        markers = [PurePosixPath(path).parts[-2:] for path in self.folder.glob(f"{self._name('*')}/{_FINISHED}*")]
+        return {name for name, marker in markers if marker == _FINISHED + self.version(name.partition("=")[2])}

@@ -14,9 +14,9 @@ from basketweave.operators.growing_baskets import additions, changed_baskets
 from basketweave.operators.pair_counts import add_up, best_partners, top_pairs
 from basketweave.operators.visits import with_visits
 from basketweave.plans.inputs import GIVEN_ITEMS, id_array
-from basketweave.sources.incremental import Ledger, SettlingTable, VersionedTable
+from basketweave.sources.incremental import GrowingTable, SettlingTable, VersionedTable, combined_by
 from basketweave.sources.workspace import materialize, snapshot
-from basketweave.streaming.jobs import BoundedDelayJob, SettlingJob, StreamJob, read_feed
+from basketweave.streaming.jobs import BoundedDelayJob, SettlingJob, StreamJob
 from basketweave.streaming.replay import DELIVERIES, replay_facts, replay_folders
 
 _CLICKS = "web_clickstreams"
@@ -46,25 +46,33 @@ class ViewedWithStream(StreamJob):
         self.items = items
         self.max_rows = rows_allowed(item_set_max)
         self.limit = limit
-        self.views = Ledger(spark, f"{folder}/views", "viewer bigint, items array<bigint>")
+        basket = "viewer bigint, items array<bigint>"
+        self.views = GrowingTable(spark, f"{folder}/views", basket, ["viewer"], self._one_row_per_user)
         self.totals = VersionedTable(spark, f"{folder}/totals", "item bigint, partner bigint, cnt bigint")
         self.best = VersionedTable(spark, f"{folder}/result", "pid bigint, rnk int, partner bigint, cnt bigint")
 
     def rows(self) -> DataFrame:
-        return read_feed(self.spark, self.feed, _CLICKS, "viewer", "item").select("viewer", "item")
+        return self.read_feed(self.feed, _CLICKS, "viewer", "item").select("viewer", "item")
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        self.views.record(step, additions(batch, ["viewer"], self.max_rows))
-        changed = changed_baskets(self.views.read(up_to=step), "viewer", step, self.max_rows)
+        added = self.views.touching(additions(batch, ["viewer"], self.max_rows))
+        earlier = self.views.around(added, before=step).withColumn("step", F.lit(step - 1))
+        history = earlier.unionByName(added.frame.withColumn("step", F.lit(step)))
+        changed = changed_baskets(history, "viewer", step, self.max_rows)
         signed = (F.col("sign") * F.col("weight")).alias("cnt")
         changes = changed.partners_of(id_array(self.items)).select("item", "partner", signed)
         merged = add_up(self.totals.read(before=step), changes, by=["item", "partner"])
         totals = self.totals.commit(step, merged.where(F.col("cnt") > 0))
         self.best.commit(step, best_partners(totals, self.limit).withColumnRenamed("item", "pid"))
+        self.views.add(step, added.frame)
 
     def result(self) -> DataFrame:
         return self.best.read()
 
+    def _one_row_per_user(self, views: DataFrame) -> DataFrame:
+        items = F.slice(F.flatten(F.collect_list("items")), 1, self.max_rows + 1)
+        return views.groupBy("viewer").agg(items.alias("items"))
+
 
 class VisitStream(SettlingJob):
     """Assembles page views into visits. A late view may extend a visit or join two of them."""
@@ -149,8 +157,8 @@ class OversizeAlertStream(BoundedDelayJob):
     def __init__(self, spark: SparkSession, feed: str, folder: str, *, item_set_max: int = 500, delay_hours: int = 24):
         super().__init__(spark, feed, folder, timedelta(hours=delay_hours))
         self.max_rows = rows_allowed(item_set_max)
-        schema = "cid bigint, window_start timestamp_ntz, view_count bigint, pair_count bigint"
-        self.alerts = VersionedTable(spark, f"{folder}/result", schema)
+        schema, alert = "cid bigint, window_start timestamp_ntz, view_count bigint", ["cid", "window_start"]
+        self.alerts = GrowingTable(spark, f"{folder}/result", schema, alert, combined_by(F.max, *alert))
 
     def rows(self) -> DataFrame:
         # A watermark needs a zoned timestamp. Reading the clock as UTC keeps every hour 60 minutes long.
@@ -168,12 +176,10 @@ class OversizeAlertStream(BoundedDelayJob):
     def apply(self, batch: DataFrame, step: int) -> None:
         raised = snapshot(batch)
         if raised.rows:
-            known = self.alerts.read(before=step).drop("pair_count").unionByName(raised.frame)
-            latest = known.groupBy("cid", "window_start").agg(F.max("view_count").alias("view_count"))
-            self.alerts.commit(step, latest.withColumn("pair_count", pairs_among(F.col("view_count"))))
+            self.alerts.add(step, raised.frame)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().withColumn("pair_count", pairs_among(F.col("view_count")))
 
 
 def stream_viewed_with_item(
@@ -184,7 +190,7 @@ def stream_viewed_with_item(
     Returns the final ``pid``, ``rnk``, ``partner`` and ``cnt``.
     """
     job = ViewedWithStream(spark, *replay_folders(spark, "viewed_with_stream", output))
-    return replay_facts(job, data_dir, _CLICKS, deliveries)
+    return replay_facts(job, data_dir, [_CLICKS], deliveries)
 
 
 def stream_session_baskets(
@@ -195,7 +201,7 @@ def stream_session_baskets(
     Returns ``cid``, ``first_ts``, ``last_ts``, ``view_count`` and ``item_count``.
     """
     job = VisitStream(spark, *replay_folders(spark, "visit_stream", output))
-    return replay_facts(job, data_dir, _CLICKS, deliveries)
+    return replay_facts(job, data_dir, [_CLICKS], deliveries)
 
 
 def stream_daily_top_pairs(
@@ -206,7 +212,7 @@ def stream_daily_top_pairs(
     Returns ``view_date``, ``rnk``, ``pid1``, ``pid2`` and ``users``.
     """
     job = DailyTopPairStream(spark, *replay_folders(spark, "daily_pair_stream", output))
-    return replay_facts(job, data_dir, _CLICKS, deliveries)
+    return replay_facts(job, data_dir, [_CLICKS], deliveries)
 
 
 def stream_oversize_alerts(
@@ -217,4 +223,4 @@ def stream_oversize_alerts(
     Returns ``cid``, ``window_start``, ``view_count``, and the ``pair_count`` those views would make.
     """
     job = OversizeAlertStream(spark, *replay_folders(spark, "alert_stream", output))
-    return replay_facts(job, data_dir, _CLICKS, deliveries)
+    return replay_facts(job, data_dir, [_CLICKS], deliveries)

@@ -4,26 +4,36 @@ A job watches a feed folder and keeps checkpoints, state and results in a folder
 write is tied to the number of its micro-batch, so a batch that is repeated after a stop changes nothing.
 """
 
+import logging
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from basketweave import settings
 from basketweave.functions.clock import epoch_micros, from_epoch_micros
 from basketweave.sources.incremental import Ledger, VersionedTable
 from basketweave.sources.tables import SCHEMAS, with_short_names
 from basketweave.sources.workspace import empty_table, scratch_scope, snapshot
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
-    """A Structured Streaming job that keeps one result table current."""
+    """A Structured Streaming job that keeps one result table current.
+
+    A batch takes the oldest new files, up to ``batch_bytes``. With None it takes all of them.
+    """
 
     def __init__(self, spark: SparkSession, feed: str, folder: str):
         self.spark = spark
         self.feed = str(feed)
         self.folder = str(folder)
+        self.batch_bytes: int | None = settings.BATCH_BYTES.of(spark)
 
     @abstractmethod
     def rows(self) -> DataFrame:
@@ -56,6 +66,17 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def files(self) -> DataStreamReader:
+        """A reader for the files that arrive anywhere below a folder."""
+        return self.spark.readStream.options(recursiveFileLookup=True, **self._batch_limit())
+
+    def read_feed(self, folder: str, table: str, *required: str) -> DataFrame:
+        """The Parquet files arriving below ``folder`` as a stream of an input table's rows, under short names."""
+        return with_short_names(self.files().schema(SCHEMAS[table]).parquet(folder), *required)
+
+    def _batch_limit(self) -> dict[str, int]:
+        return {} if self.batch_bytes is None else {"maxBytesPerTrigger": self.batch_bytes}
+
     def _writers(self) -> dict[str, DataStreamWriter]:
         return {"main": self.rows().writeStream.outputMode("update").foreachBatch(self._on_batch)}
 
@@ -67,6 +88,22 @@ class StreamJob(ABC):
             self.apply(adopted, step)
 
 
+@dataclass(frozen=True)
+class FactFeed:
+    """A folder of an input ``table``'s rows, which count only if loaded within ``max_delay`` of their event."""
+
+    folder: str
+    table: str
+    event_time: str
+    max_delay: timedelta
+
+    def objection(self) -> Column:
+        """Why a row doesn't count; null if it does."""
+        event, loaded = F.col(self.event_time), F.col("loaded_ts")
+        too_late = loaded - event > F.lit(self.max_delay)
+        return F.when(event.isNull(), "no_time").when(event > loaded, "too_early").when(too_late, "too_late")
+
+
 class BoundedDelayJob(StreamJob):
     """A job on a feed of fact rows that counts only rows loaded within ``max_delay`` of their event.
 
@@ -81,19 +118,17 @@ class BoundedDelayJob(StreamJob):
     def __init__(self, spark: SparkSession, feed: str, folder: str, max_delay: timedelta):
         super().__init__(spark, feed, folder)
         self.max_delay = max_delay
+        self.feeds = [FactFeed(self.feed, self.table, self.event_time, max_delay)]
 
     def timely_rows(self) -> DataFrame:
-        return read_feed(self.spark, self.feed, self.table, *self.required).where(self._objection().isNull())
-
-    def _objection(self) -> Column:
-        event, loaded = F.col(self.event_time), F.col("loaded_ts")
-        too_late = loaded - event > F.lit(self.max_delay)
-        return F.when(event.isNull(), "no_time").when(event > loaded, "too_early").when(too_late, "too_late")
+        [feed] = self.feeds
+        return self.read_feed(feed.folder, feed.table, *self.required).where(feed.objection().isNull())
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        judged = read_feed(self.spark, self.feed, self.table).withColumn("reason", self._objection())
-        refused = judged.where(F.col("reason").isNotNull()).writeStream.format("parquet")
-        return {**super()._writers(), "set_aside": refused.option("path", f"{self.folder}/set_aside")}
+        judged = [self.read_feed(feed.folder, feed.table).withColumn("reason", feed.objection()) for feed in self.feeds]
+        refused = reduce(lambda one, two: one.unionByName(two, allowMissingColumns=True), judged)
+        writer = refused.where(F.col("reason").isNotNull()).writeStream.format("parquet")
+        return {**super()._writers(), "set_aside": writer.option("path", f"{self.folder}/set_aside")}
 
 
 class SettlingJob(BoundedDelayJob):
@@ -102,7 +137,7 @@ class SettlingJob(BoundedDelayJob):
     Only the rows of open baskets are carried from batch to batch, so state doesn't grow with history.
     Unlike a watermarked aggregation, this shows open baskets in the result, and a huge one stays spread
     over the cluster. Rows equal in ``identity`` count once. Should the feed break its order and bring
-    rows for a time that is already settled, they go to the table ``out_of_order``.
+    rows for a time that is already settled, they go to the table ``out_of_order`` and their number is logged.
     """
 
     identity: tuple[str, ...]
@@ -114,22 +149,23 @@ class SettlingJob(BoundedDelayJob):
     def rows(self) -> DataFrame:
         return self.timely_rows().select(*self.identity, "loaded_ts")
 
+    def horizon(self, loaded: Column) -> Column:
+        """An aggregate of the times at which the open rows were ``loaded``: no earlier event will come."""
+        return F.max(loaded) - F.lit(self.max_delay)
+
     def apply(self, batch: DataFrame, step: int) -> None:
         schema = batch.schema.toDDL()
         carry = VersionedTable(self.spark, f"{self.folder}/open_rows", schema)
         carried = carry.read(before=step).withColumn("_carried_ts", F.col("loaded_ts"))
         new_event = F.when(F.col("_carried_ts").isNull(), F.col(self.event_time))
-
-        def horizon_of(loaded: str) -> Column:
-            return epoch_micros(F.max(loaded) - F.lit(self.max_delay))
-
+        settled = epoch_micros(self.horizon(F.col("_carried_ts")))
         merged = snapshot(
             carried.unionByName(batch, allowMissingColumns=True)
             .groupBy(*self.identity)
             .agg(F.max("loaded_ts").alias("loaded_ts"), F.max("_carried_ts").alias("_carried_ts")),
-            horizon=horizon_of("loaded_ts"),
-            settled=horizon_of("_carried_ts"),
-            disordered=epoch_micros(F.min(new_event)) < horizon_of("_carried_ts"),
+            horizon=epoch_micros(self.horizon(F.col("loaded_ts"))),
+            settled=settled,
+            disordered=epoch_micros(F.min(new_event)) < settled,
         )
         if not merged.rows:
             return
@@ -137,13 +173,8 @@ class SettlingJob(BoundedDelayJob):
         if merged.measures["disordered"]:
             stale = (epoch_micros(new_event) < merged.measures["settled"]).eqNullSafe(True)
             out_of_order = Ledger(self.spark, f"{self.folder}/out_of_order", schema)
-            out_of_order.record(step, rows.where(stale).select(batch.columns))
+            count = out_of_order.record(step, rows.where(stale).select(batch.columns)).count()
+            log.warning("%d rows came after their time was settled; they are in %s", count, out_of_order.folder.path)
             rows = rows.where(~stale)
-        horizon = from_epoch_micros(F.lit(merged.measures["horizon"]))
+        horizon = from_epoch_micros(F.lit(merged.measures["horizon"]).cast("bigint"))
         carry.commit(step, self.settle(rows.select(batch.columns), horizon, step).select(batch.columns))
-
-
-def read_feed(spark: SparkSession, feed: str, table: str, *required: str) -> DataFrame:
-    """The Parquet files arriving below ``feed`` as a stream of an input table's rows, under short names."""
-    files = spark.readStream.schema(SCHEMAS[table]).parquet(feed, recursiveFileLookup=True)
-    return with_short_names(files, *required)

@@ -1,24 +1,30 @@
 """Replaying a stored table through a streaming job, to build up its state from history."""
 
 import itertools
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketweave import settings
 from basketweave.functions.clock import epoch_micros
 from basketweave.sources.folders import Folder
 from basketweave.sources.results import write_parquet
 from basketweave.sources.tables import read_table
 from basketweave.sources.text_files import write_line_files
-from basketweave.sources.workspace import fresh_path
+from basketweave.sources.workspace import fresh_path, snapshot
 from basketweave.streaming.jobs import StreamJob
 
 DELIVERIES = 3
 
 _LOAD_TIMES = {"store_sales": "ss_loaded_ts", "web_clickstreams": "wcs_loaded_ts"}
 
-# Left in a complete delivery, followed by the last position that it covers.
+# No stream reads these, and they are most of their table's bytes.
+_UNUSED_COLUMNS = ("wcs_referrer",)
+
+# Left in the feed for each complete delivery, followed by the last position that it covers.
 _DELIVERED = "_DELIVERED_UP_TO_"
 
 
@@ -28,40 +34,57 @@ def replay_folders(spark: SparkSession, label: str, output: str | None) -> tuple
     return f"{folder}/feed", folder
 
 
-def replay_facts(job: StreamJob, data_dir: str | None, table: str, deliveries: int) -> DataFrame:
-    """Feed a fact table to ``job`` in the order it was loaded, and return the job's result."""
-    loaded = epoch_micros(F.col(_LOAD_TIMES[table]))
-    return _replay(job, read_table(job.spark, data_dir, table), loaded, write_parquet, deliveries)
+def replay_facts(job: StreamJob, data_dir: str | None, tables: Sequence[str], deliveries: int) -> DataFrame:
+    """Feed fact tables to ``job`` in the order they were loaded, each in a subfolder, and return the job's result."""
+    facts = {table: read_table(job.spark, data_dir, table).drop(*_UNUSED_COLUMNS) for table in tables}
+    rows = reduce(lambda one, two: one.unionByName(two, allowMissingColumns=True), facts.values())
+
+    def write(share: DataFrame, name: str) -> None:
+        for table, whole in facts.items():
+            own = share.where(F.col(_LOAD_TIMES[table]).isNotNull()).select(whole.columns)
+            write_parquet(own, f"{job.feed}/{table}/{name}")
+
+    return _replay(job, rows, epoch_micros(F.coalesce(*[_LOAD_TIMES[table] for table in tables])), write, deliveries)
 
 
 def replay_files(job: StreamJob, data_dir: str | None, deliveries: int) -> DataFrame:
     """Feed the text files archived in ``keyed_lines`` to ``job`` by ascending id, and return its result."""
-    lines = read_table(job.spark, data_dir, "keyed_lines")
-    return _replay(job, lines, F.col("file_id"), write_line_files, deliveries)
+
+    def write(share: DataFrame, name: str) -> None:
+        write_line_files(share, f"{job.feed}/{name}")
+
+    return _replay(job, read_table(job.spark, data_dir, "keyed_lines"), F.col("file_id"), write, deliveries)
 
 
 def _replay(
-    job: StreamJob, rows: DataFrame, position: Column, write: Callable[[DataFrame, str], object], deliveries: int
+    job: StreamJob, rows: DataFrame, position: Column, write: Callable[[DataFrame, str], None], deliveries: int
 ) -> DataFrame:
     """Deliver equal shares of the rows in order of ``position``; the job resumes from its checkpoint after each.
 
-    A second replay into the same feed goes on behind the last complete delivery. So it finishes a
-    stopped replay, and later brings in what the table has gained since.
+    There are at least ``deliveries``, and more if one would exceed the bytes of a batch. A second replay into
+    the same feed goes on behind the last complete delivery. So it finishes a stopped replay, and later brings in
+    what the table has gained since.
     """
     if deliveries < 1:
         raise ValueError(f"a replay needs at least one delivery, got {deliveries}")
-    feed = Folder(job.spark, job.feed)
-    reached = [int(path.rpartition(_DELIVERED)[2]) for path in feed.glob(f"*/{_DELIVERED}*")]
+    # The files of one delivery are in no order, so a batch must take all of them.
+    job.batch_bytes = None
+    feed, at = Folder(job.spark, job.feed), F.col("_position")
+    reached = [int(path.rpartition(_DELIVERED)[2]) for path in feed.glob(f"{_DELIVERED}*")]
     pending = rows.where(position > max(reached)) if reached else rows
-    quantiles = F.percentile_approx(position, [part / deliveries for part in range(deliveries)], 100 * deliveries)
-    first, last, starts = pending.agg(F.min(position), F.max(position), quantiles).first()
-    if first is not None:
-        cuts = sorted({first, *(start for start in starts if first < start <= last), last + 1})
+    # Sorted files let each delivery skip the pages of all others.
+    in_order = pending.withColumn("_position", position).sortWithinPartitions(at)
+    staged = snapshot(in_order, first=F.min(at), last=F.max(at))
+    if staged.rows:
+        shares = max(deliveries, math.ceil(staged.folder.size_in_bytes() / settings.BATCH_BYTES.of(rows)))
+        quantiles = F.percentile_approx(at, [part / shares for part in range(shares)], 100 * shares)
+        starts = staged.frame.agg(quantiles).first()[0]
+        cuts = sorted({staged.measures["first"], *starts, staged.measures["last"] + 1})
         for number, (start, end) in enumerate(itertools.pairwise(cuts), len(reached)):
-            delivery = feed.child(f"delivery-{number:05d}")
-            write(rows.where(position.between(start, end - 1)), delivery.path)
-            delivery.mark(f"{_DELIVERED}{end - 1}")
+            write(staged.frame.where(at.between(start, end - 1)), f"delivery-{number:05d}")
+            feed.mark(f"{_DELIVERED}{end - 1}")
             job.run()
     elif reached:
         job.run()
+    staged.release()
     return job.result()

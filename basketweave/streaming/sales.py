@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.ordering import in_text_order
 from basketweave.operators.baskets import row_baskets
-from basketweave.operators.groups import GROUP_ROWS
+from basketweave.operators.groups import GROUP_ROWS, thin_out
 from basketweave.operators.pair_counts import add_up, add_wide_baskets
 from basketweave.operators.wide_baskets import WideBaskets
-from basketweave.sources.incremental import Ledger, VersionedTable
+from basketweave.sources.incremental import GrowingTable, combined_by
+from basketweave.sources.workspace import materialize
 from basketweave.streaming.jobs import SettlingJob
 from basketweave.streaming.replay import DELIVERIES, replay_facts, replay_folders
 
@@ -18,8 +19,9 @@ from basketweave.streaming.replay import DELIVERIES, replay_facts, replay_folder
 class StorePairStream(SettlingJob):
     """Counts the pairs on each ticket and date of sale, while lines arrive split, late or twice.
 
-    ``totals`` has two counts per pair: from settled baskets, which only grows, and from open ones, which
-    every batch replaces. Settled baskets that are too wide to list are kept as cells in ``wide_baskets``.
+    ``totals`` has the counts of settled baskets, but for those too wide to list, which are kept as cells in
+    ``wide_baskets``. Counts only grow, so a batch looks up just the pairs that its open baskets make, and adds
+    those that are frequent to the result. Only a batch with a wide basket looks at all totals.
     """
 
     table = "store_sales"
@@ -33,32 +35,36 @@ class StorePairStream(SettlingJob):
         super().__init__(spark, feed, folder, timedelta(hours=delay_hours))
         self.count_greater = count_greater
         cell = f"ticket bigint, day date, {GROUP_ROWS} bigint, item bigint, copies bigint"
-        self.wide_baskets = Ledger(spark, f"{folder}/wide_baskets", cell)
-        self.totals = VersionedTable(spark, f"{folder}/totals", "low bigint, high bigint, settled bigint, open bigint")
-        self.frequent = VersionedTable(spark, f"{folder}/result", "pid1 bigint, pid2 bigint, cnt bigint")
+        self.wide_baskets = GrowingTable(spark, f"{folder}/wide_baskets", cell, ["item"])
+        counts, pair = "low bigint, high bigint, cnt bigint", ["low", "high"]
+        self.totals = GrowingTable(spark, f"{folder}/totals", counts, pair, combined_by(F.sum, *pair))
+        self.frequent = GrowingTable(spark, f"{folder}/result", counts, pair, combined_by(F.max, *pair))
 
     def settle(self, rows: DataFrame, horizon: Column, step: int) -> DataFrame:
         lines = rows.withColumn("day", F.to_date("sold_ts"))
         is_open = F.col("day") >= F.to_date(horizon)
         baskets = row_baskets(lines, ["ticket", "day"])
 
-        shares = {"settled": (~is_open).cast("bigint"), "open": is_open.cast("bigint")}
-        pairs = baskets.only_narrow().pairs().withColumns(shares).select("low", "high", *shares)
-        earlier = self.totals.read(before=step).withColumn("open", F.lit(0))
-        totals = self.totals.commit(step, add_up(earlier, pairs, by=["low", "high"]))
-        counts = totals.select("low", "high", (F.col("settled") + F.col("open")).alias("cnt"))
+        made = [F.count_if(~is_open).alias("settled"), F.count("*").alias("cnt")]
+        touched = self.totals.touching(baskets.only_narrow().pairs().groupBy("low", "high").agg(*made))
+        cells = self.wide_baskets.read(before=step)
+        if baskets.wide is None:
+            earlier = self.totals.around(touched, before=step)
+        else:
+            earlier, cells = self.totals.read(before=step), cells.unionByName(baskets.wide)
+        counts = add_up(earlier, touched.frame.drop("settled"), by=["low", "high"])
+        if baskets.wide is not None or self.wide_baskets.last_step() is not None:
+            wide = WideBaskets(materialize(thin_out(cells, lines, "item")), baskets.keys)
+            counts = add_wide_baskets(counts, wide, self.count_greater + 1)
 
-        if baskets.wide is not None or self.wide_baskets.folder.exists():
-            cells = self.wide_baskets.read(up_to=step - 1).drop("step")
-            if baskets.wide is not None:
-                self.wide_baskets.record(step, baskets.wide.where(~is_open))
-                cells = cells.unionByName(baskets.wide)
-            counts = add_wide_baskets(counts, WideBaskets(cells, baskets.keys), self.count_greater + 1)
-        self.frequent.commit(step, in_text_order(counts.where(F.col("cnt") > self.count_greater)))
+        self.frequent.add(step, counts.where(F.col("cnt") > self.count_greater))
+        self.totals.add(step, touched.frame.where("settled > 0").select("low", "high", F.col("settled").alias("cnt")))
+        if baskets.wide is not None:
+            self.wide_baskets.add(step, baskets.wide.where(~is_open))
         return lines.where(is_open)
 
     def result(self) -> DataFrame:
-        return self.frequent.read()
+        return in_text_order(self.frequent.read())
 
 
 def stream_store_pair_counts(
@@ -69,4 +75,4 @@ def stream_store_pair_counts(
     Returns the final ``pid1``, ``pid2`` and ``cnt``.
     """
     job = StorePairStream(spark, *replay_folders(spark, "store_pair_stream", output))
-    return replay_facts(job, data_dir, job.table, deliveries)
+    return replay_facts(job, data_dir, [job.table], deliveries)

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from basketweave.functions.caps import Overflow, PairCap
 from basketweave.functions.ordering import in_text_order
 from basketweave.operators.keyed_text import parse_lenient
-from basketweave.operators.pair_counts import add_up
 from basketweave.operators.runs import run_baskets
-from basketweave.sources.incremental import VersionedTable
+from basketweave.sources.incremental import GrowingTable, combined_by
 from basketweave.sources.text_files import in_reading_order, with_origin
 from basketweave.streaming.jobs import StreamJob
 from basketweave.streaming.replay import DELIVERIES, replay_files, replay_folders
@@ -24,10 +23,11 @@ class KeyedTextStream(StreamJob):
     def __init__(self, spark: SparkSession, feed: str, folder: str, *, item_set_max: int = 45):
         super().__init__(spark, feed, folder)
         self.cap = PairCap(item_set_max, Overflow.WRAP)
-        self.totals = VersionedTable(spark, f"{folder}/result", "x string, y string, cnt bigint, file_count bigint")
+        schema = "x string, y string, cnt bigint, file_count bigint"
+        self.totals = GrowingTable(spark, f"{folder}/result", schema, ["x", "y"], combined_by(F.sum, "x", "y"))
 
     def rows(self) -> DataFrame:
-        return with_origin(self.spark.readStream.text(self.feed, recursiveFileLookup=True))
+        return with_origin(self.files().text(self.feed))
 
     def apply(self, batch: DataFrame, step: int) -> None:
         records = parse_lenient(in_reading_order(batch)).where("is_record")
@@ -37,7 +37,7 @@ class KeyedTextStream(StreamJob):
             .groupBy("low", "high")
             .agg(F.sum("weight").alias("cnt"), F.count_distinct("file_key").alias("file_count"))
         )
-        self.totals.commit(step, add_up(self.totals.read(before=step), in_text_order(counts, "x", "y"), by=["x", "y"]))
+        self.totals.add(step, in_text_order(counts, "x", "y"))
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -82,7 +82,32 @@ def test_loads_insert_update_and_delete_pairs_and_count_only_once(spark, tmp_pat
     assert data_files(tmp_path / "out") == written
 
 
-@pytest.mark.parametrize("call", [2, 4, 6])
+def test_a_run_in_the_middle_of_a_month_loses_no_row(spark, tmp_path):
+    days = [datetime(2024, 1, 5), datetime(2024, 1, 25), datetime(2024, 2, 2)]
+    sales = [sale(ticket, item, loaded=day) for ticket, day in enumerate(days) for item in (1, 2)]
+    upsert(spark, tmp_path, sales[:2])
+    assert upsert(spark, tmp_path, sales) == {(1, 2, 3, date(2024, 2, 1)): 1}
+
+
+def test_a_change_that_the_rest_of_its_month_undoes_is_no_change(spark, tmp_path):
+    later = [(*line[:-1], datetime(2024, 3, 20)) for line in LOADS[6:]]
+    assert (10, 9) not in {row[:2] for row in upsert(spark, tmp_path, LOADS[:6])}
+    assert upsert(spark, tmp_path, LOADS[:6] + later) == MERGED
+
+
+def test_an_edited_request_is_served_again(spark, tmp_path):
+    def serve(*thresholds):
+        requests = [(run, "store", [1], [1], None, 45, threshold, None) for run, threshold in enumerate(thresholds)]
+        tables = {"store_sales": [sale(1, 7)] * 3, "item": [(7, 1, "", "", None)], "run_settings": requests}
+        return bag(store_pairs_per_run(spark, write_tables(tmp_path / "data", **tables), output=str(tmp_path / "out")))
+
+    assert serve(0, 0, 3) == {(0, 7, 7, 3): 1, (1, 7, 7, 3): 1}
+    untouched = data_files(tmp_path, "run_id=0")
+    assert serve(0, 3, 0) == {(0, 7, 7, 3): 1, (2, 7, 7, 3): 1}
+    assert untouched == data_files(tmp_path, "run_id=0")
+
+
+@pytest.mark.parametrize("call", [1, 2, 3, 4])
 def test_an_upsert_goes_on_with_the_first_unfinished_load(spark, tmp_path, call):
     with stopped_at(Folder, "mark", call):
         upsert(spark, tmp_path, LOADS)

@@ -2,9 +2,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from basketweave import settings
 from basketweave.catalog import plain_sql
 from basketweave.sources.folders import Folder
-from basketweave.streaming import clicks, sales, text
+from basketweave.streaming import attribution, clicks, sales, text
 from tests.support.faults import stopped_at
 from tests.support.tables import NOON, ask, assert_same_rows, bag, sale, tuples, view, write_table
 
@@ -15,6 +16,7 @@ REPLAYS = [
     clicks.stream_oversize_alerts,
     sales.stream_store_pair_counts,
     text.stream_keyed_text_pairs,
+    attribution.stream_sales_attribution,
 ]
 
 
@@ -66,7 +68,7 @@ def test_a_late_view_joins_two_visits(spark, folders, deliver):
     assert deliver(job, late) == [(1, NOON, at(hours=1), 3, 2)]
 
 
-def test_rows_outside_the_delay_or_the_feeds_order_are_set_aside(spark, folders, deliver):
+def test_rows_outside_the_delay_or_the_feeds_order_are_set_aside(spark, folders, deliver, caplog):
     job = clicks.VisitStream(spark, *folders)
     untimely = [view(2, 5, at(hours=-25), NOON), view(3, 5, at(seconds=1), NOON), view(4, 5, None)]
     visits = deliver(job, [view(1, 5), *untimely, view(1, 5, at(days=3))])
@@ -76,6 +78,7 @@ def test_rows_outside_the_delay_or_the_feeds_order_are_set_aside(spark, folders,
 
     assert deliver(job, [view(1, 6, at(minutes=1))]) == visits
     assert bag(spark.read.parquet(f"{job.folder}/out_of_order").select("viewer", "item")) == {(1, 6): 1}
+    assert "1 rows came after their time was settled" in caplog.text
 
 
 def test_a_user_who_outgrows_the_cap_is_withdrawn_for_good(spark, folders, deliver):
@@ -120,3 +123,46 @@ def test_a_running_job_picks_up_new_files(spark, folders, tmp_path):
             assert tuples(job.result()) == [("a", "b", 2 * number, number)]
     finally:
         query.stop()
+
+
+def test_batches_are_bounded_by_bytes_in_live_feeds_and_in_replays(spark, shop_dir, folders, tmp_path):
+    def batches(folder):
+        return len(list(folder.glob("checkpoints/main/commits/[0-9]*")))
+
+    session = spark.newSession()
+    session.conf.set(settings.BATCH_BYTES.key, 20_000)
+    (tmp_path / "feed").mkdir()
+    for number in range(3):
+        (tmp_path / "feed" / f"{number}.txt").write_text("1\ta\n1\tb\n" + " " * 9000)
+    job = text.KeyedTextStream(session, *folders)
+    job.run()
+    assert tuples(job.result()) == [("a", "b", 3, 3)] and batches(tmp_path / "job") == 2
+
+    replayed = clicks.stream_oversize_alerts(session, shop_dir, output=str(tmp_path / "replay"), deliveries=1)
+    assert_same_rows(replayed.toArrow(), ask(shop_dir, plain_sql(clicks.stream_oversize_alerts)))
+    assert batches(tmp_path / "replay") > 1
+
+
+def test_a_one_line_batch_leaves_the_stored_totals_untouched(spark, folders, deliver, tmp_path):
+    job = sales.StorePairStream(spark, *folders, count_greater=0)
+    for month in (0, 1):
+        deliver(job, [sale(month, item, sold=at(days=30 * month)) for item in range(40)], "store_sales")
+    stored = {path: path.stat().st_mtime_ns for path in tmp_path.glob("job/totals/level-1/part-*")}
+    assert len(deliver(job, [sale(1, 40, sold=at(days=30))], "store_sales")) == 41 * 40 // 2
+    assert stored and all(path.stat().st_mtime_ns == written for path, written in stored.items())
+    assert spark.read.parquet(f"{job.folder}/totals/level-0").isEmpty()
+
+
+def test_a_purchase_waits_for_a_click_feed_that_lags_behind(spark, folders, tmp_path):
+    bought = [sale(1, 5, customer=1), sale(2, 6, customer=1, sold=at(days=60))]
+    write_table(tmp_path / "feed" / "store_sales" / "0.parquet", "store_sales", bought)
+    (tmp_path / "feed" / "web_clickstreams").mkdir()
+    job = attribution.AttributionStream(spark, *folders)
+    job.run()
+    assert sorted(tuples(job.result())) == [(1, 5, NOON, 0, None), (1, 6, at(days=60), 0, None)]
+
+    times = [at(hours=-168, microseconds=-1), at(hours=-168), *[at(microseconds=-1)] * 2, NOON, at(days=9)]
+    views = [view(1, 5, time) for time in times]
+    write_table(tmp_path / "feed" / "web_clickstreams" / "0.parquet", "web_clickstreams", views)
+    job.run()
+    assert sorted(tuples(job.result())) == [(1, 5, NOON, 2, at(microseconds=-1)), (1, 6, at(days=60), 0, None)]
