@@ -33,10 +33,15 @@ def run_baskets(records: DataFrame, file: Sequence[str], cap: PairCap) -> Basket
     """One basket of values for each run, cut down by ``cap``."""
     if cap.largest_basket is None:
         raise ValueError("runs need an overflow rule that limits their size")
+    return baskets_of_runs(gather_runs(records, file, cap.largest_basket), file, cap)
+
+
+def baskets_of_runs(runs: DataFrame, file: Sequence[str], cap: PairCap) -> Baskets:
+    """:func:`run_baskets` for runs that are gathered already, with as many values as ``cap`` can keep."""
     kept = cap.rows_kept(F.col("lines")).cast("int")
-    runs = gather_runs(records, file, cap.largest_basket).where(kept > 0)
     keys = [*file, "block", "place"]
-    return listed_baskets(runs.select(*keys, F.slice("values", 1, kept).alias("items")), keys, cap.largest_basket)
+    lists = runs.where(kept > 0).select(*keys, F.slice("values", 1, kept).alias("items"))
+    return listed_baskets(lists, keys, cap.largest_basket)
 
 
 def _pieces(records: DataFrame, file: Sequence[str], keep: int) -> DataFrame:

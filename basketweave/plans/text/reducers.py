@@ -1,9 +1,10 @@
 """The basket reducers: files of key-tab-value lines in, files of value pairs out.
 
-Each writes its pairs as lines ``x<TAB>y`` to ``<output>/pairs`` and returns them together with their
-origin. What a reducer refuses is listed in the Parquet table ``<output>/rejected``.
+Each reads its input once, writes its pairs as lines ``x<TAB>y`` to ``<output>/pairs`` and returns them together
+with their origin. What a reducer refuses is listed in the Parquet table ``<output>/rejected``.
 """
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,16 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.caps import DEFAULT_ITEM_SET_MAX, Overflow, PairCap
 from basketweave.functions.ordering import in_text_order
+from basketweave.functions.text import TAB, after_first_field, first_field
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.capping import capped_baskets
 from basketweave.operators.keyed_text import parse_lenient, parse_numbered, parse_strict
-from basketweave.operators.runs import run_baskets
+from basketweave.operators.runs import baskets_of_runs, gather_runs, run_baskets
 from basketweave.operators.sequencing import repeat_rows
 from basketweave.sources.results import write_parquet
 from basketweave.sources.tables import read_table
 from basketweave.sources.text_files import find_lines, read_lines, write_line_files, write_tab_separated
-from basketweave.sources.workspace import fresh_path, scratch_folder, snapshot
+from basketweave.sources.workspace import broadcast_if_few, fresh_path, materialize, scratch_folder, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -48,16 +50,21 @@ def reduce_files_strictly(
     """
     cap = PairCap(item_set_max, Overflow.OMIT_PLUS_ONE)
     lines = parse_strict(read_lines(spark, source))
-    failures = snapshot(
-        find_lines(lines, ~F.col("is_record"))
-        .groupBy("file_id", "file_path")
-        .agg(F.min("line_no").alias("line_no"), F.min_by("raw_line", "line_no").alias("raw_line"))
-    )
-    write_parquet(failures.frame, f"{output}/rejected")
+    # No key holds a tab, so a malformed line can travel among the runs as one, with its path and its text.
+    key = F.when(F.col("is_record"), F.col("rec_key")).otherwise(F.concat_ws(TAB, "file_path", "raw_line"))
+    runs = gather_runs(lines.withColumn("rec_key", key), _FILE, cap.largest_basket)
+    place, malformed = F.struct("block", "place"), runs.where(F.col("rec_key").contains(TAB))
+    failures = snapshot(malformed.groupBy("file_key").agg(F.min(F.struct(place.alias("at"), "rec_key")).alias("bad")))
+
+    line_no = (F.sum(F.when(place < F.col("bad.at"), F.col("lines")).otherwise(0)) + 1).alias("line_no")
+    path, line = first_field(F.col("bad.rec_key")), after_first_field(F.col("bad.rec_key"))
+    numbered = runs.join(failures.lookup(), "file_key").groupBy("file_id", "bad").agg(line_no)
+    refused = numbered.select("file_id", path.alias("file_path"), "line_no", line.alias("raw_line"))
+    write_parquet(refused, f"{output}/rejected")
     if failures.rows:
         log.warning("%d files were refused; their first bad lines are in %s/rejected", failures.rows, output)
-    records = lines.join(failures.lookup().select("file_path"), "file_path", "left_anti")
-    return _write_pairs(run_baskets(records, _FILE, cap), "file_id", output)
+    sound = runs.join(failures.lookup(), "file_key", "left_anti")
+    return _write_pairs(baskets_of_runs(sound, _FILE, cap), "file_id", output)
 
 
 def reduce_files_by_number(
@@ -69,13 +76,21 @@ def reduce_files_by_number(
     Returns ``basket_key``, ``x`` and ``y``.
     """
     cap = PairCap(item_set_max, Overflow.WRAP)
-    lines = parse_numbered(read_lines(spark, source))
-    rejected = write_parquet(find_lines(lines, ~F.col("is_record")), f"{output}/rejected").count()
-    if rejected:
-        log.warning("%d lines were not accepted; they are in %s/rejected", rejected, output)
-    records = lines.where("is_record").withColumnsRenamed({"rec_key": "basket_key", "rec_value": "item"})
-    baskets = capped_baskets(records, ["basket_key"], cap, arrival=["file_id", "file_path", "block", "place"])
-    return _write_pairs(baskets.without_singles().stored(), "basket_key", output)
+    parsed = parse_numbered(read_lines(spark, source))
+    parsed = parsed.withColumn("raw_line", F.when(~F.col("is_record"), F.col("raw_line")))
+    # The files are no more than Spark has already listed in order to read them.
+    files = F.sort_array(F.collect_set(F.struct("file_id", "file_path", "file_key")))["file_key"]
+    lines = snapshot(parsed, rejected=F.count("raw_line"), files=files)
+    write_parquet(find_lines(lines.frame, ~F.col("is_record")), f"{output}/rejected")
+    if lines.measures["rejected"]:
+        log.warning("%d lines were not accepted; they are in %s/rejected", lines.measures["rejected"], output)
+
+    in_order = F.from_json(F.lit(json.dumps(lines.measures["files"])), "array<bigint>")
+    ranks = spark.range(1, numPartitions=1).select(F.posexplode(in_order).alias("file_rank", "file_key"))
+    records = lines.frame.where("is_record").join(broadcast_if_few(ranks, len(lines.measures["files"])), "file_key")
+    records = records.withColumnsRenamed({"rec_key": "basket_key", "rec_value": "item"})
+    baskets = capped_baskets(records, ["basket_key"], cap, arrival=["file_rank", "block", "place"])
+    return _write_pairs(baskets, "basket_key", output)
 
 
 def reduce_keyed_text(
@@ -120,6 +135,6 @@ def _write_pairs(baskets: Baskets, origin: str, output: str) -> DataFrame:
     pairs = baskets.pairs()
     if baskets.wide is not None:
         pairs = repeat_rows(pairs, F.col("weight"))
-    pairs = in_text_order(pairs.select(origin, "low", "high"), "x", "y")
+    pairs = materialize(in_text_order(pairs.select(origin, "low", "high"), "x", "y"))
     write_tab_separated(pairs.select("x", "y"), f"{output}/pairs")
     return pairs

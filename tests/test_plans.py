@@ -6,13 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketweave.functions.caps import Overflow, PairCap
+from basketweave.operators.baskets import item_sets
+from basketweave.operators.incidence import Incidence
 from basketweave.operators.recommend import best_partners_of_owned
 from basketweave.operators.sequencing import with_positions
 from basketweave.plans.inputs import chosen_lines
 from basketweave.plans.reports.store import sold_together, store_pairs_omit_oversize
 from basketweave.plans.reports.web import viewed_together
 from basketweave.plans.shaping.baskets import sql_customer_pairs
+from basketweave.plans.text import reducers
 from basketweave.sources.tables import page_views, products, sale_lines
+from basketweave.sources.text_files import read_lines
 
 CUT_BEFORE_SHUFFLE = re.compile(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial")
 
@@ -64,3 +68,29 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark):
     copies = session.range(40_000).select(F.lit(1).alias("key"), F.lit(7).alias("value"))
     per_task = with_positions(copies, ["key"], ["value"]).groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < 25_000
+
+
+@pytest.mark.parametrize("name", ["reduce_files", "reduce_files_strictly", "reduce_files_by_number"])
+def test_a_reducer_reads_each_line_once_and_makes_its_pairs_once(spark, tmp_path, monkeypatch, plan_of, name):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "good.txt").write_text("1\ta\n1\tb\n")
+    (tmp_path / "in" / "bad.txt").write_text("2\ta\nno tab\n")
+    lines = read_lines(spark, str(tmp_path / "in"))
+    monkeypatch.setattr(reducers, "read_lines", lambda *_: lines.mapInArrow(counting, lines.schema))
+    pairs = getattr(reducers, name)(spark, "", str(tmp_path / "out"))
+    assert (pairs.count(), read.value) == (1, 4) and "Generate" not in plan_of(pairs)
+
+
+def test_the_entries_of_a_best_seller_are_not_shuffled_by_item(cramped, plan_of):
+    rows = cramped.range(60).selectExpr("id DIV 2 AS key", "if(id % 2 = 0, 0, id) AS item")
+    with Incidence(item_sets(rows, ["key"])) as incidence:
+        sums = incidence.exchange(incidence.items.frame, {"total": F.sum("baskets")})
+        assert re.search("BroadcastHashJoin .*LeftAnti", plan_of(sums)) and "ShuffledHashJoin" not in plan_of(sums)
+        assert dict(sums.collect()) == {0: 30 * 31} | dict.fromkeys(range(1, 60, 2), 31)
