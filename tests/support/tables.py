@@ -69,8 +69,8 @@ def bag(table: DataFrame | pa.Table) -> Counter:
 
 
 def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
-    """Equal columns and rows in any order, with floating-point values equal up to rounding."""
-    assert sorted(found.column_names) == sorted(expected.column_names)
+    """Equal column names in equal order, and equal rows in any order, with floats equal up to rounding."""
+    assert found.column_names == expected.column_names
     inexact = [field.name for field in found.schema if pa.types.is_floating(field.type)]
     exact = [name for name in found.column_names if name not in inexact]
     assert bag(found.select(exact)) == bag(expected.select(exact))

@@ -1,8 +1,11 @@
 """Every job returns the rows of the brute-force SQL that lies beside it, whatever plan it takes."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from basketweave.catalog import all_jobs, plain_sql
 from tests.support.tables import ask, assert_same_rows
@@ -10,6 +13,10 @@ from tests.support.tables import ask, assert_same_rows
 JOBS = all_jobs()
 STATED = sorted(name for name, job in JOBS.items() if plain_sql(job))
 
+# The names, order and types of each job's columns, which its users rely on.
+COLUMNS_FILE = Path(__file__).parent / "support" / "result_columns.txt"
+COLUMNS = dict(line.split(": ") for line in COLUMNS_FILE.read_text().splitlines())
+
 
 def run_selected(request, session, data_dir):
     """Jobs on small tables spend their time planning, so those of the selected tests run side by side."""
@@ -49,6 +56,8 @@ def test_on_odd_rows_along_the_paths_for_skew(name, on_shop, shop_dir):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_on_empty_tables(name, on_nothing, empty_dir):
     found = on_nothing[name].result()
+    schema = from_arrow_schema(found.schema, prefer_timestamp_ntz=True)
+    assert schema.simpleString() == StructType.fromDDL(COLUMNS[name]).simpleString()
     if name in STATED:
         assert_same_rows(found, ask(empty_dir, plain_sql(JOBS[name])))
     else:
