@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.llm.slabs import Answer, Entries, Slabs
-from basketweave.llm.steps import IDENTITY, identity, join_salted, join_stored, same_document, store, without_documents
+from basketweave.llm.steps import IDENTITY, identity, join_stored, same_document, store, without_documents
 from basketweave.llm.words import Words, enumerate_groups, fingerprint_runs, group_sums, offsets_of, pack, scramble
 from basketweave.operators.graphs import connected_components
+from basketweave.operators.groups import join_salted
 from basketweave.sources.workspace import Snapshot
 
 # A shingle's place in the global order is the bit length of its frequency, followed by so many bits of its hash.
@@ -189,7 +190,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     if not surplus.measures["repeated"]:
         return kept
     repeated = store(surplus.frame.where("is_first")).lookup()
-    return kept.union(docs.join(repeated, same_document(docs, repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
+    copies = docs.join(repeated, same_document(docs, repeated), "left_semi")
+    return kept.union(copies.dropDuplicates(["doc_id", "text"]))
 
 
 def _shingles(docs: pa.RecordBatch, length: int) -> tuple[Entries, np.ndarray]:

@@ -61,7 +61,8 @@ def fit_quality_model(
         bags = examples.select(*IDENTITY, "label", F.arrow_udf(describe, "binary")("text").alias("bag")).toArrow()
     bags = bags.sort_by([(column, "ascending") for column in IDENTITY])
     values, offsets = unpack(bags["bag"], np.float32)
-    return GatedAttention.fit(values.reshape(-1, _FEATURES), offsets // _FEATURES, bags["label"].to_numpy(), steps, seed)
+    passages, bounds = values.reshape(-1, _FEATURES), offsets // _FEATURES
+    return GatedAttention.fit(passages, bounds, bags["label"].to_numpy(), steps, seed)
 
 
 def score_quality(docs: DataFrame, model: GatedAttention) -> DataFrame:

@@ -108,7 +108,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being good, learned from three quarters of the labels; from 0.7 on it counts as good."""
+    """Each document's chance of being good, learned from three quarters of the labels. It passes from 0.7 on."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     model = fit_quality_model(docs, labels.where(~_held_out(folds=4)).select("doc_id", F.col("quality").alias("label")))
     return score_quality(docs, model).select(

@@ -102,8 +102,8 @@ class Slabs:
             answers = [Answer(unpack(packed, np.int64)[0], buckets) for packed in changes]
             return pa.table(list(verdicts(_documents(slab["docs"][0]), *answers)), schema=output)
 
-        labelled = [tallies[part].frame.select("slab", "bucket", "changes", F.lit(part).alias("part")) for part in parts]
-        answered = reduce(DataFrame.union, labelled).groupBy("slab")
+        labelled = [tallies[part].frame.withColumn("part", F.lit(part)) for part in parts]
+        answered = reduce(DataFrame.union, labelled).select("slab", "part", "bucket", "changes").groupBy("slab")
         return self._stored.frame.groupBy("slab").cogroup(answered).applyInArrow(judge_slab, schema)
 
     def release(self) -> None:

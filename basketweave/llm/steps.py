@@ -6,8 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketweave import settings
-from basketweave.operators.groups import join_groups
+from basketweave.operators.groups import join_groups, join_salted
 from basketweave.sources.workspace import Snapshot, snapshot
 
 # What tells documents apart even where ids are null or used twice.
@@ -62,19 +61,6 @@ def without_documents(docs: DataFrame, unwanted: Snapshot) -> DataFrame:
     return docs.join(notes, same_document(docs, notes), "left_anti")
 
 
-def join_salted(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], keys_from: DataFrame | None = None
-) -> DataFrame:
-    """An inner join in which the ``rows`` of one key are spread over all tasks by their columns ``spread_by``.
-
-    A row of ``table`` is copied only to the salts at which its key occurs, so rare keys cost nothing extra.
-    Those are read from ``keys_from``, if that is cheaper than ``rows``. Null matches null.
-    """
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(settings.SHUFFLE_PARTITIONS.of(rows))).alias("_salt")
-    copies = join_groups((keys_from or rows).select(*on, salt).distinct(), table, on)
-    return join_groups(rows.select("*", salt), copies, [*on, "_salt"]).drop("_salt")
-
-
 def join_stored(rows: DataFrame, table: Snapshot, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """An inner join to a table that is broadcast if it is small, and otherwise salted. Null matches null."""
     if table.is_small():

@@ -71,18 +71,17 @@ def mine_url_rules(
     Rows without a verdict are no labels, and a URL counts once per verdict. Without labels there are no rules.
     """
     distinct = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict").distinct()
-    examples = store(
-        distinct.select(F.monotonically_increasing_id().alias("example"), "verdict", _url_tokens()),
-        blocked=F.avg((F.col("verdict") == BLOCK).cast("double")),
-    )
+    numbered = distinct.select(F.monotonically_increasing_id().alias("example"), "verdict", _url_tokens())
+    blocked = F.avg((F.col("verdict") == BLOCK).cast("double"))
+    examples = store(numbered, blocked=blocked)
     if not examples.rows:
         return empty_table(labelled.sparkSession, _RULES)
 
     # The verdict travels as one more token, so that it can end a rule and keeps a URL without frequent tokens.
-    items = examples.frame.select("example", "verdict", F.explode(F.array_append("tokens", F.col("verdict"))).alias("token"))
+    items = examples.frame.withColumn("token", F.explode(F.array_append("tokens", F.col("verdict")))).drop("tokens")
     is_verdict = F.col("token").isin(ALLOW, BLOCK)
-    tilt = F.abs(F.avg((F.col("verdict") == BLOCK).cast("double")) - examples.measures["blocked"])
-    counted = items.groupBy("token").agg(F.count("*").alias("urls"), F.when(is_verdict, 2).otherwise(tilt).alias("tilt"))
+    tilt = F.when(is_verdict, 2).otherwise(F.abs(blocked - examples.measures["blocked"]))
+    counted = items.groupBy("token").agg(F.count("*").alias("urls"), tilt.alias("tilt"))
     frequent = store(counted.where(is_verdict | (F.col("urls") >= min_support * examples.rows)))
     telling = F.sort_array(F.collect_list(F.struct("tilt", "urls", "token")), asc=False)["token"]
     grouped = join_stored(items, frequent, ["token"], ["example"]).groupBy("example")

@@ -33,6 +33,7 @@ from basketweave.sources.folders import Folder
 _DICTIONARY_MAGIC = 0x184D2A5D
 _SKIPPABLE_HEADER = "<II"
 
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 # Printable ASCII stays as it is in a target URI; spaces, control characters and the rest are percent-encoded.
@@ -190,7 +191,7 @@ def _page_record(page: _Page, stamp: str) -> bytes:
         "Content-Type": "application/http;msgtype=response",
         "Page-ID": page.page_id,
     }
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(page.payload)
+    http = _HTTP_HEADER % len(page.payload)
     if not page.original:
         return _record(headers, http + page.payload)
     original_id, original_uri = page.original["page_id"], _target_uri(page.original["url"])

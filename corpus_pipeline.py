@@ -6,6 +6,8 @@ empty texts go in the first stage and repeated rows in the second, but each stag
 describes. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketweave.llm.compression_bands import drop_low_quality
@@ -57,12 +59,26 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     What a stage keeps is written to the shared folder and read again, so a lost executor costs part of one stage.
     A stage's working tables and its input are removed as soon as it is done.
     """
+    *filters, pack = (stage for _, stage in STAGES)
     docs, previous = read(spark, sf_dir, "documents"), None
-    for _, stage in STAGES[:-1]:
+    for stage in filters:
         kept = scratch_folder(spark)
         with scratch_scope(), step_settings(spark):
             stage(spark, docs, sf_dir).write.mode("append").parquet(kept.path)
         if previous:
             previous.remove()
         docs, previous = spark.read.schema(docs.schema).parquet(kept.path), kept
-    return pack_tokens(spark, docs, sf_dir, output)
+    return pack(spark, docs, sf_dir) if output is None else pack(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token shards")
+    arguments = parser.parse_args()
+    packed = run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), arguments.data, arguments.output)
+    packed.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
