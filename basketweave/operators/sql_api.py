@@ -83,9 +83,12 @@ def _pairs_clauses(spark: SparkSession) -> str:
     ), sized AS (
       SELECT /*+ BROADCAST(largest) */ basket, item, arrival, size
       FROM entries LEFT JOIN largest ON basket <=> hot_basket
+    ), counted AS (
+      SELECT basket, item, arrival, size, least(count(*), {_kept("size")}) AS copies
+      FROM sized WHERE {_kept("size")} > 0 GROUP BY basket, item, arrival, size
     ), salted AS (
-      SELECT *, pmod(xxhash64(arrival, item, spark_partition_id()), ceil(sqrt(size / {_kept("size")}))) AS salt
-      FROM sized WHERE {_kept("size")} > 0
+      SELECT basket, item, arrival, size, pmod(xxhash64(arrival, item), ceil(sqrt(size / {_kept("size")}))) AS salt
+      FROM counted LATERAL VIEW explode(sequence(1, copies)) AS copy
     ), thinned AS (
       SELECT * FROM sized WHERE size IS NULL
       UNION ALL
