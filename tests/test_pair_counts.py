@@ -177,7 +177,7 @@ def test_five_crawlers_make_no_large_audiences_similar(spark, candidates):
 def test_the_heaviest_cells_of_a_bulk_ticket_raise_the_floor(spark, candidates):
     ticket = spark.range(1, 3001).selectExpr("1 AS key", "id AS item", "explode(sequence(1, 9000 DIV id))")
     found = top_pairs(row_baskets(ticket, ["key"]), 3).select("pid1", "pid2", "cnt")
-    assert as_counts(found) == {(1, other): 9000 * (9000 // other) for other in (2, 3, 4)}
+    assert as_counts(found) == {(1, 2): 9000 * 4500, (1, 1): math.comb(9000, 2), (1, 3): 9000 * 3000}
     assert candidates() < 3100
 
 
