@@ -143,8 +143,8 @@ def write_token_shards(
     indexed = _by_index_part(keyed, parts).applyInArrow(lambda keys: _write_index(folder, keys), "part long, keys long")
     manifest = {
         "id_type": id_type,
-        "shard_tokens": _dense(places.frame.groupBy("shard").sum("n_tokens"), shards),
-        "index_keys": _dense(indexed, parts),
+        "shard_tokens": _dense(places.frame.groupBy("shard").sum("n_tokens")),
+        "index_keys": _dense(indexed, at_least=parts),
     }
     with create_file(f"{folder}/manifest.json") as stream:
         stream.write(json.dumps(manifest).encode())
@@ -202,10 +202,10 @@ def _places(doc_ids: np.ndarray, slots: np.ndarray) -> pa.Table:
     return pa.table({"doc_id": doc_ids, **fields})
 
 
-def _dense(per_file: DataFrame, files: int) -> list[int]:
+def _dense(per_file: DataFrame, at_least: int = 0) -> list[int]:
     """One number for each file, from at most one row of file and number each."""
     numbers = dict(per_file.collect())
-    return [numbers.get(file, 0) for file in range(files)]
+    return [numbers.get(file, 0) for file in range(max(at_least, max(numbers, default=-1) + 1))]
 
 
 def _read(file: pa.NativeFile, dtype: np.dtype, first: int, count: int, skip_bytes: int = 0) -> np.ndarray:
