@@ -20,6 +20,11 @@ def sale(ticket, item, *, store=1, customer=None, line=1, sold=NOON, loaded=None
     return ticket, item, store, customer, line, 1, Decimal("1.00"), sold, loaded or sold or NOON
 
 
+def tickets(numbers, items, **columns) -> list[tuple]:
+    """The same ``items``, scanned in order, on each of several tickets."""
+    return [sale(number, item, line=line, **columns) for number in numbers for line, item in enumerate(items)]
+
+
 def view(user, item, clicked=NOON, loaded=None) -> tuple:
     return user, item, "/", clicked, loaded or clicked or NOON
 

@@ -12,16 +12,12 @@ from basketweave.plans.profiling.distortions import pairs_inflated_by_repeats, r
 from basketweave.plans.reports.store import store_pairs_by_customers, store_pairs_sold_together
 from basketweave.plans.reports.web import top_viewed_with_item, web_pairs_viewed_together
 from basketweave.plans.shaping.baskets import basket_callback_pairs, ordered_history_callback, sql_customer_pairs
-from tests.support.tables import NOON, bag, sale, text_lines, tuples, view, write_tables
+from tests.support.tables import NOON, bag, sale, text_lines, tickets, tuples, view, write_tables
 
 CATALOGUE = [(item, 1, "", "", None) for item in range(20)]
 TICK, HALF_HOUR, WEEK = timedelta(microseconds=1), timedelta(minutes=30), timedelta(hours=168)
 
 
-def tickets(numbers, items, **columns):
-    return [sale(number, item, line=line, **columns) for number in numbers for line, item in enumerate(items)]
-
-
 def test_the_store_report_needs_fifty_pairs_and_lines_without_a_ticket_make_one(spark, tmp_path):
     sales = tickets([None, *range(49)], [9, 10]) + tickets(range(100, 149), [1, 2]) + tickets([200], [1, 2], store=4)
     found = store_pairs_sold_together(spark, write_tables(tmp_path, store_sales=sales, item=CATALOGUE))
