@@ -71,7 +71,8 @@ def thin_out(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """
     word = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(max(settings.BROADCAST_ROWS.of(rows), 1)))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(*keys).bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    typed = wanted.select(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    bitmap = typed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 

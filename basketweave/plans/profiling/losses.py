@@ -53,10 +53,14 @@ def input_loss_report(
 def _tally(rows: DataFrame, nulls: Sequence[str], **flags: Column) -> DataFrame:
     """Count rows and repeats per item and set of flags, so that a best seller meets the catalogue as a few rows.
 
-    Texts may be long, so they are compared by their SHA-256 digests and never shuffled.
+    Texts may be long, and are then compared by their SHA-256 digests and never shuffled.
     """
     flags |= {f"no_{name}": F.isnull(name) for name in nulls}
-    digests = {name: F.unhex(F.sha2(name, 256)) for name, kind in rows.dtypes if kind == "string"}
+    digests = {
+        name: F.when(F.octet_length(name) < 32, F.col(name).cast("binary")).otherwise(F.unhex(F.sha2(name, 256)))
+        for name, kind in rows.dtypes
+        if kind == "string"
+    }
     distinct_rows = rows.withColumns(digests).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return distinct_rows.withColumns(flags).groupBy("item", *flags).agg(
         F.sum("copies").alias("row_count"), F.sum(F.col("copies") - 1).alias("repeated")
