@@ -8,7 +8,7 @@ document that has too many of them. Documents with equal sets are represented by
 at a shingle early enough in the order to leave room for the overlap that they need.
 """
 
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.functions.ordering import both_ways
 from basketweave.llm.slabs import Answer, Entries, Slabs
 from basketweave.llm.steps import IDENTITY, identity, join_stored, same_document, store, without_documents
 from basketweave.llm.words import Words, enumerate_groups, fingerprint_runs, group_sums, offsets_of, pack, scramble
@@ -65,9 +66,7 @@ class JaccardJoin:
 
         A group of n different near copies has up to n(n-1)/2 links. :meth:`components` doesn't list them.
         """
-        postings = self._postings(self._records)
-        met = join_salted(postings, postings.withColumnRenamed("record", "partner"), ["shingle"], ["record.node"])
-        links = self._linked(self._candidates(met.where(F.col("record.node") < F.col("partner.node"))))
+        links = self._all_links
         for end, other in (("low", "high"), ("high", "low")):
             names = self._classes.frame.select(F.col("node").alias(end), F.col("first.doc_id").alias(f"{end}_id"))
             links = store(join_salted(links.frame, names, [end], [other]))
@@ -75,6 +74,17 @@ class JaccardJoin:
         jaccard = (F.col("overlap") / (F.col("sizes") - F.col("overlap"))).alias("jaccard")
         return links.frame.select(ids[0].alias("class_id"), ids[1].alias("other_class_id"), "overlap", jaccard)
 
+    def link_counts(self) -> DataFrame:
+        """Each row's ``doc_id`` and ``n_links``: the number of other rows that it links with, copies included."""
+        copies = self._sets.where("linkable").groupBy("set_key").agg(F.min("row").alias("partner"), F.count("*"))
+        sizes = store(copies.toDF("set_key", "partner", "copies")).frame
+        partners = join_salted(both_ways(self._all_links.frame), sizes.drop("set_key"), ["partner"], ["item"])
+        outside = partners.groupBy(F.col("item").alias("partner")).agg(F.sum("copies").alias("outside"))
+        total = (F.col("copies") - 1 + F.zeroifnull("outside")).alias("n_links")
+        counts = store(sizes.join(outside, "partner", "left").select("set_key", total))
+        linkable = join_stored(self._sets.where("linkable").drop("segments"), counts, ["set_key"], ["row"])
+        return linkable.select("doc_id", "n_links").union(self._sets.where("NOT linkable").selectExpr("doc_id", "0L"))
+
     def components(self) -> DataFrame:
         """Each row's ``doc_id``, ``text_hash`` and ``n_shingles``, and what links connect it to.
 
@@ -97,6 +107,12 @@ class JaccardJoin:
             *IDENTITY, "n_shingles", F.col("first.doc_id").alias("component_id"), is_first.alias("is_first")
         )
 
+    @cached_property
+    def _all_links(self) -> Snapshot:
+        postings = self._postings(self._records)
+        met = join_salted(postings, postings.withColumnRenamed("record", "partner"), ["shingle"], ["record.node"])
+        return self._linked(self._candidates(met.where(F.col("record.node") < F.col("partner.node"))))
+
     def _groups(self, links: DataFrame) -> Snapshot:
         """The classes, with the same ``group`` for those that the ``links`` connect."""
         labels = connected_components(links).withColumnRenamed("item", "node")

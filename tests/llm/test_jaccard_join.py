@@ -78,6 +78,8 @@ def test_links_and_membership_together_give_every_pair(spark):
     assert dict(tuples(join.membership().select("doc_id", "class_id"))) == class_of
     between = true_links([doc for doc in docs if class_of[doc[0]] == doc[0]], 5, 80)
     assert bag(join.links().drop("jaccard")) == Counter((*pair, overlap) for pair, overlap in between.items())
+    degrees = Counter(doc_id for pair in true_links(docs, 5, 80) for doc_id in pair)
+    assert dict(tuples(join.link_counts())) == {doc_id: degrees[doc_id] for doc_id, _ in docs}
 
 
 def test_a_large_group_of_near_copies_takes_few_comparisons(spark):
