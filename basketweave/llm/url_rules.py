@@ -5,6 +5,7 @@ confidence become rules. A URL is matched through an inverted index: its tokens
 hold them, a rule fires when all its tokens are found, and the strongest rule that fires decides.
 """
 
+import math
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
@@ -16,7 +17,7 @@ from basketweave import settings
 from basketweave.llm.steps import join_stored, store
 from basketweave.llm.words import lower_ascii, words_of
 from basketweave.operators.groups import look_up
-from basketweave.sources.workspace import empty_table
+from basketweave.sources.workspace import Snapshot
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -24,7 +25,9 @@ ALLOW, BLOCK = "allow", "block"
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _LETTERS = r"\p{L}+"
 
-_RULES = "tokens array<string>, verdict string, confidence double, support double"
+# FP-growth lists all 2**n combinations of a basket's n items, so the few that are needed of a wider one are counted
+# directly. This affects speed, never a rule.
+_WIDEST_GROWN = 11
 
 
 class SiteRule(NamedTuple):
@@ -58,41 +61,37 @@ def mine_url_rules(
     labelled: DataFrame,
     *,
     min_support: float = 0.01,
+    min_urls: int = 3,
     min_confidence: float = 0.95,
     rule_tokens: int = 3,
-    mined_tokens: int = 10,
 ) -> DataFrame:
     """Mine rules (``tokens``, ``verdict``, ``confidence``, ``support``) from rows of ``url`` and ``verdict``.
 
     Tokens are the runs of letters in host, path and query, such as ``host:casino``. A rule has at most
-    ``rule_tokens``, and is dropped if one with some of its tokens is at least as strong. Since a URL with n frequent
-    tokens has 2**n combinations, each is mined with the ``mined_tokens`` that say most about a verdict.
+    ``rule_tokens``, holds for ``min_urls`` and the share ``min_support`` of all labelled URLs, and is dropped if
+    one with some of its tokens is at least as strong.
 
     Rows without a verdict are no labels, and a URL counts once per verdict. Without labels there are no rules.
     """
     distinct = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict").distinct()
-    numbered = distinct.select(F.monotonically_increasing_id().alias("example"), "verdict", _url_tokens())
-    blocked = F.avg((F.col("verdict") == BLOCK).cast("double"))
-    examples = store(numbered, blocked=blocked)
-    if not examples.rows:
-        return empty_table(labelled.sparkSession, _RULES)
-
-    # The verdict travels as one more token, so that it can end a rule and keeps a URL without frequent tokens.
-    items = examples.frame.withColumn("token", F.explode(F.array_append("tokens", F.col("verdict")))).drop("tokens")
-    is_verdict = F.col("token").isin(ALLOW, BLOCK)
-    tilt = F.when(is_verdict, 2).otherwise(F.abs(blocked - examples.measures["blocked"]))
-    counted = items.groupBy("token").agg(F.count("*").alias("urls"), tilt.alias("tilt"))
-    frequent = store(counted.where(is_verdict | (F.col("urls") >= min_support * examples.rows)))
-    telling = F.sort_array(F.collect_list(F.struct("tilt", "urls", "token")), asc=False)["token"]
-    grouped = join_stored(items, frequent, ["token"], ["example"]).groupBy("example")
-    baskets = store(grouped.agg(F.slice(telling, 1, mined_tokens + 1).alias("items"))).frame
-
-    tasks = settings.SHUFFLE_PARTITIONS.of(labelled)
-    mined = FPGrowth(minSupport=min_support, minConfidence=min_confidence, numPartitions=tasks).fit(baskets)
-    found = mined.associationRules.select(
-        F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support"
-    )
-    rules = store(found.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.size("tokens") <= rule_tokens))).frame
+    examples = store(distinct.select(F.monotonically_increasing_id().alias("example"), "verdict", _url_tokens()))
+    needed = max(math.ceil(round(min_support * examples.rows, 9)), min_urls, 1)
+    postings = examples.frame.select("example", "verdict", F.explode("tokens").alias("token"))
+    votes = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK)]
+    frequent = store(postings.groupBy("token").agg(F.count("*").alias("urls"), *votes).where(F.col("urls") >= needed))
+
+    # A token that always has the same verdict is a rule that no further token can strengthen.
+    is_certain = F.least(ALLOW, BLOCK) == 0
+    certain = frequent.frame.where(is_certain).select(F.array("token").alias("tokens"), "urls", ALLOW, BLOCK)
+    doubtful = join_stored(postings, frequent, ["token"], ["example"]).where(~is_certain)
+    items = F.array_append(F.collect_list("token"), F.col("verdict")).alias("items")
+    baskets = store(doubtful.groupBy("example", "verdict").agg(items), wide=F.count_if(_is_wide()))
+
+    verdicts = F.explode(F.create_map(F.lit(ALLOW), ALLOW, F.lit(BLOCK), BLOCK)).alias("verdict", "holds")
+    outcomes = _combinations(baskets, needed, rule_tokens).unionByName(certain).select("tokens", "urls", verdicts)
+    confidence, support = F.try_divide("holds", "urls"), F.col("holds") / max(examples.rows, 1)
+    strong = outcomes.where((F.col("holds") >= needed) & (confidence >= min_confidence))
+    rules = store(strong.select("tokens", "verdict", confidence.alias("confidence"), support.alias("support"))).frame
     deciders = _strongest_rules(rules.select(F.col("tokens").alias("key"), "tokens").distinct(), rules)
     return store(deciders.where(F.col("key") == F.col("match.tokens")).select("match.*").select(rules.columns)).frame
 
@@ -118,6 +117,35 @@ def judge_urls(pages: DataFrame, rules: DataFrame, sites: Sequence[SiteRule] = (
     )
 
 
+def _combinations(baskets: Snapshot, needed: int, most_tokens: int) -> DataFrame:
+    """Combinations of ``tokens`` with the ``urls`` that hold them, and how many of those have each verdict.
+
+    Counts are exact from ``needed`` on: FP-growth is asked for all that the wide baskets could lift so far.
+    """
+    wide = baskets.measures["wide"]
+    grown = baskets.frame.where(_is_wide()).select(F.slice("items", 1, 0).alias("items"), F.col("items").alias("rest"))
+    itemsets = grown.select("items", F.lit(1).alias("freq")).limit(0)
+    for _ in range(most_tokens + 1 if wide else 0):
+        chosen = grown.select("*", F.posexplode("rest").alias("at", "item"))
+        rest = F.slice("rest", F.col("at") + 2, F.size("rest"))
+        grown = chosen.select(F.array_append("items", F.col("item")).alias("items"), rest.alias("rest"))
+        itemsets = itemsets.union(grown.select("items", F.lit(1)))
+    if narrow := baskets.rows - wide:
+        support = min((max(needed - wide, 1) - 0.5) / narrow, 1.0)
+        miner = FPGrowth(minSupport=support, numPartitions=settings.SHUFFLE_PARTITIONS.of(itemsets))
+        itemsets = itemsets.union(miner.fit(baskets.frame.where(~_is_wide())).freqItemsets)
+
+    tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK]))).alias("tokens")
+    kinds = {"urls": F.size("tokens") == F.size("items")}
+    kinds |= {verdict: F.array_contains("items", verdict) for verdict in (ALLOW, BLOCK)}
+    counts = [F.sum(F.when(kind, F.col("freq")).otherwise(0)).alias(name) for name, kind in kinds.items()]
+    return itemsets.select("*", tokens).where(F.size("tokens").between(1, most_tokens)).groupBy("tokens").agg(*counts)
+
+
+def _is_wide() -> Column:
+    return F.size("items") > _WIDEST_GROWN
+
+
 def _strongest_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """For each distinct ``key`` whose ``tokens`` fire a rule, the strongest one as ``match``."""
     ranked = F.struct("confidence", "support", (-F.size("tokens")).alias("brevity"), "verdict", "tokens")

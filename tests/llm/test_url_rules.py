@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from basketweave.llm import url_rules
 from basketweave.llm.queries import SITE_RULES
 from basketweave.llm.url_rules import apply_site_rules, judge_urls, mine_url_rules
 from tests.llm.corpus import cluttered, prose
@@ -51,7 +52,10 @@ def test_the_longest_site_rule_that_fits_wins(spark):
     assert {row[1]: row[2:] for row in tuples(found)} == cases
 
 
-def test_rules_and_verdicts_equal_those_of_trying_every_combination(any_session):
+@pytest.mark.parametrize(("session", "widest_grown"), [("spark", 11), ("scattered", 5), ("spark", 0)])
+def test_rules_and_verdicts_equal_those_of_trying_every_combination(request, monkeypatch, session, widest_grown):
+    monkeypatch.setattr(url_rules, "_WIDEST_GROWN", widest_grown)
+    any_session = request.getfixturevalue(session)
     dice = random.Random(0)
     is_bad = {url: ("casino" in url or "free-pills" in url) != (dice.random() < 0.04) for url in made_up_urls(1, 400)}
     labels = [(url, "block" if bad else "allow") for url, bad in is_bad.items()]
@@ -78,7 +82,7 @@ def test_rules_and_verdicts_equal_those_of_trying_every_combination(any_session)
 
 def test_site_rules_come_first_and_odd_rows_pass_through(spark):
     long = f"http://spam.example/{prose(1, 3000).replace(' ', '/')}"
-    rules = mine_url_rules(labelled(spark, [(long, "block"), ("http://casino", "block"), (None, "allow")]))
+    rules = mine_url_rules(labelled(spark, [(long, "block"), ("http://casino", "block"), (None, "allow")]), min_urls=1)
     pages = [(1, "http://casino.org/fr/"), *[(2, "http://casino.org/")] * 2, (None, None), (3, long)]
     found = judge_urls(cluttered(spark, pages, PAGES), rules, SITE_RULES).select("page_id", "rule", "verdict")
     blocked = {(2, None, "block"): 2, (3, None, "block"): 1}
