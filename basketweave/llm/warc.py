@@ -39,7 +39,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 # Printable ASCII stays as it is in a target URI; spaces, control characters and the rest are percent-encoded.
 _URI_SAFE = "".join(map(chr, range(0x21, 0x7F)))
 
-# The dictionary sees so much of a sampled page, and always so many blank records, without which few pages won't do.
+# The dictionary is built from pieces of this size, and so many blank records, without which few pages won't do.
 _SAMPLE_BYTES = 16 * 1024
 _BLANK_SAMPLES = 32
 
@@ -131,7 +131,9 @@ def _with_originals(rows: DataFrame, min_bytes: int) -> DataFrame:
 def _train(rows: DataFrame, stamp: str, records: int, size: int) -> bytes:
     every = rows.count() // max(records, 1) + 1
     drawn = rows.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(every)) == 0)
-    sample = drawn.withColumn("payload", F.substring("payload", 1, _SAMPLE_BYTES)).limit(records).collect()
+    piece = F.pmod(F.xxhash64("payload"), F.greatest(F.ceil(F.length("payload") / _SAMPLE_BYTES), F.lit(1)))
+    excerpt = F.substring("payload", (piece * _SAMPLE_BYTES + 1).cast("int"), _SAMPLE_BYTES)
+    sample = drawn.withColumn("payload", excerpt).limit(records).collect()
     blanks = [(number, None, b"") for number in range(_BLANK_SAMPLES)]
     samples = [_page_record(_Page(*page), stamp) for page in [*sample, *blanks]]
     return zstandard.train_dictionary(size, samples, k=1024, d=8, split_point=1.0).as_bytes()
