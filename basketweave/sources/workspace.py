@@ -65,8 +65,8 @@ class Snapshot:
     folder: ScratchFolder
 
     def is_small(self) -> bool:
-        """Whether both its row count and its stored size allow a broadcast."""
-        few = self.rows <= settings.BROADCAST_ROWS.of(self.frame)
+        """Whether its rows, its width and its stored size all allow a broadcast."""
+        few = are_few(self.frame, self.rows, len(self.frame.columns))
         return few and self.folder.size_in_bytes() <= settings.BROADCAST_BYTES.of(self.frame)
 
     def lookup(self) -> DataFrame:
