@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from basketweave.llm.steps import IDENTITY, identity, join_stored, store, without_documents
 from basketweave.llm.words import lower_ascii, words_of
 from basketweave.operators.groups import join_groups, look_up
-from basketweave.sources.workspace import Snapshot
+from basketweave.sources.workspace import Snapshot, broadcast_if_few
 
 # Digits, a-z and everything beyond ASCII: punctuation doesn't hide a passage.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# A text is winnowed in pieces with so many starting places, so that no row carries a long text around.
+_PIECE = 128
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """Mark the words of ``docs`` that lie in an occurrence of a window of a ``benchmark`` item.
@@ -33,8 +36,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         raise ValueError("windows and grams need at least one word")
     windows = _benchmark_windows(benchmark, window, gram)
     seeded = _seeds(docs, windows, gram)
-    hits = _extended(docs, store(seeded.where(F.size("seeds") > 0).drop("n_words")), windows)
-    return join_groups(seeded.drop("seeds"), hits, IDENTITY, "left").select(
+    suspects = seeded.frame.where(F.size("seeds") > 0)
+    hits = _extended(docs, broadcast_if_few(suspects, seeded.measures["seeds"] or 0), windows)
+    return join_groups(seeded.frame.drop("seeds"), hits, IDENTITY, "left").select(
         *IDENTITY,
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
@@ -55,61 +59,66 @@ def _benchmark_windows(benchmark: DataFrame, window: int, gram: int) -> Snapshot
     A short item is fingerprinted by its first 1, 2, 4, ... words, its ``guarantee``, so that documents need only
     be winnowed for a few lengths.
     """
-    runs = F.transform(_starts(F.greatest(F.size("words") - window + 1, F.lit(1))), lambda at: _run(at, window))
-    cut = benchmark.select("item_id", _words()).select("item_id", F.explode(runs).alias("words"))
-    length = F.size("words")
-    guarantee = F.when(length == window, window).otherwise(F.expr("shiftleft(1, length(bin(size(words))) - 1)"))
-    sized = cut.where(length > 0).select("*", length.alias("length"), guarantee.alias("guarantee"))
-    reach = F.greatest(F.col("guarantee") - gram + 1, F.lit(1))
-    fingerprint = F.array_min(_gram_hashes(reach, F.least("guarantee", F.lit(gram)), F.col("guarantee")))
-    windows = sized.withColumns({"reach": reach, "fingerprint": fingerprint, "window": F.array_join("words", " ")})
-    return store(windows.drop("words").distinct(), guarantees=F.collect_set("guarantee"))
-
-
-def _seeds(docs: DataFrame, windows: Snapshot, gram: int) -> DataFrame:
-    """Each document's ``n_words`` and ``seeds``: the places at which it has a fingerprint of the benchmark."""
-    winnowed = docs.select(*identity(), _words())
-    guarantees = sorted(windows.measures["guarantees"])
-    for guarantee in guarantees:
-        winnowed = _winnow(winnowed, guarantee, min(gram, guarantee))
-    none = F.array().cast("array<struct<start: int, fingerprint: long>>")
-    chosen = F.posexplode_outer(F.concat(none, *[f"chosen_{guarantee}" for guarantee in guarantees]))
-    sized = winnowed.withColumn("n_words", F.size("words").cast("long"))
-    fingerprints = sized.select(*IDENTITY, "n_words", chosen.alias("nth", "chosen")).select("*", "chosen.*")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - window, F.lit(0)))
+    runs = F.explode(F.transform(starts, lambda at: _run(at, window)))
+    cut = benchmark.select("item_id", _words()).select("item_id", runs.alias("words"))
+    length, guarantees = F.size("words"), [window, *(2**power for power in reversed(range(window.bit_length())))]
+
+    def described(guarantee: int) -> Column:
+        grams = _gram_hashes(F.lit(0), guarantee, gram)
+        reach, fingerprint = F.lit(len(grams)).alias("reach"), F.array_min(F.array(grams)).alias("fingerprint")
+        return F.when(length >= guarantee, F.struct(F.lit(guarantee).alias("guarantee"), reach, fingerprint))
+
+    hashed = cut.where(length > 0).select("*", _word_hashes(F.col("words")))
+    winnowed = F.coalesce(*map(described, guarantees)).alias("winnowed")
+    windows = hashed.select("item_id", length.alias("length"), F.array_join("words", " ").alias("window"), winnowed)
+    return store(windows.select("*", "winnowed.*").drop("winnowed").distinct(), guarantees=F.collect_set("guarantee"))
+
 
+def _seeds(docs: DataFrame, windows: Snapshot, gram: int) -> Snapshot:
+    """Each document's ``n_words`` and ``seeds``: the places at which it has a fingerprint of the benchmark."""
     known = windows.frame.groupBy("fingerprint").agg(
         F.max("reach").alias("reach"), F.sort_array(F.collect_set("length")).alias("lengths")
     )
-    joined = look_up(fingerprints.drop("chosen"), known, ["fingerprint"], "left")
+    joined = look_up(_fingerprints(docs, sorted(windows.measures["guarantees"]), gram), known, ["fingerprint"], "left")
     is_seed = F.col("reach").isNotNull()
     seeds = F.collect_set(F.when(is_seed, F.struct("start", "reach", "lengths"))).alias("seeds")
-    one_per_document = F.coalesce("nth", F.lit(0)) == 0
-    return store(joined.where(is_seed | one_per_document).groupBy(*IDENTITY, "n_words").agg(seeds)).frame
+    gathered = joined.where(is_seed | (F.col("start") == 0)).groupBy(*IDENTITY, "n_words").agg(seeds)
+    return store(gathered, seeds=F.sum(F.size("seeds")))
 
 
-def _winnow(docs: DataFrame, guarantee: int, gram: int) -> DataFrame:
-    """Add ``chosen_<guarantee>``: the fingerprints of the runs of that many words, with where the runs start.
+def _fingerprints(docs: DataFrame, guarantees: list[int], gram: int) -> DataFrame:
+    """Winnow the texts for runs of these lengths: each ``fingerprint`` with the ``start`` of its first run.
 
-    A fingerprint is listed when it takes over, and stands for the next ``reach`` runs. One that outlasts those,
-    because its k-gram is repeated, is listed again.
+    A run has a new one if the smallest k-gram has just slid out, or one at least as small has slid in. That stands
+    for at most as many runs as one has k-grams. Every document gets a row with ``start`` 0, if only a null one.
     """
-    reach, size = guarantee - gram + 1, F.size("words")
-    hashes, minima = f"hashes_{guarantee}", f"minima_{guarantee}"
-
-    def is_listed(at: Column) -> Column:
-        own = F.get(minima, at)
-        return ~own.eqNullSafe(F.get(minima, at - 1)) | own.eqNullSafe(F.get(minima, at - reach))
-
-    def entry(at: Column) -> Column:
-        return F.struct(at.alias("start"), F.get(minima, at).alias("fingerprint"))
+    longest, nth, start = max(guarantees, default=1), F.col("nth"), F.col("first") + F.col("nth")
 
-    hashed = docs.withColumn(hashes, _gram_hashes(size - gram + 1, F.lit(gram), F.lit(guarantee)))
-    slid = F.transform(_starts(F.size(hashes) - reach + 1), lambda at: F.array_min(F.slice(hashes, at + 1, reach)))
-    chosen = F.transform(F.filter(_starts(F.size(minima)), is_listed), entry)
-    return hashed.withColumn(minima, slid).withColumn(f"chosen_{guarantee}", chosen)
+    def piece(first: Column) -> Column:
+        return F.struct(first.alias("first"), F.slice("hashes", first + 1, _PIECE + longest).alias("hashes"))
 
-
-def _extended(docs: DataFrame, seeded: Snapshot, windows: Snapshot) -> DataFrame:
+    pieces = F.inline(F.transform(F.sequence(F.lit(0), F.size("hashes"), F.lit(_PIECE)), piece))
+    places = (
+        docs.select(*identity(), _word_hashes(_words()))
+        .select(*IDENTITY, F.size("hashes").cast("long").alias("n_words"), pieces)
+        .withColumn("nth", F.explode(F.sequence(F.lit(0), F.least(F.size("hashes"), F.lit(_PIECE - 1)))))
+    )
+    chosen = []
+    for guarantee in guarantees:
+        grams = [_gram_hashes(nth - 1, guarantee, gram)[0], *_gram_hashes(nth, guarantee, gram)]
+        names = [f"gram_{guarantee}_{number}" for number in range(len(grams))]
+        places = places.withColumns(dict(zip(names, grams, strict=True)))
+        gone, *within = map(F.col, names)
+        smallest = F.least(within[-1], *within)
+        is_new = (nth == 0) | (gone < smallest) | (within[-1] == smallest)
+        chosen.append(F.when(is_new & (start + guarantee <= F.col("n_words")), smallest))
+    fingerprint = F.explode_outer(F.array(chosen).cast("array<long>")).alias("fingerprint")
+    listed = places.select(*IDENTITY, "n_words", start.alias("start"), fingerprint)
+    return listed.where(F.col("fingerprint").isNotNull() | (F.col("start") == 0))
+
+
+def _extended(docs: DataFrame, suspects: DataFrame, windows: Snapshot) -> DataFrame:
     """Compare the windows that each seed stands for with the benchmark's, and merge those that are equal."""
 
     def around(seed: Column) -> Column:
@@ -121,7 +130,7 @@ def _extended(docs: DataFrame, seeded: Snapshot, windows: Snapshot) -> DataFrame
 
         return F.flatten(F.transform(F.sequence(seed["start"], seed["start"] + seed["reach"] - 1), from_word))
 
-    texts = join_groups(docs.select(*identity(), "text"), seeded.lookup(), IDENTITY)
+    texts = join_groups(docs.select(*identity(), "text"), suspects, IDENTITY)
     # Naming the words twice keeps the optimizer from splitting the text anew for every seed.
     guessed = F.when(F.size("words") > 0, F.flatten(F.transform("seeds", around)))
     guesses = texts.select(*IDENTITY, "seeds", _words()).select(*IDENTITY, F.inline(guessed))
@@ -146,10 +155,11 @@ def _run(start: Column, length: Column | int) -> Column:
     return F.slice("words", start + 1, length)
 
 
-def _gram_hashes(count: Column, gram: Column, guarantee: Column) -> Column:
-    return F.transform(_starts(count), lambda at: F.xxhash64(guarantee, _run(at, gram)))
+def _word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word)).alias("hashes")
 
 
-def _starts(count: Column) -> Column:
-    """The numbers from 0 up to ``count``, which may be negative."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+def _gram_hashes(start: Column, guarantee: int, gram: int) -> list[Column]:
+    """The hash of each k-gram in the run of ``guarantee`` word ``hashes`` from ``start`` on."""
+    words, gram = [F.get("hashes", start + ahead) for ahead in range(guarantee)], min(gram, guarantee)
+    return [F.xxhash64(F.lit(guarantee), *words[at : at + gram]) for at in range(guarantee - gram + 1)]
