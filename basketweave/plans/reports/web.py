@@ -20,10 +20,19 @@ from basketweave.sources.tables import page_views
 
 REPORT_ORDER = ("pid1", "cnt", "pid2")
 
+# Products that show up in so many of the first views are best sellers. This chooses a plan, never a result.
+_PROBED_VIEWS, _BEST_SELLER_VIEWS = 1000, 5
+
 
 def views_around(views: DataFrame, given: Sequence[int]) -> DataFrame:
-    """Drop, before any shuffle, most users who never saw a given product. They add nothing to a report on it."""
-    return thin_out(views, views.where(F.col("item").isin(list(given))), "viewer")
+    """Drop, before any shuffle, most users who never saw a given product. They add nothing to a report on it.
+
+    That takes a pass of its own, which doesn't pay for best sellers, whose audience has most of the views.
+    """
+    is_given = F.col("item").isin(list(given))
+    if sum(bool(seen) for (seen,) in views.select(is_given).take(_PROBED_VIEWS)) >= _BEST_SELLER_VIEWS:
+        return views
+    return thin_out(views, views.where(is_given), "viewer")
 
 
 def pairs_led_by(baskets: Baskets, given: Column, per: Sequence[str] = ()) -> DataFrame:

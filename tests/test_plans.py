@@ -19,6 +19,7 @@ from basketweave.sources.tables import page_views, products, sale_lines
 from basketweave.sources.text_files import read_lines
 
 CUT_BEFORE_SHUFFLE = re.compile(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial")
+RARE_ITEM, BEST_SELLER = 987_654_321, 10
 
 
 @pytest.fixture
@@ -42,12 +43,18 @@ def test_the_store_report_filters_at_the_scan_and_reads_only_what_it_needs(spark
 
 def test_the_web_report_shuffles_only_the_audience_and_never_sorts_all_pairs(spark, sample_dir, plan_of):
     views = page_views(spark, sample_dir, "viewer", "item")
-    plan = plan_of(viewed_together(views, [10], PairCap(500, Overflow.WRAP), 30))
+    plan = plan_of(viewed_together(views, [RARE_ITEM], PairCap(500, Overflow.WRAP), 30))
     assert re.search("BroadcastHashJoin .*LeftSemi", plan) and "TakeOrderedAndProject" in plan
     assert not re.search("wcs_referrer|Python|Cartesian|NestedLoop|rangepartitioning", plan)
     assert CUT_BEFORE_SHUFFLE.search(plan)
 
 
+def test_the_web_report_on_a_best_seller_saves_the_pass_that_finds_its_audience(spark, sample_dir, plan_of):
+    views = page_views(spark, sample_dir, "viewer", "item")
+    plan = plan_of(viewed_together(views, [BEST_SELLER], PairCap(500, Overflow.WRAP), 30))
+    assert plan.count("FileScan") == 2 and CUT_BEFORE_SHUFFLE.search(plan)
+
+
 @pytest.mark.parametrize("job", [store_pairs_omit_oversize, sql_customer_pairs])
 def test_omitting_oversize_baskets_takes_one_scan_and_two_shuffles(spark, sample_dir, plan_of, job):
     plan = plan_of(job(spark, sample_dir))
