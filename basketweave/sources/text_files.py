@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from basketweave import settings
 from basketweave.functions.text import TAB
 from basketweave.sources.results import replacing
-from basketweave.sources.workspace import materialize
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -52,26 +51,19 @@ def in_line_order(lines: DataFrame) -> DataFrame:
 
 
 def find_lines(lines: DataFrame, condition: Column) -> DataFrame:
-    """``file_id``, ``file_path``, ``line_no`` and ``raw_line`` of the lines read that meet ``condition``.
+    """``file_id``, ``file_path``, ``line_no`` and ``raw_line`` of the ``lines`` that meet ``condition``.
 
-    One scan picks these lines out and reduces all others to a count per block, which gives the numbers.
+    The lines must have been written down since they were read. A count per block gives their numbers.
     """
-    block = ["file_path", "block"]
-    found = F.when(condition, F.struct("place", "raw_line")).alias("found")
-    tallies = materialize(
-        lines.groupBy("file_id", *block, found).agg(F.min("place").alias("first"), F.count("*").alias("lines"))
-    )
-    lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block")) - F.col("lines")
+    block = ["file_key", "block"]
+    lines_before = F.sum("lines").over(Window.partitionBy("file_key").orderBy("block")) - F.col("lines")
     shifts = (
-        tallies.groupBy(*block)
-        .agg(F.min("first").alias("first"), F.sum("lines").alias("lines"))
+        lines.groupBy(*block)
+        .agg(F.min("place").alias("first"), F.count("*").alias("lines"))
         .select(*block, (lines_before + 1 - F.col("first")).alias("shift"))
     )
-    return (
-        tallies.where(F.col("found").isNotNull())
-        .join(shifts, block)
-        .select("file_id", "file_path", (F.col("found.place") + F.col("shift")).alias("line_no"), "found.raw_line")
-    )
+    line_no = (F.col("place") + F.col("shift")).alias("line_no")
+    return lines.where(condition).join(shifts, block).select("file_id", "file_path", line_no, "raw_line")
 
 
 def write_line_files(lines: DataFrame, folder: str) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketweave.plans.text.records import export_clustered_baskets, parse_keyed_text
 from basketweave.plans.text.reducers import reduce_files, reduce_files_by_number, reduce_files_strictly
 from basketweave.sources.text_files import find_lines, read_lines, write_line_files
+from basketweave.sources.workspace import materialize
 from tests.support import brute_force
 from tests.support.tables import ask, bag, frame, text_files, text_lines, tuples, write_tables
 
@@ -57,7 +58,8 @@ def test_lines_come_back_from_their_files_unchanged_and_in_order(splitting, tmp_
     files = {-4: awkward * 2, 7: [""], 2**40: LINES[:90]}
     rows = [(file_id, number, line) for file_id, lines in files.items() for number, line in enumerate(lines, 1)]
     write_line_files(frame(splitting, rows[::-1], "file_id bigint, line_no bigint, raw_line string"), str(tmp_path))
-    assert sorted(tuples(find_lines(read_lines(splitting, str(tmp_path)), F.lit(True)).drop("file_path"))) == rows
+    lines = materialize(read_lines(splitting, str(tmp_path)))
+    assert sorted(tuples(find_lines(lines, F.lit(True)).drop("file_path"))) == rows
 
 
 def test_a_run_ends_with_its_file_and_a_returning_key_starts_another(spark, tmp_path):
