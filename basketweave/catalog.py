@@ -42,7 +42,7 @@ def plain_sql(job: Job) -> str | None:
 
     It lies beside the job as ``<job>.sql``. It documents and tests the job, and is never run by it.
     """
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = resources.files(job.__module__) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
 
 
