@@ -56,12 +56,16 @@ class StreamJob(ABC):
         ]
 
     def run(self, every: str | None = None) -> None:
-        """:meth:`start` and wait. If one of the job's queries fails, the others are stopped too."""
+        """:meth:`start` and wait. If one of the job's queries fails, the others are stopped too.
+
+        Should the feed break its order, what Spark's watermark drops for it is counted in a warning.
+        """
         queries = self.start(every)
         try:
-            running = queries
+            running, reported = queries, ""
             while running:
                 running = [query for query in running if not query.awaitTermination(timeout=1)]
+                reported = _warn_of_dropped_updates(queries[0], after=reported)
         finally:
             for query in queries:
                 query.stop()
@@ -88,6 +92,17 @@ class StreamJob(ABC):
             self.apply(adopted, step)
 
 
+def _warn_of_dropped_updates(query: StreamingQuery, after: str) -> str:
+    """Log what the watermark dropped in the batches begun ``after`` a time, and return the time of the last one."""
+    latest = query.lastProgress
+    if latest is None or not latest.stateOperators or latest.timestamp <= after:
+        return after
+    batches = [batch for batch in query.recentProgress if batch.timestamp > after]
+    if dropped := sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
+        log.warning("%d updates came after their window was closed and are not counted", dropped)
+    return batches[-1].timestamp
+
+
 @dataclass(frozen=True)
 class FactFeed:
     """A folder of an input ``table``'s rows, which count only if loaded within ``max_delay`` of their event."""

@@ -105,6 +105,13 @@ def test_an_alert_is_raised_at_once_and_updated_in_place(spark, folders, deliver
     assert deliver(job, [view(1, 5, at(minutes=45), at(hours=24))]) == expected
 
 
+def test_views_that_come_after_their_window_was_closed_are_reported(spark, folders, deliver, caplog):
+    job = clicks.OversizeAlertStream(spark, *folders, item_set_max=1)
+    assert deliver(job, [view(1, 5, at(days=9))]) == [] and "window was closed" not in caplog.text
+    assert deliver(job, [view(2, 5)] * 3) == []
+    assert caplog.text.count("4 updates came after their window was closed") == 1
+
+
 def test_alerts_are_raised_for_times_before_1970(spark, folders, deliver):
     job = clicks.OversizeAlertStream(spark, *folders, item_set_max=1)
     assert len(deliver(job, [view(1, 5, datetime(1969, 7, 1))] * 3)) == 4
