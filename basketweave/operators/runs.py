@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketweave import settings
 from basketweave.functions.caps import PairCap
 from basketweave.operators.baskets import Baskets, listed_baskets
 from basketweave.operators.groups import join_groups
@@ -56,8 +57,10 @@ def _pieces(records: DataFrame, file: Sequence[str], keep: int) -> DataFrame:
     so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     value = F.when(F.col("_step") - F.col("_run") < keep, F.struct("_step", "rec_value"))
     values = F.sort_array(F.collect_list(value))["rec_value"] if keep else F.array().cast("array<string>")
+    # A fixed partition count: sorted lines compress well, so adaptive execution would merge far too many blocks.
     return (
-        records.withColumns(marks)
+        records.repartition(settings.SHUFFLE_PARTITIONS.of(records), *file, "block")
+        .withColumns(marks)
         .withColumn("_run", F.max(F.when(F.col("_ends_run"), F.col("_step"))).over(so_far))
         .groupBy("_run", *file, "block", "rec_key")
         .agg(

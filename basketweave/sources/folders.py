@@ -12,7 +12,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._store = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> "Folder":
