@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.measures import exact_product
 from basketweave.functions.ordering import both_ways
-from basketweave.operators.groups import join_salted
+from basketweave.operators.groups import join_stored
 from basketweave.operators.pair_counts import with_item_columns
 from basketweave.operators.sequencing import with_running_total
 from basketweave.sources.workspace import Snapshot, broadcast_if_few, snapshot
@@ -57,7 +57,7 @@ def modularity_communities(links: DataFrame, seeds: DataFrame) -> DataFrame:
         if (merges := _gainful_merges(network.frame, total_strength, turn)) is None:
             break
     names = snapshot(members.frame.groupBy("group").agg(F.min("item").alias("community")))
-    return members.frame.join(names.lookup(), "group").select("item", "strength", "community")
+    return join_stored(members.frame, names, ["group"], ["item"]).select("item", "strength", "community")
 
 
 def _gainful_merges(between: DataFrame, total_strength: int, turn: int) -> Snapshot | None:
@@ -111,11 +111,8 @@ def _followed_to_end(merges: DataFrame) -> Snapshot:
 
 def _renamed(frame: DataFrame, column: str, merges: Snapshot) -> DataFrame:
     """Replace the nodes in ``column`` by those they are merged into. A hub's rows stay spread."""
-    targets = merges.lookup().select(F.col("node").alias(column), F.col("into").alias("_into"))
-    if merges.is_small():
-        joined = frame.join(targets, column, "left")
-    else:
-        joined = join_salted(frame, targets, [column], frame.columns, "left")
+    targets = merges.select(F.col("node").alias(column), F.col("into").alias("_into"))
+    joined = join_stored(frame, targets, [column], frame.columns, "left")
     return joined.withColumn(column, F.coalesce("_into", column)).select(frame.columns)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave import settings
-from basketweave.operators.groups import subtract
+from basketweave.operators.groups import join_stored, subtract
 from basketweave.sources.workspace import Snapshot, snapshot
 
 # So many items compete in one pass. Who is reached by which of them is counted in at most 2**16 rows.
@@ -42,9 +42,9 @@ def greedy_matching(pairs: DataFrame) -> DataFrame:
         found = mutual.union(head.mapInArrow(in_turn, head.schema)).distinct()
         matched = snapshot(found) if matched is None else matched.replaced_by(matched.frame.union(found))
         free = remaining.frame
-        for side in ("pid1", "pid2"):
-            free = free.join(matched.lookup().select(ends.alias(side)), side, "left_anti")
-        remaining = remaining.replaced_by(free.select(columns))
+        for side, other in (("pid1", "pid2"), ("pid2", "pid1")):
+            free = join_stored(free, matched.select(ends.alias(side)), [side], [other], "left_anti")
+        remaining = remaining.replaced_by(free)
     return (matched or remaining).frame
 
 

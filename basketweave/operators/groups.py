@@ -30,6 +30,24 @@ def join_salted(
     return join_groups(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
+def join_stored(
+    rows: DataFrame,
+    table: Snapshot,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    *,
+    costly: bool = False,
+) -> DataFrame:
+    """:func:`join_groups` to a ``table`` that is broadcast if it is small, and otherwise salted.
+
+    A salted join reads the ``rows`` twice, so those that are ``costly`` to compute are written down for it.
+    """
+    if table.is_small():
+        return join_groups(rows, F.broadcast(table.frame), on, how)
+    return join_salted(materialize(rows) if costly else rows, table.frame, on, spread_by, how)
+
+
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of groups with at most ``limit`` rows from those of larger groups.
 

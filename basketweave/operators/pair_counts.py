@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.ordering import both_ways, in_text_order
 from basketweave.operators.baskets import Baskets, narrow_item_sets
-from basketweave.operators.groups import GROUP_ROWS, join_groups, look_up
+from basketweave.operators.groups import GROUP_ROWS, join_groups, join_stored, look_up
 from basketweave.operators.sequencing import top_k
 from basketweave.operators.wide_baskets import WideBaskets
 from basketweave.sources.workspace import Snapshot, materialize, snapshot
@@ -121,11 +121,13 @@ def overlapping_pairs(baskets: Baskets, supports: Snapshot, min_jaccard: float)
 
 
 def with_item_columns(pairs: DataFrame, items: Snapshot) -> DataFrame:
-    """Attach the other columns of a table keyed by ``item`` as ``low_<name>`` and ``high_<name>``."""
-    lookup = items.lookup()
-    for side in ("low", "high"):
-        names = [side if name == "item" else f"{side}_{name}" for name in lookup.columns]
-        pairs = pairs.join(lookup.toDF(*names), side)
+    """Attach the other columns of a table keyed by ``item`` as ``low_<name>`` and ``high_<name>``.
+
+    The pairs of a best seller stay spread over the cluster, however large that table is.
+    """
+    for side, other in (("low", "high"), ("high", "low")):
+        renamed = [F.col(name).alias(side if name == "item" else f"{side}_{name}") for name in items.frame.columns]
+        pairs = join_stored(pairs, items.select(*renamed), [side], [other], costly=True)
     return pairs
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basketweave import settings
 from basketweave.operators.baskets import Baskets, item_sets, narrow_item_sets
+from basketweave.operators.groups import join_stored
 from basketweave.operators.pair_counts import count_items, count_pairs, with_item_columns
 from basketweave.sources.workspace import Snapshot, materialize, snapshot
 
@@ -95,7 +96,7 @@ def _next_tails(kind: _Sets | _Sequences, tails: Baskets, occurrences: DataFrame
     """Where a pattern ``found`` occurs, its most common item enters the tail of the stem that the others form."""
     high_is_common = F.col("low_support") <= F.col("high_support")
     rows = (
-        occurrences.join(found.lookup(), list(kind.pattern))
+        join_stored(occurrences, found, kind.pattern, tails.keys, costly=True)
         .withColumn("entry", F.when(high_is_common, kind.tail_entry("high")).otherwise(kind.tail_entry("low")))
         .withColumn("stem", F.array_remove("items", F.col("entry.item")))
         .select(*tails.keys, "entry.*")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.graphs import connected_components
+from basketweave.operators.groups import join_stored
 from basketweave.operators.incidence import Incidence
 from basketweave.sources.workspace import Snapshot, broadcast_if_few, materialize, snapshot
 
@@ -96,10 +97,11 @@ def _reachable(incidence: Incidence, scores: DataFrame, start: int) -> DataFrame
     unscored = snapshot(scores.where(F.col("score") == 0).select("item", F.col("item").alias("node")))
     if not unscored.rows:
         return scores
-    nodes = incidence.entries().join(unscored.lookup(), "item", "left").fillna({"node": start})
+    nodes = join_stored(incidence.entries(), unscored, ["item"], incidence.keys, "left").fillna({"node": start})
     nodes = materialize(nodes.select(*incidence.keys, "node").distinct())
     anchors = nodes.groupBy(*incidence.keys).agg(F.min("node").alias("low"), F.count("*").alias("nodes"))
-    links = nodes.join(anchors.where(F.col("nodes") > 1), incidence.keys).select("low", F.col("node").alias("high"))
+    bridging = snapshot(anchors.where(F.col("nodes") > 1))
+    links = join_stored(nodes, bridging, incidence.keys, ["node"]).select("low", F.col("node").alias("high"))
     components = materialize(connected_components(links.where(F.col("low") < F.col("high")).distinct()))
     own = components.where(F.col("item") == start).select("component")
     far = components.join(F.broadcast(own), "component").select("item", F.lit(True).alias("far"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketweave.functions.ordering import in_text_order
 from basketweave.operators.baskets import item_sets
 from basketweave.operators.follow_ups import count_follow_ups
+from basketweave.operators.groups import join_stored
 from basketweave.operators.pair_counts import describe_frequent_pairs
 from basketweave.operators.sequencing import with_previous
 from basketweave.operators.visits import with_visits
@@ -42,8 +43,8 @@ def next_view_transitions(spark: SparkSession, data_dir: str | None, *, gap_minu
         .select(F.col("previous.item").alias("from_pid"), F.col("item").alias("to_pid"))
     )
     counts = materialize(steps.groupBy("from_pid", "to_pid").agg(F.count("*").alias("cnt")))
-    leaving = snapshot(counts.groupBy("from_pid").agg(F.sum("cnt").alias("leaving"))).lookup()
-    return counts.join(leaving, "from_pid").select(
+    leaving = snapshot(counts.groupBy("from_pid").agg(F.sum("cnt").alias("leaving")))
+    return join_stored(counts, leaving, ["from_pid"], ["to_pid"]).select(
         "from_pid", "to_pid", "cnt", (F.col("cnt") / F.col("leaving")).alias("probability")
     )
 

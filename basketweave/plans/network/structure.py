@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from basketweave.functions.measures import jaccard
 from basketweave.operators.baskets import item_sets
 from basketweave.operators.graphs import connected_components, modularity_communities
+from basketweave.operators.groups import join_stored
 from basketweave.operators.pair_counts import pairs_with_support
 from basketweave.operators.walks import pagerank, walk_with_restart
 from basketweave.plans.inputs import ticket_sets
 from basketweave.sources.tables import page_views
-from basketweave.sources.workspace import materialize
+from basketweave.sources.workspace import materialize, snapshot
 
 
 def affinity_components(
@@ -24,8 +25,8 @@ def affinity_components(
     ends = links.select(F.explode(F.array("low", "high")).alias("item"))
     degrees = ends.groupBy("item").agg(F.count("*").alias("links"))
     members = materialize(connected_components(links).join(degrees, "item"))
-    sizes = members.groupBy("component").agg(F.count("*").alias("family_size"))
-    return members.join(sizes, "component").select(
+    sizes = snapshot(members.groupBy("component").agg(F.count("*").alias("family_size")))
+    return join_stored(members, sizes, ["component"], ["item"]).select(
         F.col("item").alias("pid"), F.col("component").alias("family"), "family_size", "links"
     )
 

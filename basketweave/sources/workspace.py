@@ -73,6 +73,10 @@ class Snapshot:
         """The table as one side of a join: broadcast if it is small, otherwise left to a shuffle."""
         return F.broadcast(self.frame) if self.is_small() else self.frame
 
+    def select(self, *columns: Column | str) -> "Snapshot":
+        """The table's values under other names or in another shape, which must be no more than it stores."""
+        return replace(self, frame=self.frame.select(*columns))
+
     def distinct(self, *columns: str) -> "Snapshot":
         """The distinct values of some columns, for which the table's row count and size are upper bounds."""
         return replace(self, frame=self.frame.select(*columns).distinct())
