@@ -9,9 +9,9 @@ by word, which makes the result exact.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.llm.steps import IDENTITY, identity, join_stored, store, without_documents
+from basketweave.llm.steps import IDENTITY, identity, store, without_documents
 from basketweave.llm.words import lower_ascii, words_of
-from basketweave.operators.groups import join_groups, look_up
+from basketweave.operators.groups import join_groups, join_stored, look_up
 from basketweave.sources.workspace import Snapshot, broadcast_if_few
 
 # Digits, a-z and everything beyond ASCII: punctuation doesn't hide a passage.

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.ordering import both_ways
 from basketweave.llm.slabs import Answer, Entries, Slabs
-from basketweave.llm.steps import IDENTITY, identity, join_stored, same_document, store, without_documents
+from basketweave.llm.steps import IDENTITY, identity, same_document, store, without_documents
 from basketweave.llm.words import Words, enumerate_groups, fingerprint_runs, group_sums, offsets_of, pack, scramble
 from basketweave.operators.graphs import connected_components
-from basketweave.operators.groups import join_salted
+from basketweave.operators.groups import join_salted, join_stored
 from basketweave.sources.workspace import Snapshot
 
 # A shingle's place in the global order is the bit length of its frequency, followed by so many bits of its hash.

@@ -14,9 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.llm.steps import IDENTITY, identity, join_stored, same_document, store
+from basketweave.llm.steps import IDENTITY, identity, same_document, store
 from basketweave.llm.words import words_of
-from basketweave.operators.groups import join_groups
+from basketweave.operators.groups import join_groups, join_stored
 from basketweave.operators.sequencing import with_running_total
 from basketweave.sources.workspace import Snapshot
 

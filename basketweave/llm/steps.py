@@ -1,12 +1,11 @@
-"""Stored steps, and the joins that bring what they found back to rows with hot keys."""
+"""Stored steps, and the joins that bring what they found back to the documents."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketweave.operators.groups import join_groups, join_salted
 from basketweave.sources.workspace import Snapshot, snapshot
 
 # What tells documents apart even where ids are null or used twice.
@@ -59,10 +58,3 @@ def without_documents(docs: DataFrame, unwanted: Snapshot) -> DataFrame:
     """The rows of ``docs`` whose ``IDENTITY`` isn't listed. The texts are shuffled only if the list is large."""
     notes = unwanted.lookup()
     return docs.join(notes, same_document(docs, notes), "left_anti")
-
-
-def join_stored(rows: DataFrame, table: Snapshot, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """An inner join to a table that is broadcast if it is small, and otherwise salted. Null matches null."""
-    if table.is_small():
-        return join_groups(rows, table.lookup(), on)
-    return join_salted(rows, table.frame, on, spread_by)

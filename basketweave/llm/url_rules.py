@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave import settings
-from basketweave.llm.steps import join_stored, store
+from basketweave.llm.steps import store
 from basketweave.llm.words import lower_ascii, words_of
-from basketweave.operators.groups import look_up
+from basketweave.operators.groups import join_stored, look_up
 from basketweave.sources.workspace import Snapshot
 
 ALLOW, BLOCK = "allow", "block"
