@@ -3,9 +3,10 @@
 All shingles are put in one global order, rarest first, which is cut into fragments. A document thus falls into
 one segment per fragment. The overlap of two documents is counted fragment by fragment and summed per pair.
 
-Three exact filters decide which pairs are counted. Shingles that occur once are left out, and with them every
+Four exact filters decide which pairs are counted. Shingles that occur once are left out, and with them every
 document that has too many of them. Documents with equal sets are represented by one. Two documents must meet
-at a shingle early enough in the order to leave room for the overlap that they need.
+at a shingle early enough in the order to leave room for the overlap that they need. And their parities, in which
+each shingle flips one bit, must not show too many differences (the bitmap filter of Sandes et al., 2017).
 """
 
 from functools import cached_property, partial
@@ -30,7 +31,13 @@ _HASH_BITS = 56
 # The leading hash bits that cut each frequency class into fragments.
 _FRAGMENT_BITS = 2
 
-_SETS = "doc_id long, text_hash long, n_shingles long, linkable boolean, set_key binary, segments array<array<long>>"
+# The 64-bit words of a parity. It shows nearly every difference between sets that have far fewer than it has bits.
+_PARITY_WORDS = 8
+
+_SETS = (
+    "doc_id long, text_hash long, n_shingles long, linkable boolean, set_key binary, "
+    "segments array<array<long>>, parity array<long>"
+)
 
 
 class JaccardJoin:
@@ -54,7 +61,8 @@ class JaccardJoin:
 
         first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY)).alias("first")
         self._classes = store(self._sets.where("linkable").groupBy("set_key").agg(F.min("row").alias("node"), first))
-        records = self._sets.where(F.size("segments") > 0).select(F.col("row").alias("node"), "n_shingles", "segments")
+        listed = self._sets.where(F.size("segments") > 0)
+        records = listed.select(F.col("row").alias("node"), "n_shingles", "segments", "parity")
         self._records = store(records.join(self._classes.lookup(), "node", "left_semi")).frame
 
     def membership(self) -> DataFrame:
@@ -82,7 +90,7 @@ class JaccardJoin:
         outside = partners.groupBy(F.col("item").alias("partner")).agg(F.sum("copies").alias("outside"))
         total = (F.col("copies") - 1 + F.zeroifnull("outside")).alias("n_links")
         counts = store(sizes.join(outside, "partner", "left").select("set_key", total))
-        linkable = join_stored(self._sets.where("linkable").drop("segments"), counts, ["set_key"], ["row"])
+        linkable = join_stored(self._sets.where("linkable"), counts, ["set_key"], ["row"])
         return linkable.select("doc_id", "n_links").union(self._sets.where("NOT linkable").selectExpr("doc_id", "0L"))
 
     def components(self) -> DataFrame:
@@ -109,9 +117,9 @@ class JaccardJoin:
 
     @cached_property
     def _all_links(self) -> Snapshot:
-        postings = self._postings(self._records)
+        postings = self._postings(self._records, "n_shared", "parity")
         met = join_salted(postings, postings.withColumnRenamed("record", "partner"), ["shingle"], ["record.node"])
-        return self._linked(self._candidates(met.where(F.col("record.node") < F.col("partner.node"))))
+        return self._linked(self._candidates(met.where((F.col("record.node") < F.col("partner.node")) & self._alike())))
 
     def _groups(self, links: DataFrame) -> Snapshot:
         """The classes, with the same ``group`` for those that the ``links`` connect."""
@@ -121,7 +129,7 @@ class JaccardJoin:
 
     def _rows(self, classes: Snapshot) -> DataFrame:
         """Every input row, with the ``first`` document that ``classes`` names for its set, or else with itself."""
-        rows, shown = self._sets.drop("segments"), [*IDENTITY, "n_shingles"]
+        rows, shown = self._sets, [*IDENTITY, "n_shingles"]
         itself = F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY).alias("first")
         classed = join_stored(rows.where("linkable"), classes, ["set_key"], ["row"])
         return classed.select(*shown, "first").union(rows.where(~F.col("linkable")).select(*shown, itself))
@@ -135,7 +143,7 @@ class JaccardJoin:
         spare = F.col("n_shared") - F.expr(f"(n_shingles * {self._percent} + 99) div 100")
         leading = F.posexplode(F.slice("shared", 1, spare.cast("int") + 1)).alias("skipped", "shingle")
         room = (F.col("n_shared") - F.col("skipped")).alias("room")
-        listed = ordered.select("node", "n_shingles", "n_shared", *carried, leading)
+        listed = ordered.select("*", leading)
         return listed.select("shingle", F.struct("node", "n_shingles", room, *carried).alias("record"))
 
     def _meet_hubs(self) -> DataFrame:
@@ -152,7 +160,8 @@ class JaccardJoin:
 
         Only records outside a shingle's largest group are partners, so that group is never paired with itself.
         """
-        postings = self._postings(self._records.join(groups.lookup().select("node", "group"), "node"), "group")
+        grouped = self._records.join(groups.lookup().select("node", "group"), "node")
+        postings = self._postings(grouped, "group", "n_shared", "parity")
         own, other = F.col("record.group"), F.col("partner.group")
         shares = postings.groupBy("shingle", own.alias("group")).agg(
             F.count("*").alias("holders"), F.min("record.n_shingles").alias("smallest")
@@ -167,7 +176,18 @@ class JaccardJoin:
         hopeful = store(joined.where(can_link)).frame
         strangers = hopeful.where(own != F.col("largest")).select("shingle", F.col("record").alias("partner"))
         met = join_salted(hopeful, strangers, ["shingle"], ["record.node"])
-        return met.where((own == F.col("largest")) | (own < other))
+        return met.where(((own == F.col("largest")) | (own < other)) & self._alike())
+
+    def _alike(self) -> Column:
+        """Whether the parities of a ``record`` and its ``partner`` allow a link.
+
+        Each bit in which they differ stands for a shingle that only one of them has. This is tested as they meet,
+        so the variants of a template that just miss the threshold are neither stored nor shuffled as pairs.
+        """
+        own, other = F.col("record.parity"), F.col("partner.parity")
+        differing = sum(F.bit_count(own[word].bitwiseXOR(other[word])) for word in range(_PARITY_WORDS))
+        most = F.shiftright(F.col("record.n_shared") + F.col("partner.n_shared") - differing, 1)
+        return self._enough(most, F.col("record.n_shingles") + F.col("partner.n_shingles"))
 
     def _candidates(self, met: DataFrame) -> DataFrame:
         """The distinct pairs ``low < high`` among records and partners that leave each other enough room."""
@@ -232,9 +252,9 @@ def _ordered_sets(length: int, percent: int, docs: pa.RecordBatch, frequencies:
     listed = (linkable & ~pd.DataFrame(set_keys).duplicated().to_numpy())[text] & (frequency > 1)
     rarity = np.frexp(frequency[listed] - 1)[1].astype(np.int64)
     places = rarity << _HASH_BITS | (keys.check[listed] >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
-    segments = _segments(text[listed], places, len(docs))
+    segments, parities = _segments(text[listed], places, len(docs)), _parities(text[listed], places, len(docs))
     packed_keys = pack(set_keys.ravel(), 2 * np.arange(len(docs) + 1))
-    return docs["doc_id"], docs["text_hash"], sizes, linkable, packed_keys, segments
+    return docs["doc_id"], docs["text_hash"], sizes, linkable, packed_keys, segments, parities
 
 
 def _segments(text: np.ndarray, places: np.ndarray, texts: int) -> pa.ListArray:
@@ -244,3 +264,11 @@ def _segments(text: np.ndarray, places: np.ndarray, texts: int) -> pa.ListArray:
     starts = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(fragment, prepend=-1))
     segments = pa.ListArray.from_arrays(np.append(starts, len(places)), places)
     return pa.ListArray.from_arrays(np.searchsorted(text[starts], np.arange(texts + 1)), segments)
+
+
+def _parities(text: np.ndarray, places: np.ndarray, texts: int) -> pa.ListArray:
+    """For each text that has any places, the bits that an odd number of them name with their lowest hash bits."""
+    bounds = offsets_of(_PARITY_WORDS * (np.bincount(text, minlength=texts) > 0))
+    words = np.zeros(bounds[-1], np.int64)
+    np.bitwise_xor.at(words, bounds[text] + (places >> 6) % _PARITY_WORDS, 1 << (places & 63))
+    return pa.ListArray.from_arrays(bounds, words)

@@ -91,6 +91,19 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark):
     assert sum(call.args[1].count() for call in counting.call_args_list) < 10 * len(docs)
 
 
+def test_variants_that_just_miss_the_threshold_are_not_all_compared(spark):
+    def variant(number):
+        changed = random.Random(number).sample(range(200), 3)
+        return " ".join(f"edit{number}" if at in changed else word for at, word in enumerate(base))
+
+    base = prose(1, 200).split()
+    docs = [(number, variant(number)) for number in range(500)]
+    with mock.patch.object(JaccardJoin, "_linked", autospec=True, side_effect=JaccardJoin._linked) as counting:
+        assert_exact(spark, docs, 4, 88)
+    compared = sum(call.args[1].count() for call in counting.call_args_list)
+    assert compared < 20 * len(docs)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(any_session):
     text, other = prose(1, 200), prose(2, 200)
     copies = [(3, text), (3, text), (4, edited(text, 1, 1)), (None, text), (3, other), (None, prose(3, 9))]
