@@ -71,7 +71,7 @@ def _gainful_merges(between: DataFrame, total_strength: int, turn: int) -> Snaps
     weight, own, other = F.col("weight"), F.col("item_strength"), F.col("partner_strength")
     pull = exact_product(weight, F.lit(total_strength))
     strengths = snapshot(_strengths(between))
-    outer = with_item_columns(between.where(F.col("low") != F.col("high")), strengths)
+    outer = with_item_columns(between.where(F.col("low") != F.col("high")), strengths, stored=True)
     gain = pull - exact_product(F.col("low_strength"), F.col("high_strength"))
     # Both ends rank a link alike, so proposals form no cycle beyond two groups that choose the same link.
     merit = F.struct(gain.alias("gain"), F.xxhash64("low", "high").alias("draw"), "low", "high")

@@ -120,14 +120,15 @@ def overlapping_pairs(baskets: Baskets, supports: Snapshot, min_jaccard: float)
     return with_item_columns(counts, supports)
 
 
-def with_item_columns(pairs: DataFrame, items: Snapshot) -> DataFrame:
+def with_item_columns(pairs: DataFrame, items: Snapshot, *, stored: bool = False) -> DataFrame:
     """Attach the other columns of a table keyed by ``item`` as ``low_<name>`` and ``high_<name>``.
 
-    The pairs of a best seller stay spread over the cluster, however large that table is.
+    The pairs of a best seller stay spread over the cluster, however large that table is. Where that takes
+    several passes over the pairs, they are written down, unless they are ``stored`` already.
     """
     for side, other in (("low", "high"), ("high", "low")):
         renamed = [F.col(name).alias(side if name == "item" else f"{side}_{name}") for name in items.frame.columns]
-        pairs = join_stored(pairs, items.select(*renamed), [side], [other], costly=True)
+        pairs = join_stored(pairs, items.select(*renamed), [side], [other], costly=not stored)
     return pairs
 
 
