@@ -1,11 +1,15 @@
 """Item vectors by smoothing a random projection over the baskets (after Chen et al., 2019)."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets
-from basketweave.operators.incidence import Incidence
-from basketweave.sources.workspace import snapshot
+from basketweave.operators.blocks import BLOCK, with_blocks
+from basketweave.operators.pair_counts import count_items
+from basketweave.sources.workspace import materialize, snapshot
 
 
 def embed_items(baskets: Baskets, dimensions: int, passes: int, seed: int = 0) -> DataFrame:
@@ -17,16 +21,47 @@ def embed_items(baskets: Baskets, dimensions: int, passes: int, seed: int = 0) -
     """
     axes = F.sequence(F.lit(1), F.lit(dimensions))
     drawn = F.transform(axes, lambda axis: F.xxhash64(F.lit(seed), axis, "item") / 2.0**63)
-    means = {f"v{axis}": F.expr(f"float(sum(embedding[{axis}] * weight / size))") for axis in range(dimensions)}
-    with Incidence(baskets) as incidence:
-        vectors = snapshot(_with_direction(incidence.items.frame.withColumnRenamed("baskets", "support"), drawn))
-        for _ in range(passes):
-            weighted = vectors.frame.withColumn("weight", 1 / F.sqrt("support"))
-            summed = incidence.exchange(weighted, {"support": F.lit(1), **means})
-            vectors = vectors.replaced_by(_with_direction(summed, F.array(*means)))
+    sums = F.array(*[F.sum(F.col("pooled")[axis]) for axis in range(dimensions)])
+    baskets = baskets.stored()
+    vectors = snapshot(_with_direction(count_items(baskets), drawn), entries=F.zeroifnull(F.sum("support")))
+    blocks = with_blocks(baskets.narrow, baskets.keys, vectors.measures["entries"]).select(BLOCK, "items")
+    routes = materialize(blocks.select(BLOCK, F.explode("items").alias("item")).distinct())
+    for _ in range(passes):
+        weighted = vectors.frame.select("item", "embedding", (1 / F.sqrt("support")).alias("weight"))
+        met = blocks.groupBy(BLOCK).cogroup(routes.join(weighted.hint("merge"), "item").groupBy(BLOCK))
+        returned = met.applyInArrow(_pool_block, weighted.select("item", F.col("embedding").alias("pooled")).schema)
+        if baskets.wide is not None:
+            returned = returned.unionByName(_pool_wide(baskets, weighted, dimensions))
+        # An item has one row in a block, so summing before the shuffle would only widen floats to doubles.
+        summed = returned.repartition("item").groupBy("item").agg(sums.alias("pooled"))
+        supported = summed.join(vectors.frame.select("item", "support"), "item")
+        vectors = vectors.replaced_by(_with_direction(supported, F.col("pooled")))
     return vectors.frame
 
 
+def _pool_block(baskets: pa.Table, vectors: pa.Table) -> pa.Table:
+    """For each ``item`` of one block, the sum of the means of its baskets there, ``pooled``."""
+    lists, items = baskets["items"].combine_chunks(), vectors["item"].combine_chunks()
+    basket, item = pc.list_parent_indices(lists).to_numpy(), pc.index_in(lists.flatten(), items).to_numpy()
+    share = vectors["weight"].to_numpy()[item] / lists.value_lengths().to_numpy()[basket]
+    embeddings = pc.list_flatten(vectors["embedding"]).to_numpy().reshape(len(items), -1)
+    pooled = np.empty_like(embeddings)
+    for axis, values in enumerate(embeddings.T):
+        means = np.bincount(basket, np.ascontiguousarray(values)[item] * share).astype(np.float32)
+        pooled[:, axis] = np.bincount(item, means[basket])
+    offsets = pa.array(np.arange(len(items) + 1) * pooled.shape[1], pa.int32())
+    return pa.table({"item": items, "pooled": pa.ListArray.from_arrays(offsets, pooled.ravel())})
+
+
+def _pool_wide(baskets: Baskets, vectors: DataFrame, dimensions: int) -> DataFrame:
+    """:func:`_pool_block` for the wide baskets, which stay spread over the cluster."""
+    keys, axes = list(baskets.keys), range(dimensions)
+    mean = F.array(*[F.avg(F.col("embedding")[axis] * F.col("weight")).cast("float") for axis in axes])
+    means = snapshot(baskets.wide.join(vectors, "item").groupBy(*keys).agg(mean.alias("mean")))
+    pooled = F.array(*[F.sum(F.col("mean")[axis]).cast("float") for axis in axes])
+    return baskets.wide.join(means.lookup(), keys).groupBy("item").agg(pooled.alias("pooled"))
+
+
 def _with_direction(items: DataFrame, vector: Column) -> DataFrame:
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     unit = F.transform("vector", lambda value: (value / F.col("length")).cast("float"))
