@@ -5,8 +5,9 @@ import re
 import numpy as np
 import pytest
 
+from basketweave.catalog import all_jobs, plain_sql
 from basketweave.plans.models.representations import item_vectors
-from tests.support.tables import ticket_sets, tuples
+from tests.support.tables import ask, assert_same_rows, ticket_sets, tuples
 
 
 def session_with(spark, **limits):
@@ -37,3 +38,17 @@ def test_a_vector_travels_once_per_block_and_is_smoothed_as_defined(spark, shop_
     found = sorted(tuples(item_vectors(session, shop_dir, min_baskets=1)))
     assert np.allclose([row[2] for row in found], expected, rtol=0, atol=1e-6)
     assert not re.search(r"keys=\[ticket.*partial_sum.*embedding", plans_written())
+
+
+def check_job(name, session, data_dir):
+    """Explain a job and compare its rows with those of its SQL."""
+    job = all_jobs()[name]
+    found, expected = job(session, data_dir), ask(data_dir, plain_sql(job))
+    found.explain()
+    assert expected.num_rows
+    assert_same_rows(found.toArrow(), expected)
+
+
+def test_partner_lists_are_not_copied_to_every_owner(spark, shop_dir, plans_written):
+    check_job("customer_recommendations", session_with(spark, blockEntries=200, broadcastRows=3), shop_dir)
+    assert "_salt" not in plans_written()
