@@ -1,11 +1,16 @@
 """The plans that large tables take: they give the same rows, with bounded tasks and few bytes shuffled."""
 
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketweave.catalog import all_jobs, plain_sql
+from basketweave.operators.baskets import item_sets
+from basketweave.operators.wide_baskets import WideBaskets
+from basketweave.plans.models.recommendations import learned_view_recommendations
 from basketweave.plans.models.representations import item_vectors
 from tests.support.tables import ask, assert_same_rows, ticket_sets, tuples
 
@@ -52,3 +57,16 @@ def check_job(name, session, data_dir):
 def test_partner_lists_are_not_copied_to_every_owner(spark, shop_dir, plans_written):
     check_job("customer_recommendations", session_with(spark, blockEntries=200, broadcastRows=3), shop_dir)
     assert "_salt" not in plans_written()
+
+
+def test_views_get_the_same_scores_in_blocks(spark, shop_dir):
+    sessions = spark, session_with(spark, blockEntries=200, broadcastRows=3)
+    assert_same_rows(*[learned_view_recommendations(session, shop_dir).drop("pid").toArrow() for session in sessions])
+
+
+def test_pairs_that_a_crawler_cannot_lift_are_dropped_before_a_shuffle(cramped):
+    crawler = item_sets(cramped.range(100).selectExpr("0 AS key", "id AS item"), ["key"])
+    counts = cramped.range(99).selectExpr("id AS low", "id + 1 AS high", "if(id = 50, 2, 1) AS cnt")
+    with mock.patch.object(WideBaskets, "_with_masses", autospec=True, side_effect=WideBaskets._with_masses) as join:
+        reachable = WideBaskets(crawler.wide, crawler.keys).within_reach(counts, F.lit(3))
+    assert tuples(reachable) == tuples(join.call_args.args[1]) == [(50, 51, 2)]
