@@ -70,3 +70,25 @@ def test_pairs_that_a_crawler_cannot_lift_are_dropped_before_a_shuffle(cramped):
     with mock.patch.object(WideBaskets, "_with_masses", autospec=True, side_effect=WideBaskets._with_masses) as join:
         reachable = WideBaskets(crawler.wide, crawler.keys).within_reach(counts, F.lit(3))
     assert tuples(reachable) == tuples(join.call_args.args[1]) == [(50, 51, 2)]
+
+
+def most_tasks(plans: str, key: str) -> int:
+    """The highest number of tasks that the plans fix for a shuffle whose last key is ``key``."""
+    return max(map(int, re.findall(rf"\b{key}#\d+L?\)?, (\d+)\), REPARTITION_BY_NUM", plans)), default=0)
+
+
+@pytest.fixture(scope="module")
+def small_tasks(spark):
+    """A session in which the sample's baskets make pairs for ten tasks or more."""
+    return session_with(spark, taskPairs=6000)
+
+
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("pair_revenue", "_task"),
+    ],
+)
+def test_many_pairs_are_shared_among_many_tasks(small_tasks, sample_dir, plans_written, name, key):
+    check_job(name, small_tasks, sample_dir)
+    assert most_tasks(plans_written(), key) >= 10
