@@ -87,6 +87,7 @@ def small_tasks(spark):
     ("name", "key"),
     [
         ("pair_revenue", "_task"),
+        ("pairs_net_of_returns", "ticket"),
     ],
 )
 def test_many_pairs_are_shared_among_many_tasks(small_tasks, sample_dir, plans_written, name, key):
