@@ -89,6 +89,7 @@ def small_tasks(spark):
         ("pair_revenue", "_task"),
         ("pairs_net_of_returns", "ticket"),
         ("cap_policy_pair_diff", "_task"),
+        ("recommendation_backtest", "item"),
     ],
 )
 def test_many_pairs_are_shared_among_many_tasks(small_tasks, sample_dir, plans_written, name, key):
