@@ -90,8 +90,14 @@ def small_tasks(spark):
         ("pairs_net_of_returns", "ticket"),
         ("cap_policy_pair_diff", "_task"),
         ("recommendation_backtest", "item"),
+        ("rising_pairs", "_task"),
     ],
 )
 def test_many_pairs_are_shared_among_many_tasks(small_tasks, sample_dir, plans_written, name, key):
     check_job(name, small_tasks, sample_dir)
     assert most_tasks(plans_written(), key) >= 10
+
+
+def test_pairs_beyond_a_broadcast_are_looked_up_in_many_tasks(spark, sample_dir, capsys):
+    check_job("rising_pairs", session_with(spark, taskPairs=6000, broadcastRows=20), sample_dir)
+    assert most_tasks(capsys.readouterr().out, "_task") >= 10
