@@ -91,6 +91,7 @@ def small_tasks(spark):
         ("cap_policy_pair_diff", "_task"),
         ("recommendation_backtest", "item"),
         ("rising_pairs", "_task"),
+        ("store_web_pair_comparison", "_task"),
     ],
 )
 def test_many_pairs_are_shared_among_many_tasks(small_tasks, sample_dir, plans_written, name, key):
