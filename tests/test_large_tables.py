@@ -92,6 +92,7 @@ def small_tasks(spark):
         ("recommendation_backtest", "item"),
         ("rising_pairs", "_task"),
         ("store_web_pair_comparison", "_task"),
+        ("top_viewed_with_every_item", "item"),
     ],
 )
 def test_many_pairs_are_shared_among_many_tasks(small_tasks, sample_dir, plans_written, name, key):
