@@ -93,6 +93,7 @@ def small_tasks(spark):
         ("rising_pairs", "_task"),
         ("store_web_pair_comparison", "_task"),
         ("top_viewed_with_every_item", "item"),
+        ("sql_customer_pairs", "basket"),
     ],
 )
 def test_many_pairs_are_shared_among_many_tasks(small_tasks, sample_dir, plans_written, name, key):
