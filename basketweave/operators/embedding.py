@@ -21,7 +21,7 @@ def embed_items(baskets: Baskets, dimensions: int, passes: int, seed: int = 0) -
     """
     axes = F.sequence(F.lit(1), F.lit(dimensions))
     drawn = F.transform(axes, lambda axis: F.xxhash64(F.lit(seed), axis, "item") / 2.0**63)
-    sums = F.array(*[F.sum(F.col("pooled")[axis]) for axis in range(dimensions)])
+    sums = F.array(*[F.expr(f"sum(double(pooled[{axis}]) + coalesce(rest[{axis}], 0D))") for axis in range(dimensions)])
     baskets = baskets.stored()
     vectors = snapshot(_with_direction(count_items(baskets), drawn), entries=F.zeroifnull(F.sum("support")))
     blocks = with_blocks(baskets.narrow, baskets.keys, vectors.measures["entries"]).select(BLOCK, "items")
@@ -29,7 +29,7 @@ def embed_items(baskets: Baskets, dimensions: int, passes: int, seed: int = 0) -
     for _ in range(passes):
         weighted = vectors.frame.select("item", "embedding", (1 / F.sqrt("support")).alias("weight"))
         met = blocks.groupBy(BLOCK).cogroup(routes.join(weighted.hint("merge"), "item").groupBy(BLOCK))
-        returned = met.applyInArrow(_pool_block, weighted.select("item", F.col("embedding").alias("pooled")).schema)
+        returned = met.applyInArrow(_pool_block, weighted.selectExpr("item", "embedding pooled", "embedding rest").schema)
         if baskets.wide is not None:
             returned = returned.unionByName(_pool_wide(baskets, weighted, dimensions))
         # An item has one row in a block, so summing before the shuffle would only widen floats to doubles.
@@ -40,17 +40,24 @@ def embed_items(baskets: Baskets, dimensions: int, passes: int, seed: int = 0) -
 
 
 def _pool_block(baskets: pa.Table, vectors: pa.Table) -> pa.Table:
-    """For each ``item`` of one block, the sum of the means of its baskets there, ``pooled``."""
+    """For each ``item`` of one block, the sum of the means of its baskets there.
+
+    The sum is the floats ``pooled`` plus their rounding errors ``rest``, so that no result depends on the blocks.
+    Most items have a single basket in a block of a large table, and then ``rest`` is null.
+    """
     lists, items = baskets["items"].combine_chunks(), vectors["item"].combine_chunks()
     basket, item = pc.list_parent_indices(lists).to_numpy(), pc.index_in(lists.flatten(), items).to_numpy()
     share = vectors["weight"].to_numpy()[item] / lists.value_lengths().to_numpy()[basket]
     embeddings = pc.list_flatten(vectors["embedding"]).to_numpy().reshape(len(items), -1)
-    pooled = np.empty_like(embeddings)
+    pooled = np.empty(embeddings.shape)
     for axis, values in enumerate(embeddings.T):
         means = np.bincount(basket, np.ascontiguousarray(values)[item] * share).astype(np.float32)
         pooled[:, axis] = np.bincount(item, means[basket])
     offsets = pa.array(np.arange(len(items) + 1) * pooled.shape[1], pa.int32())
-    return pa.table({"item": items, "pooled": pa.ListArray.from_arrays(offsets, pooled.ravel())})
+    rounded = pooled.astype(np.float32)
+    errors = np.subtract(pooled, rounded, out=pooled).astype(np.float32)
+    rest = pc.if_else(errors.any(axis=1), pa.ListArray.from_arrays(offsets, errors.ravel()), None)
+    return pa.table({"item": items, "pooled": pa.ListArray.from_arrays(offsets, rounded.ravel()), "rest": rest})
 
 
 def _pool_wide(baskets: Baskets, vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -58,8 +65,10 @@ def _pool_wide(baskets: Baskets, vectors: DataFrame, dimensions: int) -> DataFra
     keys, axes = list(baskets.keys), range(dimensions)
     mean = F.array(*[F.avg(F.col("embedding")[axis] * F.col("weight")).cast("float") for axis in axes])
     means = snapshot(baskets.wide.join(vectors, "item").groupBy(*keys).agg(mean.alias("mean")))
-    pooled = F.array(*[F.sum(F.col("mean")[axis]).cast("float") for axis in axes])
-    return baskets.wide.join(means.lookup(), keys).groupBy("item").agg(pooled.alias("pooled"))
+    total = F.array(*[F.sum(F.col("mean")[axis]) for axis in axes])
+    totals = baskets.wide.join(means.lookup(), keys).groupBy("item").agg(total.alias("total"))
+    rest = F.transform("total", lambda value: (value - value.cast("float")).cast("float"))
+    return totals.select("item", F.col("total").cast("array<float>").alias("pooled"), rest.alias("rest"))
 
 
 def _with_direction(items: DataFrame, vector: Column) -> DataFrame:

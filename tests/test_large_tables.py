@@ -45,6 +45,12 @@ def test_a_vector_travels_once_per_block_and_is_smoothed_as_defined(spark, shop_
     assert not re.search(r"keys=\[ticket.*partial_sum.*embedding", plans_written())
 
 
+def test_vectors_do_not_depend_on_the_blocks(spark, shop_dir):
+    sessions = spark, session_with(spark, blockEntries=40, wideBasketRows=6)
+    whole, split = [sorted(tuples(item_vectors(session, shop_dir))) for session in sessions]
+    assert whole == split
+
+
 def check_job(name, session, data_dir):
     """Explain a job and compare its rows with those of its SQL."""
     job = all_jobs()[name]
