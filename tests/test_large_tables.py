@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from basketweave.catalog import all_jobs, plain_sql
 from basketweave.operators.baskets import item_sets
 from basketweave.operators.wide_baskets import WideBaskets
+from basketweave.plans.affinity.breakdowns import store_web_pair_comparison
 from basketweave.plans.models.recommendations import learned_view_recommendations
 from basketweave.plans.models.representations import item_vectors
-from tests.support.tables import ask, assert_same_rows, ticket_sets, tuples
+from tests.support.tables import ask, assert_same_rows, ticket_sets, tickets, tuples, view, write_tables
 
 
 def session_with(spark, **limits):
@@ -78,6 +79,18 @@ def test_pairs_that_a_crawler_cannot_lift_are_dropped_before_a_shuffle(cramped):
     assert tuples(reachable) == tuples(join.call_args.args[1]) == [(50, 51, 2)]
 
 
+@pytest.mark.parametrize(("broadcast_rows", "broadcast_keys"), [(5000, ["high", "low"]), (1000, [])])
+def test_a_crawlers_items_are_not_piled_up_in_one_task(spark, tmp_path, capsys, broadcast_rows, broadcast_keys):
+    crawler = [view(0, item) for item in range(2000)]
+    people = [view(user, item) for user in range(1, 50) for item in (1, 2)]
+    data_dir = write_tables(tmp_path, store_sales=tickets(range(50), [9, 10]), web_clickstreams=crawler + people)
+    compared = store_web_pair_comparison(session_with(spark, broadcastRows=broadcast_rows), data_dir)
+    assert sorted(map(tuple, compared.collect())) == [(1, 2, 0, 50, "web"), (10, 9, 50, 1, "store")]
+    compared.explain()
+    as_run = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert re.findall(r"BroadcastHashJoin \[(.*?)#", as_run) == broadcast_keys
+
+
 def most_tasks(plans: str, key: str) -> int:
     """The highest number of tasks that the plans fix for a shuffle whose last key is ``key``."""
     return max(map(int, re.findall(rf"\b{key}#\d+L?\)?, (\d+)\), REPARTITION_BY_NUM", plans)), default=0)
