Stop rereading settled pairs in stream_store_pair_counts

Symptom: stream_store_pair_counts read 50.3 million rows to count the pairs of 3.2 million ticket lines.
Evidence: Each batch wrote down all its pairs and read them up to three times; pair tables made up 24.6 million of the rows read. A shuffle for re-sent lines also scattered the open ones, so finding them took a full scan.
Fix: Settled pairs go straight into the totals, and only open pairs and those that can reach the threshold are looked up; once there are wide baskets, all pairs of a batch still are. Re-sent lines are dropped while baskets are gathered, so lines stay in arrival order and the open days are picked at the scan.
Effect: at 1 GB of input CPU 1458 -> 1228 s, shuffle 5.37 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 4.20 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 8122 -> 4541 s, shuffle 33.15 -> 15.69 GB, spill 14.16 -> 1.99 GB, read 36.70 -> 24.27 GB, longest task 44 -> 21 s, peak JVM execution memory of a task 1476 -> 1007 MB; with hot keys, at 1 GB of input CPU 11248 -> 10197 s, shuffle 42.47 -> 41.34 GB, spill 11.75 -> 11.74 GB, read 6.30 -> 4.99 GB, longest task 100 -> 82 s, peak JVM execution memory of a task 1175 -> 1175 MB.

@@ -164,10 +164,18 @@ def listed_baskets(lists: DataFrame, keys: Sequence[str], at_most: int) -> Baske
     return Baskets(tuple(keys), lists.where(size <= limit).select(*in_order), counted_cells(wide, keys))
 
 
-def row_baskets(rows: DataFrame, keys: Sequence[str]) -> Baskets:
-    """Baskets in which every row counts, so that a repeated item also pairs with itself."""
+def row_baskets(rows: DataFrame, keys: Sequence[str], distinct_by: Sequence[str] = ()) -> Baskets:
+    """Baskets in which every row counts, so that a repeated item also pairs with itself.
+
+    If columns are named in ``distinct_by``, the rows of a basket and item that are equal in them count once.
+    """
     narrow, wide, pairs = split_by_width(rows, keys)
-    lists = narrow.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    items = F.collect_list("item")
+    if distinct_by:
+        line = ["item", *[name for name in distinct_by if name not in (*keys, "item")]]
+        items = F.collect_set(F.struct(*line))["item"]
+        wide = None if wide is None else wide.select(*keys, GROUP_ROWS, *line).distinct()
+    lists = narrow.groupBy(*keys).agg(F.sort_array(items).alias("items"))
     return Baskets(tuple(keys), lists, None if wide is None else counted_cells(wide, keys), pairs)
 
 

@@ -3,6 +3,7 @@
 Writing a step again after a stop never doubles its rows, which makes the jobs on top exactly-once.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from pathlib import PurePosixPath
 
@@ -82,16 +83,19 @@ class GrowingTable:
     def last_step(self) -> int | None:
         return max(self._steps().values(), default=None)
 
-    def add(self, step: int, changes: DataFrame) -> None:
-        """Add the ``changes`` of ``step``, unless the table is that far already."""
+    def add(self, step: int, changes: DataFrame, *, merged: bool = True) -> None:
+        """Add the ``changes`` of ``step``, unless the table is that far already.
+
+        Changes that are not ``merged`` yet are combined on the way, in one pass with any compaction.
+        """
         steps = self._steps()
         if steps and max(steps.values()) >= step:
             return
         count = max(steps, default=0) + 1
         level = (count & -count).bit_length() - 1
         lower = self._levels(2**level - 1).drop("_bucket")
-        rows = self.merge(lower.unionByName(changes)) if level else changes
-        bucketed = rows.select(*lower.columns, self._bucket().alias("_bucket")).sortWithinPartitions("_bucket")
+        rows = self.merge(lower.unionByName(changes)) if level or not merged else changes
+        bucketed = rows.select(*lower.columns, self._bucket().alias("_bucket")).sortWithinPartitions(self._file_order())
         target = self.folder.child(f"level-{level}")
         write_parquet(bucketed, target.path)
         target.mark(f"{_STEP_MARKER}{step}_{count}")
@@ -127,6 +131,31 @@ class GrowingTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(_BUCKETS))
 
+    def _file_order(self) -> Column:
+        return F.col("_bucket")
+
+
+class GrowingCounts(GrowingTable):
+    """A :class:`GrowingTable` that sums a positive ``cnt``.
+
+    Counts of one magnitude lie together in a file, so a search for the high ones skips the pages of all others.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, folder, schema, keys, combined_by(F.sum, *keys))
+
+    def keys_reaching(self, total: int) -> DataFrame:
+        """Keys, with repeats, that include all whose count is at least ``total``.
+
+        Such a key has an even share of that total, or more, in one of the levels, so nothing has to be added up.
+        """
+        steps = max(self._steps(), default=0)
+        share = math.ceil(total / max(steps.bit_count(), 1))
+        return self._levels(steps).where(F.col("cnt") >= share).select(*self.keys)
+
+    def _file_order(self) -> Column:
+        return F.floor(F.log2("cnt")) * _BUCKETS + F.col("_bucket")
+
 
 def combined_by(aggregate: Callable[[str], Column], *keys: str) -> Callable[[DataFrame], DataFrame]:
     """A merge for :class:`GrowingTable` that applies one aggregate to every column but the ``keys``."""

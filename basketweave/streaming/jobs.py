@@ -153,9 +153,14 @@ class SettlingJob(BoundedDelayJob):
     Unlike a watermarked aggregation, this shows open baskets in the result, and a huge one stays spread
     over the cluster. Rows equal in ``identity`` count once. Should the feed break its order and bring
     rows for a time that is already settled, they go to the table ``out_of_order`` and their number is logged.
+
+    A job that ``takes_repeats`` counts equal rows once by itself. Its rows are not shuffled beforehand, so they lie
+    in the order of their arrival, and come with the ``day`` of their event. A filter on that skips the Parquet pages
+    of other days, which Spark can't do for a time without a zone.
     """
 
     identity: tuple[str, ...]
+    takes_repeats = False
 
     @abstractmethod
     def settle(self, rows: DataFrame, horizon: Column, step: int) -> DataFrame:
@@ -174,16 +179,20 @@ class SettlingJob(BoundedDelayJob):
         carried = carry.read(before=step).withColumn("_carried_ts", F.col("loaded_ts"))
         new_event = F.when(F.col("_carried_ts").isNull(), F.col(self.event_time))
         settled = epoch_micros(self.horizon(F.col("_carried_ts")))
-        merged = snapshot(
-            carried.unionByName(batch, allowMissingColumns=True)
-            .groupBy(*self.identity)
-            .agg(F.max("loaded_ts").alias("loaded_ts"), F.max("_carried_ts").alias("_carried_ts")),
-            horizon=epoch_micros(self.horizon(F.col("loaded_ts"))),
-            settled=settled,
-            disordered=epoch_micros(F.min(new_event)) < settled,
-        )
+        measures = {
+            "horizon": epoch_micros(self.horizon(F.col("loaded_ts"))),
+            "settled": settled,
+            "disordered": epoch_micros(F.min(new_event)) < settled,
+        }
+        arrived = carried.unionByName(batch, allowMissingColumns=True)
+        day = F.to_date(self.event_time).alias("day")
+        prepared = arrived.select("*", day) if self.takes_repeats else self._without_repeats(arrived)
+        merged = snapshot(prepared, **measures)
         if not merged.rows:
             return
+        if self.takes_repeats and merged.measures["disordered"]:
+            # A row that only repeats a carried one is not out of order.
+            merged = merged.replaced_by(self._without_repeats(merged.frame).select("*", day), **measures)
         rows = merged.frame
         if merged.measures["disordered"]:
             stale = (epoch_micros(new_event) < merged.measures["settled"]).eqNullSafe(True)
@@ -192,4 +201,7 @@ class SettlingJob(BoundedDelayJob):
             log.warning("%d rows came after their time was settled; they are in %s", count, out_of_order.folder.path)
             rows = rows.where(~stale)
         horizon = from_epoch_micros(F.lit(merged.measures["horizon"]).cast("bigint"))
-        carry.commit(step, self.settle(rows.select(batch.columns), horizon, step).select(batch.columns))
+        carry.commit(step, self.settle(rows.drop("_carried_ts"), horizon, step).select(batch.columns))
+
+    def _without_repeats(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.identity).agg(*[F.max(name).alias(name) for name in ("loaded_ts", "_carried_ts")])

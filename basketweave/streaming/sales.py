@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.functions.ordering import in_text_order
-from basketweave.operators.baskets import row_baskets
+from basketweave.operators.baskets import Baskets, row_baskets
 from basketweave.operators.groups import GROUP_ROWS, thin_out
 from basketweave.operators.pair_counts import add_up, add_wide_baskets
 from basketweave.operators.wide_baskets import WideBaskets
-from basketweave.sources.incremental import GrowingTable, combined_by
+from basketweave.sources.incremental import GrowingCounts, GrowingTable, combined_by
 from basketweave.sources.workspace import materialize
 from basketweave.streaming.jobs import SettlingJob
 from basketweave.streaming.replay import DELIVERIES, replay_facts, replay_folders
@@ -20,14 +20,15 @@ class StorePairStream(SettlingJob):
     """Counts the pairs on each ticket and date of sale, while lines arrive split, late or twice.
 
     ``totals`` has the counts of settled baskets, but for those too wide to list, which are kept as cells in
-    ``wide_baskets``. Counts only grow, so a batch looks up just the pairs that its open baskets make, and adds
-    those that are frequent to the result. Only a batch with a wide basket looks at all totals.
+    ``wide_baskets``. Counts only grow, so a batch looks up just the pairs that it may have made frequent or raised,
+    and adds those to the result. Only a batch with a wide basket adds up all totals.
     """
 
     table = "store_sales"
     event_time = "sold_ts"
     required = ("ticket", "item")
     identity = ("ticket", "item", "store", "customer", "line_number", "quantity", "net_paid", "sold_ts")
+    takes_repeats = True
 
     def __init__(
         self, spark: SparkSession, feed: str, folder: str, *, count_greater: int = 49, delay_hours: int = 168
@@ -37,14 +38,37 @@ class StorePairStream(SettlingJob):
         cell = f"ticket bigint, day date, {GROUP_ROWS} bigint, item bigint, copies bigint"
         self.wide_baskets = GrowingTable(spark, f"{folder}/wide_baskets", cell, ["item"])
         counts, pair = "low bigint, high bigint, cnt bigint", ["low", "high"]
-        self.totals = GrowingTable(spark, f"{folder}/totals", counts, pair, combined_by(F.sum, *pair))
+        self.totals = GrowingCounts(spark, f"{folder}/totals", counts, pair)
         self.frequent = GrowingTable(spark, f"{folder}/result", counts, pair, combined_by(F.max, *pair))
 
     def settle(self, rows: DataFrame, horizon: Column, step: int) -> DataFrame:
-        lines = rows.withColumn("day", F.to_date("sold_ts"))
         is_open = F.col("day") >= F.to_date(horizon)
-        baskets = row_baskets(lines, ["ticket", "day"])
+        baskets = row_baskets(rows, ["ticket", "day"], distinct_by=self.identity)
+        if baskets.wide is None and self.wide_baskets.last_step() is None:
+            self._count_narrow(baskets, is_open, step)
+        else:
+            self._count_with_wide(baskets, rows, is_open, step)
+        return rows.where(is_open)
+
+    def result(self) -> DataFrame:
+        return in_text_order(self.frequent.read())
+
+    def _count_narrow(self, baskets: Baskets, is_open: Column, step: int) -> None:
+        """Settled pairs go straight into the totals. Only open pairs and those with high counts are looked up."""
 
+        def pairs_of(chosen: Column) -> DataFrame:
+            return baskets.where(chosen).pairs().select("low", "high", F.col("weight").alias("cnt"))
+
+        self.totals.add(step, pairs_of(~is_open), merged=False)
+        hopeful = self.totals.keys_reaching(self.count_greater + 1).withColumn("cnt", F.lit(0))
+        wanted = self.totals.touching(add_up(pairs_of(is_open), hopeful, by=["low", "high"]))
+        counts = add_up(self.totals.around(wanted), wanted.frame, by=["low", "high"])
+        published = self.frequent.read(before=step).withColumnRenamed("cnt", "published")
+        compared = counts.where(F.col("cnt") > self.count_greater).join(published, ["low", "high"], "left")
+        self.frequent.add(step, compared.where(F.col("cnt") > F.zeroifnull("published")).drop("published"))
+
+    def _count_with_wide(self, baskets: Baskets, lines: DataFrame, is_open: Column, step: int) -> None:
+        """Wide baskets can make a pair frequent however low its total is, so all pairs of the batch are looked up."""
         made = [F.count_if(~is_open).alias("settled"), F.count("*").alias("cnt")]
         touched = self.totals.touching(baskets.only_narrow().pairs().groupBy("low", "high").agg(*made))
         cells = self.wide_baskets.read(before=step)
@@ -53,18 +77,12 @@ class StorePairStream(SettlingJob):
         else:
             earlier, cells = self.totals.read(before=step), cells.unionByName(baskets.wide)
         counts = add_up(earlier, touched.frame.drop("settled"), by=["low", "high"])
-        if baskets.wide is not None or self.wide_baskets.last_step() is not None:
-            wide = WideBaskets(materialize(thin_out(cells, lines, "item")), baskets.keys)
-            counts = add_wide_baskets(counts, wide, self.count_greater + 1)
+        wide = WideBaskets(materialize(thin_out(cells, lines, "item")), baskets.keys)
 
-        self.frequent.add(step, counts.where(F.col("cnt") > self.count_greater))
+        self.frequent.add(step, add_wide_baskets(counts, wide, self.count_greater + 1))
         self.totals.add(step, touched.frame.where("settled > 0").select("low", "high", F.col("settled").alias("cnt")))
         if baskets.wide is not None:
             self.wide_baskets.add(step, baskets.wide.where(~is_open))
-        return lines.where(is_open)
-
-    def result(self) -> DataFrame:
-        return in_text_order(self.frequent.read())
 
 
 def stream_store_pair_counts(

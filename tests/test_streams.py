@@ -5,9 +5,11 @@ import pytest
 from basketweave import settings
 from basketweave.catalog import plain_sql
 from basketweave.sources.folders import Folder
+from basketweave.sources.incremental import GrowingTable, VersionedTable
 from basketweave.streaming import attribution, clicks, sales, text
 from tests.support.faults import stopped_at
-from tests.support.tables import NOON, ask, assert_same_rows, bag, sale, tuples, view, write_table
+from tests.support.plans import filters_pushed_down, watching
+from tests.support.tables import NOON, ask, assert_same_rows, bag, sale, tickets, tuples, view, write_table
 
 REPLAYS = [
     clicks.stream_viewed_with_item,
@@ -160,6 +162,36 @@ def test_a_one_line_batch_leaves_the_stored_totals_untouched(spark, folders, del
     assert spark.read.parquet(f"{job.folder}/totals/level-0").isEmpty()
 
 
+def test_rare_pairs_and_settled_lines_are_not_looked_at_again(spark, folders, deliver, capsys):
+    job = sales.StorePairStream(spark, *folders, count_greater=1)
+    lines = tickets([1], range(100)) + tickets([2], [3, 4]) + tickets([3], [1, 2], sold=at(days=30))
+    with watching(GrowingTable, "around") as look_up, watching(VersionedTable, "commit") as carry:
+        assert deliver(job, lines, "store_sales") == [(1, 2, 2), (3, 4, 2)]
+    assert look_up.call_args.args[1].rows == 2
+    assert "GreaterThanOrEqual(day," in filters_pushed_down(carry.call_args.args[2], capsys)
+
+    assert deliver(job, [sale(4, 1, sold=at(days=60))], "store_sales") == [(1, 2, 2), (3, 4, 2)]
+    assert deliver(job, tickets([5], [3, 4], sold=at(days=60)), "store_sales") == [(1, 2, 2), (3, 4, 3)]
+    assert spark.read.parquet(f"{job.folder}/result/level-0").count() == 1
+
+
+def test_a_pair_is_frequent_by_batches_that_each_fall_short(spark, folders, deliver):
+    job = sales.StorePairStream(spark, *folders, count_greater=2)
+    for month, expected in enumerate([[], [], [(1, 2, 3)]]):
+        settled = tickets([month], [1, 2], sold=at(days=30 * month))
+        assert deliver(job, [*settled, sale(9, 9, sold=at(days=30 * month + 20))], "store_sales") == expected
+
+
+def test_repeated_lines_with_nulls_count_once_and_are_not_out_of_order(either_session, folders, deliver, tmp_path):
+    job = sales.StorePairStream(either_session, *folders, count_greater=0)
+    assert deliver(job, [sale(None, 1), sale(1, None), sale(1, 1, sold=None)], "store_sales") == []
+    lines = [sale(1, 1, store=None, line=None), sale(1, 1, store=None), sale(1, 2)]
+    expected = [(1, 1, 1), (1, 2, 2)]
+    assert deliver(job, [*lines * 3, sale(2, 5, sold=at(days=7, hours=1))], "store_sales") == expected
+    assert deliver(job, lines, "store_sales") == expected
+    assert not (tmp_path / "job" / "out_of_order").exists()
+
+
 def test_a_purchase_waits_for_a_click_feed_that_lags_behind(spark, folders, tmp_path):
     bought = [sale(1, 5, customer=1), sale(2, 6, customer=1, sold=at(days=60))]
     write_table(tmp_path / "feed" / "store_sales" / "0.parquet", "store_sales", bought)
