@@ -23,6 +23,7 @@ class AttributionStream(SettlingJob):
     table = "store_sales"
     event_time = "time"
     identity = ("is_sale", "person", "item", "time")
+    takes_repeats = True
 
     def __init__(
         self,
@@ -60,21 +61,23 @@ class AttributionStream(SettlingJob):
         return F.when(sold.isNotNull() & clicked.isNotNull(), F.least(sold, clicked))
 
     def settle(self, rows: DataFrame, horizon: Column, step: int) -> DataFrame:
-        purchases = materialize(views_before_purchases(rows, self.lag))
         is_final = (F.col("sold_ts") < horizon).eqNullSafe(True)
-        self.purchases.commit(step, purchases.where(is_final), purchases.where(~is_final))
+        purchases = materialize(views_before_purchases(rows, self.lag).withColumn("final", is_final))
+        self.purchases.commit(step, purchases.where("final").drop("final"), purchases.where("NOT final").drop("final"))
+        recent = rows.where(horizon.isNull() | (F.col("day") >= F.to_date(horizon - F.lit(self.lag))))
         needed_until = F.when(F.col("is_sale"), F.col("time")).otherwise(F.col("time") + F.lit(self.lag))
-        return rows.where(~(needed_until < horizon).eqNullSafe(True))
+        return recent.where(~(needed_until < horizon).eqNullSafe(True))
 
     def result(self) -> DataFrame:
         return self.purchases.read()
 
 
 def views_before_purchases(events: DataFrame, lag: timedelta) -> DataFrame:
-    """For distinct ``events`` (``is_sale``, ``person``, ``item``, ``time``), each sale with its views within ``lag``.
+    """For ``events`` (``is_sale``, ``person``, ``item``, ``time``), each sale with its views within ``lag``.
 
     No view is joined to a sale. A view raises a running count and lowers it again when the lag is over, and a sale
     reads that count. Time is cut into periods as long as the lag, so no window holds more than two of them.
+    Equal events count once. Each task returns its sales period by period, so the latest ones lie together.
     """
     sales, time = events.where("is_sale"), F.col("time")
     period = period_number(time, lag)
@@ -84,8 +87,10 @@ def views_before_purchases(events: DataFrame, lag: timedelta) -> DataFrame:
 
     viewed = F.array(change(period, time, 1), change(period + 1, time, 1), change(period + 1, time + F.lit(lag), -1))
     changes = F.when(F.col("is_sale"), F.array(change(period, time, 0))).otherwise(viewed)
-    timeline = thin_out(events, sales, "person", "item").select("person", "item", F.inline(changes))
-    sales_first = Window.partitionBy("person", "item", "period").orderBy("time", F.abs("change"))
+    views = thin_out(events.where("NOT is_sale"), sales, "person", "item")
+    relevant = sales.unionByName(views).select("is_sale", "person", "item", "time").distinct()
+    timeline = relevant.select("person", "item", F.inline(changes))
+    sales_first = Window.partitionBy("period", "person", "item").orderBy("time", F.abs("change"))
     so_far = sales_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     count, latest = F.sum("change").over(so_far), F.max(F.when(F.col("change") == 1, time)).over(so_far)
     read = timeline.select("person", "item", "time", count, F.when(count > 0, latest), "change").where("change = 0")
